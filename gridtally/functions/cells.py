@@ -5,11 +5,13 @@ times, and its CSV reader turns `-1,5` into -15. These expressions give null for
 the agreed spellings, and depend on neither the session's time zone nor its ANSI mode.
 """
 
+from datetime import UTC, timedelta
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from gridtally.functions.literals import as_column, look_up
-from gridtally.functions.local_time import DAY_SECONDS, HOUR_SECONDS
+from gridtally.functions.local_time import DAY_SECONDS, HOUR_SECONDS, TimeRange, to_instant
 
 # Cells that say "no value" on purpose; any other unparsable cell is an error in the source.
 MISSING_TOKENS = ("", "NA", "N/A", "#N/A", "NaN", "nan", "null", "NULL")
@@ -63,18 +65,31 @@ def read_time(cell: Column | str) -> Column:
 
 def _read_full_hour(text: Column) -> Column:
     """The spelling of nearly every cell, read several times faster than by pattern and cast."""
-    plain_date = (
-        text.startswith("20")
-        & (text.substr(5, 1) == "-")
-        & (text.substr(8, 1) == "-")
-        & text.substr(10, 1).between("0", "9")
-    )
-    midnight = F.unix_date(text.substr(1, 10).try_cast("date")).cast("long") * DAY_SECONDS
+    raw = text.cast("binary")
+
+    def part(start: int, length: int) -> Column:
+        return raw.substr(start, length).cast("string")
+
+    dashed = (part(5, 1) == "-") & (part(8, 1) == "-")
+    plain_date = text.startswith("20") & dashed & part(10, 1).between("0", "9")
+    midnight = F.unix_date(part(1, 10).try_cast("date")).cast("long") * DAY_SECONDS
     # One character more than a key has, so that trailing text finds no key.
-    clock = look_up(text.substr(11, 16), _FULL_HOURS, "bigint")
+    clock = look_up(part(11, 16), _FULL_HOURS, "bigint")
     return F.when(plain_date, F.timestamp_seconds(midnight + clock))
 
 
+def may_be_during(cell: Column | str, during: TimeRange) -> Column:
+    """True for every time cell in the range, and false for nearly all others.
+
+    It compares text, which Parquet can answer from its statistics before anything is parsed. No
+    offset moves the written date by more than a day, and padded cells are always let through.
+    """
+    text = as_column(cell)
+    first, last = (to_instant(end).astimezone(UTC).date() for end in (during.start, during.end))
+    near = (text >= str(first - timedelta(days=1))) & (text < str(last + timedelta(days=2)))
+    return near | text.startswith(" ")
+
+
 def write_number(value: Column | str, decimal_mark: str = ",") -> Column:
     """Text that `read_number` turns back into exactly `value`: all digits, no exponent."""
     value = as_column(value)

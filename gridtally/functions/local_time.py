@@ -37,6 +37,15 @@ class TimeRange:
     def contains(self, instant: Column | str = TIME) -> Column:
         return as_column(instant).between(to_instant(self.start), to_instant(self.end))
 
+    def overlap(self, other: "TimeRange") -> "TimeRange":
+        """The instants that lie in both ranges."""
+
+        def epoch(moment: Instant) -> float:
+            return to_instant(moment).timestamp()
+
+        start = max(self.start, other.start, key=epoch)
+        return TimeRange(start, min(self.end, other.end, key=epoch))
+
 
 def reporting_window(as_of: Instant | None = None) -> TimeRange:
     """From local midnight on 1 January of last year until `as_of`, which defaults to now."""

@@ -5,10 +5,13 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridtally.functions.cells import may_be_during
 from gridtally.functions.identity import role_of
+from gridtally.functions.local_time import TimeRange
+from gridtally.operators.readings import to_readings
 from gridtally.operators.skew import join_lookup
 from gridtally.sources.layouts import Domain
-from gridtally.vocabulary import TIME, ZONE
+from gridtally.vocabulary import ZONE
 
 CatalogFilter = Mapping[str, Sequence[str]]
 
@@ -34,10 +37,19 @@ def assign_roles(catalog: DataFrame, domain: Domain, allowed: CatalogFilter) ->
     return filter_catalog(catalog, allowed).where(F.col(ZONE).isNotNull()).withColumns(added)
 
 
-def label_readings(readings: DataFrame, series: DataFrame, labels: Sequence[str]) -> DataFrame:
-    """Give each reading the `labels` of its series, once per distinct combination of them.
+def labelled_readings(
+    observations: DataFrame,
+    domain: Domain,
+    series: DataFrame,
+    labels: Sequence[str],
+    during: TimeRange | None = None,
+) -> DataFrame:
+    """The readings of the listed series, once per distinct combination of their `labels`.
 
-    Readings of series that are not listed are dropped.
+    The catalog is joined first, so the cells of other series are never parsed.
     """
-    key = ["domain", "id"]
-    return join_lookup(readings, series.select(*key, *labels).distinct(), key, spread_by=TIME)
+    if during:
+        observations = observations.where(may_be_during(domain.time_column, during))
+    lookup = series.select("id", *labels).distinct()
+    listed = join_lookup(observations, lookup, ["id"], spread_by=domain.time_column)
+    return to_readings(listed, domain, during)

@@ -20,7 +20,7 @@ def smallest_reachable(edges: DataFrame, keys: Sequence[str], node: str, other:
     """
 
     def pairs(rows: DataFrame, *ends: tuple[str, str]) -> DataFrame:
-        both = [F.struct(F.col(first).alias(node), F.col(last).alias(other)) for first, last in ends]
+        both = [F.struct(F.col(one).alias(node), F.col(two).alias(other)) for one, two in ends]
         return rows.select(*keys, F.inline(F.array(*both)))
 
     def downward(rows: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ from gridtally.vocabulary import (
     TIME,
 )
 
-FORECAST_ROLES = tuple(f"{kind}_{segment}" for kind in ("vspot", "metering") for segment in SEGMENTS)
+FORECAST_ROLES = tuple(f"{kind}_{each}" for kind in ("vspot", "metering") for each in SEGMENTS)
 
 
 def forecast_pairs(volumes: DataFrame) -> DataFrame:

@@ -8,7 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridtally.functions.cells import is_missing, read_number, read_time
+from gridtally.functions.cells import is_missing, may_be_during, read_number, read_time
+from gridtally.functions.local_time import TimeRange
 from gridtally.operators.reshape import compute_once
 from gridtally.sources.layouts import Domain
 from gridtally.vocabulary import SERIES_HOUR, TIME
@@ -41,9 +42,15 @@ def rejection_reason() -> Column:
     )
 
 
-def to_readings(observations: DataFrame, domain: Domain) -> DataFrame:
+def to_readings(
+    observations: DataFrame, domain: Domain, during: TimeRange | None = None
+) -> DataFrame:
     """The readings of a batch or stream of observations, repeats included."""
-    return parse_cells(observations, domain).where(is_reading()).drop("time_text", "value_text")
+    wanted = is_reading()
+    if during:
+        observations = observations.where(may_be_during(domain.time_column, during))
+        wanted &= during.contains()
+    return parse_cells(observations, domain).where(wanted).drop("time_text", "value_text")
 
 
 def largest_value(readings: DataFrame, keys: Sequence[str] = SERIES_HOUR) -> DataFrame:

@@ -45,12 +45,10 @@ def _revised_prices(revisions: Sequence[str]) -> dict[str, tuple[str, str]]:
     return {f"{role}_{label}": (role, label) for role in roles for label in revisions}
 
 
-def revised_zone_series(series: DataFrame, revisions: Sequence[str] = REVISIONS) -> DataFrame:
-    """Give the market and price series of `revision_filters` their `revision` and plain role."""
+def revised_price_series(series: DataFrame, revisions: Sequence[str] = REVISIONS) -> DataFrame:
+    """Give the price series of `revision_filters` their `revision` and their plain role."""
     parts = look_up("name", _revised_prices(revisions), "array<string>")
-    return series.withColumns(
-        {"role": F.coalesce(parts[0], "role"), "revision": F.coalesce(parts[1], "type")}
-    )
+    return series.withColumns({"role": parts[0], "revision": parts[1]})
 
 
 def revised_volume_series(series: DataFrame) -> DataFrame:
@@ -64,7 +62,7 @@ def revised_volume_series(series: DataFrame) -> DataFrame:
         .select(*labels, F.lit(False).alias("measured"))
         .join(measured.select(*PORTFOLIO, "revision").distinct(), list(PORTFOLIO))
     )
-    return measured.unionByName(forecasts).withColumn("domain", F.lit("portfolio"))
+    return measured.unionByName(forecasts)
 
 
 def settle_revisions(

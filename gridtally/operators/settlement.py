@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from gridtally.functions import pricing
 from gridtally.functions.local_time import month_end
-from gridtally.operators.catalog import label_readings
 from gridtally.operators.reshape import pivot_max, sums
 from gridtally.vocabulary import (
     MONTH,
@@ -32,24 +31,19 @@ from gridtally.vocabulary import (
     ZONE_ROLES,
 )
 
+# What a reading must be labelled with for its pivot.
+VOLUME_LABELS = (*PORTFOLIO, "role")
+ZONE_LABELS = (ZONE, "role")
 
-def pivot_volumes(
-    readings: DataFrame, series: DataFrame, roles: Sequence[str] = VOLUME_ROLES
-) -> DataFrame:
+
+def pivot_volumes(readings: DataFrame, roles: Sequence[str] = VOLUME_ROLES) -> DataFrame:
     """One row per portfolio and instant with the largest reading of each role; gaps stay null."""
-    labelled = label_readings(readings, series, [*PORTFOLIO, "role"])
-    return pivot_max(labelled, PORTFOLIO_HOUR, "role", roles)
+    return pivot_max(readings, PORTFOLIO_HOUR, "role", roles)
 
 
-def pivot_zones(
-    readings: DataFrame,
-    series: DataFrame,
-    roles: Sequence[str] = ZONE_ROLES,
-    extra_keys: Sequence[str] = (),
-) -> DataFrame:
+def pivot_zones(readings: DataFrame, roles: Sequence[str] = ZONE_ROLES) -> DataFrame:
     """One row per zone and instant with the largest market or price reading of each role."""
-    labelled = label_readings(readings, series, [ZONE, *extra_keys, "role"])
-    return pivot_max(labelled, [*ZONE_HOUR, *extra_keys], "role", roles)
+    return pivot_max(readings, ZONE_HOUR, "role", roles)
 
 
 def has_price() -> Column:

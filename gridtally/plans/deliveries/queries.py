@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from gridtally.functions.local_time import Instant, to_instant
 from gridtally.operators import deliveries
-from gridtally.operators.readings import largest_value, parse_cells
+from gridtally.operators.readings import largest_value
 from gridtally.operators.reshape import union_all
 from gridtally.plans.views import Views
 from gridtally.session import checkpoint, new_folder, run_together
-from gridtally.sources.csv_tables import read_csv, write_series_csv
+from gridtally.sources.csv_tables import read_series_csv, write_series_csv
 from gridtally.sources.inbox import read_inbox_folder
 from gridtally.sources.inputs import read_table
 from gridtally.sources.layouts import DOMAINS, INBOX, Domain
@@ -57,8 +57,8 @@ def scan_series_csv(
 ) -> DataFrame:
     """The records of delivered observation files; a cell that cannot be read is null."""
     kinds = [domain.observations.name for domain in domains]
-    lines = deliveries.series_lines(_inbox(spark, data_dir, folder).where(F.col("kind").isin(kinds)))
-    records = lines.where(deliveries.is_record())
+    files = _inbox(spark, data_dir, folder).where(F.col("kind").isin(kinds))
+    records = deliveries.series_lines(files).where(deliveries.is_record())
     return records.select("file_id", "position", "domain", "id", TIME, "value")
 
 
@@ -81,7 +81,7 @@ def export_series_csv(
         values = checkpoint(largest_value(views.readings(domain), ["id", TIME]))
         write_series_csv(values.where(is_history), path, domain, "overwrite")
         write_series_csv(values.where(~is_history), path, domain, "append")
-        return parse_cells(read_csv(spark, path, domain.observations), domain)
+        return read_series_csv(spark, path, domain)
 
     exported = run_together(*[partial(export, domain) for domain in DOMAINS])
     return union_all(exported).select("domain", "id", "time_text", "value", "value_text")

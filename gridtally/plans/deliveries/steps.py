@@ -1,14 +1,12 @@
 """Single CSV dialects and write modes as queries."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from gridtally.functions.cells import read_number
 from gridtally.operators.readings import is_reading
 from gridtally.plans.deliveries.queries import scan_series_csv
 from gridtally.plans.views import Views
 from gridtally.session import new_folder
-from gridtally.sources.csv_tables import read_csv, write_series_csv
+from gridtally.sources.csv_tables import read_series_csv, write_series_csv
 from gridtally.sources.layouts import MARKET, VOLUMES
 from gridtally.vocabulary import TIME
 
@@ -27,20 +25,22 @@ def sink_csv_overwrite(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Replace the CSV folder `market_readings` by the stored readings, and return its content."""
-    readings = Views(spark, data_dir).readings(MARKET)
-    return _write_market(readings, output_dir or new_folder(spark, "readings"), "overwrite")
+    return _read_back(spark, _write_stored(spark, data_dir, output_dir))
 
 
 def sink_csv_append(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write that folder, append the delivered market readings to it, and return its content."""
-    output_dir = output_dir or new_folder(spark, "readings")
-    sink_csv_overwrite(spark, data_dir, output_dir)
+    path = _write_stored(spark, data_dir, output_dir)
     delivered = scan_series_csv_decimal_comma(spark, data_dir).where(is_reading())
-    return _write_market(delivered, output_dir, "append")
+    write_series_csv(delivered, path, MARKET, "append")
+    return _read_back(spark, path)
 
 
-def _write_market(readings: DataFrame, output_dir: str, mode: str) -> DataFrame:
-    path = f"{output_dir}/market_readings"
-    write_series_csv(readings, path, MARKET, mode)
-    cells = read_csv(readings.sparkSession, path, MARKET.observations)
-    return cells.select("id", F.col(TIME).cast("timestamp"), read_number("value").alias("value"))
+def _write_stored(spark: SparkSession, data_dir: str, output_dir: str | None) -> str:
+    path = f"{output_dir or new_folder(spark, 'readings')}/market_readings"
+    write_series_csv(Views(spark, data_dir).readings(MARKET), path, MARKET, "overwrite")
+    return path
+
+
+def _read_back(spark: SparkSession, path: str) -> DataFrame:
+    return read_series_csv(spark, path, MARKET).select("id", TIME, "value")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridtally.functions.local_time import Instant
-from gridtally.operators import forecasts, load_shapes, models
+from gridtally.operators import forecasts, load_shapes, meters, models
 from gridtally.plans.views import CUT_OFF, Views
 from gridtally.session import checkpoint, new_folder
 from gridtally.sources.tables import Table
@@ -32,7 +32,7 @@ def forecast_accuracy(
 def smoothed_forecast_bias(
     spark: SparkSession, data_dir: str, as_of: Instant | None = CUT_OFF
 ) -> DataFrame:
-    """Each forecast's drifting bias, as an exponentially weighted average at the end of each day."""
+    """Each forecast's drifting bias, as an exponentially weighted average after each day."""
     return forecasts.smoothed_bias(_pairs(spark, data_dir, as_of))
 
 
@@ -101,8 +101,8 @@ def load_shape_clusters(
     as_of: Instant | None = CUT_OFF,
 ) -> DataFrame:
     """Meters grouped by the shape of their average day; the mean shapes go to `load_shapes`."""
-    shapes = load_shapes.day_shapes(Views(spark, data_dir, as_of).meter_hours())
-    clustered = load_shapes.cluster_shapes(shapes)
+    volumes = Views(spark, data_dir, as_of).volume_hours(meters.METER_ROLES)
+    clustered = load_shapes.cluster_shapes(load_shapes.day_shapes(meters.meter_values(volumes)))
     means = clustered.groupBy("cluster", "mean_shares").agg(F.count("*").alias("meters"))
     Table(spark, output_dir or new_folder(spark, "shapes"), "load_shapes").replace(means)
     return clustered.select(*PORTFOLIO_SEGMENT, "peak_hour", "cluster", "distance")

@@ -6,12 +6,17 @@ from itertools import combinations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridtally.functions.cells import read_number
 from gridtally.functions.identity import measure_labels
 from gridtally.operators import revisions
 from gridtally.operators.skew import join_lookup
 from gridtally.session import checkpoint, new_folder
-from gridtally.sources.csv_tables import csv_path, read_csv, write_csv, write_series_csv
+from gridtally.sources.csv_tables import (
+    csv_path,
+    read_csv,
+    read_series_csv,
+    write_csv,
+    write_series_csv,
+)
 from gridtally.sources.inputs import read_table
 from gridtally.sources.layouts import EXTRACTS, MARKET
 from gridtally.vocabulary import (
@@ -98,11 +103,7 @@ def ingest_revisions(
     """Store every revision and the current series, and return the observations as stored."""
     output_dir = output_dir or new_folder(spark, "market")
     write_market_tables(read_table(spark, data_dir, EXTRACTS), output_dir, measures, files)
-    catalog, cells = (
-        read_csv(spark, csv_path(output_dir, layout), layout)
-        for layout in (MARKET.catalog, MARKET.observations)
-    )
-    stored = join_lookup(cells, catalog.select("id", ZONE, "type"), ["id"], spread_by=TIME)
-    return stored.select(
-        ZONE, "type", F.col(TIME).cast("timestamp"), "id", read_number("value").alias("value")
-    )
+    catalog = read_csv(spark, csv_path(output_dir, MARKET.catalog), MARKET.catalog)
+    values = read_series_csv(spark, csv_path(output_dir, MARKET.observations), MARKET)
+    stored = join_lookup(values, catalog.select("id", ZONE, "type"), ["id"], spread_by=TIME)
+    return stored.select(ZONE, "type", TIME, "id", "value")

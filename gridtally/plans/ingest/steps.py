@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from gridtally.functions import identity
 from gridtally.functions.cells import read_day
 from gridtally.operators import reshape, revisions
-from gridtally.operators.catalog import label_readings
 from gridtally.operators.skew import join_lookup
 from gridtally.plans.views import Views
 from gridtally.sources.inputs import read_table
@@ -109,7 +108,6 @@ def sort_by_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
 def lowercase_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored system imbalance with one column per type, under lower-case names."""
     views = Views(spark, data_dir)
-    series = views.series_where(MARKET, {"name": [SYSTEM]})
-    labelled = label_readings(views.readings(MARKET), series, [ZONE, "type"])
+    labelled = views.labelled(MARKET, [ZONE, "type"], views.series(MARKET, {"name": [SYSTEM]}))
     by_type = reshape.pivot_max(labelled, ZONE_HOUR, "type", [*REVISIONS, CURRENT])
     return reshape.lowercase_columns(by_type)

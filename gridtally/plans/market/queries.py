@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from gridtally.functions.local_time import Instant
 from gridtally.operators import market, settlement
-from gridtally.operators.catalog import label_readings
 from gridtally.operators.readings import largest_value
 from gridtally.plans.views import CUT_OFF, Views
 from gridtally.session import checkpoint
@@ -16,8 +15,8 @@ from gridtally.vocabulary import TIME, ZONE
 def price_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Base, peak, extremes and negative hours of each electricity price series and month."""
     views = Views(spark, data_dir)
-    series = views.series_where(PRICES, {"commodity": ["EE"]}).where(F.col("name").isNotNull())
-    labelled = label_readings(views.readings(PRICES), series, [ZONE, "name"])
+    series = views.series(PRICES, {"commodity": ["EE"]}).where(F.col("name").isNotNull())
+    labelled = views.labelled(PRICES, [ZONE, "name"], series)
     return market.price_summary(largest_value(labelled, [ZONE, "name", TIME]))
 
 

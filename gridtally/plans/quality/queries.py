@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from gridtally.functions.local_time import Instant
 from gridtally.operators import extract_checks, meters, series_checks, sketches
-from gridtally.operators.catalog import label_readings
 from gridtally.operators.reshape import union_all
 from gridtally.operators.revisions import index_hours
 from gridtally.plans.views import CUT_OFF, Views
@@ -19,6 +18,10 @@ from gridtally.vocabulary import PORTFOLIO, REVISIONS
 DAILY_TENOR = "P1D"
 
 
+def _metered(spark: SparkSession, data_dir: str, as_of: Instant | None) -> DataFrame:
+    return meters.meter_values(Views(spark, data_dir, as_of).volume_hours(meters.METER_ROLES))
+
+
 def validate_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each extract file's extent and bad cells, and whether its rows are where they claim."""
     return extract_checks.file_summary(index_hours(read_table(spark, data_dir, EXTRACTS)))
@@ -46,15 +49,16 @@ def quarantine_observations(
 def validate_catalogs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which of the eleven series a portfolio needs are absent, ambiguous or in an odd unit."""
     views = Views(spark, data_dir)
-    return series_checks.role_coverage(views.table(VOLUMES.catalog), views.series(*DOMAINS))
+    series = union_all(views.series(domain) for domain in DOMAINS)
+    return series_checks.role_coverage(views.table(VOLUMES.catalog), series)
 
 
 def stale_current_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hours in which a portfolio's current series is not its newest revision."""
     views = Views(spark, data_dir)
     revised = {"commodity": ["EE"], "type": [*REVISIONS, series_checks.CURRENT_VOLUMES]}
-    series = series_checks.having_revisions(views.series_where(VOLUMES, revised))
-    labelled = label_readings(views.readings(VOLUMES), series, [*PORTFOLIO, "name", "type"])
+    series = series_checks.having_revisions(views.series(VOLUMES, revised))
+    labelled = views.labelled(VOLUMES, [*PORTFOLIO, "name", "type"], series)
     return series_checks.stale_current(labelled)
 
 
@@ -85,28 +89,28 @@ def settlement_coverage(
 ) -> DataFrame:
     """The hours that settlement drops and the volumes it sets against zero, per month."""
     views = Views(spark, data_dir, as_of)
-    return series_checks.coverage(views.volume_hours(), views.zone_hours())
+    return series_checks.coverage(views.volume_hours(), views.zone_hours(views.window))
 
 
 def meter_flatlines(
     spark: SparkSession, data_dir: str, as_of: Instant | None = CUT_OFF
 ) -> DataFrame:
     """Meters that show the same non-zero volume for four or more hours in a row."""
-    return meters.flatlines(Views(spark, data_dir, as_of).meter_hours())
+    return meters.flatlines(_metered(spark, data_dir, as_of))
 
 
 def meter_outliers(
     spark: SparkSession, data_dir: str, as_of: Instant | None = CUT_OFF
 ) -> DataFrame:
     """Metered volumes far from what is usual for that meter and time of day."""
-    return meters.outliers(Views(spark, data_dir, as_of).meter_hours())
+    return meters.outliers(_metered(spark, data_dir, as_of))
 
 
 def fill_meter_gaps(
     spark: SparkSession, data_dir: str, as_of: Instant | None = CUT_OFF
 ) -> DataFrame:
     """Estimates for short gaps in metering, which settlement would take for zero volume."""
-    return meters.interpolate_gaps(Views(spark, data_dir, as_of).meter_hours())
+    return meters.interpolate_gaps(_metered(spark, data_dir, as_of))
 
 
 def approx_series_coverage(

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from gridtally.functions.local_time import Instant, TimeRange
 from gridtally.operators import charts, results, sketches
 from gridtally.plans.settlement.queries import pnl_monthly, settle
-from gridtally.plans.views import CHART_RANGE, CUT_OFF
+from gridtally.plans.views import CHART_RANGE, CUT_OFF, Views
 
 
 def slice_time_range(
@@ -17,7 +17,7 @@ def slice_time_range(
     shown: TimeRange = CHART_RANGE,
 ) -> DataFrame:
     """The settled hours between two instants, both included."""
-    return settle(spark, data_dir, as_of).where(shown.contains())
+    return Views(spark, data_dir, as_of).settled_hours(shown)
 
 
 def hourly_panel_feed(
@@ -29,7 +29,8 @@ def hourly_panel_feed(
     units: Sequence[str] = charts.PANEL_UNITS,
 ) -> DataFrame:
     """Line chart data: the series of each panel, with their units, over a time range."""
-    return charts.hourly_panels(settle(spark, data_dir, as_of), shown, panels, units)
+    hourly = slice_time_range(spark, data_dir, as_of, shown)
+    return charts.hourly_panels(hourly, shown, panels, units)
 
 
 def monthly_series_feed(

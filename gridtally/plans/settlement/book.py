@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from gridtally.functions.local_time import month_end
 from gridtally.operators import settlement
-from gridtally.operators.catalog import label_readings
 from gridtally.operators.corrections import PRECEDENCE, latest_corrections
-from gridtally.operators.reshape import pivot_max
+from gridtally.operators.reshape import pivot_max, union_all
+from gridtally.operators.settlement import VOLUME_LABELS
 from gridtally.operators.skew import join_lookup
 from gridtally.plans.views import Views
 from gridtally.session import checkpoint
@@ -19,14 +19,12 @@ from gridtally.vocabulary import (
     PORTFOLIO_HOUR,
     PORTFOLIO_MONTH,
     SERIES_HOUR,
+    TIME,
     VOLUME_ROLES,
     ZONE,
-    ZONE_HOUR,
-    ZONE_ROLES,
 )
 
-_LABELS = (*PORTFOLIO, "role")
-_KEY = (*SERIES_HOUR, *_LABELS, MONTH)
+_KEY = (*SERIES_HOUR, *VOLUME_LABELS, MONTH)
 
 
 class Book:
@@ -46,8 +44,11 @@ class Book:
     def open(self, hourly: Table | None = None) -> None:
         """Write whichever of the readings, the monthly and the `hourly` table do not exist yet."""
         if not self._readings.exists():
-            readings = self._label(self._views.readings(*DOMAINS))
-            self._readings.replace(readings.select(*_KEY, "value"))
+            views = self._views
+            readings = union_all(
+                views.labelled(domain, VOLUME_LABELS, during=views.window) for domain in DOMAINS
+            )
+            self._readings.replace(readings.withColumn(MONTH, month_end()).select(*_KEY, "value"))
         if hourly and not hourly.exists():
             hourly.replace(_settle(self._values()))
         if not self.monthly.exists():
@@ -83,10 +84,11 @@ class Book:
 
         self.monthly.rewrite(months, replace_months)
 
-    def _label(self, readings: DataFrame) -> DataFrame:
-        in_window = readings.where(self._views.window.contains())
-        labelled = label_readings(in_window, self._views.series(*DOMAINS), _LABELS)
-        return labelled.withColumn(MONTH, month_end())
+    def _label(self, corrections: DataFrame) -> DataFrame:
+        key = ["domain", "id"]
+        series = union_all(map(self._views.series, DOMAINS)).select(*key, *VOLUME_LABELS).distinct()
+        in_window = corrections.where(self._views.window.contains())
+        return join_lookup(in_window, series, key, spread_by=TIME).withColumn(MONTH, month_end())
 
     def _values(self, around: DataFrame | None = None) -> DataFrame:
         """The readings, with a corrected hour's own replaced by the correction."""
@@ -106,4 +108,4 @@ def _settle(values: DataFrame, portfolio_months: DataFrame | None = None) -> Dat
     volumes = pivot_max(values, [*PORTFOLIO_HOUR, MONTH], "role", VOLUME_ROLES)
     if portfolio_months is not None:
         volumes = volumes.join(portfolio_months, list(PORTFOLIO_MONTH))
-    return settlement.settle(volumes, pivot_max(values, ZONE_HOUR, "role", ZONE_ROLES))
+    return settlement.settle(volumes, settlement.pivot_zones(values))

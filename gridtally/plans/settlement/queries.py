@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridtally.functions.local_time import Instant, clock_hour, local_day
 from gridtally.operators import restatement, settlement
-from gridtally.operators.catalog import SERIES_COLUMNS, CatalogFilter, label_readings
+from gridtally.operators.catalog import SERIES_COLUMNS, CatalogFilter
+from gridtally.operators.reshape import union_all
 from gridtally.plans.views import CUT_OFF, Views
 from gridtally.sources.layouts import DOMAINS, MARKET, PRICES, VOLUMES
-from gridtally.vocabulary import DAY, PORTFOLIO, SERIES_FILTERS, TIME, ZONE
+from gridtally.vocabulary import DAY, SERIES_FILTERS, TIME
 
 
 def settle(spark: SparkSession, data_dir: str, as_of: Instant | None = None) -> DataFrame:
@@ -40,8 +41,8 @@ def select_series(
 
     `filters` gives, per domain, the allowed values of each catalog column.
     """
-    series = Views(spark, data_dir, filters=filters).series(*DOMAINS)
-    return series.select(*SERIES_COLUMNS).distinct()
+    views = Views(spark, data_dir, filters=filters)
+    return union_all(views.series(domain).select(*SERIES_COLUMNS) for domain in DOMAINS).distinct()
 
 
 def pivot_portfolio(
@@ -54,7 +55,7 @@ def pivot_portfolio(
 def align_hours(spark: SparkSession, data_dir: str, as_of: Instant | None = CUT_OFF) -> DataFrame:
     """The eleven inputs of each portfolio hour that can be settled."""
     views = Views(spark, data_dir, as_of)
-    return settlement.align(views.volume_hours(), views.zone_hours())
+    return settlement.align(views.volume_hours(), views.zone_hours(views.window))
 
 
 def settle_hourly(spark: SparkSession, data_dir: str, as_of: Instant | None = CUT_OFF) -> DataFrame:
@@ -72,15 +73,19 @@ def settle_by_revision(
 ) -> DataFrame:
     """Each month settled under every revision separately, with the true-up between them."""
     views = Views(spark, data_dir, as_of, restatement.revision_filters())
-    volumes = label_readings(
-        views.readings(VOLUMES).where(views.window.contains()),
+    volumes = views.labelled(
+        VOLUMES,
+        [*settlement.VOLUME_LABELS, "revision", "measured"],
         restatement.revised_volume_series(views.series(VOLUMES)),
-        [*PORTFOLIO, "revision", "role", "measured"],
+        views.window,
     )
-    zones = label_readings(
-        views.readings(MARKET, PRICES),
-        restatement.revised_zone_series(views.series(MARKET, PRICES)),
-        [ZONE, "revision", "role"],
+    zone_series = [
+        (MARKET, views.series(MARKET).withColumnRenamed("type", "revision")),
+        (PRICES, restatement.revised_price_series(views.series(PRICES))),
+    ]
+    zones = union_all(
+        views.labelled(domain, [*settlement.ZONE_LABELS, "revision"], series, views.window)
+        for domain, series in zone_series
     )
     return restatement.settle_revisions(volumes, zones)
 
@@ -90,6 +95,5 @@ def pnl_restatement(
 ) -> DataFrame:
     """Each month's result as it was booked at its close, and after late meter data."""
     views = Views(spark, data_dir, as_of)
-    readings = views.readings(VOLUMES).where(views.window.contains())
-    labelled = label_readings(readings, views.series(VOLUMES), [*PORTFOLIO, "role"])
-    return restatement.booked_against_final(labelled, views.zone_hours())
+    volumes = views.labelled(VOLUMES, settlement.VOLUME_LABELS, during=views.window)
+    return restatement.booked_against_final(volumes, views.zone_hours(views.window))

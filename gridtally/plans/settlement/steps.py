@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gridtally.functions import pricing
-from gridtally.functions.local_time import Instant, TimeRange, clock_hour, local_day
+from gridtally.functions.local_time import Instant, clock_hour, local_day
 from gridtally.operators import catalog, reshape, settlement
 from gridtally.plans.settlement.queries import align_hours
-from gridtally.plans.views import CHART_RANGE, CUT_OFF, Views
+from gridtally.plans.views import CUT_OFF, Views
 from gridtally.sources.layouts import DOMAINS, VOLUMES
 from gridtally.vocabulary import (
     DAY,
@@ -26,6 +26,7 @@ from gridtally.vocabulary import (
     ZONE_ROLES,
 )
 
+_NAMED = (*PORTFOLIO, "name")
 _DEVIATIONS = tuple(f"deviation_{segment}" for segment in SEGMENTS)
 
 
@@ -41,7 +42,7 @@ def filter_reporting_window(
 ) -> DataFrame:
     """The readings from 1 January of last year until `as_of`."""
     views = Views(spark, data_dir, as_of)
-    return views.readings(*DOMAINS).where(views.window.contains()).select(*SERIES_HOUR, "value")
+    return views.readings(*DOMAINS, during=views.window).select(*SERIES_HOUR, "value")
 
 
 def filter_catalog(
@@ -55,16 +56,15 @@ def join_catalog_series(
     spark: SparkSession, data_dir: str, as_of: Instant | None = CUT_OFF
 ) -> DataFrame:
     """The window's readings of the selected series, with their portfolio, zone and name."""
-    series = Views(spark, data_dir).series(*DOMAINS)
-    readings = filter_reporting_window(spark, data_dir, as_of)
-    return catalog.label_readings(readings, series, [*PORTFOLIO, "name"])
+    views = Views(spark, data_dir, as_of)
+    named = reshape.union_all(views.labelled(each, _NAMED, during=views.window) for each in DOMAINS)
+    return named.select(*SERIES_HOUR, "value", *_NAMED)
 
 
 def pivot_max(spark: SparkSession, data_dir: str, as_of: Instant | None = CUT_OFF) -> DataFrame:
     """The largest reading of each portfolio series and hour, under the series' catalog name."""
     views = Views(spark, data_dir, as_of)
-    readings = views.readings(VOLUMES).where(views.window.contains())
-    named = catalog.label_readings(readings, views.series(VOLUMES), [*PORTFOLIO, "name"])
+    named = views.labelled(VOLUMES, _NAMED, during=views.window)
     return reshape.pivot_max(named, PORTFOLIO_HOUR, "name", SERIES_FILTERS["portfolio"]["name"])
 
 
@@ -87,8 +87,7 @@ def join_align_hours(
     spark: SparkSession, data_dir: str, as_of: Instant | None = CUT_OFF
 ) -> DataFrame:
     """The hours present in market, price and portfolio data, before gaps are filled."""
-    views = Views(spark, data_dir, as_of)
-    return settlement.match_hours(views.volume_hours(), views.zone_hours())
+    return Views(spark, data_dir, as_of).matched_hours()
 
 
 def fill_missing_zero(

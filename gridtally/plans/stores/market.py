@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from gridtally.functions.local_time import month_end
 from gridtally.operators import corrections, revisions
-from gridtally.operators.catalog import label_readings
 from gridtally.operators.readings import largest_value
 from gridtally.operators.reshape import pivot_max
 from gridtally.plans.views import Views
@@ -127,8 +126,7 @@ def refresh_market_store(
     views = Views(spark, data_dir)
     store = Table(spark, output_dir, "system_imbalance", [MONTH], bucket_by=[ZONE])
     if not store.exists():
-        series = views.series_where(MARKET, {"name": [SYSTEM]})
-        labelled = label_readings(views.readings(MARKET), series, [ZONE, "type"])
+        labelled = views.labelled(MARKET, [ZONE, "type"], views.series(MARKET, {"name": [SYSTEM]}))
         store.replace(largest_value(labelled, _KEY).withColumn(MONTH, month_end()))
     return refresh(
         store,

@@ -5,10 +5,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from gridtally.functions.local_time import Instant, TimeRange, reporting_window
-from gridtally.operators import meters, settlement
-from gridtally.operators.catalog import CatalogFilter, assign_roles
+from gridtally.operators import settlement
+from gridtally.operators.catalog import CatalogFilter, assign_roles, labelled_readings
 from gridtally.operators.readings import parse_cells, to_readings
 from gridtally.operators.reshape import union_all
+from gridtally.operators.settlement import VOLUME_LABELS, ZONE_LABELS
 from gridtally.sources.inputs import read_table
 from gridtally.sources.layouts import MARKET, PRICES, VOLUMES, Domain, Layout
 from gridtally.vocabulary import SERIES_FILTERS, SYSTEM, VOLUME_ROLES, ZONE_ROLES
@@ -20,13 +21,15 @@ CUT_OFF = "2023-04-05 12:00"
 # The hours that charts show unless told otherwise.
 CHART_RANGE = TimeRange("2023-01-01 00:00", "2023-01-31 00:00")
 
-# The price series from which the day-ahead price in CZK is derived.
-SPOT_FILTER = {"commodity": ["EE"], "name": ["spot_auction"]}
-RATE_FILTER = {"commodity": ["FX"], "name": ["eur_czk"]}
+# The price series from which the day-ahead price in CZK is derived, and their commodities.
+AUCTION_SERIES = {"spot_auction": "EE", "eur_czk": "FX"}
 
 
 class Views:
-    """The tables in `data_dir`, and the stages of settlement as of an instant (default: now)."""
+    """The tables in `data_dir`, and the stages of settlement as of an instant (default: now).
+
+    `elsewhere` maps the names of tables that lie in another folder to that folder.
+    """
 
     def __init__(
         self,
@@ -36,18 +39,17 @@ class Views:
         filters: Mapping[str, CatalogFilter] = SERIES_FILTERS,
         elsewhere: Mapping[str, str] | None = None,
     ):
-        """`elsewhere` maps the names of tables that lie in another folder to that folder."""
         self.spark = spark
-        self.data_dir = data_dir
         self.window = reporting_window(as_of)
-        self.filters = filters
+        self._data_dir = data_dir
+        self._filters = filters
         self._elsewhere = elsewhere or {}
         self._tables: dict[str, DataFrame] = {}
 
     def table(self, layout: Layout) -> DataFrame:
         """An input table as it is stored."""
         if layout.name not in self._tables:
-            folder = self._elsewhere.get(layout.name, self.data_dir)
+            folder = self._elsewhere.get(layout.name, self._data_dir)
             self._tables[layout.name] = read_table(self.spark, folder, layout)
         return self._tables[layout.name]
 
@@ -55,46 +57,59 @@ class Views:
         """Every observation row, as text and parsed."""
         return union_all(parse_cells(self.table(each.observations), each) for each in domains)
 
-    def readings(self, *domains: Domain) -> DataFrame:
-        """Every reading, of any series and time."""
-        return union_all(to_readings(self.table(each.observations), each) for each in domains)
-
-    def series(self, *domains: Domain) -> DataFrame:
-        """The catalog rows that settlement uses, with their roles."""
+    def readings(self, *domains: Domain, during: TimeRange | None = None) -> DataFrame:
+        """The readings of every series, catalogued or not."""
         return union_all(
-            self.series_where(domain, self.filters.get(domain.name, {})) for domain in domains
+            to_readings(self.table(domain.observations), domain, during) for domain in domains
         )
 
-    def series_where(self, domain: Domain, allowed: CatalogFilter) -> DataFrame:
-        """The catalog rows that pass another filter."""
+    def series(self, domain: Domain, allowed: CatalogFilter | None = None) -> DataFrame:
+        """The catalog rows that pass a filter, by default that of settlement, with their roles."""
+        if allowed is None:
+            allowed = self._filters.get(domain.name, {})
         return assign_roles(self.table(domain.catalog), domain, allowed)
 
+    def labelled(
+        self,
+        domain: Domain,
+        labels: Sequence[str],
+        series: DataFrame | None = None,
+        during: TimeRange | None = None,
+    ) -> DataFrame:
+        """The readings of `series`, by default those of settlement, with catalog `labels`."""
+        series = self.series(domain) if series is None else series
+        return labelled_readings(self.table(domain.observations), domain, series, labels, during)
+
     def system_hours(self) -> DataFrame:
         """The system imbalance per zone and instant, at any time."""
-        return settlement.pivot_zones(self.readings(MARKET), self.series(MARKET), [SYSTEM])
+        return settlement.pivot_zones(self.labelled(MARKET, ZONE_LABELS), [SYSTEM])
 
-    def zone_hours(self) -> DataFrame:
-        """The system imbalance and both prices per zone and instant, at any time."""
-        return settlement.pivot_zones(self.readings(MARKET, PRICES), self.series(MARKET, PRICES))
+    def zone_hours(self, during: TimeRange | None = None) -> DataFrame:
+        """The system imbalance and both prices per zone and instant."""
+        both = (self.labelled(domain, ZONE_LABELS, during=during) for domain in (MARKET, PRICES))
+        return settlement.pivot_zones(union_all(both))
 
     def zone_hours_with_auction(self) -> DataFrame:
-        """`zone_hours` with the auction price in EUR and the exchange rate where quoted."""
-        extra = [self.series_where(PRICES, allowed) for allowed in (SPOT_FILTER, RATE_FILTER)]
-        return settlement.pivot_zones(
-            self.readings(MARKET, PRICES),
-            union_all([self.series(MARKET, PRICES), *extra]),
-            [*ZONE_ROLES, "spot_auction", "eur_czk"],
-        )
+        """`zone_hours` at any time, with the auction price in EUR and the exchange rate."""
+        extra = [
+            self.series(PRICES, {"commodity": [commodity], "name": [name]})
+            for name, commodity in AUCTION_SERIES.items()
+        ]
+        prices = self.labelled(PRICES, ZONE_LABELS, union_all([self.series(PRICES), *extra]))
+        both = union_all([self.labelled(MARKET, ZONE_LABELS), prices])
+        return settlement.pivot_zones(both, [*ZONE_ROLES, *AUCTION_SERIES])
 
     def volume_hours(self, roles: Sequence[str] = VOLUME_ROLES) -> DataFrame:
         """The volumes per portfolio and instant of the reporting window."""
-        readings = self.readings(VOLUMES).where(self.window.contains())
-        return settlement.pivot_volumes(readings, self.series(VOLUMES), roles)
-
-    def meter_hours(self) -> DataFrame:
-        """The metered volumes alone, one row per segment."""
-        return meters.meter_values(self.volume_hours(meters.METER_ROLES))
-
-    def settled_hours(self) -> DataFrame:
-        """The hourly settlement of the reporting window."""
-        return settlement.settle(self.volume_hours(), self.zone_hours())
+        readings = self.labelled(VOLUMES, VOLUME_LABELS, during=self.window)
+        return settlement.pivot_volumes(readings, roles)
+
+    def matched_hours(self) -> DataFrame:
+        """The portfolio hours of the reporting window that can be settled, gaps still null."""
+        return settlement.match_hours(self.volume_hours(), self.zone_hours(self.window))
+
+    def settled_hours(self, during: TimeRange | None = None) -> DataFrame:
+        """The hourly settlement of the reporting window, or of the part of it in `during`."""
+        during = self.window.overlap(during) if during else self.window
+        volumes = settlement.pivot_volumes(self.labelled(VOLUMES, VOLUME_LABELS, during=during))
+        return settlement.settle(volumes, self.zone_hours(during))

@@ -15,6 +15,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 TUNING = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Queries share their scan stages; with equal class names they share the compiled code too.
+    "spark.sql.codegen.useIdInClassName": "false",
     # Observations compress to a few bytes a row, so even a small file is worth several tasks.
     "spark.sql.files.openCostInBytes": "128k",
     # Sketches per day and lists per portfolio stay in a hash table instead of being sorted.
@@ -34,6 +36,7 @@ def build_session(
         map={
             "spark.ui.enabled": "false",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
+            "spark.sql.codegen.cache.maxEntries": "4000",
             **(settings or {}),
         }
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from gridtally.functions.cells import write_number
+from gridtally.functions.cells import read_number, write_number
 from gridtally.sources.layouts import Domain, Layout
 from gridtally.vocabulary import TIME, TIME_ZONE
 
@@ -71,3 +71,19 @@ def write_series_csv(
         write_number("value", layout.decimal_mark).alias("value"),
     )
     write_csv(cells, path, layout, mode)
+
+
+def read_series_csv(spark: SparkSession, path: str, domain: Domain) -> DataFrame:
+    """The readings that `write_series_csv` wrote, with their `time_text` and `value_text`.
+
+    Every record in such a file is a reading, so an empty id is an empty text and not a null.
+    """
+    layout, time = domain.observations, F.col(domain.time_column)
+    return read_csv(spark, path, layout).select(
+        F.lit(domain.name).alias("domain"),
+        F.coalesce("id", F.lit("")).alias("id"),
+        time.alias("time_text"),
+        time.try_cast("timestamp").alias(TIME),
+        F.col("value").alias("value_text"),
+        read_number("value", layout.decimal_mark).alias("value"),
+    )

@@ -59,8 +59,9 @@ class Table:
         return self._stored().drop(BUCKET)
 
     def read_around(self, keys: DataFrame) -> DataFrame:
-        """The rows of those partitions that `keys` fall into."""
-        return self._stored().where(self._label().isin(*self._labels(keys))).drop(BUCKET)
+        """The rows of the partitions that `keys` fall into, as far as their columns tell."""
+        known = [name for name in self._partition_by if name in (*keys.columns, BUCKET)]
+        return self._stored().where(_label(known).isin(*self._labels(keys, known))).drop(BUCKET)
 
     def partition_values(self) -> list[str]:
         """The sorted values of the first partition column, as text."""
@@ -98,11 +99,11 @@ class Table:
 
     def rewrite(self, touched: DataFrame, change: Callable[[DataFrame], DataFrame]) -> "Table":
         """Replace the partitions that `touched` falls into by `change` of their rows."""
-        labels = self._labels(touched)
+        labels = self._labels(touched, self._partition_by)
         if not labels:
             return self
         stored = self._stored()
-        is_touched = self._label().isin(*labels)
+        is_touched = _label(self._partition_by).isin(*labels)
         changed = change(stored.where(is_touched).drop(BUCKET))
         at_risk = labels & self._partitions(self.location)
         if not at_risk:
@@ -162,13 +163,9 @@ class Table:
         """Few files per partition; unlike a repartition, a rebalance splits a large one."""
         return self._bucketed(rows).hint("rebalance", *self._partition_by)
 
-    def _label(self) -> Column:
-        parts = [F.concat(F.lit(f"{name}="), F.col(name)) for name in self._partition_by]
-        return F.concat_ws("/", *parts)
-
-    def _labels(self, rows: DataFrame) -> set[str]:
+    def _labels(self, rows: DataFrame, columns: Sequence[str]) -> set[str]:
         """The partitions that rows fall into: bounded by the calendar times the buckets."""
-        labels = self._bucketed(rows).select(self._label()).distinct()
+        labels = self._bucketed(rows).select(_label(columns)).distinct()
         return {label for (label,) in labels.collect()}
 
     def _partitions(self, location: Location) -> set[str]:
@@ -176,6 +173,11 @@ class Table:
         return {unquote(name) for name in location.names(pattern)}
 
 
+def _label(columns: Sequence[str]) -> Column:
+    """A partition as text, spelled like its folder."""
+    return F.concat_ws("/", *[F.concat(F.lit(f"{name}="), F.col(name)) for name in columns])
+
+
 class Progress:
     """The finished steps of a resumable job, as one marker file each."""
 

@@ -45,7 +45,8 @@ class FileIngest:
         delivery = ["kind", "digest"]
         # A file without content repeats no other, and is quarantined under its own id.
         digest = F.coalesce(deliveries.content_digest(), F.col("file_id").cast("string"))
-        firsts = files.groupBy("kind", digest.alias("digest")).agg(F.min("file_id").alias("file_id"))
+        digests = files.select("file_id", "kind", digest.alias("digest"))
+        firsts = digests.groupBy(*delivery).agg(F.min("file_id").alias("file_id"))
         if self.loaded_files.exists():
             firsts = _unseen(firsts, self.loaded_files.read(), delivery, batch_id)
         firsts = checkpoint(firsts)
@@ -97,7 +98,13 @@ class FeedMonitor:
     windows is dropped.
     """
 
-    def __init__(self, spark: SparkSession, output_dir: str, late_after_hours: int = 48, disorder: str = "7 days"):
+    def __init__(
+        self,
+        spark: SparkSession,
+        output_dir: str,
+        late_after_hours: int = 48,
+        disorder: str = "7 days",
+    ):
         self._output_dir = output_dir
         self._late_after_hours = late_after_hours
         self._disorder = disorder

@@ -9,7 +9,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from gridtally.functions.literals import look_up
 from gridtally.functions.local_time import month_end
 from gridtally.operators import market, revisions, settlement
-from gridtally.operators.readings import to_readings
+from gridtally.operators.catalog import labelled_readings
+from gridtally.operators.reshape import union_all
+from gridtally.plans.views import Views
 from gridtally.session import checkpoint
 from gridtally.sources.layouts import MARKET, PRICES
 from gridtally.sources.tables import Table
@@ -20,7 +22,9 @@ from gridtally.vocabulary import MONTH, REVISION_FILES, SYSTEM_MEASURE, ZONE, ZO
 class CurrentImbalance:
     """Keeps the newest revision of each hour while whole extract files arrive in any order."""
 
-    def __init__(self, spark: SparkSession, output_dir: str, files: Mapping[str, str] = REVISION_FILES):
+    def __init__(
+        self, spark: SparkSession, output_dir: str, files: Mapping[str, str] = REVISION_FILES
+    ):
         self._output_dir = output_dir
         self._files = files
         self.current = Table(spark, output_dir, "current_imbalance", [MONTH], bucket_by=[ZONE])
@@ -53,13 +57,17 @@ class SidePrices:
     per hour instead of every reading, and emits an hour again whenever either side changes it.
     """
 
-    def __init__(self, spark: SparkSession, output_dir: str):
+    def __init__(self, views: Views, output_dir: str):
+        self._views = views
         self._output_dir = output_dir
-        self.prices = Table(spark, output_dir, "side_prices", [MONTH], bucket_by=[ZONE])
+        self.prices = Table(views.spark, output_dir, "side_prices", [MONTH], bucket_by=[ZONE])
 
-    def writer(self, system: DataFrame, prices: DataFrame, series: DataFrame) -> DataStreamWriter:
-        readings = to_readings(system, MARKET).unionByName(to_readings(prices, PRICES))
-        hours = settlement.pivot_zones(readings, series).where(settlement.can_settle())
+    def writer(self, system: DataFrame, prices: DataFrame) -> DataStreamWriter:
+        readings = union_all(
+            labelled_readings(stream, domain, self._views.series(domain), settlement.ZONE_LABELS)
+            for stream, domain in ((system, MARKET), (prices, PRICES))
+        )
+        hours = settlement.pivot_zones(readings).where(settlement.can_settle())
         changed = market.side_prices(hours).withColumn(MONTH, month_end())
         return for_each_batch(changed, self._output_dir, "side_prices", self.apply)
 

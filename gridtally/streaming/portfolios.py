@@ -7,10 +7,11 @@ from pyspark.sql.streaming import DataStreamWriter
 from gridtally.functions.literals import look_up
 from gridtally.functions.local_time import month_end
 from gridtally.operators import deliveries, settlement
-from gridtally.operators.catalog import label_readings
+from gridtally.operators.catalog import labelled_readings
 from gridtally.operators.corrections import PRECEDENCE
-from gridtally.operators.readings import largest_value, to_readings
+from gridtally.operators.readings import largest_value
 from gridtally.operators.runs import time_runs
+from gridtally.operators.settlement import VOLUME_LABELS
 from gridtally.plans.settlement.book import Book
 from gridtally.plans.views import Views
 from gridtally.session import checkpoint
@@ -42,12 +43,13 @@ class HourlySettlement:
     def __init__(self, views: Views, output_dir: str):
         self._views = views
         self._output_dir = output_dir
-        self._zones = checkpoint(views.zone_hours().where(views.window.contains()))
+        self._zones = checkpoint(views.zone_hours(views.window))
         self.hours = Table(views.spark, output_dir, "live_settlement", [MONTH], bucket_by=PORTFOLIO)
 
     def writer(self, observations: DataFrame) -> DataStreamWriter:
-        readings = to_readings(observations, VOLUMES).where(self._views.window.contains())
-        volumes = settlement.pivot_volumes(readings, self._views.series(VOLUMES))
+        series, window = self._views.series(VOLUMES), self._views.window
+        readings = labelled_readings(observations, VOLUMES, series, VOLUME_LABELS, window)
+        volumes = settlement.pivot_volumes(readings)
         return for_each_batch(volumes, self._output_dir, "hourly_settlement", self.apply)
 
     def apply(self, changed_volumes: DataFrame, batch_id: int) -> None:
@@ -98,10 +100,11 @@ class ImbalanceAlerts:
         self.alerts = Table(spark, output_dir, "alerts", bucket_by=PORTFOLIO)
 
     def writer(self, observations: DataFrame, series: DataFrame) -> DataStreamWriter:
-        legs = series.withColumn("side", look_up("role", {LONG_LEG: "long", SHORT_LEG: "short"}))
-        heavy = to_readings(observations, VOLUMES).where(F.col("value") >= self._threshold_mwh)
-        breaches = label_readings(heavy, legs.where(F.col("side").isNotNull()), _SIDE).select(
-            *_SIDE, TIME, month_end().alias(MONTH), "value"
+        sided = series.withColumn("side", look_up("role", {LONG_LEG: "long", SHORT_LEG: "short"}))
+        breaches = (
+            labelled_readings(observations, VOLUMES, sided.dropna(subset="side"), _SIDE)
+            .where(F.col("value") >= self._threshold_mwh)
+            .select(*_SIDE, TIME, month_end().alias(MONTH), "value")
         )
         return for_each_batch(breaches, self._output_dir, "imbalance_alerts", self.apply)
 

@@ -94,8 +94,8 @@ def stream_align_market(
         _scattered(views, layout, layout.columns, output_dir, batches)
         for layout in (MARKET.observations, PRICES.observations)
     )
-    job = SidePrices(spark, output_dir)
-    play(job.writer(system.stream, prices.stream, views.series(MARKET, PRICES)), system, prices)
+    job = SidePrices(views, output_dir)
+    play(job.writer(system.stream, prices.stream), system, prices)
     return job.prices.read().drop(MONTH)
 
 

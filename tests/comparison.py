@@ -27,7 +27,8 @@ def _canonical(table: pa.Table) -> pa.Table:
     types = [pa.timestamp("us") if pa.types.is_timestamp(t) else t for t in table.schema.types]
     table = table.cast(pa.schema(zip(table.column_names, types)))
     inexact = [pa.types.is_floating(each) for each in types]
-    return table.sort_by([(name, "ascending") for _, name in sorted(zip(inexact, table.column_names))])
+    order = sorted(zip(inexact, table.column_names))
+    return table.sort_by([(name, "ascending") for _, name in order])
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:

@@ -1,0 +1,114 @@
+"""A job that is stopped part-way, or simply run again, ends where one clean run would."""
+
+from pathlib import Path
+
+import pytest
+
+from gridtally.cli import named_queries
+from gridtally.plans.ingest import queries as ingest
+from gridtally.plans.settlement.book import Book
+from gridtally.plans.settlement.jobs import backfill, hourly_table, resettle_corrections
+from gridtally.plans.stores.market import RevisionStore, append_revision, refresh_market_store
+from gridtally.plans.views import Views
+from gridtally.sources.tables import Progress, Table
+from gridtally.streaming import feeds
+from gridtally.vocabulary import MONTH, TIME
+from tests.builders import Inputs, at, rows_of
+from tests.comparison import assert_same_rows, run_sql
+from tests.interruptions import stopped_before
+
+STOPS = {
+    "settlement_report": (ingest, "write_series_csv", 2),
+    "backfill_settlement": (Progress, "finish", 3),
+    "expire_reporting_window": (Table, "rewrite", 1),
+    "upsert_series_corrections": (Table, "_publish", 1),
+    "upsert_catalog": (Table, "merge", 2),
+    "load_series_store": (Table, "replace", 2),
+    "stream_ingest_files": (feeds, "_append", 5),
+    "stream_dedup_readings": (feeds, "_append", 4),
+    "stream_feed_lateness": (Table, "rewrite", 1),
+    "stream_current_revision": (Table, "_publish", 1),
+    "stream_align_market": (Table, "_publish", 1),
+    "stream_settle_hourly": (Table, "_publish", 1),
+    "stream_pnl_monthly": (Book, "post_months", 2),
+    "stream_imbalance_alerts": (Table, "replace_keys", 2),
+}
+
+
+def defined(data_dir: str, name: str):
+    return run_sql(data_dir, f"SELECT * FROM {name}")
+
+
+@pytest.mark.parametrize("name", STOPS)
+def test_a_stopped_job_is_finished_by_running_it_again(spark, awkward_dir, output_dir, name):
+    job = named_queries()[name]
+    with stopped_before(*STOPS[name]):
+        job(spark, awkward_dir, output_dir)
+    assert_same_rows(job(spark, awkward_dir, output_dir), defined(awkward_dir, name))
+
+
+def test_backfill_keeps_complete_months_and_extends_the_open_one(spark, tmp_path, output_dir):
+    days = ["2023-01-10", "2023-02-10", "2023-03-10", "2023-03-20"]
+    inputs = Inputs()
+    for day in days:
+        inputs.hour(day, system=1, imbalance=1, long=1)
+    data_dir = inputs.write(tmp_path)
+    mid_march, april = (Views(spark, data_dir, as_of) for as_of in ("2023-03-15", "2023-04-01"))
+
+    assert backfill(mid_march, output_dir, max_months=1) == ["2023-01-31"]
+    january = set(Path(output_dir).rglob("*.parquet"))
+    assert backfill(mid_march, output_dir) == ["2023-02-28", "2023-03-31"]
+    assert backfill(mid_march, output_dir) == []
+    assert backfill(april, output_dir) == ["2023-03-31"]
+    assert january < set(Path(output_dir).rglob("*.parquet"))
+    assert rows_of(hourly_table(spark, output_dir).read(), TIME) == [(at(day),) for day in days]
+
+
+def test_an_appended_revision_gives_the_store_of_a_full_ingest(spark, awkward_dir, output_dir):
+    with stopped_before(Table, "_publish"):
+        append_revision(spark, awkward_dir, output_dir)
+    changes = append_revision(spark, awkward_dir, output_dir)
+    store = RevisionStore(spark, output_dir)
+    assert_same_rows(changes, defined(awkward_dir, "append_revision"))
+    assert_same_rows(store.catalog.read(), defined(awkward_dir, "series_catalog"))
+    observations = store.observations.read().drop(MONTH)
+    assert_same_rows(observations, defined(awkward_dir, "ingest_revisions"))
+
+
+def test_a_stopped_refresh_publishes_its_changes_once(spark, awkward_dir, output_dir):
+    changes = defined(awkward_dir, "refresh_market_store")
+    with stopped_before(Progress, "finish", 2):
+        refresh_market_store(spark, awkward_dir, output_dir)
+    assert_same_rows(refresh_market_store(spark, awkward_dir, output_dir), changes)
+    assert refresh_market_store(spark, awkward_dir, output_dir).isEmpty()
+
+    log = spark.read.parquet(f"{output_dir}/system_imbalance_changes")
+    assert_same_rows(log.drop("refresh"), changes)
+    fresh = defined(awkward_dir, "ingest_revisions").drop_columns("id")
+    store = spark.read.parquet(f"{output_dir}/system_imbalance")
+    assert_same_rows(store.select(*fresh.column_names), fresh)
+
+
+def test_resettled_tables_equal_a_full_rebuild(spark, awkward_dir, output_dir):
+    with stopped_before(Book, "post_months"):
+        resettle_corrections(spark, awkward_dir, output_dir)
+    resettle_corrections(spark, awkward_dir, output_dir)
+    rebuilt = defined(awkward_dir, "corrected_hours")
+    assert_same_rows(hourly_table(spark, output_dir).read().select(*rebuilt.column_names), rebuilt)
+    monthly = Book(Views(spark, awkward_dir), output_dir).monthly.read()
+    assert_same_rows(monthly, defined(awkward_dir, "stream_pnl_monthly"))
+
+
+def test_no_input_row_is_lost_between_a_table_and_its_side_table(spark, awkward_dir, output_dir):
+    def count(source: str) -> int:
+        return run_sql(awkward_dir, f"SELECT count(*) AS n FROM {source}")["n"][0].as_py()
+
+    def stored(name: str) -> int:
+        return spark.read.parquet(f"{output_dir}/{name}").count()
+
+    for name in ("load_series_store", "stream_dedup_readings"):
+        named_queries()[name](spark, awkward_dir, output_dir)
+    assert stored("rejected_rows") == count("observation_cells") - count("all_readings")
+    assert stored("late_readings") == count(
+        "all_readings WHERE loaded_at > delivery_start + INTERVAL 168 HOUR"
+    )
