@@ -5,9 +5,9 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Ways in which a hot key is split. A catalog has thousands of readings per row, so even this
-# many copies of it are small beside the readings.
-SALTS = 128
+# Ways in which a hot key is split; adaptive execution splits further whatever is still too large.
+# A catalog has thousands of readings per row, so its copies stay small beside the readings.
+SALTS = 32
 
 # Lines of a file that are ordered together in one task.
 BLOCK_LINES = 4096

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from gridtally.functions.identity import measure_labels
 from gridtally.operators import revisions
 from gridtally.operators.skew import join_lookup
-from gridtally.session import checkpoint, new_folder
+from gridtally.session import checkpoint, new_folder, run_together
 from gridtally.sources.csv_tables import (
     csv_path,
     read_csv,
@@ -83,14 +83,22 @@ def write_market_tables(
     The first revision replaces earlier output and the others are appended to it, so a run that
     stopped anywhere is repaired by running it again.
     """
-    catalog = checkpoint(revisions.build_catalog(extracts, measures, files))
-    reconciled = checkpoint(revisions.reconcile(extracts, measures, files))
     first, *later = files.values()
-    for mode, types in (("overwrite", [first]), ("append", [*later, CURRENT])):
-        series = catalog.where(F.col("type").isin(types))
-        write_csv(series, csv_path(folder, MARKET.catalog), MARKET.catalog, mode)
-        observations = revisions.to_observations(reconciled, measures, types)
-        write_series_csv(observations, csv_path(folder, MARKET.observations), MARKET, mode)
+    parts = {"overwrite": [first], "append": [*later, CURRENT]}
+
+    def write_catalog() -> None:
+        catalog = checkpoint(revisions.build_catalog(extracts, measures, files))
+        for mode, types in parts.items():
+            series = catalog.where(F.col("type").isin(types))
+            write_csv(series, csv_path(folder, MARKET.catalog), MARKET.catalog, mode)
+
+    def write_observations() -> None:
+        reconciled = checkpoint(revisions.reconcile(extracts, measures, files))
+        for mode, types in parts.items():
+            observations = revisions.to_observations(reconciled, measures, types)
+            write_series_csv(observations, csv_path(folder, MARKET.observations), MARKET, mode)
+
+    run_together(write_catalog, write_observations)
 
 
 def ingest_revisions(

@@ -1,6 +1,6 @@
 """A stored settlement that corrections update piecemeal."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridtally.functions.local_time import month_end
@@ -10,8 +10,8 @@ from gridtally.operators.reshape import pivot_max, union_all
 from gridtally.operators.settlement import VOLUME_LABELS
 from gridtally.operators.skew import join_lookup
 from gridtally.plans.views import Views
-from gridtally.session import checkpoint
-from gridtally.sources.layouts import DOMAINS, VOLUMES
+from gridtally.session import checkpoint, run_together
+from gridtally.sources.layouts import DOMAINS
 from gridtally.sources.tables import Table
 from gridtally.vocabulary import (
     MONTH,
@@ -22,37 +22,42 @@ from gridtally.vocabulary import (
     TIME,
     VOLUME_ROLES,
     ZONE,
+    ZONE_HOUR,
+    ZONE_ROLES,
 )
 
-_KEY = (*SERIES_HOUR, *VOLUME_LABELS, MONTH)
+_SERIES = ("domain", "id")
+_LABELS = (*VOLUME_LABELS, "slot")
+_CELL = (*_LABELS, TIME, MONTH)
 
 
 class Book:
-    """The readings behind a settlement, the corrections to them, and the monthly results.
+    """The inputs of a settlement, the corrections to them, and the monthly results.
 
-    Readings are typed and labelled once and never rewritten; the far fewer corrections lie in a
-    table of their own and override them on reading. Both are divided by month and zone, so
-    settling a portfolio month again reads only its neighbourhood.
+    The inputs are pivoted once, to a row per portfolio hour and a row without portfolio per zone
+    hour, and are never rewritten. The far fewer corrections lie in a table of their own and
+    override them on reading. Both tables are divided by month and zone, so settling a portfolio
+    month again reads only its neighbourhood.
+
+    A correction replaces the value of one series, while a role takes the largest of all its
+    series. So where several series feed one role, each has its own `slot`, and a row per slot.
     """
 
     def __init__(self, views: Views, folder: str):
-        self._views = views
-        self._readings = Table(views.spark, folder, "readings", [MONTH], bucket_by=[ZONE])
-        self._corrections = Table(views.spark, folder, "corrections", [MONTH], bucket_by=[ZONE])
-        self.monthly = Table(views.spark, folder, "pnl_monthly", bucket_by=PORTFOLIO)
+        self._views, spark = views, views.spark
+        self._series = Table(spark, folder, "book_series")
+        self._inputs = Table(spark, folder, "book_inputs", [MONTH], bucket_by=[ZONE])
+        self._corrections = Table(spark, folder, "book_corrections", [MONTH], bucket_by=[ZONE])
+        self.monthly = Table(spark, folder, "book_monthly", bucket_by=PORTFOLIO)
 
     def open(self, hourly: Table | None = None) -> None:
-        """Write whichever of the readings, the monthly and the `hourly` table do not exist yet."""
-        if not self._readings.exists():
-            views = self._views
-            readings = union_all(
-                views.labelled(domain, VOLUME_LABELS, during=views.window) for domain in DOMAINS
-            )
-            self._readings.replace(readings.withColumn(MONTH, month_end()).select(*_KEY, "value"))
-        if hourly and not hourly.exists():
-            hourly.replace(_settle(self._values()))
+        """Write whichever of the inputs, the monthly and the `hourly` table do not exist yet."""
+        if not self._inputs.exists():
+            self._store_inputs()
+        settled = settlement.settle(*_pivots(self._inputs.read()))
+        if hourly:
+            settled = (hourly if hourly.exists() else hourly.replace(settled)).read()
         if not self.monthly.exists():
-            settled = hourly.read() if hourly else _settle(self._values())
             self.monthly.replace(settlement.monthly_pnl(settled))
 
     def record(self, corrections: DataFrame) -> DataFrame:
@@ -60,19 +65,26 @@ class Book:
 
         A market or price correction reaches every portfolio of its zone.
         """
-        labelled = self._label(corrections.select(*SERIES_HOUR, *PRECEDENCE, "value"))
-        winners = checkpoint(latest_corrections(labelled, _KEY))
-        self._corrections.merge(winners, lambda rows: latest_corrections(rows, _KEY))
+        series = self._series.read()
+        offered = corrections.select(*SERIES_HOUR, *PRECEDENCE, "value", month_end().alias(MONTH))
+        labelled = join_lookup(offered.where(self._views.window.contains()), series, _SERIES, TIME)
+        winners = checkpoint(latest_corrections(labelled, _CELL))
 
         months = winners.select(*PORTFOLIO_MONTH)
         zone_months = months.where(F.isnull("portfolio_id")).drop("portfolio_id").distinct()
-        portfolios = self._views.series(VOLUMES).select(*PORTFOLIO)
-        zone_wide = join_lookup(portfolios, zone_months, [ZONE], spread_by="portfolio_id")
-        return checkpoint(months.dropna().unionByName(zone_wide).distinct())
+        zone_wide = join_lookup(series.select(*PORTFOLIO), zone_months, [ZONE], "portfolio_id")
+        _, affected = run_together(
+            lambda: self._corrections.merge(winners, lambda rows: latest_corrections(rows, _CELL)),
+            lambda: checkpoint(months.unionByName(zone_wide).dropna().distinct()),
+        )
+        return affected
 
     def resettle(self, portfolio_months: DataFrame) -> DataFrame:
         """The hourly settlement of those portfolio months, with all recorded corrections."""
-        return _settle(self._values(portfolio_months), portfolio_months)
+        tables = (self._inputs, self._corrections)
+        volumes, zones = _pivots(union_all(each.read_around(portfolio_months) for each in tables))
+        wanted = volumes.join(portfolio_months, list(PORTFOLIO_MONTH), "left_semi")
+        return settlement.settle(wanted, zones)
 
     def post_months(self, resettled: DataFrame) -> None:
         """Replace the monthly results of the portfolio months that were settled again."""
@@ -84,28 +96,42 @@ class Book:
 
         self.monthly.rewrite(months, replace_months)
 
-    def _label(self, corrections: DataFrame) -> DataFrame:
-        key = ["domain", "id"]
-        series = union_all(map(self._views.series, DOMAINS)).select(*key, *VOLUME_LABELS).distinct()
-        in_window = corrections.where(self._views.window.contains())
-        return join_lookup(in_window, series, key, spread_by=TIME).withColumn(MONTH, month_end())
-
-    def _values(self, around: DataFrame | None = None) -> DataFrame:
-        """The readings, with a corrected hour's own replaced by the correction."""
+    def _store_inputs(self) -> None:
+        views = self._views
+        selected = union_all(map(views.series, DOMAINS)).select(*_SERIES, *VOLUME_LABELS).distinct()
+        slot = F.row_number().over(Window.partitionBy(*VOLUME_LABELS).orderBy("id"))
+        series = self._series.replace(selected.withColumn("slot", slot)).read()
+        readings = union_all(
+            views.labelled(each, _LABELS, series.where(F.col("domain") == each.name), views.window)
+            for each in DOMAINS
+        )
+        hours = pivot_max(readings, [*PORTFOLIO_HOUR, "slot"], "role", ZONE_ROLES + VOLUME_ROLES)
+        self._inputs.replace(hours.withColumn(MONTH, month_end()))
 
-        def rows_of(table: Table) -> DataFrame:
-            return table.read() if around is None else table.read_around(around)
 
-        readings = rows_of(self._readings)
-        if not self._corrections.exists():
-            return readings
-        corrections = rows_of(self._corrections).drop(*PRECEDENCE)
-        corrected = corrections.select(*SERIES_HOUR)
-        return readings.join(corrected, list(SERIES_HOUR), "left_anti").unionByName(corrections)
+def _pivots(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The volume and zone hours that result from stored inputs and any corrections among `rows`.
 
+    The rows are already free of repeats, so one shuffle by zone and hour serves both groupings
+    here and the join of settlement after them.
+    """
 
-def _settle(values: DataFrame, portfolio_months: DataFrame | None = None) -> DataFrame:
-    volumes = pivot_max(values, [*PORTFOLIO_HOUR, MONTH], "role", VOLUME_ROLES)
-    if portfolio_months is not None:
-        volumes = volumes.join(portfolio_months, list(PORTFOLIO_MONTH))
-    return settlement.settle(volumes, settlement.pivot_zones(values))
+    def in_force(role: str) -> Column:
+        if "role" not in rows.columns:
+            return F.max(role)
+        return F.coalesce(F.max(F.when(F.col("role") == role, F.col("value"))), F.max(role))
+
+    def pivot(part: DataFrame, keys: tuple[str, ...], roles: tuple[str, ...]) -> DataFrame:
+        return (
+            part.repartition(*ZONE_HOUR)
+            .groupBy(*keys, "slot")
+            .agg(*[in_force(role).alias(role) for role in roles])
+            .groupBy(*keys)
+            .agg(*[F.max(role).alias(role) for role in roles])
+        )
+
+    of_zone = F.isnull("portfolio_id")
+    return (
+        pivot(rows.where(~of_zone), (*PORTFOLIO_HOUR, MONTH), VOLUME_ROLES),
+        pivot(rows.where(of_zone), ZONE_HOUR, ZONE_ROLES),
+    )

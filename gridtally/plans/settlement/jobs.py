@@ -1,21 +1,23 @@
 """Settlement jobs that write. Each can be run again, also after a stop, with the same outcome."""
 
 from collections.abc import Sequence
+from datetime import date, timedelta
 from functools import partial
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridtally.functions.cells import read_time
 from gridtally.functions.local_time import Instant, TimeRange, local_day, month_end
 from gridtally.operators import charts, deliveries, restatement, settlement
-from gridtally.operators.reshape import sums
+from gridtally.operators.reshape import compute_once, sums
 from gridtally.plans.ingest.queries import write_market_tables
 from gridtally.plans.settlement.book import Book
 from gridtally.plans.views import CHART_RANGE, CUT_OFF, Views
-from gridtally.session import checkpoint, new_folder, run_together, shared_root
+from gridtally.session import checkpoint, new_folder, run_together
 from gridtally.sources.csv_tables import csv_path, write_csv
-from gridtally.sources.files import Location
-from gridtally.sources.layouts import EXTRACTS, INBOX, MARKET, SERIES_LAYOUTS, Layout
+from gridtally.sources.layouts import EXTRACTS, INBOX, MARKET, SERIES_LAYOUTS, VOLUMES, Layout
 from gridtally.sources.tables import Progress, Table
 from gridtally.vocabulary import (
     DAY,
@@ -88,31 +90,41 @@ def settle_from_csv(
     )
 
 
-def backfill(views: Views, output_dir: str, max_months: int | None = None) -> list[str]:
-    """Store the hourly settlement month by month, oldest first, and return the months written.
+def delivery_months(views: Views) -> list[date]:
+    """The ends of the window's months that have any portfolio observation; 24 at most."""
+    cells = views.table(VOLUMES.observations).select(VOLUMES.time_column).distinct()
+    instants = compute_once(cells, {TIME: read_time(VOLUMES.time_column)})
+    months = instants.where(views.window.contains()).select(month_end()).distinct()
+    return sorted(month for (month,) in months.collect())
 
-    A month is marked once it is whole and is then left alone; an unmarked month is replaced. The
-    month that contains `as_of` is marked for that instant only, so a later run extends it.
+
+def backfill(
+    views: Views, output_dir: str, max_months: int | None = None, months_per_step: int = 12
+) -> list[date]:
+    """Store the hourly settlement by month, oldest first, and return the months written.
+
+    Months are marked once their step is written and are then left alone; an unmarked month is
+    replaced. The month of `as_of` is marked for that instant only, so a later run extends it.
+    Each step scans the inputs, so smaller steps pay off where those are ordered by time.
     """
-    spark = views.spark
-    table = hourly_table(spark, output_dir)
-    progress = Progress(spark, output_dir, "backfill")
-    today = f"{views.window.end:%Y-%m-%d}"
-    so_far = f"-until-{views.window.end.timestamp():.0f}"
-    complete = [step.removesuffix(so_far) for step in progress.finished()]
-    pending = views.settled_hours().withColumn(MONTH, month_end())
-    pending = pending.where(~F.col(MONTH).cast("string").isin(complete))
-
-    # The text of the inputs cannot be pruned by month, so they are settled once for all months.
-    with Location(spark, shared_root(spark)).workspace("backfill") as scratch:
-        settled = Table(spark, scratch.path, "pending", [MONTH]).replace(pending)
-        months = settled.partition_values()[:max_months]
+    table = hourly_table(views.spark, output_dir)
+    progress = Progress(views.spark, output_dir, "backfill")
+    as_of = views.window.end
+
+    def marker(month: date) -> str:
+        return str(month) if month < as_of.date() else f"{month}-until-{as_of.timestamp():.0f}"
+
+    finished = progress.finished()
+    pending = [month for month in delivery_months(views) if marker(month) not in finished]
+    for months in batched(pending[:max_months], months_per_step):
+        span = TimeRange(str(months[0].replace(day=1)), str(months[-1] + timedelta(days=1)))
+        hours = compute_once(views.settled_hours(span), {MONTH: month_end()})
+        table.replace_partitions(hours.where(F.col(MONTH).isin(*months)))
         for month in months:
-            table.replace_partitions(settled.read().where(F.col(MONTH) == month))
-            progress.finish(month if month < today else month + so_far)
-        if not table.exists():
-            table.replace(settled.read().where(F.lit(False)))
-    return months
+            progress.finish(marker(month))
+    if not table.exists():
+        table.replace(views.settled_hours().withColumn(MONTH, month_end()).where(F.lit(False)))
+    return pending[:max_months]
 
 
 def backfill_settlement(

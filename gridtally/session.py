@@ -17,8 +17,9 @@ TUNING = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Queries share their scan stages; with equal class names they share the compiled code too.
     "spark.sql.codegen.useIdInClassName": "false",
-    # Observations compress to a few bytes a row, so even a small file is worth several tasks.
+    # Observations compress to a few bytes a row, so even a small input is worth several tasks.
     "spark.sql.files.openCostInBytes": "128k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Sketches per day and lists per portfolio stay in a hash table instead of being sorted.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
     # Streaming state grows with the portfolios, so it belongs on disk rather than on the heap.
@@ -37,6 +38,7 @@ def build_session(
             "spark.ui.enabled": "false",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.sql.codegen.cache.maxEntries": "4000",
+            "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
             **(settings or {}),
         }
     )

@@ -63,11 +63,6 @@ class Table:
         known = [name for name in self._partition_by if name in (*keys.columns, BUCKET)]
         return self._stored().where(_label(known).isin(*self._labels(keys, known))).drop(BUCKET)
 
-    def partition_values(self) -> list[str]:
-        """The sorted values of the first partition column, as text."""
-        prefix = f"{self._partition_by[0]}="
-        return [unquote(name).removeprefix(prefix) for name in self.location.names(f"{prefix}*")]
-
     def replace(self, rows: DataFrame) -> "Table":
         """Make `rows`, which must not be computed from this table, its whole content."""
         return self._store(rows, "static")
@@ -160,7 +155,12 @@ class Table:
         return rows.withColumn(BUCKET, F.pmod(F.xxhash64(*self._bucket_by), F.lit(self._buckets)))
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
-        """Few files per partition; unlike a repartition, a rebalance splits a large one."""
+        """Gather the many partitions of a bucketed table into few files each.
+
+        Unlike a repartition, a rebalance splits a large partition over several tasks.
+        """
+        if not self._bucket_by:
+            return rows
         return self._bucketed(rows).hint("rebalance", *self._partition_by)
 
     def _labels(self, rows: DataFrame, columns: Sequence[str]) -> set[str]:

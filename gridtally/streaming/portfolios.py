@@ -111,7 +111,7 @@ class ImbalanceAlerts:
     def apply(self, breaches: DataFrame, batch_id: int) -> None:
         self.breaches.merge(breaches, lambda rows: largest_value(rows, [*_SIDE, TIME, MONTH]))
         sides = breaches.select(*_SIDE).distinct()
-        history = self.breaches.read().join(sides, list(_SIDE), "left_semi")
+        history = self.breaches.read_around(sides).join(sides, list(_SIDE), "left_semi")
         self.alerts.replace_keys(sides, self._spells(history))
 
     def _spells(self, breaches: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """A job that is stopped part-way, or simply run again, ends where one clean run would."""
 
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -55,11 +56,11 @@ def test_backfill_keeps_complete_months_and_extends_the_open_one(spark, tmp_path
     data_dir = inputs.write(tmp_path)
     mid_march, april = (Views(spark, data_dir, as_of) for as_of in ("2023-03-15", "2023-04-01"))
 
-    assert backfill(mid_march, output_dir, max_months=1) == ["2023-01-31"]
+    assert backfill(mid_march, output_dir, max_months=1) == [date(2023, 1, 31)]
     january = set(Path(output_dir).rglob("*.parquet"))
-    assert backfill(mid_march, output_dir) == ["2023-02-28", "2023-03-31"]
+    assert backfill(mid_march, output_dir) == [date(2023, 2, 28), date(2023, 3, 31)]
     assert backfill(mid_march, output_dir) == []
-    assert backfill(april, output_dir) == ["2023-03-31"]
+    assert backfill(april, output_dir) == [date(2023, 3, 31)]
     assert january < set(Path(output_dir).rglob("*.parquet"))
     assert rows_of(hourly_table(spark, output_dir).read(), TIME) == [(at(day),) for day in days]
 
