@@ -29,7 +29,7 @@ def sink_csv_overwrite(
 
 
 def sink_csv_append(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write that folder, append the delivered market readings to it, and return its content."""
+    """Write `market_readings`, append the delivered market readings, and return its content."""
     path = _write_stored(spark, data_dir, output_dir)
     delivered = scan_series_csv_decimal_comma(spark, data_dir).where(is_reading())
     write_series_csv(delivered, path, MARKET, "append")

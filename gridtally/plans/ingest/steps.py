@@ -101,7 +101,7 @@ def union_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sort_by_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """That long table in delivery order."""
+    """All revisions and the current series, in delivery order."""
     return union_revisions(spark, data_dir).orderBy(TIME, ZONE, "type")
 
 

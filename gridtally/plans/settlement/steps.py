@@ -71,7 +71,7 @@ def pivot_max(spark: SparkSession, data_dir: str, as_of: Instant | None = CUT_OF
 def rename_columns(
     spark: SparkSession, data_dir: str, as_of: Instant | None = CUT_OFF
 ) -> DataFrame:
-    """That pivot with the catalog names replaced by the segments' names."""
+    """The portfolio pivot with catalog names replaced by the names of the segments' roles."""
     return pivot_max(spark, data_dir, as_of).withColumnsRenamed(ROLE_OF_NAME)
 
 
@@ -93,7 +93,7 @@ def join_align_hours(
 def fill_missing_zero(
     spark: SparkSession, data_dir: str, as_of: Instant | None = CUT_OFF
 ) -> DataFrame:
-    """Those hours with zero for every absent volume and price."""
+    """The hours that can be settled, with zero for every absent volume and price."""
     return settlement.fill_missing_zero(join_align_hours(spark, data_dir, as_of))
 
 

@@ -43,12 +43,18 @@ def build_session(
         }
     )
     spark = (builder.master(master) if master else builder).getOrCreate()
-    for name, value in TUNING.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
+    set_defaults(spark, TUNING)
     return spark
 
 
+def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Apply those settings on which the session has no opinion, and return their names."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    return unset
+
+
 def shared_root(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named in `spark.checkpoint.dir`.
 

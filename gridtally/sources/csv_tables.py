@@ -9,7 +9,8 @@ from gridtally.sources.layouts import Domain, Layout
 from gridtally.vocabulary import TIME, TIME_ZONE
 
 # Local time with its offset, which tells the two autumn hours apart.
-TIME_FORMAT = "yyyy-MM-dd HH:mm:ssXXX"
+DELIVERY_FORMAT = "yyyy-MM-dd HH:mm:ssXXX"
+EXACT_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSSXXX"
 
 # A file whose cells may span lines is read by one task, so files are kept to a moderate size.
 ROWS_PER_FILE = 2_000_000
@@ -46,13 +47,19 @@ def read_csv(spark: SparkSession, path: str, layout: Layout, multi_line: bool =
     return rows.select(*[name for name in layout.columns if name in header])
 
 
-def write_csv(rows: DataFrame, path: str, layout: Layout, mode: str = "overwrite") -> None:
+def write_csv(
+    rows: DataFrame,
+    path: str,
+    layout: Layout,
+    mode: str = "overwrite",
+    time_format: str = EXACT_FORMAT,
+) -> None:
     """Write cells unchanged, with one header per file; `mode` is `overwrite` or `append`."""
     rows.write.mode(mode).options(
         **_dialect(layout),
         emptyValue="",
         timeZone=TIME_ZONE,
-        timestampFormat=TIME_FORMAT,
+        timestampFormat=time_format,
         maxRecordsPerFile=ROWS_PER_FILE,
     ).csv(path)
 
@@ -70,7 +77,7 @@ def write_series_csv(
         F.col(TIME).alias(domain.time_column),
         write_number("value", layout.decimal_mark).alias("value"),
     )
-    write_csv(cells, path, layout, mode)
+    write_csv(cells, path, layout, mode, DELIVERY_FORMAT)
 
 
 def read_series_csv(spark: SparkSession, path: str, domain: Domain) -> DataFrame:

@@ -72,18 +72,17 @@ class Table:
         return self._store(rows, "dynamic" if self.exists() else "static")
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> "Table":
-        """Add `rows`, replacing stored rows with the same key. The key decides the partition."""
-        return self.replace_keys(rows.select(*key), rows, touched=rows)
+        """Add `rows`, replacing the stored rows of the same partition that have the same key."""
+        placing = [*self._partition_by, *self._bucket_by]
+        names = [name for name in rows.columns if name in (*key, *placing)]
+        return self.replace_keys(rows.select(*names), rows)
 
-    def replace_keys(
-        self, keys: DataFrame, rows: DataFrame, touched: DataFrame | None = None
-    ) -> "Table":
+    def replace_keys(self, keys: DataFrame, rows: DataFrame) -> "Table":
         """Drop the stored rows that match a row of `keys`, and add `rows` in their place."""
         if not self.exists():
             return self.replace(rows)
         return self.rewrite(
-            keys if touched is None else touched,
-            lambda stored: stored.join(keys, keys.columns, "left_anti").unionByName(rows),
+            keys, lambda stored: stored.join(keys, keys.columns, "left_anti").unionByName(rows)
         )
 
     def merge(self, rows: DataFrame, reduce: Callable[[DataFrame], DataFrame]) -> "Table":
@@ -117,11 +116,14 @@ class Table:
     def _stored(self) -> DataFrame:
         if not self.exists():
             raise FileNotFoundError(f"No table has been written at {self.location.path}")
+        self._finish_interrupted()
+        return self._scan(self.location)
+
+    def _finish_interrupted(self) -> None:
         for marker in self._notes.names("staged-*/ready"):
             staged = self._notes / marker.removesuffix("/ready")
             if not (staged / "published").exists():
                 self._publish(staged)
-        return self._scan(self.location)
 
     def _publish(self, staged: Location) -> None:
         self._write(self._scan(staged / "rows"), self.location, (staged / "ready").read_line())
@@ -129,7 +131,7 @@ class Table:
 
     def _store(self, rows: DataFrame, mode: str) -> "Table":
         if self.exists():
-            self._stored()
+            self._finish_interrupted()
         elif not self._notes.exists() and self.location.names():
             raise FileExistsError(f"{self.location.path} holds files that are not this table's")
         self._notes.make_folder()

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from gridtally.session import shared_root
+from gridtally.session import set_defaults, shared_root
 from gridtally.sources.files import Location
 from gridtally.sources.layouts import Layout
 
@@ -39,9 +39,23 @@ def for_each_batch(
     return writer.option("checkpointLocation", f"{output_dir}/_checkpoints/{job}")
 
 
-def drain(writer: DataStreamWriter) -> None:
-    """Resume from the checkpoint, process whatever has landed, and stop."""
-    writer.trigger(availableNow=True).start().awaitTermination()
+def drain(spark: SparkSession, writer: DataStreamWriter) -> None:
+    """Resume from the checkpoint, process whatever has landed, and stop.
+
+    Every state partition costs a commit per batch, so unless the session chooses their number
+    there is one per core. A query copies its settings as it starts; the session keeps its own.
+    """
+    settings = {
+        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    }
+    borrowed = set_defaults(spark, settings)
+    try:
+        query = writer.trigger(availableNow=True).start()
+    finally:
+        for name in borrowed:
+            spark.conf.unset(name)
+    query.awaitTermination()
 
 
 def in_order_of(rows: DataFrame, arrival: str, batches: int) -> Column:
@@ -75,19 +89,19 @@ class Replay:
 
     def land_next(self) -> bool:
         """Deliver the next batch, and say whether there was one."""
-        for name in sorted(self._waiting.names("batch=*"), key=len):
-            (self._waiting / name).move_to(self._landed / name.replace("=", "-"))
-            return True
-        return False
+        waiting = sorted(int(name.split("=")[1]) for name in self._waiting.names("batch=*"))
+        if waiting:
+            (self._waiting / f"batch={waiting[0]}").move_to(self._landed / f"batch-{waiting[0]}")
+        return bool(waiting)
 
 
-def play(writer: DataStreamWriter, *replays: Replay) -> None:
+def play(spark: SparkSession, writer: DataStreamWriter, *replays: Replay) -> None:
     """Land batch after batch, and each time run the job anew from its checkpoint."""
 
     def land() -> bool:
         return any([replay.land_next() for replay in replays])
 
     land()
-    drain(writer)
+    drain(spark, writer)
     while land():
-        drain(writer)
+        drain(spark, writer)

@@ -37,7 +37,7 @@ def stream_ingest_files(
     output_dir = output_dir or new_folder(spark, "file-ingest")
     inbox = _scattered(Views(spark, data_dir), INBOX, ("file_id",), output_dir, batches)
     job = FileIngest(spark, output_dir)
-    play(job.writer(inbox.stream), inbox)
+    play(spark, job.writer(inbox.stream), inbox)
     return (
         job.readings.read()
         .groupBy("domain", "id", local_day().alias(DAY))
@@ -57,7 +57,7 @@ def stream_current_revision(
     output_dir = output_dir or new_folder(spark, "current-imbalance")
     extracts = _scattered(Views(spark, data_dir), EXTRACTS, FILE, output_dir, batches)
     job = CurrentImbalance(spark, output_dir)
-    play(job.writer(extracts.stream), extracts)
+    play(spark, job.writer(extracts.stream), extracts)
     return job.current.read().drop(MONTH)
 
 
@@ -68,7 +68,7 @@ def stream_dedup_readings(
     output_dir = output_dir or new_folder(spark, "live-feed")
     observations = _as_loaded(Views(spark, data_dir), output_dir, batches)
     job = LiveFeed(spark, output_dir)
-    play(job.writer(observations.stream), observations)
+    play(spark, job.writer(observations.stream), observations)
     return job.feed.read().select("id", TIME, "value")
 
 
@@ -80,7 +80,7 @@ def stream_feed_lateness(
     views = Views(spark, data_dir)
     observations = _as_loaded(views, output_dir, batches)
     job = FeedMonitor(spark, output_dir)
-    play(job.writer(observations.stream, views.table(VOLUMES.catalog)), observations)
+    play(spark, job.writer(observations.stream, views.table(VOLUMES.catalog)), observations)
     return job.windows.read().drop(MONTH)
 
 
@@ -95,7 +95,7 @@ def stream_align_market(
         for layout in (MARKET.observations, PRICES.observations)
     )
     job = SidePrices(views, output_dir)
-    play(job.writer(system.stream, prices.stream), system, prices)
+    play(spark, job.writer(system.stream, prices.stream), system, prices)
     return job.prices.read().drop(MONTH)
 
 
@@ -111,7 +111,7 @@ def stream_settle_hourly(
     views = Views(spark, data_dir, as_of)
     observations = _as_loaded(views, output_dir, batches)
     job = HourlySettlement(views, output_dir)
-    play(job.writer(observations.stream), observations)
+    play(spark, job.writer(observations.stream), observations)
     return job.hours.read().drop(MONTH)
 
 
@@ -127,7 +127,7 @@ def stream_pnl_monthly(
     views = Views(spark, data_dir, as_of)
     inbox = _scattered(views, INBOX, ("file_id",), output_dir, batches)
     job = MonthlyResults(views, output_dir)
-    play(job.writer(inbox.stream), inbox)
+    play(spark, job.writer(inbox.stream), inbox)
     return job.book.monthly.read()
 
 
@@ -139,5 +139,5 @@ def stream_imbalance_alerts(
     views = Views(spark, data_dir)
     observations = _as_loaded(views, output_dir, batches)
     job = ImbalanceAlerts(spark, output_dir)
-    play(job.writer(observations.stream, views.series(VOLUMES)), observations)
+    play(spark, job.writer(observations.stream, views.series(VOLUMES)), observations)
     return job.alerts.read()

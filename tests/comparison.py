@@ -1,5 +1,7 @@
 """Comparing a Spark result with a SQL definition that DuckDB evaluates over the same tables."""
 
+import io
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -22,6 +24,13 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
         return connection.sql(complete(sql)).to_arrow_table()
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as `explain` prints it."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
+
+
 def _canonical(table: pa.Table) -> pa.Table:
     """Instants as UTC timestamps, and rows sorted by their exact columns first."""
     types = [pa.timestamp("us") if pa.types.is_timestamp(t) else t for t in table.schema.types]

@@ -1,26 +1,11 @@
-"""Properties of the physical plans that decide whether a query holds up on a large cluster."""
+"""Properties of the settlement plan that decide whether it holds up on a large cluster."""
 
-import inspect
-import io
 import re
-from contextlib import redirect_stdout
 
 import pytest
 
-from gridtally.cli import named_queries
 from gridtally.plans.settlement.queries import settle_hourly
-
-READ_ONLY = {
-    name: query
-    for name, query in named_queries().items()
-    if "output_dir" not in inspect.signature(query).parameters
-}
-
-
-def plan_of(rows) -> str:
-    with redirect_stdout(io.StringIO()) as printed:
-        rows.explain()
-    return printed.getvalue()
+from tests.comparison import plan_of
 
 
 @pytest.fixture(autouse=True)
@@ -28,13 +13,6 @@ def untruncated_plans(configure):
     configure({"spark.sql.maxMetadataStringLength": "2000"})
 
 
-@pytest.mark.parametrize("name", READ_ONLY)
-def test_nothing_is_forced_through_one_task_or_broadcast(spark, configure, small_dir, name):
-    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    plan = plan_of(READ_ONLY[name](spark, small_dir))
-    assert not re.findall("Broadcast|CartesianProduct|SinglePartition|BatchEvalPython", plan)
-
-
 def test_settlement_reads_three_columns_and_pushes_its_window_into_the_scans(spark, small_dir):
     plan = plan_of(settle_hourly(spark, small_dir))
     scans = [line for line in plan.splitlines() if "_ts.parquet" in line]
