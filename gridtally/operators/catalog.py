@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from gridtally.functions.cells import may_be_during
 from gridtally.functions.identity import role_of
 from gridtally.functions.local_time import TimeRange
-from gridtally.operators.readings import to_readings
-from gridtally.operators.skew import join_lookup
+from gridtally.operators.readings import fold_days, to_readings, unfold_days
+from gridtally.operators.skew import fits_broadcast, join_lookup
 from gridtally.sources.layouts import Domain
-from gridtally.vocabulary import ZONE
+from gridtally.vocabulary import PORTFOLIO, TIME, ZONE
 
 CatalogFilter = Mapping[str, Sequence[str]]
 
@@ -53,3 +53,27 @@ def labelled_readings(
     lookup = series.select("id", *labels).distinct()
     listed = join_lookup(observations, lookup, ["id"], spread_by=domain.time_column)
     return to_readings(listed, domain, during)
+
+
+def labelled_values(
+    observations: DataFrame,
+    domain: Domain,
+    series: DataFrame,
+    labels: Sequence[str],
+    during: TimeRange | None = None,
+) -> DataFrame:
+    """`labels`, instant and value, for callers that go on to take the largest value.
+
+    Smaller readings of a series and instant may already be gone. That allows a cheaper way when
+    the catalog is too large to broadcast: readings are folded into a row per series and day
+    before any shuffle, which also collapses a series that floods the feed. The days of a
+    portfolio are brought together before they are unfolded, so its pivot shrinks them in place.
+    """
+    lookup = series.select("id", *labels).distinct()
+    if fits_broadcast(lookup):
+        values = to_readings(observations.join(F.broadcast(lookup), "id"), domain, during)
+    else:
+        days = fold_days(to_readings(observations, domain, during)).join(lookup, "id")
+        owner = [name for name in PORTFOLIO if name in labels]
+        values = unfold_days(days.repartition(*owner, "day_start"))
+    return values.select(*labels, TIME, "value")

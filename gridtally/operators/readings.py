@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridtally.functions.cells import is_missing, may_be_during, read_number, read_time
-from gridtally.functions.local_time import TimeRange
+from gridtally.functions.local_time import TimeRange, add_hours, epoch_hour
 from gridtally.operators.reshape import compute_once
 from gridtally.sources.layouts import Domain
 from gridtally.vocabulary import SERIES_HOUR, TIME
@@ -56,3 +56,26 @@ def to_readings(
 def largest_value(readings: DataFrame, keys: Sequence[str] = SERIES_HOUR) -> DataFrame:
     """One row per key. Conflicting readings resolve to the largest, not the latest."""
     return readings.groupBy(*keys).agg(F.max("value").alias("value"))
+
+
+def fold_days(readings: DataFrame) -> DataFrame:
+    """A row per `id` and UTC day, with the largest value of each of its 24 hours in `values`.
+
+    Instants off the full hour get rows of their own, whose `day_start` is off by as much.
+    """
+    largest = ", ".join(f"max(if(hour = {hour}, value, null))" for hour in range(24))
+    return (
+        readings.withColumn("hour", (epoch_hour() % 24).cast("int"))
+        .groupBy("id", add_hours(TIME, -F.col("hour")).alias("day_start"))
+        .agg(F.expr(f"array({largest})").alias("values"))
+    )
+
+
+def unfold_days(days: DataFrame) -> DataFrame:
+    """The rows of `fold_days` as a row per instant with a value again."""
+    return (
+        days.select("*", F.posexplode("values").alias("hour", "value"))
+        .where(F.col("value").isNotNull())
+        .withColumn(TIME, add_hours("day_start", F.col("hour")))
+        .drop("day_start", "hour", "values")
+    )

@@ -95,5 +95,5 @@ def pnl_restatement(
 ) -> DataFrame:
     """Each month's result as it was booked at its close, and after late meter data."""
     views = Views(spark, data_dir, as_of)
-    volumes = views.labelled(VOLUMES, settlement.VOLUME_LABELS, during=views.window)
+    volumes = views.selected_readings(VOLUMES, settlement.VOLUME_LABELS)
     return restatement.booked_against_final(volumes, views.zone_hours(views.window))

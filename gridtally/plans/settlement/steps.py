@@ -57,7 +57,7 @@ def join_catalog_series(
 ) -> DataFrame:
     """The window's readings of the selected series, with their portfolio, zone and name."""
     views = Views(spark, data_dir, as_of)
-    named = reshape.union_all(views.labelled(each, _NAMED, during=views.window) for each in DOMAINS)
+    named = reshape.union_all(views.selected_readings(domain, _NAMED) for domain in DOMAINS)
     return named.select(*SERIES_HOUR, "value", *_NAMED)
 
 

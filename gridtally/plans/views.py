@@ -6,7 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridtally.functions.local_time import Instant, TimeRange, reporting_window
 from gridtally.operators import settlement
-from gridtally.operators.catalog import CatalogFilter, assign_roles, labelled_readings
+from gridtally.operators.catalog import (
+    CatalogFilter,
+    assign_roles,
+    labelled_readings,
+    labelled_values,
+)
 from gridtally.operators.readings import parse_cells, to_readings
 from gridtally.operators.reshape import union_all
 from gridtally.operators.settlement import VOLUME_LABELS, ZONE_LABELS
@@ -76,9 +81,14 @@ class Views:
         series: DataFrame | None = None,
         during: TimeRange | None = None,
     ) -> DataFrame:
-        """The readings of `series`, by default those of settlement, with catalog `labels`."""
+        """At least the largest readings of `series`, by default those of settlement, labelled."""
         series = self.series(domain) if series is None else series
-        return labelled_readings(self.table(domain.observations), domain, series, labels, during)
+        return labelled_values(self.table(domain.observations), domain, series, labels, during)
+
+    def selected_readings(self, domain: Domain, labels: Sequence[str]) -> DataFrame:
+        """Every single reading that settlement uses, with all its columns and `labels`."""
+        observations = self.table(domain.observations)
+        return labelled_readings(observations, domain, self.series(domain), labels, self.window)
 
     def system_hours(self) -> DataFrame:
         """The system imbalance per zone and instant, at any time."""
