@@ -7,15 +7,10 @@ files each bring their own header, and a broken line has to be reported, not gue
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gridtally.functions.literals import as_column, look_up
+from gridtally.functions.literals import as_column
 
 SEPARATORS = (",", ";")
 
-# One RFC 4180 field. Possessive matching keeps very long lines from backtracking.
-_FIELD = {separator: f'(?:"(?:[^"]++|"")*+"|[^"{separator}]*+)' for separator in SEPARATORS}
-_WHOLE_LINE = {sep: rf"\A{field}(?:{sep}{field})*+\z" for sep, field in _FIELD.items()}
-_NEXT_FIELD = {sep: rf"\G({field}){sep}" for sep, field in _FIELD.items()}
-
 
 def split_lines(content: Column | str) -> Column:
     """The non-empty lines of a file, without byte-order mark and line ends."""
@@ -26,10 +21,15 @@ def split_lines(content: Column | str) -> Column:
 
 def split_fields(line: Column, separator: Column) -> Column:
     """The fields of a line, still in their quotes; null if the quoting is broken."""
-    quoted_fields = F.regexp_extract_all(F.concat(line, separator), look_up(separator, _NEXT_FIELD))
-    return F.when(~line.contains('"'), F.split(line, separator)).when(
-        F.rlike(line, look_up(separator, _WHOLE_LINE)), quoted_fields
-    )
+    return F.coalesce(*[F.when(separator == each, _split_at(line, each)) for each in SEPARATORS])
+
+
+def _split_at(line: Column, separator: str) -> Column:
+    # One RFC 4180 field. Possessive matching keeps very long lines from backtracking.
+    field = f'(?:"(?:[^"]++|"")*+"|[^"{separator}]*+)'
+    well_quoted = line.rlike(rf"\A{field}(?:{separator}{field})*+\z")
+    fields = F.regexp_extract_all(F.concat(line, F.lit(separator)), F.lit(f"({field}){separator}"))
+    return F.when(~line.contains('"'), F.split(line, separator)).when(well_quoted, fields)
 
 
 def unquote(field: Column) -> Column:

@@ -43,7 +43,7 @@ def apply_corrections(stored: DataFrame, corrections: DataFrame, key: Sequence[s
     held = stored.select(*key, "loaded_value", F.struct(*_CORRECTION).alias("held"))
     offered = corrections.select(*key, F.struct(*_CORRECTION).alias("offered"))
     return (
-        held.join(offered, list(key), "full")
+        held.join(offered.hint("shuffle_hash"), list(key), "full")
         .withColumn("winner", F.greatest("held", "offered"))
         .select(*key, "loaded_value", "winner.*")
     )

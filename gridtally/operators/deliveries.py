@@ -1,11 +1,12 @@
 """Delivered CSV files, one per row, checked against their layouts and read by header name.
 
-Files are split into lines and fields where they are scanned, without a shuffle.
+A file is only cut into blocks of lines where it is scanned. The blocks are shuffled before their
+lines are parsed, so one huge delivery keeps many tasks busy instead of one.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridtally.functions.cells import read_day, read_digits, read_number, read_time
@@ -15,7 +16,7 @@ from gridtally.functions.literals import look_up
 from gridtally.operators.readings import rejection_reason
 from gridtally.operators.reshape import compute_once
 from gridtally.operators.revisions import hour_at_position
-from gridtally.operators.skew import with_group_total
+from gridtally.operators.skew import BLOCK_LINES, with_group_total
 from gridtally.sources.layouts import DELIVERED_LAYOUTS, DOMAINS, EXTRACTS, Layout
 from gridtally.vocabulary import DAY, TIME
 
@@ -66,28 +67,33 @@ def read_lines(inbox: DataFrame, layouts: Sequence[Layout] = ()) -> DataFrame:
         )
         for name in names
     }
-    accepted = F.col("status") == "ok"
-    data_lines = F.when(accepted, F.slice("lines", 2, F.array_size("lines")))
-    lines = compute_once(inspect_files(inbox), {"width": F.array_size("header"), **places}).select(
-        *_FILE_COLUMNS,
-        "separator",
-        "width",
-        *places,
-        F.posexplode_outer(data_lines).alias("index", "line"),
-    )
-    whole = F.array_size("fields").eqNullSafe(F.col("width"))
-    defect = F.when(~accepted, F.col("status")).when(
-        F.col("line").isNotNull() & ~whole, "malformed"
-    )
+    files = compute_once(inspect_files(inbox), {"width": F.array_size("header"), **places})
+    lines = _data_lines(files, [*_FILE_COLUMNS, "separator", "width", *places])
+    malformed = F.col("line").isNotNull() & ~F.array_size("fields").eqNullSafe(F.col("width"))
+    defect = F.when(F.col("status") != "ok", F.col("status")).when(malformed, "malformed")
     return compute_once(lines, {"fields": split_fields(F.col("line"), F.col("separator"))}).select(
         *_FILE_COLUMNS,
-        (F.col("index") + 1).cast("long").alias("position"),
+        "position",
         "line",
         defect.alias("defect"),
         *[unquote(F.get("fields", f"place_of_{name}")).alias(name) for name in names],
     )
 
 
+def _data_lines(files: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """The `position` and `line` of an accepted file's data lines; nulls if there are none."""
+    last, start = F.array_size("lines") - 1, F.col("start")
+    has_data = (F.col("status") == "ok") & (last > 0)
+    block_starts = F.when(has_data, F.sequence(F.lit(1), last, F.lit(BLOCK_LINES)))
+    return (
+        files.withColumn("start", F.explode_outer(block_starts))
+        .select(*keep, start, F.slice("lines", start + 1, BLOCK_LINES).alias("block"))
+        .repartition("file_id", start)
+        .select(*keep, start, F.posexplode_outer("block").alias("offset", "line"))
+        .withColumn("position", (start + F.col("offset")).cast("long"))
+    )
+
+
 def is_record() -> Column:
     """Whether a row of `read_lines` is a well-formed data line of an accepted file."""
     return F.col("position").isNotNull() & F.col("defect").isNull()
@@ -131,19 +137,18 @@ def _lines_of(inbox: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
 
 
 def extract_records(inbox: DataFrame) -> DataFrame:
-    """The typed records of revision extracts, timed by their position in the file.
-
-    The window is over one file, whose size is bounded by the single cell that holds it.
-    """
-    records = _lines_of(inbox, [EXTRACTS]).where(is_record()).withColumn(DAY, read_day("den"))
-    return records.select(
+    """The typed records of revision extracts, timed by their position in the file."""
+    day = read_day("den")
+    records = _lines_of(inbox, [EXTRACTS]).where(is_record())
+    dated = records.withColumns({DAY: day, "first_day": day})
+    return with_group_total(dated, ["file_id"], F.min, "first_day", spread_by="position").select(
         "file_id",
         "position",
         revision_label("file_name").alias("revision"),
         DAY,
         read_digits(F.trim("hodina"), 2).cast("int").alias("hodina"),
         read_number("systemova_odchylka_mwh").alias("value"),
-        hour_at_position(F.min(DAY).over(Window.partitionBy("file_id"))).alias(TIME),
+        hour_at_position("first_day").alias(TIME),
     )
 
 

@@ -19,14 +19,14 @@ def hedge_partners(
     spark: SparkSession, data_dir: str, as_of: Instant | None = CUT_OFF
 ) -> DataFrame:
     """For each portfolio, the three in its zone whose imbalance best offsets its own."""
-    return comovement.best_hedges(settle(spark, data_dir, as_of))
+    return comovement.best_hedges(comovement.net_histories(settle(spark, data_dir, as_of)))
 
 
 def correlated_portfolio_groups(
     spark: SparkSession, data_dir: str, as_of: Instant | None = CUT_OFF
 ) -> DataFrame:
     """Groups of portfolios whose imbalances move together, directly or through others."""
-    return comovement.linked_groups(settle(spark, data_dir, as_of))
+    return comovement.linked_groups(comovement.net_histories(settle(spark, data_dir, as_of)))
 
 
 def balance_group_search(

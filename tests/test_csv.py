@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from gridtally.operators.skew import BLOCK_LINES
 from gridtally.plans.deliveries import queries as deliveries
 from gridtally.plans.deliveries.onboarding import import_supplier_files
 from gridtally.plans.settlement.jobs import settlement_report
@@ -14,7 +15,7 @@ from gridtally.sources.csv_tables import read_csv, write_csv
 from gridtally.sources.inputs import InputError
 from gridtally.sources.layouts import DOMAINS, MARKET, VOLUMES
 from gridtally.vocabulary import MONTH, PORTFOLIO_PNL, TIME
-from tests.builders import Inputs, at, rows_of
+from tests.builders import HOUR, Inputs, at, rows_of
 from tests.comparison import assert_same_rows, run_sql
 
 
@@ -81,6 +82,16 @@ def test_the_readers_take_a_folder_in_which_each_file_has_its_own_header(spark,
     assert rows_of(catalog, "id", "source_id", "name") == [("m", 'a,"b"', None)]
 
 
+def test_a_file_of_several_blocks_keeps_its_line_order(spark, tmp_path):
+    count = 2 * BLOCK_LINES + 1
+    lines = [f"{1 if number == count else 2}.1.2023;1;{number}" for number in range(1, count + 1)]
+    content = "\n\n".join(["den;hodina;systemova_odchylka_mwh", *lines])
+    data_dir = Inputs().deliver("imbalance_extracts", content).write(tmp_path)
+    assert rows_of(deliveries.scan_revision_csv(spark, data_dir), "position", "value", TIME) == [
+        (step + 1, step + 1, at("2023-01-01") + step * HOUR) for step in range(count)
+    ]
+
+
 def test_refused_files_and_malformed_lines_are_quarantined(spark, tmp_path, output_dir):
     inputs = (
         Inputs()
