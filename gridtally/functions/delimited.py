@@ -20,7 +20,7 @@ def split_lines(content: Column | str) -> Column:
 
 
 def split_fields(line: Column, separator: Column) -> Column:
-    """The fields of a line, still in their quotes; null if the quoting is broken."""
+    """The unquoted fields of a line; null if the quoting is broken."""
     return F.coalesce(*[F.when(separator == each, _split_at(line, each)) for each in SEPARATORS])
 
 
@@ -29,10 +29,10 @@ def _split_at(line: Column, separator: str) -> Column:
     field = f'(?:"(?:[^"]++|"")*+"|[^"{separator}]*+)'
     well_quoted = line.rlike(rf"\A{field}(?:{separator}{field})*+\z")
     fields = F.regexp_extract_all(F.concat(line, F.lit(separator)), F.lit(f"({field}){separator}"))
-    return F.when(~line.contains('"'), F.split(line, separator)).when(well_quoted, fields)
+    unquoted = F.transform(fields, _unquote)
+    return F.when(~line.contains('"'), F.split(line, separator)).when(well_quoted, unquoted)
 
 
-def unquote(field: Column) -> Column:
-    """The text of a field from `split_fields`; null if it is empty."""
+def _unquote(field: Column) -> Column:
     inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
+    return F.when(field.startswith('"'), inner).otherwise(field)

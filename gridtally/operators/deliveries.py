@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridtally.functions.cells import read_day, read_digits, read_number, read_time
-from gridtally.functions.delimited import split_fields, split_lines, unquote
+from gridtally.functions.delimited import split_fields, split_lines
 from gridtally.functions.identity import revision_label
 from gridtally.functions.literals import look_up
 from gridtally.operators.readings import rejection_reason
@@ -49,7 +49,7 @@ def inspect_files(inbox: DataFrame) -> DataFrame:
     files = compute_once(
         inbox, {"lines": split_lines("content"), "separator": look_up("kind", separators)}
     )
-    names = F.transform(split_fields(first_line, F.col("separator")), unquote)
+    names = split_fields(first_line, F.col("separator"))
     return compute_once(compute_once(files, {"header": names}), {"status": status})
 
 
@@ -60,15 +60,17 @@ def read_lines(inbox: DataFrame, layouts: Sequence[Layout] = ()) -> DataFrame:
     file's status, `malformed` for a line with broken quoting or field count, and else null.
     """
     names = list(dict.fromkeys(name for layout in layouts for name in layout.header))
-    places = {
-        f"place_of_{name}": F.when(
-            F.col("kind").isin([layout.name for layout in layouts if name in layout.header]),
-            F.array_position("header", name).cast("int") - 1,
-        )
-        for name in names
+    wanted = {
+        layout.name: [name if name in layout.header else None for name in names]
+        for layout in layouts
     }
-    files = compute_once(inspect_files(inbox), {"width": F.array_size("header"), **places})
-    lines = _data_lines(files, [*_FILE_COLUMNS, "separator", "width", *places])
+    places = F.transform(
+        look_up("kind", wanted, "array<string>"),
+        lambda name: F.array_position("header", name).cast("int") - 1,
+    )
+    files = compute_once(inspect_files(inbox), {"width": F.array_size("header"), "places": places})
+    lines = _data_lines(files, [*_FILE_COLUMNS, "separator", "width", "places"])
+    cells = [F.get("fields", F.get("places", index)) for index in range(len(names))]
     malformed = F.col("line").isNotNull() & ~F.array_size("fields").eqNullSafe(F.col("width"))
     defect = F.when(F.col("status") != "ok", F.col("status")).when(malformed, "malformed")
     return compute_once(lines, {"fields": split_fields(F.col("line"), F.col("separator"))}).select(
@@ -76,7 +78,7 @@ def read_lines(inbox: DataFrame, layouts: Sequence[Layout] = ()) -> DataFrame:
         "position",
         "line",
         defect.alias("defect"),
-        *[unquote(F.get("fields", f"place_of_{name}")).alias(name) for name in names],
+        *[F.nullif(cell, F.lit("")).alias(name) for name, cell in zip(names, cells)],
     )
 
 

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from gridtally.functions import cells
-from gridtally.functions.delimited import split_fields, split_lines, unquote
+from gridtally.functions.delimited import split_fields, split_lines
 from gridtally.functions.local_time import TimeRange
 from tests.builders import at
 
@@ -115,9 +115,8 @@ def test_lines_lose_their_mark_their_ends_and_empty_ones(spark):
 
 def test_fields_agree_with_the_standard_library(spark):
     lines = ["a;b", ";", '"a;b";"";"c""d"', '"""";x,y;', ' a ;"ž"']
-    fields = F.transform(split_fields(F.col("cell"), F.lit(";")), unquote)
-    expected = [[cell or None for cell in row] for row in csv.reader(lines, delimiter=";")]
-    assert evaluate(spark, fields, lines) == expected
+    found = evaluate(spark, split_fields(F.col("cell"), F.lit(";")), lines)
+    assert found == list(csv.reader(lines, delimiter=";"))
 
 
 def test_broken_quoting_gives_no_fields(spark):
