@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from gridtally import plans, streaming
-from gridtally.functions.local_time import TimeRange
+from gridtally.functions.local_time import TimeRange, to_instant
 from gridtally.session import build_session
 from gridtally.sources.inputs import InputError
 
@@ -42,9 +42,11 @@ def _add_options(parser: argparse.ArgumentParser, query: Callable) -> None:
     for parameter in list(inspect.signature(query).parameters.values())[2:]:
         flag = f"--{parameter.name.replace('_', '-')}"
         if parameter.name == "as_of":
-            parser.add_argument(flag, help="ISO time, local unless it has an offset; default: now")
+            meaning = "ISO time, local unless it has an offset; default: now"
+            parser.add_argument(flag, type=to_instant, help=meaning)
         elif parameter.annotation is TimeRange:
-            parser.add_argument(flag, nargs=2, metavar=("FROM", "TO"), default=argparse.SUPPRESS)
+            ends = {"nargs": 2, "metavar": ("FROM", "TO"), "type": to_instant}
+            parser.add_argument(flag, **ends, default=argparse.SUPPRESS, help="hours to chart")
         elif parameter.annotation in _OPTION_TYPES:
             required = parameter.default is parameter.empty
             parser.add_argument(

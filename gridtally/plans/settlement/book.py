@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridtally.functions.local_time import month_end
+from gridtally.functions.local_time import TimeRange, month_end, reporting_window
 from gridtally.operators import settlement
 from gridtally.operators.corrections import PRECEDENCE, latest_corrections
 from gridtally.operators.reshape import pivot_max, union_all
@@ -11,6 +11,7 @@ from gridtally.operators.settlement import VOLUME_LABELS
 from gridtally.operators.skew import join_lookup
 from gridtally.plans.views import Views
 from gridtally.session import checkpoint, run_together
+from gridtally.sources.files import Location
 from gridtally.sources.layouts import DOMAINS
 from gridtally.sources.tables import Table
 from gridtally.vocabulary import (
@@ -43,22 +44,31 @@ class Book:
     series. So where several series feed one role, each has its own `slot`, and a row per slot.
     """
 
-    def __init__(self, views: Views, folder: str):
+    def __init__(self, views: Views, folder: str, keep_hours: bool = False):
         self._views, spark = views, views.spark
+        self._as_of = Location(spark, f"{folder}/_book_as_of")
         self._series = Table(spark, folder, "book_series")
         self._inputs = Table(spark, folder, "book_inputs", [MONTH], bucket_by=[ZONE])
         self._corrections = Table(spark, folder, "book_corrections", [MONTH], bucket_by=[ZONE])
         self.monthly = Table(spark, folder, "book_monthly", bucket_by=PORTFOLIO)
-
-    def open(self, hourly: Table | None = None) -> None:
-        """Write whichever of the inputs, the monthly and the `hourly` table do not exist yet."""
+        self.hourly = None
+        if keep_hours:
+            self.hourly = Table(spark, folder, "book_hourly", [MONTH], bucket_by=PORTFOLIO)
+
+    def open(self) -> "Book":
+        """Write the tables that do not exist yet. The first opening fixes window and catalogs."""
+        if not self._as_of.exists():
+            self._as_of.write_line(self._views.window.end.isoformat())
         if not self._inputs.exists():
             self._store_inputs()
         settled = settlement.settle(*_pivots(self._inputs.read()))
-        if hourly:
-            settled = (hourly if hourly.exists() else hourly.replace(settled)).read()
+        if self.hourly:
+            if not self.hourly.exists():
+                self.hourly.replace(settled)
+            settled = self.hourly.read()
         if not self.monthly.exists():
             self.monthly.replace(settlement.monthly_pnl(settled))
+        return self
 
     def record(self, corrections: DataFrame) -> DataFrame:
         """Keep the winning corrections, and return the portfolio months they may change.
@@ -67,7 +77,7 @@ class Book:
         """
         series = self._series.read()
         offered = corrections.select(*SERIES_HOUR, *PRECEDENCE, "value", month_end().alias(MONTH))
-        labelled = join_lookup(offered.where(self._views.window.contains()), series, _SERIES, TIME)
+        labelled = join_lookup(offered.where(self._window().contains()), series, _SERIES, TIME)
         winners = checkpoint(latest_corrections(labelled, _CELL))
 
         months = winners.select(*PORTFOLIO_MONTH)
@@ -86,8 +96,13 @@ class Book:
         wanted = volumes.join(portfolio_months, list(PORTFOLIO_MONTH), "left_semi")
         return settlement.settle(wanted, zones)
 
-    def post_months(self, resettled: DataFrame) -> None:
-        """Replace the monthly results of the portfolio months that were settled again."""
+    def post(self, resettled: DataFrame) -> None:
+        """Replace the stored results of the portfolio months that were settled again."""
+        if self.hourly:
+            self.hourly.upsert(resettled, PORTFOLIO_HOUR)
+        self._post_months(resettled)
+
+    def _post_months(self, resettled: DataFrame) -> None:
         months = checkpoint(settlement.monthly_sums(resettled))
 
         def replace_months(stored: DataFrame) -> DataFrame:
@@ -96,13 +111,16 @@ class Book:
 
         self.monthly.rewrite(months, replace_months)
 
+    def _window(self) -> TimeRange:
+        return reporting_window(self._as_of.read_line())
+
     def _store_inputs(self) -> None:
-        views = self._views
+        views, window = self._views, self._window()
         selected = union_all(map(views.series, DOMAINS)).select(*_SERIES, *VOLUME_LABELS).distinct()
         slot = F.row_number().over(Window.partitionBy(*VOLUME_LABELS).orderBy("id"))
         series = self._series.replace(selected.withColumn("slot", slot)).read()
         readings = union_all(
-            views.labelled(each, _LABELS, series.where(F.col("domain") == each.name), views.window)
+            views.labelled(each, _LABELS, series.where(F.col("domain") == each.name), window)
             for each in DOMAINS
         )
         hours = pivot_max(readings, [*PORTFOLIO_HOUR, "slot"], "role", ZONE_ROLES + VOLUME_ROLES)

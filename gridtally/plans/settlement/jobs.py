@@ -19,15 +19,7 @@ from gridtally.session import checkpoint, new_folder, run_together
 from gridtally.sources.csv_tables import csv_path, write_csv
 from gridtally.sources.layouts import EXTRACTS, INBOX, MARKET, SERIES_LAYOUTS, VOLUMES, Layout
 from gridtally.sources.tables import Progress, Table
-from gridtally.vocabulary import (
-    DAY,
-    MONTH,
-    PNL_COLUMNS,
-    PORTFOLIO,
-    PORTFOLIO_HOUR,
-    PORTFOLIO_MONTH,
-    TIME,
-)
+from gridtally.vocabulary import DAY, MONTH, PNL_COLUMNS, PORTFOLIO, PORTFOLIO_MONTH, TIME
 
 
 def hourly_table(spark: SparkSession, output_dir: str) -> Table:
@@ -163,18 +155,15 @@ def resettle_corrections(
 ) -> DataFrame:
     """Settle again the portfolio months that the inbox's corrections touch.
 
-    The hourly and monthly tables are written first if `output_dir` does not have them yet.
+    The tables `book_hourly` and `book_monthly` are written first if they do not exist yet.
     Returns how every portfolio month moved against what was stored.
     """
     output_dir = output_dir or new_folder(spark, "resettlement")
     views = Views(spark, data_dir, as_of)
-    book, hourly = Book(views, output_dir), hourly_table(spark, output_dir)
-    book.open(hourly)
+    book = Book(views, output_dir, keep_hours=True).open()
 
     corrections = deliveries.usable(deliveries.series_lines(views.table(INBOX)))
     resettled = checkpoint(book.resettle(book.record(corrections)))
-    moved = checkpoint(restatement.movement(hourly.read(), resettled))
-    run_together(
-        lambda: hourly.upsert(resettled, PORTFOLIO_HOUR), lambda: book.post_months(resettled)
-    )
+    moved = checkpoint(restatement.movement(book.hourly.read(), resettled))
+    book.post(resettled)
     return moved

@@ -20,7 +20,6 @@ from gridtally.vocabulary import (
     REVISION_FILES,
     REVISIONS,
     SYSTEM,
-    SYSTEM_MEASURE,
     TIME,
     ZONE,
     ZONE_HOUR,
@@ -38,26 +37,26 @@ class RevisionStore:
 
     def add(self, extracts: DataFrame, files: Mapping[str, str]) -> None:
         """Add the revisions in `files`, and bring the current series up to date in their hours."""
-        labels = list(files.values())
-        hours = checkpoint(
-            revisions.side_by_side(extracts, files=files).withColumn(MONTH, month_end())
-        )
-        known = labels
-        if self.observations.exists():
-            known = REVISIONS
-            others = _by_type(self.observations.read_around(hours))
-            others = others.drop(*map(revisions.value_column, [*labels, CURRENT]))
-            hours = hours.join(others, list(ZONE_HOUR), "left")
-        rows = revisions.to_observations(
-            revisions.with_current(hours, known), [SYSTEM_MEASURE], [*labels, CURRENT]
-        )
+        catalog = revisions.build_catalog(extracts, files=files)
         run_together(
-            lambda: self.catalog.upsert(
-                checkpoint(revisions.build_catalog(extracts, files=files)), ["id"]
-            ),
-            lambda: self.observations.upsert(checkpoint(rows.withColumn(MONTH, month_end())), _KEY),
+            lambda: self.catalog.upsert(checkpoint(catalog), ["id"]),
+            lambda: self.observations.upsert(checkpoint(self._new_rows(extracts, files)), _KEY),
         )
 
+    def _new_rows(self, extracts: DataFrame, files: Mapping[str, str]) -> DataFrame:
+        """The added revisions' values, and `current` as they and the stored revisions make it."""
+        added = list(files.values())
+        hours = revisions.side_by_side(extracts, files=files).withColumn(MONTH, month_end())
+        if self.observations.exists():
+            hours = checkpoint(hours)
+            others = [revisions.value_column(label) for label in REVISIONS if label not in added]
+            stored = _by_type(self.observations.read_around(hours)).select(*ZONE_HOUR, *others)
+            hours = revisions.with_current(hours.join(stored, list(ZONE_HOUR), "left"))
+        else:
+            hours = revisions.with_current(hours, added)
+        rows = revisions.to_observations(hours, types=[*added, CURRENT])
+        return rows.withColumn(MONTH, month_end())
+
 
 def _by_type(observations: DataFrame) -> DataFrame:
     columns = {label: revisions.value_column(label) for label in (*REVISIONS, CURRENT)}

@@ -56,6 +56,7 @@ class Table:
         return self._schema is not None
 
     def read(self) -> DataFrame:
+        """The whole table. The result is valid until the table is next changed."""
         return self._stored().drop(BUCKET)
 
     def read_around(self, keys: DataFrame) -> DataFrame:
@@ -130,12 +131,14 @@ class Table:
         (staged / "published").touch()
 
     def _store(self, rows: DataFrame, mode: str) -> "Table":
+        rows = self._arranged(rows)
         if self.exists():
+            if set(rows.columns) != set(self._schema.names):
+                raise ValueError(f"{self.location.path} has the columns {self._schema.names}")
             self._finish_interrupted()
         elif not self._notes.exists() and self.location.names():
             raise FileExistsError(f"{self.location.path} holds files that are not this table's")
         self._notes.make_folder()
-        rows = self._arranged(rows)
         self._write(rows, self.location, mode)
         if not self.exists():
             description = {"schema": rows.schema.jsonValue(), "buckets": self._buckets}

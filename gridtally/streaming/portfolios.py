@@ -65,8 +65,7 @@ class MonthlyResults:
 
     def __init__(self, views: Views, output_dir: str):
         self._output_dir = output_dir
-        self.book = Book(views, output_dir)
-        self.book.open()
+        self.book = Book(views, output_dir).open()
 
     def writer(self, inbox: DataFrame) -> DataStreamWriter:
         readings = deliveries.usable(deliveries.series_lines(inbox))
@@ -74,7 +73,7 @@ class MonthlyResults:
         return for_each_batch(corrections, self._output_dir, "monthly_results", self.apply)
 
     def apply(self, corrections: DataFrame, batch_id: int) -> None:
-        self.book.post_months(self.book.resettle(self.book.record(corrections)))
+        self.book.post(self.book.resettle(self.book.record(corrections)))
 
 
 class ImbalanceAlerts:

@@ -2,6 +2,7 @@
 
 from pathlib import Path
 
+from gridtally.plans.ingest import queries
 from gridtally.plans.ingest.queries import (
     current_revision,
     hourly_index,
@@ -11,6 +12,7 @@ from gridtally.plans.ingest.queries import (
 from gridtally.plans.ingest.steps import sort_by_delivery
 from gridtally.vocabulary import TIME
 from tests.builders import Inputs, at, rows_of
+from tests.interruptions import stopped_before
 
 
 def day_of(values: list, day: str = "1.1.2023") -> list[tuple]:
@@ -64,6 +66,8 @@ def test_series_ids_are_those_already_in_use_for_the_czech_zone(spark, tmp_path)
 def test_a_second_ingest_leaves_each_line_once_and_in_delivery_order(spark, tmp_path, output_dir):
     inputs = Inputs().extract(0, day_of([None, None, "-1,5", "0,00001"], "30.10.2022"))
     data_dir = inputs.write(tmp_path)
+    with stopped_before(queries, "write_series_csv", call=2):
+        ingest_revisions(spark, data_dir, output_dir)
     for _ in range(2):
         ids = rows_of(ingest_revisions(spark, data_dir, output_dir).select("id").distinct(), "id")
 

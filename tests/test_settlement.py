@@ -5,6 +5,8 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from gridtally.functions.local_time import TimeRange
 from gridtally.plans.reports.queries import hourly_panel_feed, monthly_series_feed
@@ -13,6 +15,7 @@ from gridtally.sources.inputs import InputError
 from gridtally.sources.layouts import VOLUMES
 from gridtally.vocabulary import MONTH, NET, PORTFOLIO_PNL, SHORT_LEG, TIME, ZONE
 from tests.builders import HOUR, Inputs, at, rows_of
+from tests.comparison import assert_same_rows
 
 START = at("2023-01-02 00:00")
 MARKET = {"system": 50, "imbalance": 100, "counter": 40}
@@ -97,6 +100,29 @@ def test_months_are_local_and_have_no_holes(spark, tmp_path):
     ]
 
 
+READINGS = st.tuples(
+    st.integers(1, 2),
+    st.integers(0, 3),
+    st.sampled_from(["long", "short", "vspot_b2b", "metering_b2b"]),
+    st.integers(-3, 3),
+)
+
+
+@settings(max_examples=3, deadline=None, derandomize=True)
+@given(st.lists(READINGS, min_size=15, max_size=30, unique=True))
+def test_neither_repeated_rows_nor_other_portfolios_matter(spark, tmp_path_factory, readings):
+    def first_portfolio(rows: list[tuple]):
+        inputs = Inputs()
+        for portfolio, step, role, value in rows:
+            market = MARKET | {"system": step - 1}
+            inputs.hour(START + step * HOUR, portfolio=portfolio, **market, **{role: value})
+        data_dir = inputs.write(tmp_path_factory.mktemp("readings"))
+        return settle_hourly(spark, data_dir).where("portfolio_id = 1")
+
+    alone = [reading for reading in readings if reading[0] == 1]
+    assert_same_rows(first_portfolio(readings + readings[::-1]), first_portfolio(alone))
+
+
 def test_no_filter_keeps_every_series_and_an_empty_list_keeps_none(spark, tmp_path):
     inputs = Inputs().hour(START, **MARKET, long=1).series(VOLUMES, "own", "spotreba_vlastni")
     chosen = select_series(spark, inputs.write(tmp_path), {"prices": {"name": []}})

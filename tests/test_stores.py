@@ -1,53 +1,24 @@
-"""A job that is stopped part-way, or simply run again, ends where one clean run would."""
+"""What the stored tables hold after jobs were stopped, repeated or run at a later date."""
 
 from datetime import date
 from pathlib import Path
 
-import pytest
-
 from gridtally.cli import named_queries
-from gridtally.plans.ingest import queries as ingest
 from gridtally.plans.settlement.book import Book
 from gridtally.plans.settlement.jobs import backfill, hourly_table, resettle_corrections
 from gridtally.plans.stores.market import RevisionStore, append_revision, refresh_market_store
 from gridtally.plans.views import Views
 from gridtally.sources.tables import Progress, Table
-from gridtally.streaming import feeds
 from gridtally.vocabulary import MONTH, TIME
 from tests.builders import Inputs, at, rows_of
 from tests.comparison import assert_same_rows, run_sql
 from tests.interruptions import stopped_before
 
-STOPS = {
-    "settlement_report": (ingest, "write_series_csv", 2),
-    "backfill_settlement": (Progress, "finish", 3),
-    "expire_reporting_window": (Table, "rewrite", 1),
-    "upsert_series_corrections": (Table, "_publish", 1),
-    "upsert_catalog": (Table, "merge", 2),
-    "load_series_store": (Table, "replace", 2),
-    "stream_ingest_files": (feeds, "_append", 5),
-    "stream_dedup_readings": (feeds, "_append", 4),
-    "stream_feed_lateness": (Table, "rewrite", 1),
-    "stream_current_revision": (Table, "_publish", 1),
-    "stream_align_market": (Table, "_publish", 1),
-    "stream_settle_hourly": (Table, "_publish", 1),
-    "stream_pnl_monthly": (Book, "post_months", 2),
-    "stream_imbalance_alerts": (Table, "replace_keys", 2),
-}
-
 
 def defined(data_dir: str, name: str):
     return run_sql(data_dir, f"SELECT * FROM {name}")
 
 
-@pytest.mark.parametrize("name", STOPS)
-def test_a_stopped_job_is_finished_by_running_it_again(spark, awkward_dir, output_dir, name):
-    job = named_queries()[name]
-    with stopped_before(*STOPS[name]):
-        job(spark, awkward_dir, output_dir)
-    assert_same_rows(job(spark, awkward_dir, output_dir), defined(awkward_dir, name))
-
-
 def test_backfill_keeps_complete_months_and_extends_the_open_one(spark, tmp_path, output_dir):
     days = ["2023-01-10", "2023-02-10", "2023-03-10", "2023-03-20"]
     inputs = Inputs()
@@ -58,6 +29,8 @@ def test_backfill_keeps_complete_months_and_extends_the_open_one(spark, tmp_path
 
     assert backfill(mid_march, output_dir, max_months=1) == [date(2023, 1, 31)]
     january = set(Path(output_dir).rglob("*.parquet"))
+    with stopped_before(Progress, "finish"):
+        backfill(mid_march, output_dir, months_per_step=1)
     assert backfill(mid_march, output_dir) == [date(2023, 2, 28), date(2023, 3, 31)]
     assert backfill(mid_march, output_dir) == []
     assert backfill(april, output_dir) == [date(2023, 3, 31)]
@@ -91,13 +64,14 @@ def test_a_stopped_refresh_publishes_its_changes_once(spark, awkward_dir, output
 
 
 def test_resettled_tables_equal_a_full_rebuild(spark, awkward_dir, output_dir):
-    with stopped_before(Book, "post_months"):
+    with stopped_before(Book, "_post_months"):
         resettle_corrections(spark, awkward_dir, output_dir)
-    resettle_corrections(spark, awkward_dir, output_dir)
+    # The book keeps the window it was opened with, whenever the run is repeated.
+    resettle_corrections(spark, awkward_dir, output_dir, as_of="2024-02-01")
+    book = Book(Views(spark, awkward_dir), output_dir, keep_hours=True)
     rebuilt = defined(awkward_dir, "corrected_hours")
-    assert_same_rows(hourly_table(spark, output_dir).read().select(*rebuilt.column_names), rebuilt)
-    monthly = Book(Views(spark, awkward_dir), output_dir).monthly.read()
-    assert_same_rows(monthly, defined(awkward_dir, "stream_pnl_monthly"))
+    assert_same_rows(book.hourly.read().select(*rebuilt.column_names), rebuilt)
+    assert_same_rows(book.monthly.read(), defined(awkward_dir, "stream_pnl_monthly"))
 
 
 def test_no_input_row_is_lost_between_a_table_and_its_side_table(spark, awkward_dir, output_dir):

@@ -62,6 +62,13 @@ def test_the_bucket_count_stays_as_it_was_at_creation(open_table, frame, configu
     assert content(open_table().upsert(frame(START), KEY)) == START
 
 
+def test_rows_with_other_columns_are_refused(open_table, frame):
+    table = open_table().replace(frame(START))
+    with pytest.raises(ValueError, match="has the columns"):
+        table.replace(frame(START).drop("value"))
+    assert content(table) == START
+
+
 def test_a_folder_with_other_files_is_never_overwritten(open_table, frame, output_dir):
     foreign = Path(output_dir, "things", "notes.txt")
     foreign.parent.mkdir(parents=True)
