@@ -73,7 +73,7 @@ def labelled_values(
     if fits_broadcast(lookup):
         values = to_readings(observations.join(F.broadcast(lookup), "id"), domain, during)
     else:
-        days = fold_days(to_readings(observations, domain, during)).join(lookup, "id")
+        days = fold_days(to_readings(observations, domain, during), ["id"]).join(lookup, "id")
         owner = [name for name in PORTFOLIO if name in labels]
         values = unfold_days(days.repartition(*owner, "day_start"))
     return values.select(*labels, TIME, "value")

@@ -12,7 +12,7 @@ from gridtally.functions.cells import is_missing, may_be_during, read_number, re
 from gridtally.functions.local_time import TimeRange, add_hours, epoch_hour
 from gridtally.operators.reshape import compute_once
 from gridtally.sources.layouts import Domain
-from gridtally.vocabulary import SERIES_HOUR, TIME
+from gridtally.vocabulary import TIME
 
 
 def parse_cells(observations: DataFrame, domain: Domain) -> DataFrame:
@@ -53,29 +53,30 @@ def to_readings(
     return parse_cells(observations, domain).where(wanted).drop("time_text", "value_text")
 
 
-def largest_value(readings: DataFrame, keys: Sequence[str] = SERIES_HOUR) -> DataFrame:
-    """One row per key. Conflicting readings resolve to the largest, not the latest."""
-    return readings.groupBy(*keys).agg(F.max("value").alias("value"))
+def largest_per_instant(readings: DataFrame, series: Sequence[str] = ("domain", "id")) -> DataFrame:
+    """One `value` per series and instant: conflicts resolve to the largest, not the latest."""
+    return unfold_days(fold_days(readings, series))
 
 
-def fold_days(readings: DataFrame) -> DataFrame:
-    """A row per `id` and UTC day, with the largest value of each of its 24 hours in `values`.
+def fold_days(readings: DataFrame, series: Sequence[str]) -> DataFrame:
+    """A row per series and UTC day, with the largest value of each of its 24 hours in `values`.
 
+    Feeds load a day at a time, so a task shuffles a twenty-fourth of the rows it would by hour.
     Instants off the full hour get rows of their own, whose `day_start` is off by as much.
     """
     largest = ", ".join(f"max(if(hour = {hour}, value, null))" for hour in range(24))
     return (
         readings.withColumn("hour", (epoch_hour() % 24).cast("int"))
-        .groupBy("id", add_hours(TIME, -F.col("hour")).alias("day_start"))
+        .groupBy(*series, add_hours(TIME, -F.col("hour")).alias("day_start"))
         .agg(F.expr(f"array({largest})").alias("values"))
     )
 
 
 def unfold_days(days: DataFrame) -> DataFrame:
     """The rows of `fold_days` as a row per instant with a value again."""
+    kept = days.drop("day_start", "values").columns
     return (
         days.select("*", F.posexplode("values").alias("hour", "value"))
         .where(F.col("value").isNotNull())
-        .withColumn(TIME, add_hours("day_start", F.col("hour")))
-        .drop("day_start", "hour", "values")
+        .select(*kept, add_hours("day_start", F.col("hour")).alias(TIME), "value")
     )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from gridtally.functions.local_time import Instant, to_instant
 from gridtally.operators import deliveries
-from gridtally.operators.readings import largest_value
+from gridtally.operators.readings import largest_per_instant
 from gridtally.operators.reshape import union_all
 from gridtally.plans.views import Views
 from gridtally.session import checkpoint, new_folder, run_together
@@ -78,7 +78,7 @@ def export_series_csv(
 
     def export(domain: Domain) -> DataFrame:
         path = f"{output_dir}/{domain.name}_series"
-        values = checkpoint(largest_value(views.readings(domain), ["id", TIME]))
+        values = checkpoint(largest_per_instant(views.readings(domain), ["id"]))
         write_series_csv(values.where(is_history), path, domain, "overwrite")
         write_series_csv(values.where(~is_history), path, domain, "append")
         return read_series_csv(spark, path, domain)

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from gridtally.functions.local_time import Instant
 from gridtally.operators import market, settlement
-from gridtally.operators.readings import largest_value
+from gridtally.operators.readings import largest_per_instant
 from gridtally.plans.views import CUT_OFF, Views
 from gridtally.session import checkpoint
 from gridtally.sources.layouts import PRICES
-from gridtally.vocabulary import TIME, ZONE
+from gridtally.vocabulary import ZONE
 
 
 def price_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,7 +17,7 @@ def price_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     views = Views(spark, data_dir)
     series = views.series(PRICES, {"commodity": ["EE"]}).where(F.col("name").isNotNull())
     labelled = views.labelled(PRICES, [ZONE, "name"], series)
-    return market.price_summary(largest_value(labelled, [ZONE, "name", TIME]))
+    return market.price_summary(largest_per_instant(labelled, [ZONE, "name"]))
 
 
 def system_imbalance_episodes(spark: SparkSession, data_dir: str) -> DataFrame:

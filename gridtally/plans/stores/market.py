@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gridtally.functions.local_time import month_end
 from gridtally.operators import corrections, revisions
-from gridtally.operators.readings import largest_value
+from gridtally.operators.readings import largest_per_instant
 from gridtally.operators.reshape import pivot_max
 from gridtally.plans.views import Views
 from gridtally.session import checkpoint, new_folder, run_together
@@ -126,7 +126,7 @@ def refresh_market_store(
     store = Table(spark, output_dir, "system_imbalance", [MONTH], bucket_by=[ZONE])
     if not store.exists():
         labelled = views.labelled(MARKET, [ZONE, "type"], views.series(MARKET, {"name": [SYSTEM]}))
-        store.replace(largest_value(labelled, _KEY).withColumn(MONTH, month_end()))
+        store.replace(largest_per_instant(labelled, [ZONE, "type"]).withColumn(MONTH, month_end()))
     return refresh(
         store,
         Table(spark, output_dir, "system_imbalance_changes", ["refresh"]),

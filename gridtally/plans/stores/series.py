@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from gridtally.functions.local_time import Instant, month_end, reporting_window
 from gridtally.operators import corrections, deliveries
-from gridtally.operators.readings import is_reading, largest_value, rejection_reason
+from gridtally.operators.readings import is_reading, largest_per_instant, rejection_reason
 from gridtally.operators.reshape import union_all
 from gridtally.plans.views import Views
 from gridtally.session import checkpoint, new_folder, run_together
@@ -40,12 +40,11 @@ def load_series_store(
         cells.where(is_reading())
         .groupBy(*SERIES_HOUR)
         .agg(F.max("value").alias("value"), F.count("*").alias("readings"))
-        .withColumn(MONTH, month_end())
     )
     rejected = cells.where(~is_reading()).withColumn("reason", rejection_reason())
     store = series_table(spark, output_dir, "series")
     run_together(
-        lambda: store.replace(values),
+        lambda: store.replace(values.withColumn(MONTH, month_end())),
         lambda: Table(spark, output_dir, "rejected_rows").replace(rejected.drop(TIME, "value")),
     )
     return (
@@ -137,7 +136,7 @@ def upsert_series_corrections(
     views = Views(spark, data_dir)
     store = series_table(spark, output_dir, "corrected_series")
     if not store.exists():
-        loaded = largest_value(views.readings(*DOMAINS)).withColumn(MONTH, month_end())
+        loaded = largest_per_instant(views.readings(*DOMAINS)).withColumn(MONTH, month_end())
         store.replace(corrections.as_uncorrected(loaded))
     quarantine = Table(spark, output_dir, "refused_corrections", bucket_by=["file_id"])
     correct_series(store, quarantine, views.table(INBOX))

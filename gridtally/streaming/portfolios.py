@@ -9,7 +9,6 @@ from gridtally.functions.local_time import month_end
 from gridtally.operators import deliveries, settlement
 from gridtally.operators.catalog import labelled_readings
 from gridtally.operators.corrections import PRECEDENCE
-from gridtally.operators.readings import largest_value
 from gridtally.operators.runs import time_runs
 from gridtally.operators.settlement import VOLUME_LABELS
 from gridtally.plans.settlement.book import Book
@@ -108,7 +107,8 @@ class ImbalanceAlerts:
         return for_each_batch(breaches, self._output_dir, "imbalance_alerts", self.apply)
 
     def apply(self, breaches: DataFrame, batch_id: int) -> None:
-        self.breaches.merge(breaches, lambda rows: largest_value(rows, [*_SIDE, TIME, MONTH]))
+        largest = F.max("value").alias("value")
+        self.breaches.merge(breaches, lambda rows: rows.groupBy(*_SIDE, TIME, MONTH).agg(largest))
         sides = breaches.select(*_SIDE).distinct()
         history = self.breaches.read_around(sides).join(sides, list(_SIDE), "left_semi")
         self.alerts.replace_keys(sides, self._spells(history))
