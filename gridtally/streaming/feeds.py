@@ -41,7 +41,7 @@ class FileIngest:
         return for_each_batch(files, self._output_dir, "file_ingest", self.apply)
 
     def apply(self, files: DataFrame, batch_id: int) -> None:
-        """Only digests are shuffled and remembered, never the files' content."""
+        """A delivery is recognised by its digest, which is all that has to be remembered."""
         delivery = ["kind", "digest"]
         # A file without content repeats no other, and is quarantined under its own id.
         digest = F.coalesce(deliveries.content_digest(), F.col("file_id").cast("string"))

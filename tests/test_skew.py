@@ -7,6 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from gridtally.operators.components import smallest_reachable
+from gridtally.operators.readings import fold_days, unfold_days
 from gridtally.operators.runs import line_runs
 from gridtally.operators.skew import (
     BLOCK_LINES,
@@ -34,6 +35,18 @@ def test_a_lookup_too_large_to_broadcast_spreads_a_hot_key(spark, configure):
         assert largest_share(joined) < 0.25
 
 
+def test_a_series_that_floods_the_feed_folds_to_a_row_per_day(spark):
+    readings = spark.range(50_000).selectExpr(
+        "if(id % 5 = 0, 'calm', 'flood') AS id",
+        "timestamp_seconds(id % 47 * 3600 + if(id = 7, 900, 0)) AS delivery_start",
+        "double(id % 1009) AS value",
+    )
+    days = fold_days(readings, ["id"])
+    assert rows_of(days.groupBy("id").count(), "id", "count") == [("calm", 2), ("flood", 3)]
+    plain = readings.groupBy("id", "delivery_start").agg(F.max("value").alias("value"))
+    assert_same_rows(unfold_days(days), plain)
+
+
 def test_positions_of_one_huge_file_are_found_by_many_tasks(spark, configure):
     configure({"spark.sql.adaptive.enabled": "false"})
     rows = spark.range(60_000).selectExpr("int(id % 100 = 0) AS file", "id * 7 - 9000 AS line")
