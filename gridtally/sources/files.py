@@ -23,6 +23,10 @@ class Location:
     def _java(self, name: str):
         return getattr(self.spark._jvm, name)
 
+    def uri(self) -> str:
+        """The path with its file system named, as code that runs outside the JVM needs it."""
+        return self._system.makeQualified(self._handle).toString()
+
     def exists(self) -> bool:
         return self._system.exists(self._handle)
 
