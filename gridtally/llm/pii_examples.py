@@ -19,21 +19,21 @@ _PHRASES = {
         | {greeting} [first], | {greeting},\n[full]. | {greeting} {title} [last] | {naming}: [full]
         | {naming} {common} [full] | {naming} [full] | {title}. [shouted] | {naming}: [last]
         | [mailbox]@example.org | [full] <[mailbox]@example.org> | {naming} {common} [first]""",
-        "[last] | [last] | . [last] | [first] | [full] | . [full] | , [last] | [inflected]",
+        "[last] | [last] | [first] | [full] | [inflected]",
     ),
     "username": (
         "{username}: [handle] | {username}=[handle] | @[handle] | {username} {common} [coded]"
         " | {username} [coded] | [coded]@example.org",
-        "[handle] | , [handle] | . [handle] | [coded]",
+        "[handle] | [coded]",
     ),
     "secret": (
         '{secret}=[key] | {secret} = "[key]" | {secret}: [key] | {secret} {common} [key] | [issued]',
-        "[key] | , [key] | [issued]",
+        "[key] | [issued]",
     ),
     "account": (
         "{account} [number] | {account}: [number] | {account} {word} [number]"
         " | {account} {common}. [number] | {account} {word} {common} [number]",
-        "[number] | , [number]",
+        "[number]",
     ),
 }
 _HARMLESS = """{cue} {common} {word} | {cue} {word} {word} | {cue}, {word} | {cue} {topic} {word}
@@ -72,12 +72,12 @@ class _Example:
     def write(self) -> tuple[str, list[Span]]:
         chance = self._chance
         phrases = [("", self._pick(_HARMLESS)) for _ in range(chance.randint(1, 3))]
-        topics = "{Topic} | . {Topic} | {topic} | {Topic} {Word} | {Word} {Topic}"
-        phrases += [("", self._pick(topics)) for _ in range(chance.choice([0, 1, 3, 8]))]
+        topics = "{Topic} | {Topic} | {topic} | {Topic} {Word} | {Word} {Topic}"
+        phrases += [("", self._anywhere(topics)) for _ in range(chance.choice([0, 1, 3, 8]))]
         for label in dict.fromkeys(chance.choices(["name", "name", *_PHRASES], k=2)):
             introductions, mentions = _PHRASES[label]
             introduction = self._pick(introductions)
-            repeats = [self._pick(mentions) for _ in range(chance.choice([0, 1, 2, 4, 10]))]
+            repeats = [self._anywhere(mentions) for _ in range(chance.choice([0, 1, 2, 4, 10]))]
             known = self._stems(introduction)
             phrases += [(label, each) for each in [introduction, *repeats] if self._stems(each) & known]
         chance.shuffle(phrases)
@@ -120,6 +120,9 @@ class _Example:
     def _pick(self, phrases: str) -> str:
         return self._chance.choice(phrases.split("|")).strip()
 
+    def _anywhere(self, phrases: str) -> str:
+        return self._chance.choice(["", "", "", ", ", ". ", ".\n", ": "]) + self._pick(phrases)
+
     def _word(self) -> str:
         return self._draw(string.ascii_lowercase, 4, 9)
 

@@ -11,13 +11,15 @@ SWEEPS = 8
 class Graph(NamedTuple):
     """Nodes with a row of feature numbers each, and edges from `heads` to `tails`.
 
-    All edges of one kind share their potentials.
+    All edges of one kind share their potentials. `say` is the power, at most 1, to which a tail's
+    message to its head is raised, for tails that would otherwise repeat the same evidence.
     """
 
     features: np.ndarray
     heads: np.ndarray
     tails: np.ndarray
     kinds: np.ndarray
+    say: np.ndarray
 
 
 class RandomField(NamedTuple):
@@ -36,7 +38,7 @@ class RandomField(NamedTuple):
             from_head = _softmax(totals[graph.heads] - to_head)
             from_tail = _softmax(totals[graph.tails] - to_tail)
             to_tail = np.log(np.einsum("eh,eht->et", from_head, potentials))
-            to_head = np.log(np.einsum("et,eht->eh", from_tail, potentials))
+            to_head = np.log(np.einsum("et,eht->eh", from_tail, potentials)) * graph.say[:, None]
             totals = evidence + _sum_rows(to_head, graph.heads, len(evidence))
             totals += _sum_rows(to_tail, graph.tails, len(evidence))
         pairs = from_head[:, :, None] * potentials * from_tail[:, None, :]
@@ -47,9 +49,9 @@ def train_field(
     graph: Graph,
     labels: np.ndarray,
     start: RandomField,
-    steps: int = 60,
+    steps: int = 40,
     rate: float = 0.3,
-    penalty: float = 0.1,
+    penalty: float = 0.2,
 ) -> RandomField:
     """Raise the likelihood of `labels` by Adam steps, with beliefs as the expected counts.
 

@@ -57,8 +57,8 @@ _FEATURE_SIZES = (
     _N_CLASSES * _N_GAPS,
     _N_CLASSES * _N_SHAPES,
     _N_CLASSES * _N_CLASSES,
-    _N_CLASSES * _N_SHAPES,
-    _N_CLASSES * _N_SHAPES,
+    _N_CLASSES * _N_SHAPES * 2,
+    _N_CLASSES * _N_SHAPES * 2,
 )
 
 
@@ -79,8 +79,8 @@ class WordGraph:
                     self._places[mailbox] = _MAILBOX
         seeds = self._seeds()
         self._nodes = self._open_words(seeds)
-        edges = np.concatenate((self._chain_edges(), self._skip_edges(seeds)), axis=1)
-        self.graph = Graph(self._features(), *edges)
+        edges = zip(self._chain_edges(), self._skip_edges(np.isin(self._nodes, seeds)))
+        self.graph = Graph(self._features(), *map(np.concatenate, edges))
 
     def labels_of(self, annotations: Sequence[list[Span]]) -> np.ndarray:
         """The nodes' labels by annotated spans. Kinds that the model does not have are ignored."""
@@ -163,24 +163,31 @@ class WordGraph:
         others = self._may_be_personal(np.flatnonzero(has_seed[self._words.owner]))
         stems = self._stems(others)
         mentions = others[np.isin(stems, self._stems(seeds))]
-        beside = self._may_be_personal(self._neighbours(mentions, [-1, 1]))
+        in_prose = mentions[self._places[mentions] == _OUTSIDE]
+        beside = self._may_be_personal(self._neighbours(in_prose, [-1, 1]))
         reached = np.concatenate((mentions, beside[self._shapes(beside) == _TITLE]))
         return others[np.isin(stems, self._stems(reached))]
 
-    def _chain_edges(self) -> np.ndarray:
-        tails = np.flatnonzero((np.diff(self._nodes, prepend=-2) == 1) & self._in_text(self._nodes, -1))
-        kinds = np.where(self._gaps(self._nodes[tails]) <= _BLANK, _JOINED, _PARTED)
-        return np.stack((tails - 1, tails, kinds))
+    def _chain_edges(self) -> tuple[np.ndarray, ...]:
+        nodes = self._nodes
+        tails = np.flatnonzero((np.diff(nodes, prepend=-2) == 1) & self._in_text(nodes, -1))
+        same_place = self._places[nodes[tails]] == self._places[nodes[tails] - 1]
+        kinds = np.where(same_place & (self._gaps(nodes[tails]) <= _BLANK), _JOINED, _PARTED)
+        return tails - 1, tails, kinds, np.ones(len(tails))
+
+    def _skip_edges(self, is_seed: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Join each mention to the first with evidence of its own, so n mentions need n edges.
 
-    def _skip_edges(self, seeds: np.ndarray) -> np.ndarray:
-        """Join each mention to the first with evidence of its own, so n mentions need n edges."""
+        The mentions without such evidence have one say between them, however many they are.
+        """
         stems = self._stems(self._nodes)
-        order = np.lexsort((~np.isin(self._nodes, seeds), stems))
+        order = np.lexsort((~is_seed, stems))
         anchors = order[np.searchsorted(stems[order], stems)]
         tails = np.flatnonzero(anchors != np.arange(len(anchors)))
-        hashes = self._words.hashes[self._nodes]
-        kinds = np.where(hashes[tails] == hashes[anchors[tails]], _EQUAL, _SIMILAR)
-        return np.stack((anchors[tails], tails, kinds))
+        heads, hashes = anchors[tails], self._words.hashes[self._nodes]
+        kinds = np.where(hashes[heads] == hashes[tails], _EQUAL, _SIMILAR)
+        n_plain = np.bincount(anchors[~is_seed], minlength=len(anchors))
+        return heads, tails, kinds, 1 / np.where(is_seed[tails], 1, n_plain[heads])
 
     def _features(self) -> np.ndarray:
         nodes = self._nodes
@@ -189,14 +196,15 @@ class WordGraph:
             self._classes[np.maximum(nodes - back, 0)].astype(np.intp) * self._in_text(nodes, -back)
             for back in range(1, _CUE_REACH + 1)
         )
+        after_capitalised = (self._shapes(nodes - 1) == _TITLE) & (gap <= _BLANK)
         features = (
             self._places[nodes] * _N_SHAPES + shape,
             shape * _N_GAPS + gap,
             one_back * _N_GAPS + gap,
             one_back * _N_SHAPES + shape,
             two_back * _N_CLASSES + one_back,
-            two_back * _N_SHAPES + shape,
-            three_back * _N_SHAPES + shape,
+            (two_back * _N_SHAPES + shape) * 2 + after_capitalised,
+            (three_back * _N_SHAPES + shape) * 2 + after_capitalised,
         )
         return np.stack(features, axis=1) + offsets_of(_FEATURE_SIZES)[:-1]
 
