@@ -6,6 +6,7 @@ of one portfolio, which has at most one row per instant of the reporting window.
 
 from collections.abc import Sequence
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -65,7 +66,7 @@ def smoothed_bias(pairs: DataFrame, weight: float = 0.05) -> DataFrame:
     """The exponentially weighted mean error at the end of each day; it starts at the first error.
 
     The recurrence is linear, so a day's errors reduce to one contribution, by a plain sum. Only
-    the days, not the hours, are then folded in order.
+    the days, not the hours, are then folded, in one ordered pass per series.
     """
     keep = 1 - weight
     in_time = Window.partitionBy(*PORTFOLIO_SEGMENT).orderBy(TIME)
@@ -77,12 +78,15 @@ def smoothed_bias(pairs: DataFrame, weight: float = 0.05) -> DataFrame:
         .groupBy(*PORTFOLIO_SEGMENT, DAY)
         .agg(F.count("*").alias("hours"), F.sum(share * _error()).alias("added"))
     )
-    day = F.struct(F.pow(keep, "hours").alias("kept"), "added")
-    so_far = F.collect_list(day).over(Window.partitionBy(*PORTFOLIO_SEGMENT).orderBy(DAY))
-    level = F.aggregate("so_far", F.lit(0.0), lambda level, day: level * day["kept"] + day["added"])
-    return days.withColumn("so_far", so_far).select(
-        *PORTFOLIO_SEGMENT, DAY, "hours", level.alias("smoothed_bias")
-    )
+
+    def fold(series: pd.DataFrame) -> pd.DataFrame:
+        series, levels = series.sort_values(DAY), [0.0]
+        for hours, added in zip(series["hours"], series["added"]):
+            levels.append(levels[-1] * keep**hours + added)
+        return series.assign(added=levels[1:])
+
+    folded = days.groupBy(*PORTFOLIO_SEGMENT).applyInPandas(fold, days.schema)
+    return folded.withColumnRenamed("added", "smoothed_bias")
 
 
 def calibrate(pairs: DataFrame, min_training: int = 48) -> DataFrame:
