@@ -44,9 +44,11 @@ def _add_options(parser: argparse.ArgumentParser, query: Callable) -> None:
         if parameter.name == "as_of":
             meaning = "ISO time, local unless it has an offset; default: now"
             parser.add_argument(flag, type=to_instant, help=meaning)
-        elif parameter.annotation is TimeRange:
+        elif parameter.name == "shown":
             ends = {"nargs": 2, "metavar": ("FROM", "TO"), "type": to_instant}
-            parser.add_argument(flag, **ends, default=argparse.SUPPRESS, help="hours to chart")
+            parser.add_argument(flag, **ends, help="hours to chart; default: the last thirty days")
+        elif parameter.annotation is bool:
+            parser.add_argument(flag, action="store_true")
         elif parameter.annotation in _OPTION_TYPES:
             required = parameter.default is parameter.empty
             parser.add_argument(
@@ -72,7 +74,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         print("\n".join(f"{name:30} {_summary(query)}" for name, query in queries.items()))
         return
     target, result_format = options.pop("result"), options.pop("result_format")
-    if "shown" in options:
+    if options.get("shown"):
         options["shown"] = TimeRange(*options["shown"])
     try:
         result = queries[name](build_session(), **options)

@@ -12,13 +12,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from gridtally.functions.literals import as_column
-from gridtally.vocabulary import TIME, TIME_ZONE
+from gridtally.vocabulary import MONTH, TIME, TIME_ZONE
 
 HOUR_SECONDS = 3600
 DAY_SECONDS = 24 * HOUR_SECONDS
 
 Instant = datetime | str
 
+# Later than any readable time.
+END_OF_TIME = "2100-01-03 00:00"
+
 
 def to_instant(moment: Instant) -> datetime:
     """A zone-aware datetime; ISO text is accepted, and a time without offset is market time."""
@@ -37,6 +40,19 @@ class TimeRange:
     def contains(self, instant: Column | str = TIME) -> Column:
         return as_column(instant).between(to_instant(self.start), to_instant(self.end))
 
+    def touches_month(self, month: Column | str = MONTH) -> Column:
+        """Whether a month has any of these instants; this lets a scan skip the other months."""
+        first, last = (month_end(F.lit(to_instant(end))) for end in (self.start, self.end))
+        return as_column(month).between(first, last)
+
+    def touches_day(self, day_start: str = "day_start") -> Column:
+        """Whether the 24 hours from an instant have any of these instants."""
+        has_begun = F.col(day_start) <= to_instant(self.end)
+        return has_begun & (add_hours(day_start, 24) > to_instant(self.start))
+
+    def seconds(self) -> float:
+        return to_instant(self.end).timestamp() - to_instant(self.start).timestamp()
+
     def overlap(self, other: "TimeRange") -> "TimeRange":
         """The instants that lie in both ranges."""
 

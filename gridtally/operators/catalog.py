@@ -50,11 +50,30 @@ def labelled_readings(
     """
     if during:
         observations = observations.where(may_be_during(domain.time_column, during))
-    lookup = series.select("id", *labels).distinct()
-    listed = join_lookup(observations, lookup, ["id"], spread_by=domain.time_column)
+    listed = join_lookup(observations, _lookup(series, labels), ["id"], domain.time_column)
     return to_readings(listed, domain, during)
 
 
+def is_small(series: DataFrame, labels: Sequence[str]) -> bool:
+    """Whether the ids and `labels` of these series can be broadcast."""
+    return fits_broadcast(_lookup(series, labels))
+
+
+def labelled_days(
+    observations: DataFrame,
+    domain: Domain,
+    series: DataFrame,
+    labels: Sequence[str],
+    during: TimeRange | None = None,
+) -> DataFrame:
+    """The `fold_days` of the listed series, with their `labels`.
+
+    Folding comes before any shuffle, and also collapses a series that floods the feed.
+    """
+    days = fold_days(to_readings(observations, domain, during), ["id"])
+    return days.join(_lookup(series, labels), "id")
+
+
 def labelled_values(
     observations: DataFrame,
     domain: Domain,
@@ -65,15 +84,18 @@ def labelled_values(
     """`labels`, instant and value, for callers that go on to take the largest value.
 
     Smaller readings of a series and instant may already be gone. That allows a cheaper way when
-    the catalog is too large to broadcast: readings are folded into a row per series and day
-    before any shuffle, which also collapses a series that floods the feed. The days of a
-    portfolio are brought together before they are unfolded, so its pivot shrinks them in place.
+    the catalog is too large to broadcast: it is joined to days. The days of a portfolio are
+    brought together before they are unfolded, so its pivot shrinks them in place.
     """
-    lookup = series.select("id", *labels).distinct()
-    if fits_broadcast(lookup):
-        values = to_readings(observations.join(F.broadcast(lookup), "id"), domain, during)
+    if is_small(series, labels):
+        listed = observations.join(F.broadcast(_lookup(series, labels)), "id")
+        values = to_readings(listed, domain, during)
     else:
-        days = fold_days(to_readings(observations, domain, during), ["id"]).join(lookup, "id")
+        days = labelled_days(observations, domain, series, labels, during)
         owner = [name for name in PORTFOLIO if name in labels]
         values = unfold_days(days.repartition(*owner, "day_start"))
     return values.select(*labels, TIME, "value")
+
+
+def _lookup(series: DataFrame, labels: Sequence[str]) -> DataFrame:
+    return series.select("id", *labels).distinct()

@@ -17,8 +17,9 @@ from gridtally.operators.readings import rejection_reason
 from gridtally.operators.reshape import compute_once
 from gridtally.operators.revisions import hour_at_position
 from gridtally.operators.skew import BLOCK_LINES, with_group_total
+from gridtally.session import checkpoint
 from gridtally.sources.layouts import DELIVERED_LAYOUTS, DOMAINS, EXTRACTS, Layout
-from gridtally.vocabulary import DAY, TIME
+from gridtally.vocabulary import DAY, SERIES_HOUR, TIME
 
 CATALOG_TEXT_COLUMNS = tuple(
     "id source_id name balance_zone subzone class type source unit granularity id_side "
@@ -53,11 +54,14 @@ def inspect_files(inbox: DataFrame) -> DataFrame:
     return compute_once(compute_once(files, {"header": names}), {"status": status})
 
 
-def read_lines(inbox: DataFrame, layouts: Sequence[Layout] = ()) -> DataFrame:
+def read_lines(
+    inbox: DataFrame, layouts: Sequence[Layout] = (), carry: Sequence[str] = ()
+) -> DataFrame:
     """A row per data line, with its `position`, `line` and a text column per layout column.
 
     A refused or header-only file gives one row without a position. `defect` is the refused
     file's status, `malformed` for a line with broken quoting or field count, and else null.
+    `carry` names further columns of a file that its lines are to keep.
     """
     names = list(dict.fromkeys(name for layout in layouts for name in layout.header))
     wanted = {
@@ -69,12 +73,13 @@ def read_lines(inbox: DataFrame, layouts: Sequence[Layout] = ()) -> DataFrame:
         lambda name: F.array_position("header", name).cast("int") - 1,
     )
     files = compute_once(inspect_files(inbox), {"width": F.array_size("header"), "places": places})
-    lines = _data_lines(files, [*_FILE_COLUMNS, "separator", "width", "places"])
+    lines = _data_lines(files, [*_FILE_COLUMNS, *carry, "separator", "width", "places"])
     cells = [F.get("fields", F.get("places", index)) for index in range(len(names))]
     malformed = F.col("line").isNotNull() & ~F.array_size("fields").eqNullSafe(F.col("width"))
     defect = F.when(F.col("status") != "ok", F.col("status")).when(malformed, "malformed")
     return compute_once(lines, {"fields": split_fields(F.col("line"), F.col("separator"))}).select(
         *_FILE_COLUMNS,
+        *carry,
         "position",
         "line",
         defect.alias("defect"),
@@ -106,18 +111,27 @@ def content_digest() -> Column:
     return F.sha2("content", 256)
 
 
-def file_report(inbox: DataFrame) -> DataFrame:
-    """Per file: its status, its good and malformed lines, and the file that it repeats."""
-    counts = (
-        read_lines(inbox)
-        .groupBy("file_id", "kind", "status")
-        .agg(
-            F.count_if(is_record()).alias("records"),
-            F.count_if(F.col("defect") == "malformed").alias("malformed"),
-        )
+def check_lines(inbox: DataFrame) -> DataFrame:
+    """All that `rejects` and `file_report` need: each refused line, and a count of the others."""
+    lines = read_lines(compute_once(inbox, {"digest": content_digest()}), carry=["digest"])
+    refused = {name: F.when(~is_record(), F.col(name)) for name in ("position", "line")}
+    return (
+        lines.withColumns({**refused, "is_record": is_record()})
+        .groupBy("file_id", "kind", "status", "digest", "defect", *refused)
+        .agg(F.count_if("is_record").alias("records"))
+    )
+
+
+def file_report(checked: DataFrame) -> DataFrame:
+    """Per file of `check_lines`: its status, its good and bad lines, and the file it repeats."""
+    counts = checked.groupBy("file_id", "kind", "status").agg(
+        F.sum("records").alias("records"),
+        F.count_if(F.col("defect") == "malformed").alias("malformed"),
     )
-    digests = inbox.where(F.col("content").isNotNull()).select(
-        "file_id", "kind", content_digest().alias("digest"), F.col("file_id").alias("duplicate_of")
+    digests = (
+        checked.where(F.col("digest").isNotNull())
+        .select("file_id", "kind", "digest", F.col("file_id").alias("duplicate_of"))
+        .distinct()
     )
     repeats = (
         with_group_total(digests, ["kind", "digest"], F.min, "duplicate_of", spread_by="file_id")
@@ -188,6 +202,14 @@ def series_lines(inbox: DataFrame) -> DataFrame:
     )
 
 
+def parsed_series_lines(inbox: DataFrame) -> DataFrame:
+    """`series_lines` computed once, for jobs that need both its `usable` rows and its `rejects`."""
+    line = F.when(F.col("reason").isNotNull(), F.col("line")).alias("line")
+    place = ("file_id", "kind", "received_at", "position")
+    lines = series_lines(inbox).select(*place, *SERIES_HOUR, "value", line, "defect", "reason")
+    return checkpoint(lines)
+
+
 def usable(lines: DataFrame) -> DataFrame:
     """The rows of `series_lines` that are readings."""
     return lines.where(is_record() & F.col("reason").isNull())

@@ -14,10 +14,10 @@ from gridtally.functions.local_time import (
     is_weekend,
     on_full_hour,
 )
-from gridtally.functions.pricing import comparable
-from gridtally.operators.reshape import stack
+from gridtally.functions.pricing import comparable, settled_amount
+from gridtally.operators.reshape import pivot_max, stack, sum_or_zero
 from gridtally.operators.runs import time_runs
-from gridtally.vocabulary import PORTFOLIO_HOUR, PORTFOLIO_SEGMENT, SEGMENTS, TIME
+from gridtally.vocabulary import PORTFOLIO_HOUR, PORTFOLIO_MONTH, PORTFOLIO_SEGMENT, SEGMENTS, TIME
 
 METER_ROLES = tuple(f"metering_{segment}" for segment in SEGMENTS)
 
@@ -79,3 +79,40 @@ def interpolate_gaps(meters: DataFrame, max_hours: int = 6) -> DataFrame:
             gap,
         )
     )
+
+
+def with_estimates(volumes: DataFrame, estimates: DataFrame) -> DataFrame:
+    """Put `estimates` where a meter has no value, and mark them in `estimated_<segment>`."""
+    names = {segment: f"estimated_{segment}" for segment in SEGMENTS}
+    values = estimates.withColumnRenamed("estimate", "value")
+    filled = {role: F.coalesce(role, name) for role, name in zip(METER_ROLES, names.values())}
+    marks = {name: F.isnotnull(name) for name in names.values()}
+    beside = pivot_max(values, PORTFOLIO_HOUR, "segment", names)
+    return volumes.join(beside, list(PORTFOLIO_HOUR), "left").withColumns(filled | marks)
+
+
+def estimation_effect(hourly: DataFrame) -> DataFrame:
+    """Each segment's monthly result with the marked estimates, and with zeros in their place."""
+    cases = {
+        segment: {
+            "is_estimate": f"estimated_{segment}",
+            "metered": f"metering_{segment}",
+            "after": f"pnl_balancing_{segment}",
+            "unmetered": settled_amount(f"vspot_{segment}"),
+        }
+        for segment in SEGMENTS
+    }
+    is_estimate = F.col("is_estimate")
+    before = F.when(is_estimate, F.col("unmetered")).otherwise(F.col("after"))
+    return (
+        stack(hourly, PORTFOLIO_MONTH, "segment", cases)
+        .groupBy(*PORTFOLIO_MONTH, "segment")
+        .agg(
+            F.count("*").alias("hours"),
+            F.count_if(is_estimate).alias("estimated_hours"),
+            sum_or_zero(F.when(is_estimate, F.col("metered"))).alias("estimated_mwh"),
+            F.sum(before).alias("pnl_before"),
+            F.sum("after").alias("pnl_after"),
+            F.sum(F.col("after") - before).alias("difference"),
+        )
+    )

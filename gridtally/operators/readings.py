@@ -58,18 +58,21 @@ def largest_per_instant(readings: DataFrame, series: Sequence[str] = ("domain",
     return unfold_days(fold_days(readings, series))
 
 
-def fold_days(readings: DataFrame, series: Sequence[str]) -> DataFrame:
+def with_day(rows: DataFrame) -> DataFrame:
+    """Add the instant's `hour` of the UTC day, and the `day_start` that many hours before it."""
+    hours = rows.withColumn("hour", (epoch_hour() % 24).cast("int"))
+    return hours.withColumn("day_start", add_hours(TIME, -F.col("hour")))
+
+
+def fold_days(readings: DataFrame, series: Sequence[str], *more: Column) -> DataFrame:
     """A row per series and UTC day, with the largest value of each of its 24 hours in `values`.
 
     Feeds load a day at a time, so a task shuffles a twenty-fourth of the rows it would by hour.
     Instants off the full hour get rows of their own, whose `day_start` is off by as much.
     """
     largest = ", ".join(f"max(if(hour = {hour}, value, null))" for hour in range(24))
-    return (
-        readings.withColumn("hour", (epoch_hour() % 24).cast("int"))
-        .groupBy(*series, add_hours(TIME, -F.col("hour")).alias("day_start"))
-        .agg(F.expr(f"array({largest})").alias("values"))
-    )
+    days = with_day(readings).groupBy(*series, "day_start")
+    return days.agg(F.expr(f"array({largest})").alias("values"), *more)
 
 
 def unfold_days(days: DataFrame) -> DataFrame:

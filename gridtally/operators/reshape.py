@@ -76,6 +76,11 @@ def sums(columns: Iterable[str]) -> list[Column]:
     return [F.sum(name).alias(name) for name in columns]
 
 
+def maxima(columns: Iterable[str]) -> list[Column]:
+    """Aggregates that keep the largest value of each column under its own name."""
+    return [F.max(name).alias(name) for name in columns]
+
+
 def sum_or_zero(value: Column | str) -> Column:
     """A sum that is 0 when nothing qualifies."""
     return F.coalesce(F.sum(value), F.lit(0.0))

@@ -1,17 +1,19 @@
 """The same hours settled under different states of knowledge, and how the results differ."""
 
 from collections.abc import Sequence
+from itertools import pairwise
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridtally.functions.literals import look_up
 from gridtally.functions.local_time import midnight, month_end
-from gridtally.functions.pricing import segments_amount
+from gridtally.functions.pricing import portfolio_amount, segments_amount
 from gridtally.operators.reshape import pivot_max, stack, sum_or_zero, sums
 from gridtally.operators.settlement import settle
 from gridtally.vocabulary import (
     AMOUNT_DECIMALS,
+    LONG_LEG,
     MONTH,
     PNL_COLUMNS,
     PORTFOLIO,
@@ -21,6 +23,8 @@ from gridtally.vocabulary import (
     REVISIONS,
     SEGMENT_PNL,
     SERIES_FILTERS,
+    SHORT_LEG,
+    SYSTEM,
     VOLUME_ROLES,
     ZONE_HOUR,
     ZONE_ROLES,
@@ -65,10 +69,8 @@ def revised_volume_series(series: DataFrame) -> DataFrame:
     return measured.unionByName(forecasts)
 
 
-def settle_revisions(
-    volume_readings: DataFrame, zone_readings: DataFrame, revisions: Sequence[str] = REVISIONS
-) -> DataFrame:
-    """Monthly results under each revision alone, and the `true_up` from the one before it.
+def revised_hours(volume_readings: DataFrame, zone_readings: DataFrame) -> DataFrame:
+    """The hourly settlement under each `revision` alone.
 
     An hour counts under a revision only if the portfolio has a measured reading of it.
     """
@@ -82,16 +84,65 @@ def settle_revisions(
         .where("measured")
     )
     zones = pivot_max(zone_readings, [*ZONE_HOUR, "revision"], "role", ZONE_ROLES)
+    return settle(volumes, zones, extra_keys=["revision"])
+
+
+def true_ups(hourly: DataFrame, revisions: Sequence[str] = REVISIONS) -> DataFrame:
+    """The monthly results of `revised_hours`, and the `true_up` from the revision before."""
     rank = look_up("revision", {label: index for index, label in enumerate(revisions)}, "int")
     preceding = Window.partitionBy(*PORTFOLIO_MONTH).orderBy(rank).rangeBetween(-1, -1)
     return (
-        settle(volumes, zones, extra_keys=["revision"])
-        .groupBy(*PORTFOLIO, month_end().alias(MONTH), "revision")
+        hourly.groupBy(*PORTFOLIO, month_end().alias(MONTH), "revision")
         .agg(F.count("*").alias("hours"), *sums(PNL_COLUMNS))
         .withColumn("true_up", F.col(PORTFOLIO_PNL) - F.max(PORTFOLIO_PNL).over(preceding))
     )
 
 
+def attribute_true_ups(hourly: DataFrame, revisions: Sequence[str] = REVISIONS) -> DataFrame:
+    """Split each true-up by taking on the later revision's legs, then its grid, then its prices.
+
+    Hours that only one of the two revisions settles make up `coverage_effect`.
+    """
+    effects = {
+        "volume_effect": (LONG_LEG, SHORT_LEG),
+        "direction_effect": (SYSTEM,),
+        "price_effect": ("imbalance", "counter_imbalance"),
+    }
+    inputs = [name for names in effects.values() for name in names]
+
+    def under(label: str, name: str) -> Column:
+        return F.max(F.when(F.col("revision") == label, F.col(name))).alias(f"{label}_{name}")
+
+    side_by_side = hourly.groupBy(*PORTFOLIO_HOUR).agg(
+        *[under(label, name) for label in revisions for name in inputs]
+    )
+    steps = {
+        f"{earlier}_{later}": {name: f"{earlier}_{name}" for name in inputs}
+        | {f"later_{name}": f"{later}_{name}" for name in inputs}
+        for earlier, later in pairwise(revisions)
+    }
+    hours = stack(side_by_side, [*PORTFOLIO, month_end().alias(MONTH)], "step", steps)
+    hours = hours.withColumns({"earlier": portfolio_amount(), "amount": portfolio_amount()})
+    for effect, names in effects.items():
+        hours = hours.withColumns({name: F.col(f"later_{name}") for name in names}).withColumns(
+            {effect: portfolio_amount() - F.col("amount"), "amount": portfolio_amount()}
+        )
+    is_shared = F.isnotnull("earlier") & F.isnotnull("amount")
+    change = F.zeroifnull("amount") - F.zeroifnull("earlier")
+    return (
+        hours.groupBy(*PORTFOLIO_MONTH, "step")
+        .agg(
+            F.count_if(is_shared).alias("shared_hours"),
+            *[sum_or_zero(F.when(is_shared, F.col(name))).alias(name) for name in effects],
+            sum_or_zero(F.when(~is_shared, change)).alias("coverage_effect"),
+            F.sum(change).alias("true_up"),
+            ((F.count("earlier") > 0) & (F.count("amount") > 0)).alias("has_both"),
+        )
+        .where("has_both")
+        .drop("has_both")
+    )
+
+
 def booked_against_final(
     volume_readings: DataFrame, zones: DataFrame, closing_day: int = 3
 ) -> DataFrame:

@@ -149,17 +149,19 @@ def to_observations(
     return describe_series(values, measures).select(ZONE, "type", TIME, "id", "value")
 
 
-def drift(reconciled: DataFrame, steps: Sequence[tuple[str, str]]) -> DataFrame:
-    """How far values move from an earlier to a later revision, per zone and month."""
+def drift(
+    reconciled: DataFrame, steps: Sequence[tuple[str, str]], keys: Sequence[str] = (ZONE,)
+) -> DataFrame:
+    """How far values move from an earlier to a later revision, per key and month."""
     cases = {
         f"{earlier}_{later}": {"earlier": value_column(earlier), "later": value_column(later)}
         for earlier, later in steps
     }
     change = F.col("later") - F.col("earlier")
     return (
-        stack(reconciled, [ZONE, month_end().alias(MONTH)], "step", cases)
+        stack(reconciled, [*keys, month_end().alias(MONTH)], "step", cases)
         .where(change.isNotNull())
-        .groupBy(ZONE, MONTH, "step")
+        .groupBy(*keys, MONTH, "step")
         .agg(
             F.count("*").alias("hours"),
             F.count_if(change != 0).alias("changed_hours"),

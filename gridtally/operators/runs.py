@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridtally.functions.local_time import HOUR_SECONDS
+from gridtally.functions.local_time import HOUR_SECONDS, hours_between
 from gridtally.operators.skew import line_block
 from gridtally.vocabulary import TIME
 
@@ -32,6 +32,17 @@ def time_runs(
     )
 
 
+def number_chains(spans: DataFrame, keys: Sequence[str], max_step_hours: int) -> DataFrame:
+    """Add `chain`, equal for a key's spans that overlap or are at most `max_step_hours` apart.
+
+    A span lasts from `first_hour` to `last_hour`.
+    """
+    in_time = Window.partitionBy(*keys).orderBy("first_hour")
+    reached = F.max("last_hour").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+    marked = spans.withColumn("chain", hours_between(reached, "first_hour") > max_step_hours)
+    return marked.withColumn("chain", F.count_if("chain").over(in_time))
+
+
 def line_runs(rows: DataFrame, keys: Sequence[str], line: str, label: str) -> DataFrame:
     """Longest stretches of equal, non-null `label` in `line` order.
 

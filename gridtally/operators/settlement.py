@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridtally.functions import pricing
-from gridtally.functions.local_time import month_end
+from gridtally.functions.local_time import add_hours, month_end
+from gridtally.operators.readings import with_day
 from gridtally.operators.reshape import pivot_max, sums
 from gridtally.vocabulary import (
     MONTH,
@@ -25,6 +26,7 @@ from gridtally.vocabulary import (
     SEGMENTS,
     SHORT_LEG,
     SYSTEM,
+    TIME,
     VOLUME_ROLES,
     ZONE,
     ZONE_HOUR,
@@ -63,6 +65,38 @@ def match_hours(volumes: DataFrame, zones: DataFrame, extra_keys: Sequence[str]
     return matched.select(*leading, *[name for name in matched.columns if name not in leading])
 
 
+def fold_zone_days(zones: DataFrame) -> DataFrame:
+    """A row per zone and UTC day, which lists the `hours` that the zone can settle."""
+    hours = F.collect_list(F.struct("hour", *ZONE_ROLES)).alias("hours")
+    return with_day(zones.where(can_settle())).groupBy(ZONE, "day_start").agg(hours)
+
+
+def match_days(volume_days: DataFrame, zone_days: DataFrame) -> DataFrame:
+    """`match_hours` from labelled `fold_days` and from `fold_zone_days`.
+
+    Volumes are pivoted and joined a day at a time, and become hours only after the last shuffle.
+    """
+
+    def largest(role: str) -> Column:
+        own = f"collect_list(if(role = '{role}', values, null))"
+        higher = "(one, other) -> zip_with(one, other, (x, y) -> greatest(x, y))"
+        return F.expr(f"reduce(slice({own}, 2, size({own})), get({own}, 0), {higher})").alias(role)
+
+    return (
+        volume_days.groupBy(*PORTFOLIO, "day_start")
+        .agg(*map(largest, VOLUME_ROLES))
+        .join(zone_days, [ZONE, "day_start"])
+        .select("*", F.inline("hours"))
+        .select(
+            *PORTFOLIO,
+            add_hours("day_start", F.col("hour")).alias(TIME),
+            *ZONE_ROLES,
+            *[F.get(role, "hour").alias(role) for role in VOLUME_ROLES],
+        )
+        .dropna("all", subset=VOLUME_ROLES)
+    )
+
+
 def fill_missing_zero(matched: DataFrame) -> DataFrame:
     """Absent quantities and prices count as zero."""
     roles = (*ZONE_ROLES, *VOLUME_ROLES)
@@ -74,9 +108,9 @@ def sign_short_leg(volumes: DataFrame) -> DataFrame:
     return volumes.withColumn(SHORT_LEG, pricing.signed_short_leg())
 
 
-def align(volumes: DataFrame, zones: DataFrame, extra_keys: Sequence[str] = ()) -> DataFrame:
-    """The eleven inputs of settlement for each portfolio hour, none of them null."""
-    return sign_short_leg(fill_missing_zero(match_hours(volumes, zones, extra_keys)))
+def complete(matched: DataFrame) -> DataFrame:
+    """The eleven inputs of settlement for each matched hour, none of them null."""
+    return sign_short_leg(fill_missing_zero(matched))
 
 
 def with_results(aligned: DataFrame) -> DataFrame:
@@ -97,7 +131,7 @@ def with_results(aligned: DataFrame) -> DataFrame:
 
 def settle(volumes: DataFrame, zones: DataFrame, extra_keys: Sequence[str] = ()) -> DataFrame:
     """Settle the rows of `pivot_volumes` against those of `pivot_zones`."""
-    return with_results(align(volumes, zones, extra_keys))
+    return with_results(complete(match_hours(volumes, zones, extra_keys)))
 
 
 def monthly_sums(hourly: DataFrame) -> DataFrame:
@@ -115,6 +149,13 @@ def monthly_pnl(hourly: DataFrame) -> DataFrame:
     return fill_empty_months(monthly_sums(hourly))
 
 
+def monthly_statement(hourly: DataFrame) -> DataFrame:
+    """`monthly_pnl` with the number of settled `hours`."""
+    months = hourly.groupBy(*PORTFOLIO, month_end().alias(MONTH))
+    totals = months.agg(F.count("*").alias("hours"), *sums(PNL_COLUMNS))
+    return fill_calendar(totals, MONTH, "month", ("hours", *PNL_COLUMNS))
+
+
 def fill_calendar(rows: DataFrame, period: str, unit: str, values: Sequence[str]) -> DataFrame:
     """Complete each portfolio's run of days or month ends, with zero `values` in the new rows.
 

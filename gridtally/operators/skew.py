@@ -32,13 +32,13 @@ def join_lookup(
 
     The lookup is broadcast only while it is small enough. Beyond that it is copied once per
     salt, and the rows of a key are dealt over the copies by `spread_by` and by the partition
-    they come from, which also spreads identical rows. Either way the rows are not sorted.
+    they come from, which also spreads identical rows. Spark then chooses the kind of join.
     """
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(on), how)
     copies = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     salted = rows.withColumn("salt", salt(spread_by, F.spark_partition_id()))
-    return salted.join(copies.hint("shuffle_hash"), [*on, "salt"], how).drop("salt")
+    return salted.join(copies, [*on, "salt"], how).drop("salt")
 
 
 def with_group_total(

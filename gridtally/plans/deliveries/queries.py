@@ -31,10 +31,10 @@ def validate_inbox_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, folder: str | None = None
 ) -> DataFrame:
     """Check each delivered file; refused files and malformed lines go to `quarantined_lines`."""
-    inbox = _inbox(spark, data_dir, folder)
+    checked = checkpoint(deliveries.check_lines(_inbox(spark, data_dir, folder)))
     quarantine = Table(spark, output_dir or new_folder(spark, "inbox"), "quarantined_lines")
-    quarantine.replace(deliveries.rejects(deliveries.read_lines(inbox)))
-    return deliveries.file_report(inbox)
+    quarantine.replace(deliveries.rejects(checked))
+    return deliveries.file_report(checked)
 
 
 def scan_revision_csv(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:

@@ -94,13 +94,26 @@ def write_market_tables(
 
     def write_observations() -> None:
         reconciled = checkpoint(revisions.reconcile(extracts, measures, files))
+        path = csv_path(folder, MARKET.observations)
         for mode, types in parts.items():
             observations = revisions.to_observations(reconciled, measures, types)
-            write_series_csv(observations, csv_path(folder, MARKET.observations), MARKET, mode)
+            write_series_csv(observations, path, MARKET, mode, repeats=False)
 
     run_together(write_catalog, write_observations)
 
 
+def read_market_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The two tables that `write_market_tables` wrote, by name."""
+    layout = MARKET.observations
+    observations = read_csv(spark, csv_path(folder, layout), layout, multi_line=False)
+    return {MARKET.catalog.name: _read_catalog(spark, folder), layout.name: observations}
+
+
+def _read_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """Every series in it has a zone, so an empty cell there is an empty text and not a null."""
+    return read_csv(spark, csv_path(folder, MARKET.catalog), MARKET.catalog).fillna("", ZONE)
+
+
 def ingest_revisions(
     spark: SparkSession,
     data_dir: str,
@@ -111,7 +124,7 @@ def ingest_revisions(
     """Store every revision and the current series, and return the observations as stored."""
     output_dir = output_dir or new_folder(spark, "market")
     write_market_tables(read_table(spark, data_dir, EXTRACTS), output_dir, measures, files)
-    catalog = read_csv(spark, csv_path(output_dir, MARKET.catalog), MARKET.catalog)
+    catalog = _read_catalog(spark, output_dir)
     values = read_series_csv(spark, csv_path(output_dir, MARKET.observations), MARKET)
     stored = join_lookup(values, catalog.select("id", ZONE, "type"), ["id"], spread_by=TIME)
     return stored.select(ZONE, "type", TIME, "id", "value")

@@ -1,15 +1,18 @@
 """Prices, system imbalance, and settlement compared with what might have been."""
 
+from itertools import combinations
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridtally.functions.local_time import Instant
-from gridtally.operators import market, settlement
+from gridtally.operators import market, restatement, revisions, settlement
 from gridtally.operators.readings import largest_per_instant
+from gridtally.operators.reshape import pivot_max
 from gridtally.plans.views import CUT_OFF, Views
 from gridtally.session import checkpoint
 from gridtally.sources.layouts import PRICES
-from gridtally.vocabulary import ZONE
+from gridtally.vocabulary import REVISIONS, TIME, ZONE
 
 
 def price_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,3 +68,14 @@ def zone_pooling_gain(
 ) -> DataFrame:
     """What a zone's portfolios would gain by settling as one balance group."""
     return market.pooling_gain(Views(spark, data_dir, as_of).settled_hours())
+
+
+def price_revision_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the two imbalance prices move between revisions, per zone and month."""
+    views = Views(spark, data_dir, filters=restatement.revision_filters())
+    series = restatement.revised_price_series(views.series(PRICES))
+    readings = views.labelled(PRICES, [ZONE, "role", "revision"], series)
+    columns = {label: revisions.value_column(label) for label in REVISIONS}
+    hours = pivot_max(readings, [ZONE, "role", TIME], "revision", columns)
+    drift = revisions.drift(hours, list(combinations(REVISIONS, 2)), [ZONE, "role"])
+    return drift.withColumnRenamed("role", "price_name").drop("sign_flips")

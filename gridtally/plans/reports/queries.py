@@ -14,23 +14,25 @@ def slice_time_range(
     spark: SparkSession,
     data_dir: str,
     as_of: Instant | None = CUT_OFF,
-    shown: TimeRange = CHART_RANGE,
+    shown: TimeRange | None = CHART_RANGE,
 ) -> DataFrame:
     """The settled hours between two instants, both included."""
-    return Views(spark, data_dir, as_of).settled_hours(shown)
+    views = Views(spark, data_dir, as_of)
+    return views.settled_hours(shown or views.recent_hours())
 
 
 def hourly_panel_feed(
     spark: SparkSession,
     data_dir: str,
     as_of: Instant | None = CUT_OFF,
-    shown: TimeRange = CHART_RANGE,
+    shown: TimeRange | None = CHART_RANGE,
     panels: Mapping[str, Sequence[str]] = charts.PANELS,
     units: Sequence[str] = charts.PANEL_UNITS,
 ) -> DataFrame:
     """Line chart data: the series of each panel, with their units, over a time range."""
-    hourly = slice_time_range(spark, data_dir, as_of, shown)
-    return charts.hourly_panels(hourly, shown, panels, units)
+    views = Views(spark, data_dir, as_of)
+    shown = shown or views.recent_hours()
+    return charts.hourly_panels(views.settled_hours(shown), shown, panels, units)
 
 
 def monthly_series_feed(

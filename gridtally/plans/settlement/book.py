@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridtally.functions.local_time import TimeRange, month_end, reporting_window
+from gridtally.functions.local_time import END_OF_TIME, TimeRange, month_end, reporting_window
 from gridtally.operators import settlement
 from gridtally.operators.corrections import PRECEDENCE, latest_corrections
 from gridtally.operators.reshape import pivot_max, union_all
@@ -12,6 +12,7 @@ from gridtally.operators.skew import join_lookup
 from gridtally.plans.views import Views
 from gridtally.session import checkpoint, run_together
 from gridtally.sources.files import Location
+from gridtally.sources.keyed_tables import KeyedTable
 from gridtally.sources.layouts import DOMAINS
 from gridtally.sources.tables import Table
 from gridtally.vocabulary import (
@@ -42,80 +43,99 @@ class Book:
 
     A correction replaces the value of one series, while a role takes the largest of all its
     series. So where several series feed one role, each has its own `slot`, and a row per slot.
+
+    The first opening fixes the catalogs and the start of the window. Its end moves on with
+    `as_of`: inputs and corrections for later hours are kept, and settle when their time has come.
     """
 
     def __init__(self, views: Views, folder: str, keep_hours: bool = False):
         self._views, spark = views, views.spark
-        self._as_of = Location(spark, f"{folder}/_book_as_of")
+        self._opened_at = Location(spark, f"{folder}/_book_opened_at")
         self._series = Table(spark, folder, "book_series")
         self._inputs = Table(spark, folder, "book_inputs", [MONTH], bucket_by=[ZONE])
-        self._corrections = Table(spark, folder, "book_corrections", [MONTH], bucket_by=[ZONE])
-        self.monthly = Table(spark, folder, "book_monthly", bucket_by=PORTFOLIO)
+        self._corrections = KeyedTable(spark, folder, "book_corrections", _CELL, [ZONE], [MONTH])
+        self.monthly = KeyedTable(spark, folder, "book_monthly", PORTFOLIO_MONTH, PORTFOLIO)
         self.hourly = None
         if keep_hours:
-            self.hourly = Table(spark, folder, "book_hourly", [MONTH], bucket_by=PORTFOLIO)
+            self.hourly = KeyedTable(spark, folder, "book_hourly", PORTFOLIO_HOUR, PORTFOLIO, [MONTH])
 
     def open(self) -> "Book":
-        """Write the tables that do not exist yet. The first opening fixes window and catalogs."""
-        if not self._as_of.exists():
-            self._as_of.write_line(self._views.window.end.isoformat())
+        """Write the tables that do not exist yet, and settle what has become due since."""
+        if not self._opened_at.exists():
+            self._opened_at.write_line(self._views.window.end.isoformat())
+        first = reporting_window(self._opened_at.read_line())
+        self._window = TimeRange(first.start, self.monthly.note or first.end.isoformat())
         if not self._inputs.exists():
             self._store_inputs()
-        settled = settlement.settle(*_pivots(self._inputs.read()))
-        if self.hourly:
-            if not self.hourly.exists():
-                self.hourly.replace(settled)
-            settled = self.hourly.read()
+        if self.hourly and not self.hourly.exists():
+            self.hourly.upsert(self.uncorrected())
         if not self.monthly.exists():
-            self.monthly.replace(settlement.monthly_pnl(settled))
+            settled = self.hourly.read() if self.hourly else self.uncorrected()
+            self.monthly.upsert(settlement.monthly_pnl(settled))
+        self.catch_up()
         return self
 
-    def record(self, corrections: DataFrame) -> DataFrame:
-        """Keep the winning corrections, and return the portfolio months they may change.
+    def catch_up(self) -> None:
+        """Move the window's end on to `as_of`, never back, and settle the hours that adds."""
+        added = TimeRange(self._window.end, self._views.refreshed().window.end.isoformat())
+        if added.seconds() > 0:
+            self._window = TimeRange(self._window.start, added.end)
+            rows = union_all(each.read() for each in self._tables())
+            due = rows.where(added.touches_month() & added.contains())
+            self.post(checkpoint(self.resettle(self._affected_by(due))))
 
-        A market or price correction reaches every portfolio of its zone.
-        """
-        series = self._series.read()
+    def uncorrected(self) -> DataFrame:
+        """The hourly settlement of the inputs alone, whatever has been recorded or posted."""
+        return settlement.settle(*_pivots(self._inputs.read().where(self._window.contains())))
+
+    def record(self, corrections: DataFrame) -> DataFrame:
+        """Keep the winning corrections, and return the portfolio months they may change."""
         offered = corrections.select(*SERIES_HOUR, *PRECEDENCE, "value", month_end().alias(MONTH))
-        labelled = join_lookup(offered.where(self._window().contains()), series, _SERIES, TIME)
+        timely = offered.where(self._kept_hours().contains())
+        labelled = join_lookup(timely, self._series.read(), _SERIES, TIME)
         winners = checkpoint(latest_corrections(labelled, _CELL))
-
-        months = winners.select(*PORTFOLIO_MONTH)
-        zone_months = months.where(F.isnull("portfolio_id")).drop("portfolio_id").distinct()
-        zone_wide = join_lookup(series.select(*PORTFOLIO), zone_months, [ZONE], "portfolio_id")
         _, affected = run_together(
             lambda: self._corrections.merge(winners, lambda rows: latest_corrections(rows, _CELL)),
-            lambda: checkpoint(months.unionByName(zone_wide).dropna().distinct()),
+            lambda: self._affected_by(winners.where(self._window.contains())),
         )
         return affected
 
     def resettle(self, portfolio_months: DataFrame) -> DataFrame:
         """The hourly settlement of those portfolio months, with all recorded corrections."""
-        tables = (self._inputs, self._corrections)
-        volumes, zones = _pivots(union_all(each.read_around(portfolio_months) for each in tables))
+        rows = union_all(each.read_around(portfolio_months) for each in self._tables())
+        volumes, zones = _pivots(rows.where(self._window.contains()))
         wanted = volumes.join(portfolio_months, list(PORTFOLIO_MONTH), "left_semi")
         return settlement.settle(wanted, zones)
 
     def post(self, resettled: DataFrame) -> None:
         """Replace the stored results of the portfolio months that were settled again."""
         if self.hourly:
-            self.hourly.upsert(resettled, PORTFOLIO_HOUR)
+            self.hourly.upsert(resettled)
         self._post_months(resettled)
 
     def _post_months(self, resettled: DataFrame) -> None:
         months = checkpoint(settlement.monthly_sums(resettled))
+        stored = self.monthly.read_matching(months.select(*PORTFOLIO))
+        kept = stored.join(months, list(PORTFOLIO_MONTH), "left_anti")
+        filled = settlement.fill_empty_months(kept.unionByName(months))
+        self.monthly.upsert(filled, note=self._window.end)
+
+    def _affected_by(self, rows: DataFrame) -> DataFrame:
+        """The portfolio months of some inputs. A zone's input reaches each of its portfolios."""
+        months = rows.select(*PORTFOLIO_MONTH)
+        zone_months = months.where(F.isnull("portfolio_id")).drop("portfolio_id").distinct()
+        portfolios = self._series.read().select(*PORTFOLIO)
+        zone_wide = join_lookup(portfolios, zone_months, [ZONE], "portfolio_id")
+        return checkpoint(months.unionByName(zone_wide).dropna().distinct())
 
-        def replace_months(stored: DataFrame) -> DataFrame:
-            kept = stored.join(months, list(PORTFOLIO_MONTH), "left_anti")
-            return settlement.fill_empty_months(kept.unionByName(months))
-
-        self.monthly.rewrite(months, replace_months)
+    def _tables(self) -> list[Table | KeyedTable]:
+        return [each for each in (self._inputs, self._corrections) if each.exists()]
 
-    def _window(self) -> TimeRange:
-        return reporting_window(self._as_of.read_line())
+    def _kept_hours(self) -> TimeRange:
+        return TimeRange(self._window.start, END_OF_TIME)
 
     def _store_inputs(self) -> None:
-        views, window = self._views, self._window()
+        views, window = self._views, self._kept_hours()
         selected = union_all(map(views.series, DOMAINS)).select(*_SERIES, *VOLUME_LABELS).distinct()
         slot = F.row_number().over(Window.partitionBy(*VOLUME_LABELS).orderBy("id"))
         series = self._series.replace(selected.withColumn("slot", slot)).read()

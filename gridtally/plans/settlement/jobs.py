@@ -3,21 +3,20 @@
 from collections.abc import Sequence
 from datetime import date, timedelta
 from functools import partial
-from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridtally.functions.cells import read_time
+from gridtally.functions.cells import may_be_during, read_time
 from gridtally.functions.local_time import Instant, TimeRange, local_day, month_end
-from gridtally.operators import charts, deliveries, restatement, settlement
+from gridtally.operators import deliveries, meters, restatement, settlement
 from gridtally.operators.reshape import compute_once, sums
-from gridtally.plans.ingest.queries import write_market_tables
 from gridtally.plans.settlement.book import Book
-from gridtally.plans.views import CHART_RANGE, CUT_OFF, Views
-from gridtally.session import checkpoint, new_folder, run_together
+from gridtally.plans.views import CUT_OFF, Views
+from gridtally.session import checkpoint, new_folder, run_together, shared_root
 from gridtally.sources.csv_tables import csv_path, write_csv
-from gridtally.sources.layouts import EXTRACTS, INBOX, MARKET, SERIES_LAYOUTS, VOLUMES, Layout
+from gridtally.sources.files import Location
+from gridtally.sources.layouts import INBOX, SERIES_LAYOUTS, VOLUMES, Layout
 from gridtally.sources.tables import Progress, Table
 from gridtally.vocabulary import DAY, MONTH, PNL_COLUMNS, PORTFOLIO, PORTFOLIO_MONTH, TIME
 
@@ -27,34 +26,6 @@ def hourly_table(spark: SparkSession, output_dir: str) -> Table:
     return Table(spark, output_dir, "settlement_hourly", [MONTH], bucket_by=PORTFOLIO)
 
 
-def settlement_report(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    as_of: Instant | None = CUT_OFF,
-    shown: TimeRange = CHART_RANGE,
-    presets: Sequence[str] = ("portfolio", "b2c"),
-) -> DataFrame:
-    """The whole run: ingest the extracts, settle against them, and return the monthly results.
-
-    Writes the market tables under `market`, and the tables `pnl_monthly` and `hourly_panels`.
-    """
-    output_dir = output_dir or new_folder(spark, "report")
-    market_dir = f"{output_dir}/market"
-    ingested = {MARKET.catalog.name: market_dir, MARKET.observations.name: market_dir}
-    views = Views(spark, data_dir, as_of, elsewhere=ingested)
-    write_market_tables(views.table(EXTRACTS), market_dir)
-
-    hourly = checkpoint(views.settled_hours())
-    panels = charts.hourly_panels(hourly, shown, {name: charts.PANELS[name] for name in presets})
-    monthly = Table(spark, output_dir, "pnl_monthly")
-    run_together(
-        lambda: monthly.replace(settlement.monthly_pnl(hourly)),
-        lambda: Table(spark, output_dir, "hourly_panels", ["preset"]).replace(panels),
-    )
-    return monthly.read()
-
-
 def write_csv_tables(spark: SparkSession, data_dir: str, output_dir: str) -> None:
     """Copy the six input tables, cell for cell, into CSV folders in their sources' dialects."""
     views = Views(spark, data_dir)
@@ -84,20 +55,19 @@ def settle_from_csv(
 
 def delivery_months(views: Views) -> list[date]:
     """The ends of the window's months that have any portfolio observation; 24 at most."""
-    cells = views.table(VOLUMES.observations).select(VOLUMES.time_column).distinct()
+    cells = views.table(VOLUMES.observations).select(VOLUMES.time_column)
+    cells = cells.where(may_be_during(VOLUMES.time_column, views.window)).distinct()
     instants = compute_once(cells, {TIME: read_time(VOLUMES.time_column)})
     months = instants.where(views.window.contains()).select(month_end()).distinct()
     return sorted(month for (month,) in months.collect())
 
 
-def backfill(
-    views: Views, output_dir: str, max_months: int | None = None, months_per_step: int = 12
-) -> list[date]:
+def backfill(views: Views, output_dir: str, max_months: int | None = None) -> list[date]:
     """Store the hourly settlement by month, oldest first, and return the months written.
 
-    Months are marked once their step is written and are then left alone; an unmarked month is
-    replaced. The month of `as_of` is marked for that instant only, so a later run extends it.
-    Each step scans the inputs, so smaller steps pay off where those are ordered by time.
+    The pending months are settled in one scan of the inputs, then published and marked one by one.
+    A marked month is left alone, and an unmarked one is replaced. The month of `as_of` is marked
+    for that instant only, so a later run extends it.
     """
     table = hourly_table(views.spark, output_dir)
     progress = Progress(views.spark, output_dir, "backfill")
@@ -107,16 +77,19 @@ def backfill(
         return str(month) if month < as_of.date() else f"{month}-until-{as_of.timestamp():.0f}"
 
     finished = progress.finished()
-    pending = [month for month in delivery_months(views) if marker(month) not in finished]
-    for months in batched(pending[:max_months], months_per_step):
+    months = [month for month in delivery_months(views) if marker(month) not in finished]
+    if months := months[:max_months]:
         span = TimeRange(str(months[0].replace(day=1)), str(months[-1] + timedelta(days=1)))
         hours = compute_once(views.settled_hours(span), {MONTH: month_end()})
-        table.replace_partitions(hours.where(F.col(MONTH).isin(*months)))
-        for month in months:
-            progress.finish(marker(month))
+        with Location(views.spark, shared_root(views.spark)).workspace("backfill") as staging:
+            hours.write.parquet((staging / "hours").path, partitionBy=MONTH)
+            staged = views.spark.read.schema(hours.schema).parquet((staging / "hours").path)
+            for month in months:
+                table.replace_partitions(staged.where(F.col(MONTH) == month))
+                progress.finish(marker(month))
     if not table.exists():
         table.replace(views.settled_hours().withColumn(MONTH, month_end()).where(F.lit(False)))
-    return pending[:max_months]
+    return months
 
 
 def backfill_settlement(
@@ -156,7 +129,8 @@ def resettle_corrections(
     """Settle again the portfolio months that the inbox's corrections touch.
 
     The tables `book_hourly` and `book_monthly` are written first if they do not exist yet.
-    Returns how every portfolio month moved against what was stored.
+    Returns how every portfolio month moved against the uncorrected settlement, so a repeated run
+    gives the same rows.
     """
     output_dir = output_dir or new_folder(spark, "resettlement")
     views = Views(spark, data_dir, as_of)
@@ -164,6 +138,24 @@ def resettle_corrections(
 
     corrections = deliveries.usable(deliveries.series_lines(views.table(INBOX)))
     resettled = checkpoint(book.resettle(book.record(corrections)))
-    moved = checkpoint(restatement.movement(book.hourly.read(), resettled))
     book.post(resettled)
-    return moved
+    return restatement.movement(book.uncorrected(), resettled)
+
+
+def settle_with_estimated_meters(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    as_of: Instant | None = CUT_OFF,
+) -> DataFrame:
+    """Settle with short meter gaps interpolated, and show how each segment's month moves.
+
+    The hourly settlement, with its estimates marked, is written to `estimated_hourly`.
+    """
+    views = Views(spark, data_dir, as_of)
+    volumes = checkpoint(views.volume_hours())
+    mended = meters.with_estimates(volumes, meters.interpolate_gaps(meters.meter_values(volumes)))
+    hourly = settlement.settle(mended, views.zone_hours(views.window))
+    output_dir = output_dir or new_folder(spark, "estimated")
+    table = Table(spark, output_dir, "estimated_hourly", [MONTH], bucket_by=PORTFOLIO)
+    return meters.estimation_effect(table.replace(hourly.withColumn(MONTH, month_end())).read())

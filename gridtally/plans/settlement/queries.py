@@ -54,8 +54,7 @@ def pivot_portfolio(
 
 def align_hours(spark: SparkSession, data_dir: str, as_of: Instant | None = CUT_OFF) -> DataFrame:
     """The eleven inputs of each portfolio hour that can be settled."""
-    views = Views(spark, data_dir, as_of)
-    return settlement.align(views.volume_hours(), views.zone_hours(views.window))
+    return settlement.complete(Views(spark, data_dir, as_of).matched_hours())
 
 
 def settle_hourly(spark: SparkSession, data_dir: str, as_of: Instant | None = CUT_OFF) -> DataFrame:
@@ -72,6 +71,17 @@ def settle_by_revision(
     spark: SparkSession, data_dir: str, as_of: Instant | None = CUT_OFF
 ) -> DataFrame:
     """Each month settled under every revision separately, with the true-up between them."""
+    return restatement.true_ups(_revised_hours(spark, data_dir, as_of))
+
+
+def true_up_attribution(
+    spark: SparkSession, data_dir: str, as_of: Instant | None = CUT_OFF
+) -> DataFrame:
+    """How much of each true-up comes from volumes, the grid's direction, prices and coverage."""
+    return restatement.attribute_true_ups(_revised_hours(spark, data_dir, as_of))
+
+
+def _revised_hours(spark: SparkSession, data_dir: str, as_of: Instant | None) -> DataFrame:
     views = Views(spark, data_dir, as_of, restatement.revision_filters())
     volumes = views.labelled(
         VOLUMES,
@@ -87,7 +97,7 @@ def settle_by_revision(
         views.labelled(domain, [*settlement.ZONE_LABELS, "revision"], series, views.window)
         for domain, series in zone_series
     )
-    return restatement.settle_revisions(volumes, zones)
+    return restatement.revised_hours(volumes, zones)
 
 
 def pnl_restatement(

@@ -1,32 +1,12 @@
--- Each revision is settled as if it were a zone of its own, named by revision and zone together.
-WITH revised_series AS (
-    SELECT 'market' AS domain, id, CAST(NULL AS BIGINT) AS portfolio_id,
-           type || balance_zone AS balance_zone, name AS role, false AS measured
-    FROM market_data_head
-    WHERE name = 'system_imbalance' AND type IN ('V0', 'V1', 'V2')
-    UNION
-    SELECT 'prices', id, NULL, right(name, 2) || balance_zone, left(name, -3), false
-    FROM market_prices_head
-    WHERE commodity = 'EE' AND regexp_full_match(name, '(counter_)?imbalance_V[012]')
-    UNION
-    SELECT 'portfolio', id, portfolio_id, label || balance_zone, role, type = label
-    FROM portfolio_data_head
-    JOIN volume_roles USING (name)
-    JOIN revision_files ON type IN (label, 'prediction')
-    WHERE commodity = 'EE'
-),
-inputs AS (SELECT * FROM all_readings JOIN revised_series USING (domain, id)),
-months AS (
-    SELECT portfolio_id, balance_zone[3:] AS zone, $month(delivery_start) AS month_end,
-           balance_zone[1:2] AS revision, count(*) AS hours, $pnl_sums()
-    FROM ($settle(inputs))
-    SEMI JOIN (SELECT * FROM inputs WHERE measured) USING (portfolio_id, balance_zone, delivery_start)
+WITH months AS (
+    SELECT portfolio_id, balance_zone, $month(delivery_start) AS month_end, revision,
+           count(*) AS hours, $pnl_sums()
+    FROM revised_hours
     GROUP BY ALL
 )
-SELECT this.* RENAME (zone AS balance_zone),
-       this.pnl_balancing_portfolio - earlier.pnl_balancing_portfolio AS true_up
+SELECT this.*, this.pnl_balancing_portfolio - earlier.pnl_balancing_portfolio AS true_up
 FROM months AS this
 LEFT JOIN months AS earlier
-    ON (this.portfolio_id, this.zone, this.month_end)
-       = (earlier.portfolio_id, earlier.zone, earlier.month_end)
+    ON (this.portfolio_id, this.balance_zone, this.month_end)
+       = (earlier.portfolio_id, earlier.balance_zone, earlier.month_end)
    AND earlier.revision || this.revision IN ('V0V1', 'V1V2')

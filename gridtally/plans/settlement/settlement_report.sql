@@ -1,9 +1 @@
-WITH inputs AS (
-    SELECT * FROM selected_readings WHERE domain <> 'market'
-    UNION ALL BY NAME
-    SELECT 'market' AS domain, balance_zone, 'system_imbalance' AS role, delivery_start, value
-    FROM ingest_revisions
-    WHERE type = 'current'
-),
-settled AS ($settle(inputs))
-SELECT * FROM ($monthly(settled))
+$monthly(reported_hours)

@@ -12,6 +12,7 @@ from gridtally.operators.reshape import pivot_max
 from gridtally.plans.views import Views
 from gridtally.session import checkpoint, new_folder, run_together
 from gridtally.sources.inputs import read_table
+from gridtally.sources.keyed_tables import KeyedTable
 from gridtally.sources.layouts import EXTRACTS, MARKET
 from gridtally.sources.tables import Progress, Table
 from gridtally.vocabulary import (
@@ -28,19 +29,24 @@ from gridtally.vocabulary import (
 _KEY = (ZONE, "type", TIME)
 
 
+def imbalance_table(spark: SparkSession, folder: str, name: str) -> KeyedTable:
+    """A table with a row per zone, revision and hour, divided by month."""
+    return KeyedTable(spark, folder, name, _KEY, [ZONE], [MONTH])
+
+
 class RevisionStore:
     """The catalog and observations of the system imbalance, taking one revision at a time."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.catalog = Table(spark, folder, "revision_catalog", bucket_by=["id"])
-        self.observations = Table(spark, folder, "revision_series", [MONTH], bucket_by=[ZONE])
+        self.catalog = KeyedTable(spark, folder, "revision_catalog", ["id"], bucket_by=["id"])
+        self.observations = imbalance_table(spark, folder, "revision_series")
 
     def add(self, extracts: DataFrame, files: Mapping[str, str]) -> None:
         """Add the revisions in `files`, and bring the current series up to date in their hours."""
         catalog = revisions.build_catalog(extracts, files=files)
         run_together(
-            lambda: self.catalog.upsert(checkpoint(catalog), ["id"]),
-            lambda: self.observations.upsert(checkpoint(self._new_rows(extracts, files)), _KEY),
+            lambda: self.catalog.upsert(catalog),
+            lambda: self.observations.upsert(self._new_rows(extracts, files)),
         )
 
     def _new_rows(self, extracts: DataFrame, files: Mapping[str, str]) -> DataFrame:
@@ -88,7 +94,7 @@ def append_revision(spark: SparkSession, data_dir: str, output_dir: str | None =
     )
 
 
-def refresh(store: Table, log: Table, progress: Progress, fresh: DataFrame) -> DataFrame:
+def refresh(store: KeyedTable, log: Table, progress: Progress, fresh: DataFrame) -> DataFrame:
     """Make the store equal `fresh`, and return the changes that this took.
 
     Each refresh has a number. Its changes are logged before they are applied, so a refresh that
@@ -106,10 +112,10 @@ def refresh(store: Table, log: Table, progress: Progress, fresh: DataFrame) -> D
     return log.read().where(F.col("refresh") >= first).drop("refresh")
 
 
-def _apply_logged(store: Table, log: Table, progress: Progress, number: int) -> None:
+def _apply_logged(store: KeyedTable, log: Table, progress: Progress, number: int) -> None:
     changes = log.read().where(F.col("refresh") == number).withColumn(MONTH, month_end())
     written = changes.select(*_KEY, F.col("new_value").alias("value"), MONTH).dropna()
-    store.replace_keys(changes.select(*_KEY, MONTH), written)
+    store.upsert(written, removed=changes.where(F.isnull("new_value")))
     progress.finish(f"applied-{number}")
 
 
@@ -123,10 +129,10 @@ def refresh_market_store(
     """
     output_dir = output_dir or new_folder(spark, "refresh")
     views = Views(spark, data_dir)
-    store = Table(spark, output_dir, "system_imbalance", [MONTH], bucket_by=[ZONE])
+    store = imbalance_table(spark, output_dir, "system_imbalance")
     if not store.exists():
         labelled = views.labelled(MARKET, [ZONE, "type"], views.series(MARKET, {"name": [SYSTEM]}))
-        store.replace(largest_per_instant(labelled, [ZONE, "type"]).withColumn(MONTH, month_end()))
+        store.upsert(largest_per_instant(labelled, [ZONE, "type"]).withColumn(MONTH, month_end()))
     return refresh(
         store,
         Table(spark, output_dir, "system_imbalance_changes", ["refresh"]),

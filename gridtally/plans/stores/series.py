@@ -11,7 +11,9 @@ from gridtally.operators import corrections, deliveries
 from gridtally.operators.readings import is_reading, largest_per_instant, rejection_reason
 from gridtally.operators.reshape import union_all
 from gridtally.plans.views import Views
-from gridtally.session import checkpoint, new_folder, run_together
+from gridtally.session import checkpoint, new_folder, run_together, shared_root
+from gridtally.sources.files import Location
+from gridtally.sources.keyed_tables import KeyedTable
 from gridtally.sources.layouts import DOMAINS, INBOX, Domain
 from gridtally.sources.tables import Table
 from gridtally.vocabulary import MONTH, SERIES_HOUR, TIME, ZONE
@@ -22,9 +24,9 @@ _PARTITION = ("domain", MONTH)
 _READING_KEY = ("load_id", "reading_no")
 
 
-def series_table(spark: SparkSession, output_dir: str, name: str) -> Table:
-    """A table of observations, divided by domain and delivery month."""
-    return Table(spark, output_dir, name, _PARTITION, bucket_by=["id"])
+def reading_table(spark: SparkSession, output_dir: str, name: str) -> KeyedTable:
+    """A table of `numbered_readings`, divided by domain and delivery month."""
+    return KeyedTable(spark, output_dir, name, ["id", *_READING_KEY], ["id"], _PARTITION)
 
 
 def load_series_store(
@@ -35,18 +37,9 @@ def load_series_store(
     Every input row is either counted in a stored row's `readings` or kept in `rejected_rows`.
     """
     output_dir = output_dir or new_folder(spark, "series")
-    cells = Views(spark, data_dir).cells(*DOMAINS)
-    values = (
-        cells.where(is_reading())
-        .groupBy(*SERIES_HOUR)
-        .agg(F.max("value").alias("value"), F.count("*").alias("readings"))
-    )
-    rejected = cells.where(~is_reading()).withColumn("reason", rejection_reason())
-    store = series_table(spark, output_dir, "series")
-    run_together(
-        lambda: store.replace(values.withColumn(MONTH, month_end())),
-        lambda: Table(spark, output_dir, "rejected_rows").replace(rejected.drop(TIME, "value")),
-    )
+    store = Table(spark, output_dir, "series", _PARTITION, bucket_by=["id"])
+    rejected = Table(spark, output_dir, "rejected_rows")
+    _load_cells(Views(spark, data_dir).cells(*DOMAINS), store, rejected)
     return (
         store.read()
         .groupBy(*_PARTITION)
@@ -61,6 +54,25 @@ def load_series_store(
     )
 
 
+def _load_cells(cells: DataFrame, store: Table, rejected: Table) -> None:
+    """Parse the cells once, into a folder divided by outcome, and fill both tables from there."""
+    spark = cells.sparkSession
+    texts = {name: F.when(~is_reading(), F.col(name)) for name in ("time_text", "value_text")}
+    sorted_out = cells.withColumns({**texts, "reason": rejection_reason()})
+    with Location(spark, shared_root(spark)).workspace("cells") as scratch:
+        sorted_out.write.parquet((scratch / "rows").path, partitionBy="reason")
+        parsed = spark.read.schema(sorted_out.schema).parquet((scratch / "rows").path)
+        values = (
+            parsed.where(F.isnull("reason"))
+            .groupBy(*SERIES_HOUR)
+            .agg(F.max("value").alias("value"), F.count("*").alias("readings"))
+        )
+        run_together(
+            lambda: store.replace(values.withColumn(MONTH, month_end())),
+            lambda: rejected.replace(parsed.where(F.isnotnull("reason")).drop(TIME, "value")),
+        )
+
+
 def numbered_readings(readings: DataFrame) -> DataFrame:
     """Freshly scanned readings in the shape of the live store, where even repeats have a key."""
     return readings.select(
@@ -72,16 +84,15 @@ def numbered_readings(readings: DataFrame) -> DataFrame:
     )
 
 
-def expire(live: Table, archive: Table, as_of: Instant | None = None) -> None:
+def expire(live: KeyedTable, archive: KeyedTable, as_of: Instant | None = None) -> None:
     """Move the readings from before the reporting window to the archive.
 
     They are archived by key before they leave the live store, so a stop in between loses
-    nothing and the next run doubles nothing.
+    nothing and the next run doubles nothing. The months that stay are neither read nor written.
     """
-    has_expired = F.col(MONTH) < reporting_window(as_of).start.date()
-    expired = live.read().where(has_expired)
-    archive.upsert(expired, _READING_KEY)
-    live.rewrite(expired, lambda stored: stored.where(~has_expired))
+    first_day = reporting_window(as_of).start.date()
+    archive.upsert(live.read().where(F.col(MONTH) < first_day))
+    live.retire(lambda partition: partition[MONTH] < first_day.isoformat())
 
 
 def expire_reporting_window(
@@ -95,9 +106,9 @@ def expire_reporting_window(
     The table `live` is filled from the inputs if `output_dir` does not have it yet.
     """
     output_dir = output_dir or new_folder(spark, "retention")
-    stores = {name: series_table(spark, output_dir, name) for name in ("live", "archive")}
+    stores = {name: reading_table(spark, output_dir, name) for name in ("live", "archive")}
     if not stores["live"].exists():
-        stores["live"].replace(numbered_readings(Views(spark, data_dir).readings(*DOMAINS)))
+        stores["live"].upsert(numbered_readings(Views(spark, data_dir).readings(*DOMAINS)))
     expire(stores["live"], stores["archive"], as_of)
     located = [table.read().withColumn("location", F.lit(name)) for name, table in stores.items()]
     return (
@@ -111,17 +122,16 @@ def expire_reporting_window(
     )
 
 
-def correct_series(store: Table, quarantine: Table, inbox: DataFrame) -> None:
+def correct_series(store: KeyedTable, quarantine: KeyedTable, inbox: DataFrame) -> None:
     """Merge the observation files of `inbox` into the store, and quarantine what is unusable."""
-    key = [*SERIES_HOUR, MONTH]
-    lines = deliveries.series_lines(inbox)
+    lines = deliveries.parsed_series_lines(inbox)
     offered = deliveries.usable(lines).withColumn(MONTH, month_end())
-    winners, refused = run_together(
-        lambda: checkpoint(corrections.latest_corrections(offered, key)),
-        lambda: checkpoint(deliveries.rejects(lines, "reason")),
+    winners = corrections.latest_corrections(offered, store.key)
+    corrected = corrections.apply_corrections(store.read_matching(offered), winners, store.key)
+    run_together(
+        lambda: quarantine.upsert(deliveries.rejects(lines, "reason")),
+        lambda: store.upsert(corrected),
     )
-    quarantine.upsert(refused, ["file_id"])
-    store.rewrite(winners, lambda stored: corrections.apply_corrections(stored, winners, key))
 
 
 def upsert_series_corrections(
@@ -134,11 +144,12 @@ def upsert_series_corrections(
     """
     output_dir = output_dir or new_folder(spark, "corrections")
     views = Views(spark, data_dir)
-    store = series_table(spark, output_dir, "corrected_series")
+    store = KeyedTable(spark, output_dir, "corrected_series", SERIES_HOUR, ["id"], _PARTITION)
     if not store.exists():
         loaded = largest_per_instant(views.readings(*DOMAINS)).withColumn(MONTH, month_end())
-        store.replace(corrections.as_uncorrected(loaded))
-    quarantine = Table(spark, output_dir, "refused_corrections", bucket_by=["file_id"])
+        store.upsert(corrections.as_uncorrected(loaded))
+    line = ["file_id", "position"]
+    quarantine = KeyedTable(spark, output_dir, "refused_corrections", line, bucket_by=["file_id"])
     correct_series(store, quarantine, views.table(INBOX))
 
     change = F.when(F.isnull("file_id"), "kept").otherwise(
@@ -155,9 +166,9 @@ def upsert_catalog(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     def merge(domain: Domain) -> DataFrame:
         candidates = corrections.catalog_candidates(views.table(domain.catalog), delivered, domain)
-        table = Table(spark, output_dir, f"{domain.name}_catalog", bucket_by=["id"])
-        merged = table.merge(candidates, corrections.latest_catalog_rows).read()
-        return merged.withColumn("domain", F.lit(domain.name))
+        table = KeyedTable(spark, output_dir, f"{domain.name}_catalog", ["id"], bucket_by=["id"])
+        table.merge(candidates, corrections.latest_catalog_rows)
+        return table.read().withColumn("domain", F.lit(domain.name))
 
     catalogs = union_all(run_together(*[partial(merge, domain) for domain in DOMAINS]))
     return catalogs.select(

@@ -1,6 +1,7 @@
 """The lazy views of an input folder from which all queries start."""
 
 from collections.abc import Mapping, Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,6 +10,8 @@ from gridtally.operators import settlement
 from gridtally.operators.catalog import (
     CatalogFilter,
     assign_roles,
+    is_small,
+    labelled_days,
     labelled_readings,
     labelled_values,
 )
@@ -23,7 +26,8 @@ from gridtally.vocabulary import SERIES_FILTERS, SYSTEM, VOLUME_ROLES, ZONE_ROLE
 # reproduced. `as_of=None`, which is what the command line passes by default, means now.
 CUT_OFF = "2023-04-05 12:00"
 
-# The hours that charts show unless told otherwise.
+# The hours that their charts show. `shown=None`, again the command line's default, means the last
+# thirty days.
 CHART_RANGE = TimeRange("2023-01-01 00:00", "2023-01-31 00:00")
 
 # The price series from which the day-ahead price in CZK is derived, and their commodities.
@@ -33,7 +37,7 @@ AUCTION_SERIES = {"spot_auction": "EE", "eur_czk": "FX"}
 class Views:
     """The tables in `data_dir`, and the stages of settlement as of an instant (default: now).
 
-    `elsewhere` maps the names of tables that lie in another folder to that folder.
+    `tables` gives, by name, any that are not to be read from the folder.
     """
 
     def __init__(
@@ -42,20 +46,28 @@ class Views:
         data_dir: str,
         as_of: Instant | None = None,
         filters: Mapping[str, CatalogFilter] = SERIES_FILTERS,
-        elsewhere: Mapping[str, str] | None = None,
+        tables: Mapping[str, DataFrame] | None = None,
     ):
         self.spark = spark
         self.window = reporting_window(as_of)
         self._data_dir = data_dir
+        self._as_of = as_of
         self._filters = filters
-        self._elsewhere = elsewhere or {}
-        self._tables: dict[str, DataFrame] = {}
+        self._given = tables or {}
+        self._tables = dict(self._given)
+
+    def refreshed(self) -> "Views":
+        """The folder as it is now, and the window too unless `as_of` is fixed."""
+        return Views(self.spark, self._data_dir, self._as_of, self._filters, self._given)
+
+    def recent_hours(self) -> TimeRange:
+        """The thirty days up to `as_of`."""
+        return TimeRange(self.window.end - timedelta(days=30), self.window.end)
 
     def table(self, layout: Layout) -> DataFrame:
         """An input table as it is stored."""
         if layout.name not in self._tables:
-            folder = self._elsewhere.get(layout.name, self._data_dir)
-            self._tables[layout.name] = read_table(self.spark, folder, layout)
+            self._tables[layout.name] = read_table(self.spark, self._data_dir, layout)
         return self._tables[layout.name]
 
     def cells(self, *domains: Domain) -> DataFrame:
@@ -114,12 +126,17 @@ class Views:
         readings = self.labelled(VOLUMES, VOLUME_LABELS, during=self.window)
         return settlement.pivot_volumes(readings, roles)
 
-    def matched_hours(self) -> DataFrame:
-        """The portfolio hours of the reporting window that can be settled, gaps still null."""
-        return settlement.match_hours(self.volume_hours(), self.zone_hours(self.window))
+    def matched_hours(self, during: TimeRange | None = None) -> DataFrame:
+        """The portfolio hours of the window, or of its part in `during`, that can be settled."""
+        during = self.window.overlap(during) if during else self.window
+        series, zones = self.series(VOLUMES), self.zone_hours(during)
+        if is_small(series, VOLUME_LABELS):
+            readings = self.labelled(VOLUMES, VOLUME_LABELS, series, during)
+            return settlement.match_hours(settlement.pivot_volumes(readings), zones)
+        observations = self.table(VOLUMES.observations)
+        days = labelled_days(observations, VOLUMES, series, VOLUME_LABELS, during)
+        return settlement.match_days(days, settlement.fold_zone_days(zones))
 
     def settled_hours(self, during: TimeRange | None = None) -> DataFrame:
         """The hourly settlement of the reporting window, or of the part of it in `during`."""
-        during = self.window.overlap(during) if during else self.window
-        volumes = settlement.pivot_volumes(self.labelled(VOLUMES, VOLUME_LABELS, during=during))
-        return settlement.settle(volumes, self.zone_hours(during))
+        return settlement.with_results(settlement.complete(self.matched_hours(during)))

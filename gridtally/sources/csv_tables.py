@@ -1,10 +1,15 @@
 """Whole tables as CSV, each in the dialect of its source."""
 
+import re
+from collections.abc import Sequence
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from gridtally.functions.cells import read_number, write_number
+from gridtally.operators.reshape import union_all
 from gridtally.sources.layouts import Domain, Layout
 from gridtally.vocabulary import TIME, TIME_ZONE
 
@@ -31,31 +36,78 @@ def _dialect(layout: Layout) -> dict[str, str | bool]:
     }
 
 
-def read_csv(spark: SparkSession, path: str, layout: Layout, multi_line: bool = True) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str | list[str], layout: Layout, multi_line: bool = True
+) -> DataFrame:
     """Read the layout's columns by header name, with their declared types.
 
     Spark binds a schema by position, so the declared fields are put in the order of the header.
     A part file whose header differs from the others fails the job instead of swapping columns.
-    Pass `multi_line=False` for huge single files without line breaks in cells: they are then
+    Only with `multi_line=False`, which declares that no cell has a line break, is a large file
     split over many tasks.
     """
     options = {**_dialect(layout), "multiLine": multi_line, "enforceSchema": False}
-    header = spark.read.options(**options).csv(path).columns
+    header = spark.read.options(**_dialect(layout)).csv(path).columns
     declared = {field.name: field for field in layout.schema}
     schema = StructType([declared.get(name, StructField(name, StringType())) for name in header])
     rows = spark.read.options(**options).schema(schema).csv(path)
     return rows.select(*[name for name in layout.columns if name in header])
 
 
+def read_csv_files(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
+    """Read files about which nothing is declared, each by its own header.
+
+    Those without line breaks in their cells are split over many tasks.
+    """
+    kinds = inspect_csv_files(spark, path) or [(path, True)]
+    return union_all(read_csv(spark, files, layout, multi_line) for files, multi_line in kinds)
+
+
+def inspect_csv_files(spark: SparkSession, path: str) -> list[tuple[list[str], bool]]:
+    """The files in or below `path`, grouped by their header and by whether a cell spans lines.
+
+    This takes one splittable pass over the text. Only file names are collected, and Spark holds
+    those for its own listing anyway.
+    """
+    line = F.col("value")
+    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
+    lines = (
+        spark.read.text(path, recursiveFileLookup=True)
+        .where(line != "")
+        .select(
+            "_metadata.file_path",
+            F.monotonically_increasing_id().alias("place"),
+            (F.col("_metadata.file_block_start") == 0).alias("in_first_split"),
+            (line.contains('"') & (quotes % 2 == 1)).alias("is_unfinished"),
+            line,
+        )
+    )
+    kinds = (
+        lines.groupBy("file_path")
+        .agg(
+            F.min_by(line, F.when(F.col("in_first_split"), F.col("place"))).alias("header"),
+            F.bool_or("is_unfinished").alias("multi_line"),
+        )
+        .groupBy("header", "multi_line")
+        .agg(F.sort_array(F.collect_list("file_path")).alias("files"))
+    )
+
+    def literal(uri: str) -> str:
+        return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri))
+
+    return [(list(map(literal, kind.files)), kind.multi_line) for kind in kinds.collect()]
+
+
 def write_csv(
     rows: DataFrame,
     path: str,
     layout: Layout,
     mode: str = "overwrite",
     time_format: str = EXACT_FORMAT,
+    partition_by: Sequence[str] = (),
 ) -> None:
     """Write cells unchanged, with one header per file; `mode` is `overwrite` or `append`."""
-    rows.write.mode(mode).options(
+    rows.write.mode(mode).partitionBy(list(partition_by)).options(
         **_dialect(layout),
         emptyValue="",
         timeZone=TIME_ZONE,
@@ -65,14 +117,16 @@ def write_csv(
 
 
 def write_series_csv(
-    readings: DataFrame, path: str, domain: Domain, mode: str = "overwrite"
+    readings: DataFrame, path: str, domain: Domain, mode: str = "overwrite", repeats: bool = True
 ) -> None:
     """Write typed readings in the domain's dialect, ordered by id and instant.
 
-    The sort is by range, so a long series is spread over consecutive files.
+    The sort is by range, so a long series is spread over consecutive files. Without `repeats` the
+    calendar bounds a series, and sorting each in one task saves the pass that samples ranges.
     """
     layout = domain.observations
-    cells = readings.orderBy("id", TIME).select(
+    gathered = readings.repartitionByRange("id", TIME) if repeats else readings.repartition("id")
+    cells = gathered.sortWithinPartitions("id", TIME).select(
         "id",
         F.col(TIME).alias(domain.time_column),
         write_number("value", layout.decimal_mark).alias("value"),

@@ -30,6 +30,10 @@ class Location:
     def exists(self) -> bool:
         return self._system.exists(self._handle)
 
+    def size(self) -> int:
+        """The bytes of this file, or of all files below this folder."""
+        return self._system.getContentSummary(self._handle).getLength()
+
     def names(self, pattern: str = "*") -> list[str]:
         """The sorted paths below this folder that match a glob pattern, relative to it."""
         depth = pattern.count("/") + 1

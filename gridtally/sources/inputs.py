@@ -1,11 +1,25 @@
-"""Input tables in a folder, as `<name>.parquet` or `<name>.csv`."""
+"""Input tables in a folder, as `<name>.parquet` or `<name>.csv`.
 
-from pyspark.sql import DataFrame, SparkSession
+The extracts may instead be the market operator's own files, as
+`imbalance_extracts/<zone>/<file name>`.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gridtally.sources.csv_tables import csv_path, read_csv
+from gridtally.operators.reshape import union_all
+from gridtally.sources.csv_tables import csv_path, inspect_csv_files, read_csv, read_csv_files
 from gridtally.sources.files import Location
-from gridtally.sources.layouts import Layout
+from gridtally.sources.layouts import EXTRACTS, VOLUMES, Layout
+from gridtally.vocabulary import ZONE
+
+# Set to true or false for a table, this says whether its cells have line breaks, and promises one
+# header for all its files. They are then read without being inspected first.
+LINE_BREAKS_SETTING = "spark.gridtally.csv.{table}.lineBreaks"
+
+# A supplier's own catalog has no portfolio ids; all its series then belong to this one.
+SOLE_PORTFOLIO = 1
 
 
 class InputError(ValueError):
@@ -22,7 +36,9 @@ def read_table(spark: SparkSession, folder: str, layout: Layout) -> DataFrame:
     if parquet.exists():
         rows = _read_parquet(parquet, layout)
     elif Location(spark, csv_path(folder, layout)).exists():
-        rows = read_csv(spark, csv_path(folder, layout), layout)
+        rows = _read_csv(spark, csv_path(folder, layout), layout)
+    elif layout is EXTRACTS and Location(spark, f"{folder}/{layout.name}").exists():
+        rows = _read_extract_files(spark, f"{folder}/{layout.name}")
     else:
         raise InputError(f"Table {layout.name} is absent: no such .parquet or .csv in {folder}")
     present = rows.columns
@@ -32,6 +48,44 @@ def read_table(spark: SparkSession, folder: str, layout: Layout) -> DataFrame:
     return rows
 
 
+def _read_csv(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
+    declared = spark.conf.get(LINE_BREAKS_SETTING.format(table=layout.name), None)
+    if declared is None:
+        rows = read_csv_files(spark, path, layout)
+    else:
+        rows = read_csv(spark, path, layout, multi_line=declared.lower() != "false")
+    if layout is VOLUMES.catalog and "portfolio_id" not in rows.columns:
+        rows = rows.withColumn("portfolio_id", F.lit(SOLE_PORTFOLIO).cast("long"))
+    return rows
+
+
+def _read_extract_files(spark: SparkSession, folder: str) -> DataFrame:
+    """A file's folder is its zone, and the order of its records gives their line numbers.
+
+    An extract has a record per hour, so one task reads it whole. The `name=value` folders of
+    Spark's partitioned writer will do as well, with one file in each.
+    """
+
+    def decoded(text: Column) -> Column:
+        return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+
+    def from_path(depth: int, name: str) -> Column:
+        below = F.substring_index("_metadata.file_path", f"/{EXTRACTS.name}/", -1)
+        part = decoded(F.get(F.split(below, "/"), depth))
+        value = decoded(F.substr(part, F.lit(len(name) + 2)))
+        return F.when(part.startswith(f"{name}="), value).otherwise(part)
+
+    origin = [
+        from_path(0, ZONE).alias(ZONE),
+        from_path(1, "file_name").alias("file_name"),
+        F.monotonically_increasing_id().alias("line_no"),
+    ]
+    kinds = inspect_csv_files(spark, folder)
+    if not kinds:
+        return spark.createDataFrame([], EXTRACTS.schema)
+    return union_all(read_csv(spark, files, EXTRACTS).select(*origin, "*") for files, _ in kinds)
+
+
 def _read_parquet(table: Location, layout: Layout) -> DataFrame:
     present = set(table.parquet_columns())
     if not present.issuperset(layout.columns):

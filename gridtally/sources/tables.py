@@ -1,13 +1,11 @@
-"""Partitioned Parquet tables that jobs keep up to date, and markers of finished work.
+"""Plain Parquet tables that jobs write whole or a partition at a time, and markers of finished work.
 
-A change reads and rewrites only the partitions it touches, through Spark's dynamic partition
-overwrite. That overwrite is not atomic, so the new partitions are staged first; if a run stops
-while they are being published, the next one publishes them again. One writer at a time.
+Tables that take changes to single rows are in `keyed_tables`.
 """
 
 import json
-from collections.abc import Callable, Sequence
-from urllib.parse import unquote
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,12 +18,51 @@ BUCKETS_SETTING = "spark.gridtally.buckets"
 _CORES_PER_BUCKET = 16
 
 
+def default_buckets(spark: SparkSession) -> int:
+    """The bucket count of a new table: `spark.gridtally.buckets`, or in proportion to the cluster."""
+    by_cores = max(1, spark.sparkContext.defaultParallelism // _CORES_PER_BUCKET)
+    return int(spark.conf.get(BUCKETS_SETTING, str(by_cores)))
+
+
+@dataclass(frozen=True)
+class Partitioning:
+    """A division into folders: by the values of some columns, then by a hash of others."""
+
+    partition_by: Sequence[str]
+    bucket_by: Sequence[str]
+    buckets: int
+
+    @property
+    def columns(self) -> list[str]:
+        return [*self.partition_by, *([BUCKET] if self.bucket_by else [])]
+
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        """Gather the many partitions of a bucketed table into few files each.
+
+        Unlike a repartition, a rebalance splits a large partition over several tasks.
+        """
+        return self._bucketed(rows).hint("rebalance", *self.columns) if self.bucket_by else rows
+
+    def around(self, keys: DataFrame) -> Column:
+        """Whether a stored row is in a partition that `keys` fall into, as far as they tell.
+
+        Those partitions are collected; the calendar times the buckets bounds them.
+        """
+        known = [name for name in self.columns if name in (*keys.columns, BUCKET)]
+        label = F.concat_ws("/", *[F.col(name).cast("string") for name in known])
+        labels = self._bucketed(keys).select(label).distinct()
+        return label.isin([each for (each,) in labels.collect()])
+
+    def _bucketed(self, rows: DataFrame) -> DataFrame:
+        if not self.bucket_by:
+            return rows
+        return rows.withColumn(BUCKET, F.pmod(F.xxhash64(*self.bucket_by), F.lit(self.buckets)))
+
+
 class Table:
-    """The Parquet table `<folder>/<name>`, divided by `partition_by`.
+    """The Parquet table `<folder>/<name>`, divided by `partition_by` and a hash of `bucket_by`.
 
-    `bucket_by` divides it further by a hash of those columns, so that a change to a few series
-    does not rewrite a whole month. The number of buckets is fixed when the table is created:
-    `spark.gridtally.buckets`, or else in proportion to the cluster.
+    The number of buckets is fixed when the table is created.
     """
 
     def __init__(
@@ -39,17 +76,12 @@ class Table:
         self.spark = spark
         self.location = Location(spark, f"{folder}/{name}")
         self._notes = Location(spark, f"{folder}/_tables/{name}")
-        self._bucket_by = tuple(bucket_by)
-        self._partition_by = (*partition_by, *([BUCKET] if bucket_by else []))
         self._description = self._notes / "table.json"
+        self._schema, buckets = None, default_buckets(spark)
         if self._description.exists():
             description = json.loads(self._description.read_line())
-            self._schema = StructType.fromJson(description["schema"])
-            self._buckets = description["buckets"]
-        else:
-            default = max(1, spark.sparkContext.defaultParallelism // _CORES_PER_BUCKET)
-            self._schema = None
-            self._buckets = int(spark.conf.get(BUCKETS_SETTING, str(default)))
+            self._schema, buckets = StructType.fromJson(description["schema"]), description["buckets"]
+        self._partitioning = Partitioning(partition_by, bucket_by, buckets)
 
     def exists(self) -> bool:
         """Whether a first write has completed."""
@@ -61,8 +93,7 @@ class Table:
 
     def read_around(self, keys: DataFrame) -> DataFrame:
         """The rows of the partitions that `keys` fall into, as far as their columns tell."""
-        known = [name for name in self._partition_by if name in (*keys.columns, BUCKET)]
-        return self._stored().where(_label(known).isin(*self._labels(keys, known))).drop(BUCKET)
+        return self._stored().where(self._partitioning.around(keys)).drop(BUCKET)
 
     def replace(self, rows: DataFrame) -> "Table":
         """Make `rows`, which must not be computed from this table, its whole content."""
@@ -72,116 +103,28 @@ class Table:
         """Make `rows` the whole content of the partitions they fall into."""
         return self._store(rows, "dynamic" if self.exists() else "static")
 
-    def upsert(self, rows: DataFrame, key: Sequence[str]) -> "Table":
-        """Add `rows`, replacing the stored rows of the same partition that have the same key."""
-        placing = [*self._partition_by, *self._bucket_by]
-        names = [name for name in rows.columns if name in (*key, *placing)]
-        return self.replace_keys(rows.select(*names), rows)
-
-    def replace_keys(self, keys: DataFrame, rows: DataFrame) -> "Table":
-        """Drop the stored rows that match a row of `keys`, and add `rows` in their place."""
-        if not self.exists():
-            return self.replace(rows)
-        return self.rewrite(
-            keys, lambda stored: stored.join(keys, keys.columns, "left_anti").unionByName(rows)
-        )
-
-    def merge(self, rows: DataFrame, reduce: Callable[[DataFrame], DataFrame]) -> "Table":
-        """Add `rows`, and let `reduce` decide what remains of stored and added rows together."""
-        if not self.exists():
-            return self.replace(reduce(rows))
-        return self.rewrite(rows, lambda stored: reduce(stored.unionByName(rows)))
-
-    def rewrite(self, touched: DataFrame, change: Callable[[DataFrame], DataFrame]) -> "Table":
-        """Replace the partitions that `touched` falls into by `change` of their rows."""
-        labels = self._labels(touched, self._partition_by)
-        if not labels:
-            return self
-        stored = self._stored()
-        is_touched = _label(self._partition_by).isin(*labels)
-        changed = change(stored.where(is_touched).drop(BUCKET))
-        at_risk = labels & self._partitions(self.location)
-        if not at_risk:
-            return self.replace_partitions(changed)
-        with self._notes.workspace("staged") as staged:
-            self._write(self._arranged(changed), staged / "rows", "static")
-            mode = "dynamic"
-            if at_risk - self._partitions(staged / "rows"):
-                # A dynamic overwrite cannot empty a partition, so the whole table is written.
-                mode = "static"
-                self._write(stored.where(~is_touched), staged / "rows", "dynamic")
-            (staged / "ready").write_line(mode)
-            self._publish(staged)
-        return self
-
     def _stored(self) -> DataFrame:
         if not self.exists():
             raise FileNotFoundError(f"No table has been written at {self.location.path}")
-        self._finish_interrupted()
-        return self._scan(self.location)
-
-    def _finish_interrupted(self) -> None:
-        for marker in self._notes.names("staged-*/ready"):
-            staged = self._notes / marker.removesuffix("/ready")
-            if not (staged / "published").exists():
-                self._publish(staged)
-
-    def _publish(self, staged: Location) -> None:
-        self._write(self._scan(staged / "rows"), self.location, (staged / "ready").read_line())
-        (staged / "published").touch()
+        rows = self.spark.read.schema(self._schema).parquet(self.location.path)
+        return rows.select(*self._schema.names)
 
     def _store(self, rows: DataFrame, mode: str) -> "Table":
-        rows = self._arranged(rows)
+        rows = self._partitioning.arrange(rows)
         if self.exists():
             if set(rows.columns) != set(self._schema.names):
                 raise ValueError(f"{self.location.path} has the columns {self._schema.names}")
-            self._finish_interrupted()
         elif not self._notes.exists() and self.location.names():
             raise FileExistsError(f"{self.location.path} holds files that are not this table's")
         self._notes.make_folder()
-        self._write(rows, self.location, mode)
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", mode)
+        writer.parquet(self.location.path, partitionBy=self._partitioning.columns or None)
         if not self.exists():
-            description = {"schema": rows.schema.jsonValue(), "buckets": self._buckets}
+            description = {"schema": rows.schema.jsonValue(), "buckets": self._partitioning.buckets}
             self._description.write_line(json.dumps(description))
             self._schema = rows.schema
         return self
 
-    def _scan(self, location: Location) -> DataFrame:
-        rows = self.spark.read.schema(self._schema).parquet(location.path)
-        return rows.select(*self._schema.names)
-
-    def _write(self, rows: DataFrame, target: Location, mode: str) -> None:
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", mode)
-        writer.parquet(target.path, partitionBy=list(self._partition_by) or None)
-
-    def _bucketed(self, rows: DataFrame) -> DataFrame:
-        if not self._bucket_by:
-            return rows
-        return rows.withColumn(BUCKET, F.pmod(F.xxhash64(*self._bucket_by), F.lit(self._buckets)))
-
-    def _arranged(self, rows: DataFrame) -> DataFrame:
-        """Gather the many partitions of a bucketed table into few files each.
-
-        Unlike a repartition, a rebalance splits a large partition over several tasks.
-        """
-        if not self._bucket_by:
-            return rows
-        return self._bucketed(rows).hint("rebalance", *self._partition_by)
-
-    def _labels(self, rows: DataFrame, columns: Sequence[str]) -> set[str]:
-        """The partitions that rows fall into: bounded by the calendar times the buckets."""
-        labels = self._bucketed(rows).select(_label(columns)).distinct()
-        return {label for (label,) in labels.collect()}
-
-    def _partitions(self, location: Location) -> set[str]:
-        pattern = "/".join(f"{name}=*" for name in self._partition_by)
-        return {unquote(name) for name in location.names(pattern)}
-
-
-def _label(columns: Sequence[str]) -> Column:
-    """A partition as text, spelled like its folder."""
-    return F.concat_ws("/", *[F.concat(F.lit(f"{name}="), F.col(name)) for name in columns])
-
 
 class Progress:
     """The finished steps of a resumable job, as one marker file each."""

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from gridtally.functions.local_time import hours_between, month_end
 from gridtally.operators import deliveries
 from gridtally.operators.readings import is_reading, parse_cells, to_readings
+from gridtally.operators.reshape import sums
 from gridtally.operators.skew import join_lookup
 from gridtally.session import checkpoint, run_together
 from gridtally.sources.layouts import DOMAINS, VOLUMES
@@ -51,7 +52,7 @@ class FileIngest:
             firsts = _unseen(firsts, self.loaded_files.read(), delivery, batch_id)
         firsts = checkpoint(firsts)
 
-        lines = deliveries.series_lines(files.join(firsts, "file_id", "left_semi"))
+        lines = deliveries.parsed_series_lines(files.join(firsts, "file_id", "left_semi"))
         readings = deliveries.usable(lines).select(*SERIES_HOUR, "value", "file_id", "position")
         run_together(
             lambda: _append(self.readings, readings, batch_id),
@@ -94,45 +95,38 @@ class LiveFeed:
 class FeedMonitor:
     """Counts each portfolio's arriving, bad and late rows over a day that slides by six hours.
 
-    Rows must come in the order of `loaded_at`, give or take `disorder`; the state of older
-    windows is dropped.
+    Each batch stores its own counts, and `windows` adds them up. There is no state and no
+    watermark, so a row counts however far out of order it comes.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        output_dir: str,
-        late_after_hours: int = 48,
-        disorder: str = "7 days",
-    ):
+    def __init__(self, catalog: DataFrame, output_dir: str, late_after_hours: int = 48):
+        self._owners = catalog.select("id", "portfolio_id").distinct()
         self._output_dir = output_dir
         self._late_after_hours = late_after_hours
-        self._disorder = disorder
-        self.windows = Table(spark, output_dir, "feed_windows", [MONTH], bucket_by=["portfolio_id"])
+        self._counts = Table(catalog.sparkSession, output_dir, "feed_windows", [BATCH])
 
-    def writer(self, observations: DataFrame, catalog: DataFrame) -> DataStreamWriter:
-        owners = catalog.select("id", "portfolio_id").distinct()
+    def writer(self, observations: DataFrame) -> DataStreamWriter:
+        lag = F.when(is_reading(), hours_between(TIME, "loaded_at")).alias("lag_hours")
+        lags = parse_cells(observations, VOLUMES).select("id", "loaded_at", lag)
+        return for_each_batch(lags, self._output_dir, "feed_monitor", self.apply)
+
+    def apply(self, lags: DataFrame, batch_id: int) -> None:
         lag = F.col("lag_hours")
-        lags = parse_cells(observations, VOLUMES).select(
-            "id",
-            "loaded_at",
-            F.when(is_reading(), hours_between(TIME, "loaded_at")).alias("lag_hours"),
-        )
         counts = (
-            join_lookup(lags, owners, ["id"], spread_by="loaded_at")
-            .withWatermark("loaded_at", self._disorder)
-            .groupBy("portfolio_id", F.window("loaded_at", "24 hours", "6 hours"))
+            join_lookup(lags, self._owners, ["id"], spread_by="loaded_at")
+            .withColumn("window_start", F.window("loaded_at", "24 hours", "6 hours")["start"])
+            .groupBy("portfolio_id", "window_start")
             .agg(
                 F.count("*").alias("n_rows"),
                 F.count_if(lag.isNull()).alias("bad_rows"),
                 F.count_if(lag > self._late_after_hours).alias("late_rows"),
                 F.max(lag).alias("max_lag_hours"),
             )
-            .withColumn("window", F.col("window.start"))
-            .withColumnRenamed("window", "window_start")
-            .withColumn(MONTH, month_end("window_start"))
         )
-        return for_each_batch(counts, self._output_dir, "feed_monitor", self.apply)
+        _append(self._counts, counts, batch_id)
 
-    def apply(self, changed_windows: DataFrame, batch_id: int) -> None:
-        self.windows.upsert(changed_windows, ["portfolio_id", "window_start"])
+    def windows(self) -> DataFrame:
+        """A row per portfolio and window, over all batches so far."""
+        windows = self._counts.read().groupBy("portfolio_id", "window_start")
+        longest = F.max("max_lag_hours").alias("max_lag_hours")
+        return windows.agg(*sums(["n_rows", "bad_rows", "late_rows"]), longest)

@@ -10,13 +10,25 @@ from gridtally.functions.literals import look_up
 from gridtally.functions.local_time import month_end
 from gridtally.operators import market, revisions, settlement
 from gridtally.operators.catalog import labelled_readings
-from gridtally.operators.reshape import union_all
+from gridtally.operators.reshape import maxima, union_all
 from gridtally.plans.views import Views
 from gridtally.session import checkpoint
+from gridtally.sources.keyed_tables import KeyedTable
 from gridtally.sources.layouts import MARKET, PRICES
-from gridtally.sources.tables import Table
 from gridtally.streaming.landing import for_each_batch
-from gridtally.vocabulary import MONTH, REVISION_FILES, SYSTEM_MEASURE, ZONE, ZONE_HOUR
+from gridtally.vocabulary import (
+    MONTH,
+    REVISION_FILES,
+    SYSTEM_MEASURE,
+    TIME,
+    ZONE,
+    ZONE_HOUR,
+    ZONE_ROLES,
+)
+
+
+def _zone_table(spark: SparkSession, output_dir: str, name: str) -> KeyedTable:
+    return KeyedTable(spark, output_dir, name, ZONE_HOUR, [ZONE], [MONTH])
 
 
 class CurrentImbalance:
@@ -27,7 +39,7 @@ class CurrentImbalance:
     ):
         self._output_dir = output_dir
         self._files = files
-        self.current = Table(spark, output_dir, "current_imbalance", [MONTH], bucket_by=[ZONE])
+        self.current = _zone_table(spark, output_dir, "current_imbalance")
 
     def writer(self, extracts: DataFrame) -> DataStreamWriter:
         needed = extracts.select(*revisions.FILE, "line_no", "den", SYSTEM_MEASURE.source_id)
@@ -53,23 +65,28 @@ class CurrentImbalance:
 class SidePrices:
     """Publishes the long and short price of an hour once imbalance and a price are both known.
 
-    The two streams meet in one aggregation rather than a stream join: that holds three numbers
-    per hour instead of every reading, and emits an hour again whenever either side changes it.
+    The two streams meet in a table of three numbers per hour rather than in a stream join, so
+    nothing is too late and no state piles up.
     """
 
     def __init__(self, views: Views, output_dir: str):
         self._views = views
         self._output_dir = output_dir
-        self.prices = Table(views.spark, output_dir, "side_prices", [MONTH], bucket_by=[ZONE])
+        self._inputs = _zone_table(views.spark, output_dir, "market_hours")
+        self.prices = _zone_table(views.spark, output_dir, "side_prices")
 
     def writer(self, system: DataFrame, prices: DataFrame) -> DataStreamWriter:
         readings = union_all(
             labelled_readings(stream, domain, self._views.series(domain), settlement.ZONE_LABELS)
             for stream, domain in ((system, MARKET), (prices, PRICES))
         )
-        hours = settlement.pivot_zones(readings).where(settlement.can_settle())
-        changed = market.side_prices(hours).withColumn(MONTH, month_end())
-        return for_each_batch(changed, self._output_dir, "side_prices", self.apply)
+        values = readings.select(*settlement.ZONE_LABELS, TIME, "value")
+        return for_each_batch(values, self._output_dir, "side_prices", self.apply)
 
-    def apply(self, changed_hours: DataFrame, batch_id: int) -> None:
-        self.prices.upsert(changed_hours, ZONE_HOUR)
+    def apply(self, readings: DataFrame, batch_id: int) -> None:
+        changed = self._inputs.merge(
+            settlement.pivot_zones(readings).withColumn(MONTH, month_end()),
+            lambda hours: hours.groupBy(*ZONE_HOUR, MONTH).agg(*maxima(ZONE_ROLES)),
+        )
+        prices = market.side_prices(changed.where(settlement.can_settle()))
+        self.prices.upsert(prices.withColumn(MONTH, month_end()))

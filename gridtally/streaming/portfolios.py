@@ -1,21 +1,22 @@
 """Jobs that keep the portfolios' results and alerts current."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from gridtally.functions.literals import look_up
-from gridtally.functions.local_time import month_end
+from gridtally.functions.local_time import TimeRange, add_hours, month_end
 from gridtally.operators import deliveries, settlement
 from gridtally.operators.catalog import labelled_readings
 from gridtally.operators.corrections import PRECEDENCE
-from gridtally.operators.runs import time_runs
+from gridtally.operators.reshape import maxima
+from gridtally.operators.runs import number_chains
 from gridtally.operators.settlement import VOLUME_LABELS
 from gridtally.plans.settlement.book import Book
 from gridtally.plans.views import Views
 from gridtally.session import checkpoint
+from gridtally.sources.keyed_tables import KeyedTable
 from gridtally.sources.layouts import VOLUMES
-from gridtally.sources.tables import Table
 from gridtally.streaming.landing import for_each_batch
 from gridtally.vocabulary import (
     LONG_LEG,
@@ -27,36 +28,55 @@ from gridtally.vocabulary import (
     SERIES_HOUR,
     SHORT_LEG,
     TIME,
+    VOLUME_ROLES,
 )
 
 _SIDE = (*PORTFOLIO, "side")
 
 
+def _monthly_table(spark: SparkSession, output_dir: str, name: str, key: tuple) -> KeyedTable:
+    return KeyedTable(spark, output_dir, name, key, PORTFOLIO, [MONTH])
+
+
 class HourlySettlement:
     """Settles an hour at its first reading, and again whenever another one arrives.
 
-    Nothing is too late, so there is no watermark. The state is eight numbers per portfolio hour,
-    and the reporting window of `views` bounds the hours.
+    Nothing is too late or too early. The largest readings of every hour are kept in a table, and
+    the reporting window is applied only when settling. If `views` has no fixed `as_of`, each batch
+    works as of its own time, and also settles the hours that have become due since the last.
     """
 
     def __init__(self, views: Views, output_dir: str):
         self._views = views
         self._output_dir = output_dir
-        self._zones = checkpoint(views.zone_hours(views.window))
-        self.hours = Table(views.spark, output_dir, "live_settlement", [MONTH], bucket_by=PORTFOLIO)
+        self._volumes = _monthly_table(views.spark, output_dir, "live_volumes", PORTFOLIO_HOUR)
+        self.hours = _monthly_table(views.spark, output_dir, "live_settlement", PORTFOLIO_HOUR)
 
     def writer(self, observations: DataFrame) -> DataStreamWriter:
-        series, window = self._views.series(VOLUMES), self._views.window
-        readings = labelled_readings(observations, VOLUMES, series, VOLUME_LABELS, window)
-        volumes = settlement.pivot_volumes(readings)
-        return for_each_batch(volumes, self._output_dir, "hourly_settlement", self.apply)
-
-    def apply(self, changed_volumes: DataFrame, batch_id: int) -> None:
-        volumes = changed_volumes.withColumn(MONTH, month_end())
-        settled = settlement.settle(volumes, self._zones).select(
-            *PORTFOLIO_HOUR, *QUANTITY_OF.values(), *PNL_COLUMNS, MONTH
+        series = self._views.series(VOLUMES)
+        readings = labelled_readings(observations, VOLUMES, series, VOLUME_LABELS)
+        values = readings.select(*VOLUME_LABELS, TIME, "value")
+        return for_each_batch(values, self._output_dir, "hourly_settlement", self.apply)
+
+    def apply(self, readings: DataFrame, batch_id: int) -> None:
+        changed = self._volumes.merge(
+            settlement.pivot_volumes(readings).withColumn(MONTH, month_end()),
+            lambda hours: hours.groupBy(*PORTFOLIO_HOUR, MONTH).agg(*maxima(VOLUME_ROLES)),
         )
-        self.hours.replace_keys(volumes.select(*PORTFOLIO_HOUR, MONTH), settled)
+        self.catch_up(changed)
+
+    def catch_up(self, changed: DataFrame | None = None) -> None:
+        """Settle the hours that have become due, along with any `changed` volumes."""
+        views = self._views.refreshed()
+        window, due = views.window, changed
+        added = TimeRange(self.hours.note or window.end, window.end)
+        if added.seconds() > 0:
+            due = self._volumes.read().where(added.touches_month() & added.contains())
+            due = due if changed is None else due.unionByName(changed.where(~added.contains()))
+        if due is not None:
+            settled = settlement.settle(due.where(window.contains()), views.zone_hours(window))
+            results = settled.select(*PORTFOLIO_HOUR, *QUANTITY_OF.values(), *PNL_COLUMNS, MONTH)
+            self.hours.upsert(results, note=window.end.isoformat())
 
 
 class MonthlyResults:
@@ -72,6 +92,7 @@ class MonthlyResults:
         return for_each_batch(corrections, self._output_dir, "monthly_results", self.apply)
 
     def apply(self, corrections: DataFrame, batch_id: int) -> None:
+        self.book.catch_up()
         self.book.post(self.book.resettle(self.book.record(corrections)))
 
 
@@ -79,7 +100,8 @@ class ImbalanceAlerts:
     """Keeps one alert per sustained spell in which a portfolio is heavily long or short.
 
     A late reading can join two spells, which a streaming session window could not take back.
-    So breaches are stored, and the spells of every side that a batch touches are replaced.
+    So breaches and spells are stored, short spells too, since they may grow. A spell is listed
+    under every month it touches, and a batch reads only the months within reach of its breaches.
     """
 
     def __init__(
@@ -94,8 +116,8 @@ class ImbalanceAlerts:
         self._threshold_mwh = threshold_mwh
         self._max_step_hours = max_step_hours
         self._min_breaches = min_breaches
-        self.breaches = Table(spark, output_dir, "breaches", [MONTH], bucket_by=PORTFOLIO)
-        self.alerts = Table(spark, output_dir, "alerts", bucket_by=PORTFOLIO)
+        self._breaches = _monthly_table(spark, output_dir, "breaches", (*_SIDE, TIME))
+        self._spells = _monthly_table(spark, output_dir, "spells", (*_SIDE, "first_hour"))
 
     def writer(self, observations: DataFrame, series: DataFrame) -> DataStreamWriter:
         sided = series.withColumn("side", look_up("role", {LONG_LEG: "long", SHORT_LEG: "short"}))
@@ -107,13 +129,55 @@ class ImbalanceAlerts:
         return for_each_batch(breaches, self._output_dir, "imbalance_alerts", self.apply)
 
     def apply(self, breaches: DataFrame, batch_id: int) -> None:
-        largest = F.max("value").alias("value")
-        self.breaches.merge(breaches, lambda rows: rows.groupBy(*_SIDE, TIME, MONTH).agg(largest))
-        sides = breaches.select(*_SIDE).distinct()
-        history = self.breaches.read_around(sides).join(sides, list(_SIDE), "left_semi")
-        self.alerts.replace_keys(sides, self._spells(history))
-
-    def _spells(self, breaches: DataFrame) -> DataFrame:
-        names = {"first_hour": "first_breach", "last_hour": "last_breach", "hours": "breaches"}
-        spells = time_runs(breaches, _SIDE, self._max_step_hours, F.max("value").alias("peak_mwh"))
-        return spells.where(F.col("hours") >= self._min_breaches).withColumnsRenamed(names)
+        """The spells note their batch, so that repeating it does not count its breaches twice."""
+        instants = breaches.groupBy(*_SIDE, TIME, MONTH).agg(F.max("value").alias("peak_mwh"))
+        if not self._breaches.exists():
+            self._breaches.upsert(instants.drop("peak_mwh").where(F.lit(False)))
+        if self._spells.note != str(batch_id):
+            self._extend_spells(instants, batch_id)
+        self._breaches.upsert(instants.drop("peak_mwh"))
+
+    def alerts(self) -> DataFrame:
+        """The spells that have enough breaches."""
+        names = {"first_hour": "first_breach", "last_hour": "last_breach"}
+        spells = self._spells.read().where(F.col(MONTH) == month_end("first_hour")).drop(MONTH)
+        return spells.where(F.col("breaches") >= self._min_breaches).withColumnsRenamed(names)
+
+    def _extend_spells(self, instants: DataFrame, batch_id: int) -> None:
+        known = self._breaches.read_around(instants).withColumn("known", F.lit(True))
+        spans = instants.join(known, self._breaches.key, "left").select(
+            *_SIDE,
+            F.col(TIME).alias("first_hour"),
+            F.col(TIME).alias("last_hour"),
+            F.isnull("known").cast("long").alias("breaches"),
+            "peak_mwh",
+            F.lit(None).cast("timestamp").alias("stored_as"),
+        )
+        if self._spells.exists():
+            reach = (add_hours(TIME, way * self._max_step_hours) for way in (-1, 1))
+            nearby = self._spells.read_matching(instants.select(*_SIDE, _each_month(*reach)))
+            stored = nearby.drop(MONTH).distinct().withColumn("stored_as", F.col("first_hour"))
+            spans = spans.unionByName(stored)
+        grown = checkpoint(
+            number_chains(spans, _SIDE, self._max_step_hours)
+            .groupBy(*_SIDE, "chain")
+            .agg(
+                F.min("first_hour").alias("first_hour"),
+                F.max("last_hour").alias("last_hour"),
+                F.sum("breaches").alias("breaches"),
+                F.max("peak_mwh").alias("peak_mwh"),
+                F.collect_list("stored_as").alias("replaces"),
+                F.bool_or(F.isnull("stored_as")).alias("is_touched"),
+            )
+            .where("is_touched")
+            .select("*", _each_month(F.col("first_hour"), F.col("last_hour")))
+        )
+        replaced = grown.withColumn("first_hour", F.explode("replaces"))
+        self._spells.upsert(grown.drop("chain", "replaces", "is_touched"), replaced, str(batch_id))
+
+
+def _each_month(start: Column, end: Column) -> Column:
+    """A row for every month from one instant to another."""
+    first, last = (F.trunc(month_end(instant), "month") for instant in (start, end))
+    starts = F.sequence(first, last, F.expr("INTERVAL 1 MONTH"))
+    return F.explode(F.transform(starts, lambda day: F.last_day(day))).alias(MONTH)

@@ -79,9 +79,9 @@ def stream_feed_lateness(
     output_dir = output_dir or new_folder(spark, "feed-monitor")
     views = Views(spark, data_dir)
     observations = _as_loaded(views, output_dir, batches)
-    job = FeedMonitor(spark, output_dir)
-    play(spark, job.writer(observations.stream, views.table(VOLUMES.catalog)), observations)
-    return job.windows.read().drop(MONTH)
+    job = FeedMonitor(views.table(VOLUMES.catalog), output_dir)
+    play(spark, job.writer(observations.stream), observations)
+    return job.windows()
 
 
 def stream_align_market(
@@ -111,6 +111,7 @@ def stream_settle_hourly(
     views = Views(spark, data_dir, as_of)
     observations = _as_loaded(views, output_dir, batches)
     job = HourlySettlement(views, output_dir)
+    job.catch_up()
     play(spark, job.writer(observations.stream), observations)
     return job.hours.read().drop(MONTH)
 
@@ -140,4 +141,4 @@ def stream_imbalance_alerts(
     observations = _as_loaded(views, output_dir, batches)
     job = ImbalanceAlerts(spark, output_dir)
     play(spark, job.writer(observations.stream, views.series(VOLUMES)), observations)
-    return job.alerts.read()
+    return job.alerts()

@@ -48,6 +48,18 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     ]
 
 
+def files_below(folder: str) -> dict[Path, int]:
+    """Every file below a folder, with the time it was last written."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
+
+
+def rows_written(folder: str, before: dict[Path, int]) -> list[dict]:
+    """The rows of the Parquet files that were written since `files_below` gave `before`."""
+    new = sorted(path for path, _ in files_below(folder).items() - before.items())
+    tables = [pq.ParquetFile(path).read() for path in new if path.suffix == ".parquet"]
+    return [row for table in tables for row in table.to_pylist()]
+
+
 class Inputs:
     """The eight input tables as lists of rows."""
 
@@ -111,6 +123,9 @@ class Inputs:
     def write(self, folder: Path) -> str:
         folder.mkdir(parents=True, exist_ok=True)
         for layout in (*DELIVERED_LAYOUTS, INBOX):
-            table = pa.Table.from_pylist(self.rows[layout.name], to_arrow_schema(layout.schema))
-            pq.write_table(table, folder / f"{layout.name}.parquet")
+            self.write_table(layout, folder / f"{layout.name}.parquet")
         return str(folder)
+
+    def write_table(self, layout: Layout, path: Path) -> None:
+        schema = to_arrow_schema(layout.schema)
+        pq.write_table(pa.Table.from_pylist(self.rows[layout.name], schema), path)

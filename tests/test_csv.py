@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from gridtally.operators.skew import BLOCK_LINES
 from gridtally.plans.deliveries import queries as deliveries
 from gridtally.plans.deliveries.onboarding import import_supplier_files
-from gridtally.plans.settlement.jobs import settlement_report
+from gridtally.plans.settlement.whole_run import settlement_report
 from gridtally.sources.csv_tables import read_csv, write_csv
 from gridtally.sources.inputs import InputError
 from gridtally.sources.layouts import DOMAINS, MARKET, VOLUMES

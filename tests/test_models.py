@@ -105,7 +105,7 @@ def assert_is_minimum(x, y, intercept: float, slope: float, loss: float) -> None
     assert abs((pull * (x - x.mean()) / x.std()).mean()) < 1e-4
 
 
-@pytest.mark.parametrize("chunk_points", [70, 1000])
+@pytest.mark.parametrize("chunk_points", [20, 1000])
 def test_huber_lines_are_minima_whether_or_not_a_group_is_chunked(spark, chunk_points):
     chance = np.random.default_rng(6)
     x = chance.uniform(0, 300, 200)
@@ -114,10 +114,9 @@ def test_huber_lines_are_minima_whether_or_not_a_group_is_chunked(spark, chunk_p
         "spiky": (x, 3000 - 9 * x + chance.normal(0, 300, 200) + spikes),
         "exact": (x, 5 + 2 * x),
         "flat": (x, np.zeros(200)),
+        "nearly all outliers": (x[:31], chance.standard_cauchy(31) * 1e7),
+        "far from the origin": (x + 1e7, 2 * x + chance.normal(0, 900, 200)),
     }
-    if chunk_points > 200:
-        cases["nearly all outliers"] = (x[:31], chance.standard_cauchy(31) * 1e7)
-        cases["far from the origin"] = (x + 1e7, 2 * x + chance.normal(0, 900, 200))
     points = pd.concat(pd.DataFrame({"case": k, "x": x, "y": y}) for k, (x, y) in cases.items())
     lines = fit_huber(spark.createDataFrame(points), ["case"], ["x"], "y", 500, "x", chunk_points)
     lines = lines.collect()

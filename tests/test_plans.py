@@ -31,3 +31,13 @@ def test_every_shuffle_of_readings_has_the_instant_in_its_key(spark, small_dir):
     of_readings = [key for key in shuffles if "role#" not in key]
     assert len(of_readings) == 3
     assert all("delivery_start" in key for key in of_readings)
+
+
+def test_without_broadcast_volumes_are_only_shuffled_by_the_day(spark, small_dir, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    plan = plan_of(settle_hourly(spark, small_dir))
+    shuffles = [re.sub(r"#\w+", "", key) for key in re.findall(r"hashpartitioning\((.*)\)", plan)]
+    # The one shuffle by instant is the pivot of market and price readings.
+    assert [key for key in shuffles if "delivery_start" in key] == ["balance_zone, delivery_start, 8"]
+    assert "portfolio_id, balance_zone, day_start, 8" in shuffles
+    assert "HashJoin" not in plan

@@ -6,11 +6,18 @@ from pathlib import Path
 from gridtally.cli import named_queries
 from gridtally.plans.settlement.book import Book
 from gridtally.plans.settlement.jobs import backfill, hourly_table, resettle_corrections
-from gridtally.plans.stores.market import RevisionStore, append_revision, refresh_market_store
-from gridtally.plans.views import Views
-from gridtally.sources.tables import Progress, Table
+from gridtally.plans.stores.market import (
+    RevisionStore,
+    append_revision,
+    imbalance_table,
+    refresh_market_store,
+)
+from gridtally.plans.stores.series import expire_reporting_window
+from gridtally.plans.views import CUT_OFF, Views
+from gridtally.sources.keyed_tables import KeyedTable
+from gridtally.sources.tables import Progress
 from gridtally.vocabulary import MONTH, TIME
-from tests.builders import Inputs, at, rows_of
+from tests.builders import Inputs, at, files_below, rows_of, rows_written
 from tests.comparison import assert_same_rows, run_sql
 from tests.interruptions import stopped_before
 
@@ -29,9 +36,10 @@ def test_backfill_keeps_complete_months_and_extends_the_open_one(spark, tmp_path
 
     assert backfill(mid_march, output_dir, max_months=1) == [date(2023, 1, 31)]
     january = set(Path(output_dir).rglob("*.parquet"))
-    with stopped_before(Progress, "finish"):
-        backfill(mid_march, output_dir, months_per_step=1)
-    assert backfill(mid_march, output_dir) == [date(2023, 2, 28), date(2023, 3, 31)]
+    for call in (1, 2):
+        with stopped_before(Progress, "finish", call):
+            backfill(mid_march, output_dir)
+    assert backfill(mid_march, output_dir) == [date(2023, 3, 31)]
     assert backfill(mid_march, output_dir) == []
     assert backfill(april, output_dir) == [date(2023, 3, 31)]
     assert january < set(Path(output_dir).rglob("*.parquet"))
@@ -39,7 +47,7 @@ def test_backfill_keeps_complete_months_and_extends_the_open_one(spark, tmp_path
 
 
 def test_an_appended_revision_gives_the_store_of_a_full_ingest(spark, awkward_dir, output_dir):
-    with stopped_before(Table, "_publish"):
+    with stopped_before(KeyedTable, "_publish", 3):
         append_revision(spark, awkward_dir, output_dir)
     changes = append_revision(spark, awkward_dir, output_dir)
     store = RevisionStore(spark, output_dir)
@@ -59,21 +67,34 @@ def test_a_stopped_refresh_publishes_its_changes_once(spark, awkward_dir, output
     log = spark.read.parquet(f"{output_dir}/system_imbalance_changes")
     assert_same_rows(log.drop("refresh"), changes)
     fresh = defined(awkward_dir, "ingest_revisions").drop_columns("id")
-    store = spark.read.parquet(f"{output_dir}/system_imbalance")
+    store = imbalance_table(spark, output_dir, "system_imbalance").read()
     assert_same_rows(store.select(*fresh.column_names), fresh)
 
 
 def test_resettled_tables_equal_a_full_rebuild(spark, awkward_dir, output_dir):
     with stopped_before(Book, "_post_months"):
         resettle_corrections(spark, awkward_dir, output_dir)
-    # The book keeps the window it was opened with, whenever the run is repeated.
-    resettle_corrections(spark, awkward_dir, output_dir, as_of="2024-02-01")
+    # The window of a book never moves back, and every run gives the report of the first.
+    for as_of in (CUT_OFF, "2023-02-01"):
+        report = resettle_corrections(spark, awkward_dir, output_dir, as_of)
+        assert_same_rows(report, defined(awkward_dir, "resettle_corrections"))
     book = Book(Views(spark, awkward_dir), output_dir, keep_hours=True)
     rebuilt = defined(awkward_dir, "corrected_hours")
     assert_same_rows(book.hourly.read().select(*rebuilt.column_names), rebuilt)
     assert_same_rows(book.monthly.read(), defined(awkward_dir, "stream_pnl_monthly"))
 
 
+def test_expiry_leaves_the_files_of_the_live_store_untouched(spark, tmp_path, output_dir):
+    inputs = Inputs().hour("2022-12-31 23:00", long=1).hour("2023-01-01 00:00", long=2)
+    data_dir = inputs.write(tmp_path)
+    expire_reporting_window(spark, data_dir, output_dir, as_of="2023-12-31")
+    before = files_below(output_dir)
+    located = expire_reporting_window(spark, data_dir, output_dir, as_of="2024-01-01")
+    assert rows_of(located, "location", "readings") == [("archive", 1), ("live", 1)]
+    assert [row["value"] for row in rows_written(output_dir, before)] == [1]
+    assert before.items() < files_below(output_dir).items()
+
+
 def test_no_input_row_is_lost_between_a_table_and_its_side_table(spark, awkward_dir, output_dir):
     def count(source: str) -> int:
         return run_sql(awkward_dir, f"SELECT count(*) AS n FROM {source}")["n"][0].as_py()

@@ -1,15 +1,17 @@
-"""Maintained tables: what a change rewrites, and what survives a stop."""
+"""Stored tables: what a change writes, and what survives a stop."""
 
 from pathlib import Path
 
 import pytest
 
+from gridtally.sources import keyed_tables
+from gridtally.sources.keyed_tables import KeyedTable
 from gridtally.sources.tables import Table
-from tests.builders import rows_of
+from tests.builders import files_below, rows_of, rows_written
 from tests.interruptions import stopped_before
 
 KEY = ["part", "key"]
-START = [("a", 1, 1.0), ("a", 2, 2.0), ("b:/", 3, 3.0)]
+START = [("a", 1, 1.0), ("a", 2, 2.0), ("b:/=", 3, 3.0)]
 
 
 @pytest.fixture
@@ -19,60 +21,94 @@ def frame(spark):
 
 @pytest.fixture
 def open_table(spark, output_dir):
-    return lambda: Table(spark, output_dir, "things", ["part"], bucket_by=["key"])
+    return lambda: KeyedTable(spark, output_dir, "things", ["key"], ["key"], ["part"])
 
 
-def content(table: Table) -> list[tuple]:
+@pytest.fixture(params=["plain", "keyed"])
+def write(request, spark, output_dir, open_table):
+    if request.param == "keyed":
+        return lambda rows: open_table().upsert(rows)
+    return lambda rows: Table(spark, output_dir, "things", ["part"], ["key"]).replace(rows).read()
+
+
+def content(table: KeyedTable) -> list[tuple]:
     return rows_of(table.read(), *KEY, "value")
 
 
-def test_an_upsert_rewrites_only_the_partitions_it_touches(open_table, frame, output_dir):
-    table = open_table().replace(frame(START))
-    untouched = set(Path(output_dir).glob("things/part=a/*/*.parquet"))
-    table.upsert(frame([("b:/", 3, 30.0), ("c", 4, 4.0)]), KEY)
-    assert content(open_table()) == [*START[:2], ("b:/", 3, 30.0), ("c", 4, 4.0)]
-    assert untouched and untouched == set(Path(output_dir).glob("things/part=a/*/*.parquet"))
-    assert not list(Path(output_dir).glob("_tables/things/staged-*"))
+def test_an_upsert_writes_only_its_own_rows_and_only_once(open_table, frame, output_dir):
+    open_table().upsert(frame(START))
+    before, earlier_view = files_below(output_dir), open_table().read()
+    open_table().upsert(frame([("a", 2, 20.0), ("c", None, 4.0)]))
+    assert [row["value"] for row in rows_written(output_dir, before)] == [20.0, 4.0]
+    assert before.items() < files_below(output_dir).items()
+
+    open_table().upsert(frame([("c", None, 5.0)]))
+    assert content(open_table()) == [START[0], ("a", 2, 20.0), START[2], ("c", None, 5.0)]
+    assert rows_of(earlier_view, *KEY, "value") == START
 
 
 def test_a_partition_and_even_the_whole_table_can_be_emptied(open_table, frame):
-    table = open_table().replace(frame(START))
-    assert content(table.replace_keys(frame(START[2:]).select(*KEY), frame([]))) == START[:2]
-    assert content(table.replace_keys(frame(START).select(*KEY), frame([]))) == []
-    assert content(table.upsert(frame(START), KEY)) == START
+    table = open_table()
+    table.upsert(frame(START))
+    table.retire(lambda partition: partition["part"] == "b:/=")
+    assert content(table) == START[:2]
+    table.upsert(frame([]), removed=frame(START))
+    assert content(table) == []
+    table.upsert(frame(START), removed=frame(START))
+    assert content(table) == START
+
 
+def test_readers_see_the_last_version_and_never_write(open_table, frame, output_dir):
+    open_table().upsert(frame(START))
+    with stopped_before(KeyedTable, "_publish"):
+        open_table().upsert(frame([("a", 1, 10.0)]))
+    before = files_below(output_dir)
+    assert content(open_table()) == START
+    assert files_below(output_dir) == before
+    assert len(open_table().obsolete_folders()) == 1
 
-def test_a_stop_in_the_middle_of_publishing_loses_nothing(open_table, frame, output_dir):
-    table = open_table().replace(frame(START))
-    with stopped_before(Table, "_publish"):
-        table.upsert(frame([("a", 1, 10.0)]), KEY)
-    # The worst that an interrupted overwrite can leave: the partition's old rows are unreadable.
-    for part in Path(output_dir).glob("things/part=a/*/*.parquet"):
-        part.write_bytes(b"")
-    assert content(open_table()) == [("a", 1, 10.0), *START[1:]]
+    open_table().upsert(frame([("a", 2, 11.0)]))
+    assert content(open_table()) == [START[0], ("a", 2, 11.0), START[2]]
 
-    open_table().upsert(frame([("a", 1, 11.0)]), KEY)
-    assert content(open_table()) == [("a", 1, 11.0), *START[1:]]
+
+def test_the_second_of_two_writers_fails(open_table, frame):
+    one, other = open_table(), open_table()
+    one.upsert(frame(START))
+    with pytest.raises(OSError):
+        other.upsert(frame([("a", 1, 10.0)]))
+    assert content(open_table()) == START
+
+
+def test_small_changes_are_merged_without_the_rows_they_leave_alone(open_table, frame, monkeypatch):
+    monkeypatch.setattr(keyed_tables, "MAX_CHANGES", 1)
+    table, large = open_table(), [("a", key, key / 7) for key in range(5000)]
+    table.upsert(frame([*large, ("b", 1, 1.0), ("b", 2, 2.0)]))
+    table.upsert(frame([("a", 1, -1.0), ("b", 1, -1.0)]), removed=frame([large[0], ("b", 2, 0.0)]))
+    table.upsert(frame([("a", 1, -2.0), ("b", 1, -2.0)]))
+    assert content(open_table()) == [("a", 1, -2.0), *large[2:], ("b", 1, -2.0)]
+    obsolete = [Path(folder).parent.name for folder in table.obsolete_folders()]
+    assert sorted(obsolete) == ["part=a"] * 2 + ["part=b"] * 3
 
 
 def test_the_bucket_count_stays_as_it_was_at_creation(open_table, frame, configure):
     configure({"spark.gridtally.buckets": "5"})
-    open_table().replace(frame(START))
+    open_table().upsert(frame(START))
     configure({"spark.gridtally.buckets": "2"})
-    assert content(open_table().upsert(frame(START), KEY)) == START
+    open_table().upsert(frame(START))
+    assert content(open_table()) == START
 
 
-def test_rows_with_other_columns_are_refused(open_table, frame):
-    table = open_table().replace(frame(START))
+def test_rows_with_other_columns_are_refused(write, frame):
+    stored = write(frame(START))
     with pytest.raises(ValueError, match="has the columns"):
-        table.replace(frame(START).drop("value"))
-    assert content(table) == START
+        write(frame(START).drop("value"))
+    assert rows_of(stored, *KEY, "value") == START
 
 
-def test_a_folder_with_other_files_is_never_overwritten(open_table, frame, output_dir):
+def test_a_folder_with_other_files_is_never_overwritten(write, frame, output_dir):
     foreign = Path(output_dir, "things", "notes.txt")
     foreign.parent.mkdir(parents=True)
     foreign.write_text("keep")
     with pytest.raises(FileExistsError):
-        open_table().replace(frame(START))
+        write(frame(START))
     assert foreign.read_text() == "keep"
