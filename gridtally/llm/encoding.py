@@ -1,13 +1,21 @@
 """Shared parts of the operators that turn texts into token ids."""
 
+import os
 from collections.abc import Callable, Iterable
-from itertools import chain, filterfalse, islice
+from itertools import islice
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
+from gridtally.llm.tasks import offsets_of
+
 
 def load_tokenizer(definition: bytes) -> Tokenizer:
     """A tokenizer that encodes whole texts, whatever truncation or padding its file asks for."""
+    # Spark gives each task one core.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_buffer(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
@@ -22,23 +30,38 @@ class WordMemo:
     """
 
     LONGEST = 32
+    # A slice's distinct words are looked up once, so larger slices need fewer lookups.
+    SLICE_BYTES = 2 << 20
 
     def __init__(
-        self, encode_words: Callable[[list[str]], Iterable[bytes]], capacity: int = 340_000
+        self, encode_words: Callable[[list[str]], Iterable[bytes]], capacity: int = 1_000_000
     ):
+        """`encode_words` gives the ids of each word as packed 32-bit integers."""
         self._encode_words = encode_words
         self._capacity = capacity
         self._known: dict[str, bytes] = {}
 
-    def encode(self, texts: list[list[str]]) -> list[bytes]:
-        """The joined encodings of each text's words."""
-        known = self._known
-        new = list(dict.fromkeys(filterfalse(known.__contains__, chain.from_iterable(texts))))
-        known.update(zip(new, self._encode_words(new), strict=True))
-        encoded = [b"".join(map(known.__getitem__, words)) for words in texts]
-        for word in new:
-            if len(word) > self.LONGEST:
-                del known[word]
-        if len(known) > self._capacity:
-            self._known = dict(islice(known.items(), self._capacity // 2))
-        return encoded
+    def encode(self, texts: list[str | None]) -> pa.ListArray:
+        """The ids of each text's words, which single blanks separate. None has no words."""
+        words = pc.split_pattern(pa.array(texts, pa.string()), " ")
+        coded = words.flatten().dictionary_encode()
+        distinct = unpack_ids(self._look_up(coded.dictionary.to_numpy(False).tolist()))
+        ids = distinct.take(coded.indices)
+        return pa.ListArray.from_arrays(ids.offsets.take(words.offsets), ids.values)
+
+    def _look_up(self, words: list[str]) -> list[bytes]:
+        packed = list(map(self._known.get, words))
+        new = {word: place for place, word in enumerate(words) if packed[place] is None}
+        for (word, place), ids in zip(new.items(), self._encode_words(list(new)), strict=True):
+            packed[place] = ids
+            if len(word) <= self.LONGEST:
+                self._known[word] = ids
+        if len(self._known) > self._capacity:
+            self._known = dict(islice(self._known.items(), self._capacity // 2))
+        return packed
+
+
+def unpack_ids(packed: list[bytes]) -> pa.ListArray:
+    """Runs of packed 32-bit integers as an array of lists."""
+    offsets = offsets_of(np.fromiter(map(len, packed), np.int64)) // 4
+    return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(packed), np.int32))

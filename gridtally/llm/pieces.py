@@ -1,7 +1,7 @@
 """SentencePiece encoding and decoding, id for id as the `sentencepiece` library does it.
 
 That library only parses the model file. Supported are merge-type (BPE) models with byte fallback
-that leave the text as it is apart from marking blanks; any other is refused when it is loaded.
+that only put a blank before the text and mark all blanks; any other is refused when it is loaded.
 """
 
 import re
@@ -28,7 +28,11 @@ _ESCAPED_BYTE = re.compile(r"[\udc80-\udcff]")
 def encode_pieces(text: Column | str, model_path: str) -> Column:
     """The ids of a whole text, without begin or end ids. A null or empty text has none."""
     codec = _codec(model_path)
-    return map_texts(text, lambda texts: codec.get().encode(texts), "array<int>")
+
+    def convert(texts: list[str]) -> pa.Array:
+        return codec.get().encode(texts)
+
+    return map_texts(text, convert, "array<int>", WordMemo.SLICE_BYTES)
 
 
 def decode_pieces(ids: Column | str, model_path: str) -> Column:
@@ -56,7 +60,7 @@ def encode_and_decode(text: Column | str, model_path: str) -> Column:
         ids = codec.get().encode(texts)
         return pa.StructArray.from_arrays([ids, codec.get().decode(ids)], ["ids", "decoded"])
 
-    return map_texts(text, convert, "struct<ids array<int>, decoded string>")
+    return map_texts(text, convert, "struct<ids array<int>, decoded string>", WordMemo.SLICE_BYTES)
 
 
 def _codec(model_path: str) -> PerWorker["PieceCodec"]:
@@ -73,6 +77,7 @@ def describe_model(model_path: str) -> dict:
         "is not of the merge type": trainer.model_type != TrainerSpec.BPE,
         "has no byte fallback": not trainer.byte_fallback,
         "marks the ends of words": trainer.treat_whitespace_as_suffix,
+        "puts no blank before the text": not normalizer.add_dummy_prefix,
         "rewrites the text": normalizer.precompiled_charsmap
         or model.denormalizer_spec.precompiled_charsmap
         or normalizer.remove_extra_whitespaces
@@ -82,18 +87,13 @@ def describe_model(model_path: str) -> dict:
     }
     if reasons := [reason for reason, applies in unsupported.items() if applies]:
         raise ValueError(f"The model {model_path} {' and '.join(reasons)}")
-    return {
-        "pieces": pieces,
-        "leading_blank": normalizer.add_dummy_prefix,
-        "unknown_text": trainer.unk_surface,
-    }
+    return {"pieces": pieces, "unknown_text": trainer.unk_surface}
 
 
 class PieceCodec:
     """Both directions of one model, whose `pieces` are (text, score, kind) in the order of ids."""
 
-    def __init__(self, pieces: list[tuple[str, float, str]], leading_blank: bool, unknown_text: str):
-        self._leading_blank = leading_blank
+    def __init__(self, pieces: list[tuple[str, float, str]], unknown_text: str):
         self._packed_ids: dict[str | int, bytes] = {}
         scores, surfaces = {}, []
         for number, (piece, score, kind) in enumerate(pieces):
@@ -115,18 +115,7 @@ class PieceCodec:
         self._memo = WordMemo(lambda words: [self._encode_word(MARK + word) for word in words])
 
     def encode(self, texts: list[str]) -> pa.ListArray:
-        cut = [self._cut(text) for text in texts]
-        rests = self._memo.encode([words[1:] for words in cut])
-        packed = [self._encode_word(words[0]) + rest for words, rest in zip(cut, rests)]
-        ids = np.frombuffer(b"".join(packed), np.int32)
-        return pa.ListArray.from_arrays(offsets_of([len(each) // 4 for each in packed]), ids)
-
-    def _cut(self, text: str) -> list[str]:
-        """Cut at the first blank of each run, which no piece crosses, and mark the other blanks."""
-        if text and self._leading_blank:
-            text = f" {text}"
-        alternating = text.replace(MARK, " ").replace("  ", f" {MARK}")
-        return alternating.replace(f"{MARK} ", MARK * 2).split(" ")
+        return self._memo.encode([_separate_words(text) if text else None for text in texts])
 
     def _encode_word(self, word: str) -> bytes:
         packed = self._packed_ids.get
@@ -144,11 +133,17 @@ class PieceCodec:
             controls = (np.flatnonzero(self._is_control[ids[start:end]]) + start).tolist()
             runs = [(a + 1, b) for a, b in pairwise([start - 1, *controls, end]) if a + 1 < b]
             text = "".join(_as_text(content[offsets[a] : offsets[b]]) for a, b in runs)
-            added_blank = runs and self._leading_blank and self._starts_word[ids[runs[0][0]]]
+            added_blank = runs and self._starts_word[ids[runs[0][0]]]
             texts.append(text[1:] if added_blank else text)
         return pa.array(texts, pa.string())
 
 
+def _separate_words(text: str) -> str:
+    """Keep the first blank of each run, before which every piece ends, and mark the others."""
+    alternating = f" {text}".replace(MARK, " ").replace("  ", f" {MARK}")
+    return alternating.replace(f"{MARK} ", MARK * 2)[1:]
+
+
 def _as_text(content: bytes) -> str:
     try:
         return content.decode()

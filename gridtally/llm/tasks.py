@@ -30,8 +30,8 @@ def slices(sizes: np.ndarray, limit: int = SLICE_BYTES) -> list[slice]:
     return [slice(*ends) for ends in pairwise([0, *cuts.tolist(), len(sizes)]) if len(sizes)]
 
 
-def text_slices(texts: pa.Array) -> list[slice]:
-    return slices(pc.binary_length(texts).to_numpy())
+def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> list[slice]:
+    return slices(pc.binary_length(texts).to_numpy(), limit)
 
 
 def offsets_of(lengths: np.ndarray | list[int]) -> np.ndarray:
@@ -46,14 +46,17 @@ def expand(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 
 def map_texts(
-    text: Column | str, convert: Callable[[list[str]], pa.Array], result_type: str
+    text: Column | str,
+    convert: Callable[[list[str]], pa.Array],
+    result_type: str,
+    slice_bytes: int = SLICE_BYTES,
 ) -> Column:
     """Apply `convert` to whole texts, a bounded slice of each batch at a time."""
 
     @F.arrow_udf(result_type)
     def convert_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            for part in text_slices(texts):
+            for part in text_slices(texts, slice_bytes):
                 yield convert(texts[part].to_pylist())
 
     return convert_texts(whole_text(text))

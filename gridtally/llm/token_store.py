@@ -6,7 +6,7 @@ its tokens, and the ids and lengths of its documents.
 """
 
 from collections.abc import Callable, Iterator, Sequence
-from itertools import pairwise
+from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +33,11 @@ from gridtally.sources.files import Location
 ID_TYPE = np.dtype("<u4")
 
 _LOOKUPS_AT_ONCE = 1 << 15
+_WORDS_AT_ONCE = 256
+_DIVIDER = " ^ "
+
+# A document's id and its token ids.
+type _Encoded = tuple[int | None, np.ndarray]
 
 
 def write_token_store(
@@ -58,11 +63,10 @@ def write_token_store(
     spark = docs.sparkSession
     target = claim_folder(spark, folder)
     encoder = PerWorker(spark, _Encoder, definition=read_model(tokenizer_path), by_word=by_word)
-    end = np.array([end_id], ID_TYPE).tobytes()
 
     def write_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, before = TaskContext.get().partitionId(), 0
-        shards = _fill_shards(encoder.get().encode_rows(batches), end, shard_tokens)
+        shards = _fill_shards(encoder.get().encode_rows(batches), end_id, shard_tokens)
         for number, shard in enumerate(shards):
             name, size = f"{part:06d}-{number:04d}.wavelet", shard.tokens.length
             shard.write(f"{target}/{name}")
@@ -193,46 +197,55 @@ class Shard:
         return cls(row["doc_ids"].values, lengths, WaveletMatrix(planes, size))
 
 
-def _fill_shards(documents: Iterator[tuple[int, bytes]], end: bytes, size: int) -> Iterator[Shard]:
+def _fill_shards(documents: Iterator[_Encoded], end_id: int, size: int) -> Iterator[Shard]:
     while True:
-        doc_ids, lengths, content = [], [], bytearray()
+        doc_ids, sequences, filled = [], [], 0
         for doc_id, ids in documents:
             doc_ids.append(doc_id)
-            lengths.append(len(ids) // ID_TYPE.itemsize + 1)
-            content += ids + end
-            if len(content) >= size * ID_TYPE.itemsize:
+            sequences.append(np.append(ids, end_id).astype(ID_TYPE))
+            if (filled := filled + len(ids) + 1) >= size:
                 break
         if not doc_ids:
             return
-        tokens = WaveletMatrix.of(np.frombuffer(content, ID_TYPE))
-        yield Shard(pa.array(doc_ids, pa.int64()), np.array(lengths, np.int64), tokens)
+        lengths = np.array([len(ids) for ids in sequences])
+        tokens = WaveletMatrix.of(np.concatenate(sequences))
+        yield Shard(pa.array(doc_ids, pa.int64()), lengths, tokens)
 
 
 class _Encoder:
-    """Texts to packed ids, by the `tokenizers` library."""
+    """Texts to ids, by the `tokenizers` library."""
 
     def __init__(self, definition: bytes, by_word: bool):
         self._tokenizer = load_tokenizer(definition)
         self._memo = WordMemo(self._encode_words) if by_word else None
-        if by_word and self._encode_whole(" \n"):
+        if by_word and len(self._encode_whole(" \n")):
             raise ValueError("This tokenizer encodes white space, so it cannot work word by word")
 
-    def encode_rows(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, bytes]]:
+    def encode_rows(self, batches: Iterator[pa.RecordBatch]) -> Iterator[_Encoded]:
         for batch in batches:
-            for part in text_slices(batch["text"]):
+            for part in text_slices(batch["text"], WordMemo.SLICE_BYTES):
                 doc_ids, texts = batch[part].to_pydict().values()
                 if self._memo:
-                    packed = self._memo.encode([text.replace("\n", " ").split(" ") for text in texts])
+                    encoded = self._memo.encode([text.replace("\n", " ") for text in texts])
+                    yield from zip(doc_ids, encoded.to_numpy(zero_copy_only=False))
                 else:
-                    packed = map(self._encode_whole, texts)
-                yield from zip(doc_ids, packed)
-
-    def _encode_whole(self, text: str) -> bytes:
-        ids = self._tokenizer.encode(text, add_special_tokens=False).ids
-        return np.array(ids, ID_TYPE).tobytes()
-
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        packed = np.array(encoding.ids, ID_TYPE).tobytes()
-        bounds = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1)) * ID_TYPE.itemsize
-        return [packed[start:end] for start, end in pairwise(bounds.tolist())]
+                    yield from zip(doc_ids, map(self._encode_whole, texts))
+
+    def _encode_whole(self, text: str) -> np.ndarray:
+        (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(encoding.ids, np.int32)
+
+    def _encode_words(self, words: list[str]) -> Iterator[bytes]:
+        """Encode words as one text with a divider after each, which halves the library's work.
+
+        If the dividers' ids do not come out once per word, the words are encoded singly.
+        """
+        divider = self._encode_whole(_DIVIDER)
+        for some in batched(words, _WORDS_AT_ONCE):
+            ids = self._encode_whole(_DIVIDER.join([*some, ""]))
+            ends = (np.flatnonzero(np.isin(ids, divider)) * ids.itemsize).tolist()
+            if len(divider) == 1 and len(ends) == len(some):
+                packed, gap = ids.tobytes(), ids.itemsize
+                yield from [packed[before + gap : end] for before, end in pairwise([-gap, *ends])]
+            else:
+                yield from [self._encode_whole(word).tobytes() for word in some]

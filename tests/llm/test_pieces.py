@@ -68,9 +68,11 @@ def test_any_ids_decode_as_in_the_library(library, codec, ids):
 
 def test_a_full_memo_forgets_words_without_changing_the_result():
     asked = []
-    memo = WordMemo(lambda words: asked.extend(words) or map(str.encode, words), capacity=4)
+    memo = WordMemo(lambda new: asked.extend(new) or [word.encode("utf-32-le") for word in new], 4)
     words = ["a", "b", "c", "d", "e", "x" * 99]
-    assert memo.encode([words, []]) == memo.encode([words, []]) == ["".join(words).encode(), b""]
+    for _ in range(2):
+        ids = memo.encode([None, " ".join(words)]).to_pylist()
+        assert ids == [[], list(map(ord, "".join(words)))]
     assert asked == words + words[2:]
 
 

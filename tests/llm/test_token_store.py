@@ -43,7 +43,7 @@ def test_access_rank_and_select_equal_those_of_the_array(length, largest):
 @pytest.mark.parametrize("vocabulary, by_word", [(WORD_TOKENIZER, True), (BYTE_TOKENIZER, False)])
 def test_odd_documents_are_stored_in_order(spark, output_dir, configure, vocabulary, by_word):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    texts = ["no id", "a twin", "a twin", "b twin it's", *ODD_TEXTS]
+    texts = ["no id", "a twin", "a twin", "b twin it's 2^8 ^", *ODD_TEXTS]
     doc_ids = [None, -5, -5, -5, *range(0, 10 * len(ODD_TEXTS), 10)]
     docs = documents(spark, texts[::-1], doc_ids[::-1])
     store = write_token_store(docs, output_dir, tokenizer_file(vocabulary), 2, by_word, shard_tokens=8)
