@@ -36,7 +36,7 @@ class WordMemo:
     def __init__(
         self, encode_words: Callable[[list[str]], Iterable[bytes]], capacity: int = 1_000_000
     ):
-        """`encode_words` gives the ids of each word as packed 32-bit integers."""
+        """`encode_words` gives the encoding of each word as packed 32-bit integers."""
         self._encode_words = encode_words
         self._capacity = capacity
         self._known: dict[str, bytes] = {}
@@ -44,11 +44,15 @@ class WordMemo:
     def encode(self, texts: list[str | None]) -> pa.ListArray:
         """The ids of each text's words, which single blanks separate. None has no words."""
         words = pc.split_pattern(pa.array(texts, pa.string()), " ")
-        coded = words.flatten().dictionary_encode()
-        distinct = unpack_ids(self._look_up(coded.dictionary.to_numpy(False).tolist()))
-        ids = distinct.take(coded.indices)
+        ids = self.encode_each(words.flatten())
         return pa.ListArray.from_arrays(ids.offsets.take(words.offsets), ids.values)
 
+    def encode_each(self, words: pa.Array) -> pa.ListArray:
+        """The integers of each word."""
+        coded = words.dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        return _unpack(self._look_up(distinct)).take(coded.indices)
+
     def _look_up(self, words: list[str]) -> list[bytes]:
         packed = list(map(self._known.get, words))
         new = {word: place for place, word in enumerate(words) if packed[place] is None}
@@ -61,7 +65,7 @@ class WordMemo:
         return packed
 
 
-def unpack_ids(packed: list[bytes]) -> pa.ListArray:
+def _unpack(packed: list[bytes]) -> pa.ListArray:
     """Runs of packed 32-bit integers as an array of lists."""
     offsets = offsets_of(np.fromiter(map(len, packed), np.int64)) // 4
     return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(packed), np.int32))

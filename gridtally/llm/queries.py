@@ -32,7 +32,7 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
 def line_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tokens of every line, attributed from one encoding of its whole document."""
     docs = read_corpus_table(spark, data_dir, "documents")
-    return count_section_tokens(docs, tokenizer_file(BYTE_TOKENIZER))
+    return count_section_tokens(docs, tokenizer_file(BYTE_TOKENIZER), by_word=True)
 
 
 def archive_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -6,20 +6,20 @@ sections is allocated by a stated rule, so the sections always add up to the doc
 """
 
 from collections.abc import Iterator
-from itertools import chain
+from itertools import batched, chain, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from gridtally.llm.encoding import load_tokenizer
+from gridtally.llm.encoding import WordMemo, load_tokenizer
 from gridtally.llm.frames import whole_text
 from gridtally.llm.tasks import PerWorker, expand, offsets_of, read_model, text_slices
 
 RULES = ("first", "last", "majority", "proportional")
 
+_WORDS_AT_ONCE = 256
 _COUNTS = "array<struct<start long, end long, n_tokens double, n_crossing long, doc_tokens long>>"
 
 
@@ -48,6 +48,7 @@ def count_section_tokens(
     tokenizer_path: str,
     sections: Column | None = None,
     rule: str = "majority",
+    by_word: bool = False,
     id_column: str = "doc_id",
 ) -> DataFrame:
     """One row per section: its span in code points and the tokens allocated to it.
@@ -58,19 +59,24 @@ def count_section_tokens(
     or to all of them in `proportional` fractions. `n_crossing` counts such tokens in every section
     they touch, and `doc_tokens` is the document's total. Special-token strings are ordinary text.
 
+    `by_word` declares that the tokenizer starts afresh at the blank after a word, as byte-level and
+    word-level ones do. A document's encoding is then put together from remembered words, which
+    gives the same tokens, wherever the sections end, several times as fast.
+
     A null text is empty, and a document without sections gets one unnamed empty one, so every
     document appears. Rows are counted independently, whether or not their ids are null or
     repeated. Other columns are ignored.
     """
     if rule not in RULES:
         raise ValueError(f"Unknown rule {rule!r}; choose from {', '.join(RULES)}")
-    tokenizer = PerWorker(docs.sparkSession, _load, definition=read_model(tokenizer_path))
+    definition = read_model(tokenizer_path)
+    encoder = PerWorker(docs.sparkSession, SpanEncoder, definition=definition, by_word=by_word)
 
     @F.arrow_udf(_COUNTS)
     def attribute(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for texts, lengths in batches:
-            for part in text_slices(texts):
-                yield _attribute(tokenizer.get(), texts[part].to_pylist(), lengths[part], rule)
+            for part in text_slices(texts, WordMemo.SLICE_BYTES):
+                yield _attribute(encoder.get(), texts[part].to_pylist(), lengths[part], rule)
 
     given = docs.select(
         F.col(id_column).alias("doc_id"),
@@ -90,23 +96,73 @@ def count_section_tokens(
     return rows.withColumn("n_tokens", F.col("n_tokens").cast("long"))
 
 
-def _load(definition: bytes) -> Tokenizer:
-    tokenizer = load_tokenizer(definition)
-    tokenizer.encode_special_tokens = True
-    return tokenizer
-
-
-def _attribute(tokenizer: Tokenizer, texts: list[str], lengths: pa.Array, rule: str) -> pa.Array:
-    """The counts of several documents, which are laid end to end on one axis of characters."""
-    spans = [_token_spans(tokenizer, text) for text in texts]
-    doc_tokens = [len(each) for each in spans]
-    origins = offsets_of([len(text) for text in texts])[:-1]
-    tokens = np.concatenate(spans) + np.repeat(origins, doc_tokens)[:, None]
+class SpanEncoder:
+    """The character spans of the tokens of whole texts."""
+
+    def __init__(self, definition: bytes, by_word: bool):
+        self._tokenizer = load_tokenizer(definition)
+        self._tokenizer.encode_special_tokens = True
+        self._memo = WordMemo(self._encode_words, capacity=700_000) if by_word else None
+
+    def spans(self, texts: list[str]) -> np.ndarray:
+        """Each token's start and end, with the texts laid end to end on one axis."""
+        origins = offsets_of([len(text) for text in texts])
+        if not self._memo:
+            return np.concatenate([self._encode(text) + at for text, at in zip(texts, origins)])
+        words, starts = _cut_after_words(texts, origins)
+        own = self._memo.encode_each(words)
+        shifts = np.repeat(starts, own.value_lengths().to_numpy())
+        return (own.values.to_numpy() + shifts).reshape(-1, 2)
+
+    def _encode(self, text: str) -> np.ndarray:
+        """A token whose span was trimmed to nothing gets the character before it."""
+        offsets = self._tokenizer.encode(text, add_special_tokens=False).offsets
+        spans = np.fromiter(chain.from_iterable(offsets), np.int64).reshape(-1, 2)
+        np.maximum(spans[:, 1], 1, out=spans[:, 1])
+        np.minimum(spans[:, 0], spans[:, 1] - 1, out=spans[:, 0])
+        return spans
+
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """Words from the inside of a text can be strung together; first and last ones go alone."""
+        inner = [word for word in words if word[0] == " " and not word[-1].isspace()]
+        outer = [(word,) for word in set(words).difference(inner)]
+        encoded = {}
+        for some in (*batched(inner, _WORDS_AT_ONCE), *outer):
+            spans, starts = self._encode("".join(some)), offsets_of(list(map(len, some)))
+            firsts = np.searchsorted(spans[:, 0], starts)
+            relative = spans - np.repeat(starts[:-1], np.diff(firsts))[:, None]
+            packed = relative.astype(np.int32).tobytes()
+            encoded.update(zip(some, [packed[a:b] for a, b in pairwise((firsts * 8).tolist())]))
+        return [encoded[word] for word in words]
+
+
+def _cut_after_words(texts: list[str], origins: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """The texts in pieces, cut before each blank that follows a word, and where each starts."""
+    encoded = [text.encode() for text in texts]
+    content = b"".join(encoded)
+    characters = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32)
+    blanks = np.flatnonzero(characters == ord(" "))
+    after_word = ~np.strings.isspace(characters[blanks - 1].view("U1"))
+    blank_bytes = np.flatnonzero(np.frombuffer(content, np.uint8) == ord(" "))
+
+    def merged(cuts: np.ndarray, ends_of_texts: np.ndarray) -> np.ndarray:
+        both = np.sort(np.concatenate((cuts[after_word], ends_of_texts)), kind="stable")
+        return both[np.diff(both, prepend=-1) > 0]
+
+    bounds = merged(blank_bytes, offsets_of(list(map(len, encoded)))).astype(np.int32)
+    pieces = pa.StringArray.from_buffers(len(bounds) - 1, *map(pa.py_buffer, (bounds, content)))
+    return pieces, merged(blanks, origins)[:-1]
+
+
+def _attribute(encoder: SpanEncoder, texts: list[str], lengths: pa.Array, rule: str) -> pa.Array:
+    tokens = encoder.spans(texts)
+    origins = offsets_of([len(text) for text in texts])
+    doc_tokens = np.diff(np.searchsorted(tokens[:, 0], origins))
     bounds = offsets_of(lengths.flatten().to_numpy())
     n_tokens, n_crossing = _allocate(tokens[:, 0], tokens[:, 1], bounds, rule)
 
     n_sections = lengths.value_lengths().to_numpy()
-    origin = np.repeat(origins, n_sections)
+    origin = np.repeat(origins[:-1], n_sections)
     columns = {
         "start": bounds[:-1] - origin,
         "end": bounds[1:] - origin,
@@ -118,15 +174,6 @@ def _attribute(tokenizer: Tokenizer, texts: list[str], lengths: pa.Array, rule:
     return pa.ListArray.from_arrays(offsets_of(n_sections), sections)
 
 
-def _token_spans(tokenizer: Tokenizer, text: str) -> np.ndarray:
-    """Start and end of each token. One whose span was trimmed away gets the character before."""
-    offsets = tokenizer.encode(text, add_special_tokens=False).offsets
-    spans = np.fromiter(chain.from_iterable(offsets), np.int64, 2 * len(offsets)).reshape(-1, 2)
-    np.maximum(spans[:, 1], 1, out=spans[:, 1])
-    np.minimum(spans[:, 0], spans[:, 1] - 1, out=spans[:, 0])
-    return spans
-
-
 def _allocate(
     starts: np.ndarray, ends: np.ndarray, bounds: np.ndarray, rule: str
 ) -> tuple[np.ndarray, np.ndarray]:

@@ -4,15 +4,19 @@ from collections import Counter
 from functools import cache
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from gridtally.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER, line_token_counts
-from gridtally.llm.tasks import tokenizer_file
-from gridtally.llm.token_counts import RULES, count_section_tokens, field_sections
+from gridtally.llm.tasks import read_model, tokenizer_file
+from gridtally.llm.token_counts import RULES, SpanEncoder, count_section_tokens, field_sections
 from tests.builders import rows_of
 from tests.comparison import plan_of
 from tests.llm.corpora import ODD_TEXTS, documents, prose, sample_texts
 
+FRAGMENTS = st.sampled_from([*"   \n\t\xa0\x1f\u0301\u180e.7é😀", "'s", "the", "<|endoftext|>"])
+
 
 @cache
 def library(vocabulary: str) -> Tokenizer:
@@ -21,6 +25,11 @@ def library(vocabulary: str) -> Tokenizer:
     return tokenizer
 
 
+@cache
+def by_word(vocabulary: str) -> SpanEncoder:
+    return SpanEncoder(read_model(tokenizer_file(vocabulary)), by_word=True)
+
+
 def spans_of(text: str, vocabulary: str = BYTE_TOKENIZER) -> list[tuple]:
     return library(vocabulary).encode(text, add_special_tokens=False).offsets
 
@@ -72,6 +81,17 @@ def test_the_lines_of_odd_texts_add_up_to_the_whole(spark, vocabulary):
         assert len(lines) == text[:-1].count("\n") + 1
 
 
+@pytest.mark.parametrize("vocabulary", [BYTE_TOKENIZER, WORD_TOKENIZER])
+@settings(max_examples=400, deadline=None)
+@given(st.lists(st.lists(FRAGMENTS | st.text(max_size=2), max_size=20).map("".join), min_size=1))
+def test_remembered_words_give_the_spans_of_the_whole_text(vocabulary, texts):
+    expected, origin = [], 0
+    for text in texts:
+        expected += [[start + origin, end + origin] for start, end in spans_of(text, vocabulary)]
+        origin += len(text)
+    assert by_word(vocabulary).spans(texts).tolist() == expected
+
+
 def test_null_and_repeated_ids_and_no_rows(spark):
     docs, path = documents(spark, ["a", "a", "b c"], [1, 1, None]), tokenizer_file(BYTE_TOKENIZER)
     assert rows_of(count_section_tokens(docs, path), "doc_id", "n_tokens") == [(None, 2), (1, 1), (1, 1)]
