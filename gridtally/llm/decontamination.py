@@ -29,7 +29,7 @@ _CELL_SHIFT = 18
 _WINDOWS = "window long, at long, length long, kinds array<tinyint>, values array<long>"
 
 # Picks windows of one width, given their hashes and the lengths of their texts.
-type _Choice = Callable[[int, np.ndarray, np.ndarray], np.ndarray]
+_Choice = Callable[[int, np.ndarray, np.ndarray], np.ndarray]
 
 
 @dataclass(frozen=True)

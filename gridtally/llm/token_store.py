@@ -37,7 +37,7 @@ _WORDS_AT_ONCE = 256
 _DIVIDER = " ^ "
 
 # A document's id and its token ids.
-type _Encoded = tuple[int | None, np.ndarray]
+_Encoded = tuple[int | None, np.ndarray]
 
 
 def write_token_store(
