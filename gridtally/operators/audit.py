@@ -38,8 +38,10 @@ def tally_days(observations: DataFrame, domain: Domain, window: TimeRange) -> Da
     The rows without a `flaw` are the `fold_days` of the window's readings, with the `counts` of
     each hour and a bit for each in `present`. The others count a series' flawed rows.
     """
-    flaws = (_flaw("time", "time_text", TIME), _outside(window), _flaw("value", "value_text", "value"))
-    cells = parse_cells(observations, domain).withColumn("flaw", F.coalesce(*flaws))
+    flaw = F.coalesce(
+        _flaw("time", "time_text", TIME), _outside(window), _flaw("value", "value_text", "value")
+    )
+    cells = parse_cells(observations, domain).withColumn("flaw", flaw)
     counts = ", ".join(f"count(if(hour = {hour}, 1, null))" for hour in range(24))
     return fold_days(
         cells.withColumn(TIME, F.when(F.isnull("flaw"), F.col(TIME))),

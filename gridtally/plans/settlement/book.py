@@ -57,7 +57,9 @@ class Book:
         self.monthly = KeyedTable(spark, folder, "book_monthly", PORTFOLIO_MONTH, PORTFOLIO)
         self.hourly = None
         if keep_hours:
-            self.hourly = KeyedTable(spark, folder, "book_hourly", PORTFOLIO_HOUR, PORTFOLIO, [MONTH])
+            self.hourly = KeyedTable(
+                spark, folder, "book_hourly", PORTFOLIO_HOUR, PORTFOLIO, [MONTH]
+            )
 
     def open(self) -> "Book":
         """Write the tables that do not exist yet, and settle what has become due since."""

@@ -110,8 +110,8 @@ class _Run:
         written = read_market_tables(views.spark, market_dir)
         market = Views(views.spark, market_dir, tables=written)
         system = market.labelled(MARKET, ZONE_LABELS, during=views.window)
-        prices = unfold_days(audit.accepted_days(self._prices, self._series[PRICES.name], ZONE_LABELS))
-        zones = settlement.pivot_zones(system.union(prices.select(system.columns)))
+        prices = audit.accepted_days(self._prices, self._series[PRICES.name], ZONE_LABELS)
+        zones = settlement.pivot_zones(system.union(unfold_days(prices).select(system.columns)))
         self._zone_days = checkpoint(settlement.fold_zone_days(zones))
 
     def ingest(self, market_dir: str) -> None:

@@ -22,10 +22,6 @@ TUNING = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Sketches per day and lists per portfolio stay in a hash table instead of being sorted.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
-    # Streaming state grows with the portfolios, so it belongs on disk rather than on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
 }
 
 

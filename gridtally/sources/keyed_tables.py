@@ -124,7 +124,8 @@ class KeyedTable:
         """Write a segment whose name sorts after all earlier ones, and list it by partition."""
         segment = f"{_SEGMENT}=v{self._version['number'] + 1:09d}-{uuid.uuid4().hex[:12]}"
         target = self.location / segment
-        self._partitioning.arrange(rows).write.parquet(target.path, partitionBy=self._partitioning.columns)
+        arranged = self._partitioning.arrange(rows)
+        arranged.write.parquet(target.path, partitionBy=self._partitioning.columns)
         return {partition: [segment] for partition in target.names(self._partition_pattern())}
 
     def _publish(self, version: dict, segments: dict[str, list[str]]) -> None:
@@ -161,7 +162,7 @@ class KeyedTable:
         light, heavy = {}, {}
         for partition, own in held.items():
             if len(own) > MAX_CHANGES + 1:
-                first, *changes = [(self.location / each).size() for each in _folders({partition: own})]
+                first, *changes = [(self.location / each / partition).size() for each in own]
                 (heavy if sum(changes) > _REWRITE_SHARE * first else light)[partition] = own
         segments = {partition: own for partition, own in held.items() if partition not in heavy}
         if light:
@@ -174,10 +175,11 @@ class KeyedTable:
 
 
 def _folders(segments: dict[str, list[str]], which: slice = slice(None)) -> list[str]:
-    return [f"{segment}/{partition}" for partition, own in segments.items() for segment in own[which]]
+    return [f"{each}/{partition}" for partition, own in segments.items() for each in own[which]]
 
 
 def _match(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     """A semi or anti join on all columns of `keys`, in which null equals null."""
     wanted = keys.toDF(*[f"wanted_{name}" for name in keys.columns])
-    return rows.join(wanted, [F.expr(f"`{name}` <=> `wanted_{name}`") for name in keys.columns], how)
+    equal = [F.expr(f"`{name}` <=> `wanted_{name}`") for name in keys.columns]
+    return rows.join(wanted, equal, how)

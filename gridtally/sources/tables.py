@@ -1,4 +1,4 @@
-"""Plain Parquet tables that jobs write whole or a partition at a time, and markers of finished work.
+"""Plain Parquet tables, written whole or a partition at a time, and markers of finished work.
 
 Tables that take changes to single rows are in `keyed_tables`.
 """
@@ -19,7 +19,7 @@ _CORES_PER_BUCKET = 16
 
 
 def default_buckets(spark: SparkSession) -> int:
-    """The bucket count of a new table: `spark.gridtally.buckets`, or in proportion to the cluster."""
+    """A new table's bucket count: `spark.gridtally.buckets`, or in proportion to the cluster."""
     by_cores = max(1, spark.sparkContext.defaultParallelism // _CORES_PER_BUCKET)
     return int(spark.conf.get(BUCKETS_SETTING, str(by_cores)))
 
@@ -80,7 +80,8 @@ class Table:
         self._schema, buckets = None, default_buckets(spark)
         if self._description.exists():
             description = json.loads(self._description.read_line())
-            self._schema, buckets = StructType.fromJson(description["schema"]), description["buckets"]
+            self._schema = StructType.fromJson(description["schema"])
+            buckets = description["buckets"]
         self._partitioning = Partitioning(partition_by, bucket_by, buckets)
 
     def exists(self) -> bool:

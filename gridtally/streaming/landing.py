@@ -42,14 +42,11 @@ def for_each_batch(
 def drain(spark: SparkSession, writer: DataStreamWriter) -> None:
     """Resume from the checkpoint, process whatever has landed, and stop.
 
-    Every state partition costs a commit per batch, so unless the session chooses their number
-    there is one per core. A query copies its settings as it starts; the session keeps its own.
+    A stream has no adaptive execution, so unless the session chooses the number of its shuffle
+    partitions there is one per core. A query copies its settings as it starts.
     """
-    settings = {
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
-        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-    }
-    borrowed = set_defaults(spark, settings)
+    cores = spark.sparkContext.defaultParallelism
+    borrowed = set_defaults(spark, {"spark.sql.shuffle.partitions": str(cores)})
     try:
         query = writer.trigger(availableNow=True).start()
     finally:

@@ -76,7 +76,9 @@ def test_a_true_up_is_split_into_volume_direction_price_and_coverage(run):
     effects = [f"{cause}_effect" for cause in ("volume", "direction", "price", "coverage")]
     found = run("true_up_attribution", inputs, "step", "shared_hours", *effects, "true_up")
     assert found == [("V0_V1", 1, 200, -180, 30, 7 - 500, 157 - 600)]
-    drift = run("price_revision_drift", inputs, "price_name", "hours", "changed_hours", "mean_change")
+    drift = run(
+        "price_revision_drift", inputs, "price_name", "hours", "changed_hours", "mean_change"
+    )
     assert drift == [("counter_imbalance", 1, 1, 10), ("imbalance", 1, 0, 0)]
 
 
@@ -128,7 +130,9 @@ def test_a_gap_of_six_hours_is_filled_and_one_of_seven_is_not(run):
 def test_calibration_needs_48_training_hours(run):
     inputs = Inputs()
     for step in range(60):
-        inputs.hour(MONDAY + step * HOUR, vspot_b2b=step, metering_b2b=2 * step + 1 + 3 * (step > 47))
+        inputs.hour(
+            MONDAY + step * HOUR, vspot_b2b=step, metering_b2b=2 * step + 1 + 3 * (step > 47)
+        )
         inputs.hour(MONDAY + step * HOUR, vspot_b2c=step or None, metering_b2c=1)
     columns = ("segment", "train_hours", "test_hours", "intercept", "slope", "mae_after")
     assert run("forecast_calibration", inputs, *columns) == [("b2b", 48, 12, 1, 2, 3)]

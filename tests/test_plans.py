@@ -38,6 +38,7 @@ def test_without_broadcast_volumes_are_only_shuffled_by_the_day(spark, small_dir
     plan = plan_of(settle_hourly(spark, small_dir))
     shuffles = [re.sub(r"#\w+", "", key) for key in re.findall(r"hashpartitioning\((.*)\)", plan)]
     # The one shuffle by instant is the pivot of market and price readings.
-    assert [key for key in shuffles if "delivery_start" in key] == ["balance_zone, delivery_start, 8"]
+    by_instant = [key for key in shuffles if "delivery_start" in key]
+    assert by_instant == ["balance_zone, delivery_start, 8"]
     assert "portfolio_id, balance_zone, day_start, 8" in shuffles
     assert "HashJoin" not in plan

@@ -31,7 +31,9 @@ class Feed:
 
 
 def clock_at(moment: str):
-    return patch.object(views_module, "reporting_window", lambda fixed: reporting_window(fixed or moment))
+    return patch.object(
+        views_module, "reporting_window", lambda fixed: reporting_window(fixed or moment)
+    )
 
 
 def correction(portfolio: int, day: str, value: int) -> Inputs:
@@ -49,7 +51,9 @@ def test_a_file_a_month_out_of_order_is_counted(spark, tmp_path, output_dir):
     job = FeedMonitor(Views(spark, first.write(tmp_path)).table(VOLUMES.catalog), output_dir)
     for batch in (first, second, late):
         feed.send(batch, job.writer(feed.stream))
-    found = rows_of(job.windows(), "window_start", "n_rows", "bad_rows", "late_rows", "max_lag_hours")
+    found = rows_of(
+        job.windows(), "window_start", "n_rows", "bad_rows", "late_rows", "max_lag_hours"
+    )
     assert found[:4] == [(january - back * HOUR, 3, 1, 1, 48.01) for back in (18, 12, 6, 0)]
     assert len(found) == 12
 
@@ -115,7 +119,9 @@ def test_a_late_reading_joins_two_spells_across_a_month_end(spark, tmp_path, out
     assert alerts() == [distant, (midnight - 4 * HOUR, midnight - 2 * HOUR, 3, 1)]
 
     # While the next batch runs, the distant month's files cannot be read.
-    october = {path: path.read_bytes() for path in files_below(output_dir) if "=2022-10-31" in str(path)}
+    october = {
+        path: path.read_bytes() for path in files_below(output_dir) if "=2022-10-31" in str(path)
+    }
     for path, content in october.items():
         path.write_bytes(bytes(len(content)))
     feed.send(Inputs().hour(midnight, long=1).hour(midnight + 2 * HOUR, long=9), writer)

@@ -15,7 +15,9 @@ from tests.builders import PRAGUE, Inputs, at, files_below, rows_of
 
 
 def supplier_files(folder: Path, day: date, more_volumes: str = "") -> str:
-    first, second, third = (f"{at(str(day)) + timedelta(hours=n):%Y-%m-%d %H:%M:%S}" for n in range(3))
+    first, second, third = (
+        f"{at(str(day)) + timedelta(hours=n):%Y-%m-%d %H:%M:%S}" for n in range(3)
+    )
     den = f"{day:%d.%m.%Y}"
     files = {
         "imbalance_extracts/C Z+/odchylky_v0.csv": (
@@ -29,7 +31,9 @@ def supplier_files(folder: Path, day: date, more_volumes: str = "") -> str:
             "id,name,balance_zone,commodity\ni,imbalance,C Z+,EE\nc,counter_imbalance,C Z+,EE\n"
         ),
         "market_prices_ts.csv/1.csv": f"id,delivery_start,value\ni,{first},100.0\ni,{second},x\n",
-        "market_prices_ts.csv/2.csv": f'value,id,delivery_start\n40.0,c,{second}\n1,"a\nb",{first}\n',
+        "market_prices_ts.csv/2.csv": (
+            f'value,id,delivery_start\n40.0,c,{second}\n1,"a\nb",{first}\n'
+        ),
         "portfolio_data_head.csv": "id,name,commodity,balance_zone,type\n"
         + "".join(f"{each},kladna_odchylka_mnozstvi,EE,C Z+,Aktualni\n" for each in "lm"),
         "portfolio_data_ts.csv": "id;delivery_datetime;value\n"
