@@ -35,7 +35,8 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by placeholders, and bring `n_chars` up to date."""
-    return docs.withColumn("text", redact("text")).withColumn("n_chars", F.length("text").cast("long"))
+    redacted = docs.withColumn("text", redact("text"))
+    return redacted.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
