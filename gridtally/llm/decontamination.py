@@ -139,7 +139,8 @@ def _windows(texts: DataFrame, widths: list[int], min_literals: int, choose: _Ch
                     )
 
     named = texts.select(F.struct("id", F.xxhash64("text").alias("text")).alias("source"), "text")
-    return named.mapInArrow(cut, StructType([named.schema["source"], *StructType.fromDDL(_WINDOWS)]))
+    schema = StructType([named.schema["source"], *StructType.fromDDL(_WINDOWS)])
+    return named.mapInArrow(cut, schema)
 
 
 def _item_windows(benchmark: DataFrame, rules: MatchRules) -> DataFrame:
@@ -183,6 +184,7 @@ def _occurrences(hits: DataFrame, rules: MatchRules) -> DataFrame:
     by_shift = Window.partitionBy("source", "item_source").orderBy("shift")
     is_apart = F.col("shift") - F.lag("shift").over(by_shift) > rules.max_gap
     places = F.sequence("item_at", F.col("item_at") + F.size("kinds") - 1)
+    is_unchanged = F.col("values") == F.col("item_values")
 
     def slot(kind: Column, index: Column) -> Column:
         was, now = F.col("item_values")[index], F.col("values")[index]
@@ -200,7 +202,7 @@ def _occurrences(hits: DataFrame, rules: MatchRules) -> DataFrame:
         .groupBy("source", "item_source", "occurrence", "item_length")
         .agg(
             F.size(union(places)).alias("covered"),
-            F.size(union(F.when(F.col("values") == F.col("item_values"), places))).alias("verbatim"),
+            F.size(union(F.when(is_unchanged, places))).alias("verbatim"),
             union("slots")["filling"].alias("slots"),
         )
     )

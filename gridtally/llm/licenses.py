@@ -97,7 +97,8 @@ def word_bigrams(text: Column) -> Column:
     )
 
     def pairs(words: Column) -> Column:
-        joined = F.transform(words, lambda word, at: F.concat(word, F.lit(" "), F.get(words, at + 1)))
+        blank = F.lit(" ")
+        joined = F.transform(words, lambda word, at: F.concat(word, blank, F.get(words, at + 1)))
         return F.array_distinct(F.filter(joined, lambda pair: pair.isNotNull()))
 
     return let(words, pairs)

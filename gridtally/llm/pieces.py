@@ -118,9 +118,10 @@ class PieceCodec:
         return self._memo.encode([_separate_words(text) if text else None for text in texts])
 
     def _encode_word(self, word: str) -> bytes:
-        packed = self._packed_ids.get
+        """A character that has no id of its own falls back on those of its bytes."""
+        id_of = self._packed_ids.get
         pieces = self._encoder.split(word)
-        return b"".join([packed(piece) or b"".join(map(packed, piece.encode())) for piece in pieces])
+        return b"".join([id_of(piece) or b"".join(map(id_of, piece.encode())) for piece in pieces])
 
     def decode(self, sequences: pa.ListArray) -> pa.Array:
         ids = sequences.flatten().to_numpy()

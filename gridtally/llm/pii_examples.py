@@ -27,7 +27,8 @@ _PHRASES = {
         "[handle] | [coded]",
     ),
     "secret": (
-        '{secret}=[key] | {secret} = "[key]" | {secret}: [key] | {secret} {common} [key] | [issued]',
+        '{secret}=[key] | {secret} = "[key]" | {secret}: [key] | {secret} {common} [key]'
+        " | [issued]",
         "[key] | [issued]",
     ),
     "account": (
@@ -64,7 +65,7 @@ class _Example:
             "mailbox": f"{first}.{last}".lower(),
             "coded": coded,
             "handle": chance.choice([coded, self._word()]),
-            "key": self._draw(chance.choice([string.hexdigits[:16], string.hexdigits]), 6, 30) + "7a",
+            "key": self._draw(string.hexdigits[: chance.choice([16, None])], 6, 30) + "7a",
             "issued": self._draw(string.ascii_uppercase + string.digits, 18, 30) + "7A",
             "number": self._draw(string.ascii_uppercase, 0, 1) + self._draw(string.digits, 7, 12),
         }
@@ -79,7 +80,8 @@ class _Example:
             introduction = self._pick(introductions)
             repeats = [self._anywhere(mentions) for _ in range(chance.choice([0, 1, 2, 4, 10]))]
             known = self._stems(introduction)
-            phrases += [(label, each) for each in [introduction, *repeats] if self._stems(each) & known]
+            related = [each for each in repeats if self._stems(each) & known]
+            phrases += [(label, each) for each in (introduction, *related)]
         chance.shuffle(phrases)
 
         text, spans = "", []

@@ -77,7 +77,7 @@ def piece_digests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The personal data of every text: counts and a digest of the pattern matches, and all spans."""
+    """Each text's personal data: counts and a digest of the pattern matches, and all spans."""
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
@@ -119,7 +119,7 @@ def store_tokens(spark: SparkSession, data_dir: str, output_dir: str | None = No
         end_id=2,
         by_word=True,
     )
-    return store.documents().select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+    return store.documents().withColumn("ids_crc32", F.crc32("ids")).drop("ids")
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -115,9 +115,8 @@ def _climb(nodes: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
 def _add_ancestors(steps: DataFrame, jumps: DataFrame) -> DataFrame:
     """Add each step's ancestor by one jump table. All tables together reach each exactly once."""
     own = F.struct("message_id", "position")
-    ancestor = F.struct(
-        F.col("ancestor").alias("message_id"), (F.col("position") - F.col("length")).alias("position")
-    )
+    position = (F.col("position") - F.col("length")).alias("position")
+    ancestor = F.struct(F.col("ancestor").alias("message_id"), position)
     return (
         steps.join(jumps, _MESSAGE, "left")
         .select("tree_id", "branch", "leaf_id", "score", F.inline(F.array(own, ancestor)))

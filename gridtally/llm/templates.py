@@ -23,7 +23,9 @@ _UNIT_WORDS = """mm cm m km meter meters metre metres kilometer kilometers kilom
     percent degree degrees watt watts kw kwh mwh volt volts joule joules calorie calories"""
 
 _COMMON = UNIT + 1
-_LEXICON = Lexicon({_COMMON: COMMON_WORDS, NUMBER: _NUMBER_WORDS.split(), UNIT: _UNIT_WORDS.split()})
+_LEXICON = Lexicon(
+    {_COMMON: COMMON_WORDS, NUMBER: _NUMBER_WORDS.split(), UNIT: _UNIT_WORDS.split()}
+)
 
 
 class Templates:

@@ -74,15 +74,16 @@ def write_token_store(
             yield pa.RecordBatch.from_pylist([entry])
             before += size
 
+    texts = docs.select(F.col(id_column).cast("long"), whole_text(text_column)).toDF("id", "text")
     shards = checkpoint(
-        docs.select(F.col(id_column).cast("long").alias("id"), whole_text(text_column).alias("text"))
-        .repartitionByRange("id")
+        texts.repartitionByRange("id")
         .sortWithinPartitions("id", "text")
         .mapInArrow(write_shards, "part long, name string, before long, n_tokens long")
     )
     # Tasks count within themselves, so the running total needs only one row per task.
     earlier = F.sum("size").over(Window.orderBy("part")) - F.col("size")
-    parts = shards.groupBy("part").agg(F.sum("n_tokens").alias("size")).withColumn("origin", earlier)
+    sizes = shards.groupBy("part").agg(F.sum("n_tokens").alias("size"))
+    parts = sizes.withColumn("origin", earlier)
     start = (F.col("origin") + F.col("before")).alias("start")
     shards.join(parts, "part").select("name", start, "n_tokens").write.parquet(f"{target}/manifest")
     return TokenStore(spark, target)
@@ -189,8 +190,9 @@ class Shard:
 
     @classmethod
     def read(cls, path: str) -> "Shard":
+        options = pa.ipc.IpcReadOptions(use_threads=False)
         with open_file(path) as file:
-            row = pa.ipc.open_file(file, options=pa.ipc.IpcReadOptions(use_threads=False)).get_batch(0)
+            row = pa.ipc.open_file(file, options=options).get_batch(0)
         lengths = row["lengths"].values.to_numpy()
         size = int(lengths.sum())
         planes = [BitPlane(packed, size) for packed in row["planes"].values.to_pylist()]

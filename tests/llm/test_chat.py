@@ -36,9 +36,11 @@ def test_branches_equal_those_of_a_plain_walk(spark, per_tree):
         ids = chance.sample(range(100), 33)
         for place, message in enumerate(ids):
             parent = chance.choice(ids[max(place - reach, 0) : place] or [None])
-            rows.append((tree, message, parent, "user", "hi", chance.choice([None, 0.0, 1.0, -2.0])))
+            score = chance.choice([None, 0.0, 1.0, -2.0])
+            rows.append((tree, message, parent, "user", "hi", score))
     found = best_branches(with_clashes(spark.createDataFrame(rows, MESSAGES)), per_tree)
-    assert rows_of(found, "tree_id", "branch", "position", "message_id") == ranked_paths(rows, per_tree)
+    steps = rows_of(found, "tree_id", "branch", "position", "message_id")
+    assert steps == ranked_paths(rows, per_tree)
 
 
 def test_orphans_cycles_repeats_and_nulls(spark):
@@ -48,7 +50,7 @@ def test_orphans_cycles_repeats_and_nulls(spark):
         (1, 2, 1, "assistant", "better", 3.0),
         (1, 2, 1, "assistant", "better", 3.0),
         (1, None, 2, "user", "no id", 9.0),
-        *[(1, one, two, "user", "cycle", 9.0) for one, two in [(5, 6), (6, 7), (7, 5), (8, 7), (9, 9)]],
+        *[(1, one, two, "user", "cycle", 9.0) for one, two in zip(range(5, 10), [6, 7, 5, 7, 9])],
         (None, 1, None, "user", "no tree", 0.0),
     ]
     found = best_branches(spark.createDataFrame(rows, MESSAGES), per_tree=None)
@@ -62,9 +64,11 @@ def test_the_template_and_its_mask(spark, train_on_end):
         (1, 2, 1, "assistant", "5", -1.0),
         (1, 3, 1, "assistant", "4", 1.0),
     ]
-    (row,) = format_reply_trees(spark.createDataFrame(rows, MESSAGES), train_on_end=train_on_end).collect()
-    assert row.formatted == "<|im_start|>user\n2 + 2? 😀<|im_end|>\n<|im_start|>assistant\n4<|im_end|>\n"
-    assert [row.formatted[start:end] for start, end in row.loss_spans] == ["4" + TURN_END * train_on_end]
+    messages = spark.createDataFrame(rows, MESSAGES)
+    (row,) = format_reply_trees(messages, train_on_end=train_on_end).collect()
+    text = "<|im_start|>user\n2 + 2? 😀<|im_end|>\n<|im_start|>assistant\n4<|im_end|>\n"
+    assert row.formatted == text
+    assert [text[start:end] for start, end in row.loss_spans] == ["4" + TURN_END * train_on_end]
 
 
 def test_any_text_and_role_comes_back_and_forges_no_turn(spark):
@@ -72,10 +76,14 @@ def test_any_text_and_role_comes_back_and_forges_no_turn(spark):
     parts = ["<", "|", "\\", "\n", TURN_START, TURN_END, "im_end|>", "<\\|", "$1", "a"]
     hostile = ["".join(chance.choices(parts, k=chance.randint(1, 8))) for _ in range(200)]
     roles = ["user", "assistant", "assistant", None, f"a b+%\n{TURN_END}"]
-    rows = [(n // 4, n % 4, chance.choice(roles), text) for n, text in enumerate(hostile + ODD_TEXTS)]
+    rows = [
+        (n // 4, n % 4, chance.choice(roles), text) for n, text in enumerate(hostile + ODD_TEXTS)
+    ]
     formatted = format_reply_trees(thread_turns(with_clashes(spark.createDataFrame(rows, TURNS))))
     masked = masked_texts(F.col("formatted"), F.col("loss_spans"))
-    found = by_id(formatted.withColumns({"turns": parse_turns("formatted"), "loss": masked}), "tree_id")
+    found = by_id(
+        formatted.withColumns({"turns": parse_turns("formatted"), "loss": masked}), "tree_id"
+    )
     assert len(found) == len(rows) / 4
     for conversation, row in found.items():
         turns = [(role or "", text or "") for key, _, role, text in rows if key == conversation]
@@ -85,7 +93,9 @@ def test_any_text_and_role_comes_back_and_forges_no_turn(spark):
 
 
 def test_every_row_of_a_flat_conversation_is_a_turn(spark):
-    rows = [(1, None, "user", "last"), (1, 7, "user", "b"), (1, 7, "user", "a"), (1, 7, "user", "a")]
-    found = rows_of(thread_turns(spark.createDataFrame(rows, TURNS)), "message_id", "parent_id", "text")
+    rows = [(1, None, "user", "last"), (1, 7, "user", "b"), *[(1, 7, "user", "a")] * 2]
+    found = rows_of(
+        thread_turns(spark.createDataFrame(rows, TURNS)), "message_id", "parent_id", "text"
+    )
     assert found == [(1, None, "a"), (2, 1, "a"), (3, 2, "b"), (4, 3, "last")]
     assert format_reply_trees(thread_turns(spark.createDataFrame([], TURNS))).collect() == []

@@ -19,7 +19,9 @@ SHORT = "What is the capital of Peru?"
 
 CONTAMINATED = {
     "verbatim": ORIGINAL,
-    "other values": QUESTION.format("Mary Lou", "Omar", "Mary Lou", "Omar", "1,250.5 miles", "two pounds"),
+    "other values": QUESTION.format(
+        "Mary Lou", "Omar", "Mary Lou", "Omar", "1,250.5 miles", "two pounds"
+    ),
     "upper case": ORIGINAL.upper(),
     "lower case, other punctuation": ORIGINAL.lower().replace(",", " -\n"),
     "words added": ORIGINAL.replace("and then", "and very soon then"),
@@ -40,7 +42,9 @@ CLEAN = {
 
 @pytest.fixture
 def benchmark(spark):
-    items = [(1, ORIGINAL), (1, ORIGINAL), (2, SHORT), (3, None), (4, ""), (None, CLEAN["only slots"])]
+    items = [
+        (1, ORIGINAL), (1, ORIGINAL), (2, SHORT), (3, None), (4, ""), (None, CLEAN["only slots"])
+    ]
     return spark.createDataFrame(items, "item_id long, text string")
 
 
@@ -60,7 +64,9 @@ def test_items_are_found_however_full_the_filter_is(spark, benchmark, monkeypatc
 
 
 def test_dropping_keeps_all_columns_and_repeated_clean_rows(spark, benchmark):
-    docs = documents(spark, [ORIGINAL, ORIGINAL, SHORT, "fine", "fine", None], [1, 1, None, 2, 2, 3])
+    docs = documents(
+        spark, [ORIGINAL, ORIGINAL, SHORT, "fine", "fine", None], [1, 1, None, 2, 2, 3]
+    )
     kept = drop_contaminated(docs, benchmark)
     assert kept.columns == docs.columns
     assert rows_of(kept, "doc_id", "source") == [(2, "extra"), (2, "extra"), (3, "extra")]
@@ -78,7 +84,9 @@ def test_the_sample_agrees_with_a_search_for_thirteen_shared_words(spark, medium
 
     items = {row["item_id"]: runs(row["text"]) for row in table_rows(medium_dir, "benchmark")}
     texts = {doc_id: runs(text) for doc_id, text in sample_texts(medium_dir).items()}
-    expected = {key: [item for item in sorted(items) if items[item] & own] for key, own in texts.items()}
+    expected = {
+        key: [item for item in sorted(items) if items[item] & own] for key, own in texts.items()
+    }
     found = by_id(benchmark_contamination(spark, medium_dir))
     assert {doc_id: row.item_ids for doc_id, row in found.items()} == expected
     assert any(expected.values())

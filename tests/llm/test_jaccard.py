@@ -39,7 +39,9 @@ def brute_force(texts: list, threshold: str = "0.8", width: int = 5) -> tuple[li
 def mutated_texts(count: int) -> list[str]:
     """Families of edited copies of edited copies, many with the same passage in them."""
     chance, passage = random.Random(7), prose(40, 0).split()
-    texts = [prose(chance.randint(1, 120), seed).split() + passage * (seed % 2) for seed in range(14)]
+    texts = [
+        prose(chance.randint(1, 120), seed).split() + passage * (seed % 2) for seed in range(14)
+    ]
     while len(texts) < count:
         words = list(chance.choice(texts))
         for _ in range(chance.randint(0, 2)):

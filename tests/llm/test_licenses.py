@@ -29,12 +29,13 @@ def test_every_template_is_recognised_as_itself(spark):
 def test_notices_are_found_through_their_variations(spark):
     full = dict(TEMPLATES)
     # The copyright holders are made up.
+    edited = full["BSD-3-Clause"].replace("the copyright holder", "Acme")
     cases = {
         f"{prose(24, 1)} Gadget is distributed under the MIT licence. {prose(24, 2)}": ["MIT"],
-        "LICENCED UNDER GPLv2\nCopyright (c) 2020 Example Works. All rights reserved.": ["GPL-2.0", RESERVED],
-        "Copyright 1999 A Person\n\n" + full["BSD-3-Clause"].replace("the copyright holder", "Acme"): ["BSD-3-Clause"],
+        "LICENCED UNDER GPLv2\n(c) 2020 Acme Works. All rights reserved.": ["GPL-2.0", RESERVED],
+        f"Copyright 1999 A Person\n\n{edited}": ["BSD-3-Clause"],
         "# " + full["Apache-2.0"].replace("\n", "\n# ") + f"\n\n{prose(900, 3)}": ["Apache-2.0"],
-        "Licensed under the Imaginary License. The MIT campus has a license. No rights reserved.": [],
+        "Licensed under the Imaginary License. MIT has a license. No rights reserved.": [],
     }
     texts = [*cases, *ODD_TEXTS]
     found = by_id(scan_licenses(documents(spark, texts)))
@@ -55,10 +56,14 @@ def test_pruning_loses_no_match(spark, threshold):
         words = chance.choice(list(templates.values()))
         words = words[chance.randint(0, len(words) // 2) :] + chance.choices("xyz", k=number % 9)
         own = bigrams(words)
-        scores = {name: 2 * len(own & bigrams(of)) / (len(own) + len(bigrams(of))) for name, of in templates.items()}
+        scores = {
+            name: 2 * len(own & bigrams(of)) / (len(own) + len(bigrams(of)))
+            for name, of in templates.items()
+        }
         best = max(scores, key=scores.get)
         passages.append(" ".join(words))
-        expected.append((number, *((best, scores[best]) if scores[best] >= threshold else [None] * 2)))
+        match = (best, scores[best]) if scores[best] >= threshold else (None, None)
+        expected.append((number, *match))
     given = [(name, " ".join(words)) for name, words in templates.items()]
     found = scan_licenses(documents(spark, passages), given, threshold)
     assert rows_of(found, "doc_id", "license", "dice") == expected
@@ -66,7 +71,8 @@ def test_pruning_loses_no_match(spark, threshold):
 
 def test_repeated_rows_no_rows_and_no_templates(spark):
     docs = documents(spark, ["All rights reserved."] * 3, [1, 1, None])
-    assert rows_of(scan_licenses(docs), "doc_id", "license") == [(key, RESERVED) for key in (None, 1, 1)]
+    found = rows_of(scan_licenses(docs), "doc_id", "license")
+    assert found == [(key, RESERVED) for key in (None, 1, 1)]
     assert rows_of(scan_licenses(docs, [("Short", "reserved")]), "license") == [(None,)] * 3
     assert scan_licenses(documents(spark, [])).collect() == []
 

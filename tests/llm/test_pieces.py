@@ -18,6 +18,8 @@ from tests.comparison import plan_of
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, sample_texts
 
 FRAGMENTS = st.sampled_from([" ", " " * 7, "▁", "the", "ing", "a", "=", "-", "\r", "\n", "0", "é"])
+# The unknown and control ids, the lone blank, and the three bytes of its mark.
+SPECIAL_IDS = st.sampled_from([0, 1, 2, 28705, 229, 153, 132])
 
 
 @pytest.fixture(scope="module")
@@ -61,7 +63,7 @@ def test_runs_of_equal_score_merge_from_the_left(library, codec):
 
 
 @settings(max_examples=400, deadline=None)
-@given(st.lists(st.sampled_from([0, 1, 2, 28705, 229, 153, 132]) | st.integers(0, 31_999), max_size=8))
+@given(st.lists(SPECIAL_IDS | st.integers(0, 31_999), max_size=8))
 def test_any_ids_decode_as_in_the_library(library, codec, ids):
     assert codec.decode(pa.array([ids], pa.list_(pa.int32()))).to_pylist() == [library.decode(ids)]
 
@@ -96,7 +98,8 @@ def test_digests_of_the_sample(spark, library, small_dir):
     found = by_id(digests)
     for doc_id, text in sample_texts(small_dir).items():
         ids = library.encode(text)
-        hashed = [sha256(each.encode()).hexdigest() for each in (",".join(map(str, ids)), library.decode(ids))]
+        outputs = (",".join(map(str, ids)), library.decode(ids))
+        hashed = [sha256(each.encode()).hexdigest() for each in outputs]
         assert tuple(found[doc_id]) == (doc_id, len(ids), *hashed)
     assert plan_of(digests).count("convert_texts(") == 1
 

@@ -32,7 +32,9 @@ def plain_spans(text: str) -> list[tuple]:
     for kind, pattern in PLAIN_PATTERNS.items():
         for match in re.finditer(pattern, text):
             digits = [int(each) for each in match[0] if each.isdigit()]
-            luhn = sum(d if at % 2 == 0 else d * 2 - 9 * (d > 4) for at, d in enumerate(digits[::-1]))
+            luhn = sum(
+                d if at % 2 == 0 else d * 2 - 9 * (d > 4) for at, d in enumerate(digits[::-1])
+            )
             if (
                 kind == "email"
                 or (kind == "ip" and max(map(int, match[0].split("."))) <= 255)
@@ -68,7 +70,9 @@ def test_beliefs_are_exact_on_a_chain_and_close_on_a_loop(loop, tolerance):
     for labels in product(range(3), repeat=4):
         score = sum(field.edge_weights[kind, labels[a], labels[b]] for a, b, kind in edges)
         exact[range(4), labels] += np.exp(score + field.node_weights[range(4), labels].sum())
-    beliefs, _ = field.beliefs(Graph(np.arange(4)[:, None], *np.array(edges).T, np.ones(len(edges))))
+    beliefs, _ = field.beliefs(
+        Graph(np.arange(4)[:, None], *np.array(edges).T, np.ones(len(edges)))
+    )
     np.testing.assert_allclose(beliefs, exact / exact.sum(axis=1)[:, None], atol=tolerance)
 
 

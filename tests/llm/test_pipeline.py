@@ -23,7 +23,9 @@ def corpus_dir(tmp_path) -> str:
 def test_each_stage_removes_or_changes_its_own_case(spark, corpus_dir):
     clean = [prose(200, seed) for seed in range(12)]
     # Made up: junk, an exact and a near copy, a leaked item, and an address.
-    flawed = [prose(200, 20).upper(), None, clean[0], f"{clean[1]} more", f"{prose(200, 21)} {ITEM}"]
+    flawed = [
+        prose(200, 20).upper(), None, clean[0], f"{clean[1]} more", f"{prose(200, 21)} {ITEM}"
+    ]
     private = prose(200, 22) + " ask {} today"
     texts = [*clean, private.format("someone@example.org"), *flawed]
     table = {"doc_id": range(len(texts)), "text": texts, "lang": ["en"] * len(texts)}

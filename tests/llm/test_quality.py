@@ -8,7 +8,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from gridtally.llm.quality import COUNTS, fit_references, jensen_shannon, keep_quality, score_quality
+from gridtally.llm.quality import (
+    COUNTS,
+    fit_references,
+    jensen_shannon,
+    keep_quality,
+    score_quality,
+)
 from gridtally.llm.queries import document_quality
 from tests.builders import rows_of
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, sample_texts, table_rows
@@ -53,7 +59,8 @@ def test_counts_of_odd_and_repetitive_texts(spark):
 
 def test_the_distance_is_that_of_its_definition(spark):
     own, usual = np.array([0.5, 0.3, 0.2, 0.0]), np.array([0.1, 0.6, 0.0, 0.3])
-    halves = [(p[p > 0] * np.log2(2 * p / (own + usual), where=p > 0, out=0 * p)[p > 0]).sum() for p in (own, usual)]
+    middle = (own + usual) / 2
+    halves = [p[p > 0] @ np.log2(p[p > 0] / middle[p > 0]) for p in (own, usual)]
     bins = [F.struct(F.lit(n).alias("bin"), F.lit(own[n]).alias("share")) for n in range(3)]
     others = (usual.tolist(), own.tolist(), [0.0, 0.0, 0.0, 1.0])
     found = spark.range(1).select([jensen_shannon(F.array(*bins), F.lit(each)) for each in others])

@@ -94,7 +94,8 @@ def test_remembered_words_give_the_spans_of_the_whole_text(vocabulary, texts):
 
 def test_null_and_repeated_ids_and_no_rows(spark):
     docs, path = documents(spark, ["a", "a", "b c"], [1, 1, None]), tokenizer_file(BYTE_TOKENIZER)
-    assert rows_of(count_section_tokens(docs, path), "doc_id", "n_tokens") == [(None, 2), (1, 1), (1, 1)]
+    found = rows_of(count_section_tokens(docs, path), "doc_id", "n_tokens")
+    assert found == [(None, 2), (1, 1), (1, 1)]
     assert count_section_tokens(documents(spark, []), path).collect() == []
     with pytest.raises(ValueError, match="Unknown rule"):
         count_section_tokens(docs, path, rule="nearest")

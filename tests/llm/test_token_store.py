@@ -46,7 +46,9 @@ def test_odd_documents_are_stored_in_order(spark, output_dir, configure, vocabul
     texts = ["no id", "a twin", "a twin", "b twin it's 2^8 ^", *ODD_TEXTS]
     doc_ids = [None, -5, -5, -5, *range(0, 10 * len(ODD_TEXTS), 10)]
     docs = documents(spark, texts[::-1], doc_ids[::-1])
-    store = write_token_store(docs, output_dir, tokenizer_file(vocabulary), 2, by_word, shard_tokens=8)
+    store = write_token_store(
+        docs, output_dir, tokenizer_file(vocabulary), 2, by_word, shard_tokens=8
+    )
     found = rows_of(store.documents(), "start", "doc_id", "n_tokens", "ids")
     assert found == as_stored(doc_ids, encoded(texts, vocabulary))
     assert store.manifest.count() > 5
@@ -78,10 +80,13 @@ def test_an_empty_table_gives_an_empty_store(spark, output_dir):
 
 def test_a_tokenizer_that_keeps_blanks_cannot_work_by_word(spark, output_dir):
     with pytest.raises(Exception, match="cannot work word by word"):
-        write_token_store(documents(spark, ["a"]), output_dir, tokenizer_file(BYTE_TOKENIZER), 2, True)
+        write_token_store(
+            documents(spark, ["a"]), output_dir, tokenizer_file(BYTE_TOKENIZER), 2, True
+        )
 
 
 def test_checksums_of_the_sample(spark, small_dir):
     doc_ids, texts = zip(*sorted(sample_texts(small_dir).items()))
     expected = [(*row[:3], zlib.crc32(row[3])) for row in as_stored(doc_ids, encoded(texts))]
-    assert rows_of(store_tokens(spark, small_dir), "start", "doc_id", "n_tokens", "ids_crc32") == expected
+    found = store_tokens(spark, small_dir)
+    assert rows_of(found, "start", "doc_id", "n_tokens", "ids_crc32") == expected

@@ -71,7 +71,8 @@ def test_odd_pages_come_back_exactly_at_any_split_size(spark, tmp_path):
     assert whole == split
     payloads = {int(row.headers["page-id"]): row.payload.decode() for row in split}
     assert payloads == {number: html or "" for number, html in enumerate(htmls)}
-    assert {(row.record_type, row.http_status) for row in split} == {("response", "HTTP/1.1 200 OK")}
+    kinds = {(row.record_type, row.http_status) for row in split}
+    assert kinds == {("response", "HTTP/1.1 200 OK")}
     plain = b"".join(gzip.decompress(file.read_bytes()) for file in Path(folder).iterdir())
     assert plain.count(b"WARC-Record-ID: <urn:uuid:") == len(htmls)
     with pytest.raises(FileExistsError):
@@ -88,7 +89,9 @@ def test_repeated_and_unnamed_rows_each_give_a_record(spark, output_dir):
 
 def test_equal_payloads_of_a_hundred_bytes_revisit_the_smallest_id(spark, small_dir, tmp_path):
     htmls = ["é" * 50, "é" * 49 + "x", None, "", "y" * 5000] * 3 + ["hot" * 40] * 200
-    added = [{"page_id": -number, "url": None, "html": html} for number, html in enumerate(htmls, 1)]
+    added = [
+        {"page_id": -number, "url": None, "html": html} for number, html in enumerate(htmls, 1)
+    ]
     pages = pa.Table.from_pylist(table_rows(small_dir, "pages") + added)
     pq.write_table(pages, tmp_path / "pages.parquet")
     expected = duckdb.connect().register("pages", pages).sql(definition("archive_pages"))
