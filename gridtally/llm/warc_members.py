@@ -109,6 +109,8 @@ class Archive:
                 block_start = head_end + len(BLANK_LINE)
                 block_end = block_start + int(headers["content-length"])
             if headers and content.startswith(BLANK_LINE + _VERSION, block_end):
+                if start > 0:
+                    return None
                 raise ValueError("The archive cannot be split: its records share a gzip member")
         if headers is None or len(content) < block_end or content[block_end:].strip(b"\r\n"):
             return None

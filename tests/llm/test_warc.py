@@ -55,9 +55,11 @@ def test_damage_is_reported_once_and_reading_goes_on(split):
     assert [each.block for each in found if each.headers] == [b"a", b"c"]
 
 
-def test_an_archive_compressed_as_a_whole_is_refused():
+def test_an_archive_compressed_as_a_whole_is_refused_unless_it_is_a_payload():
+    whole = gzip.compress(gzip.decompress(member(b"a") + member(b"b")))
     with pytest.raises(ValueError, match="cannot be split"):
-        read_in_splits(gzip.compress(gzip.decompress(member(b"a") + member(b"b"))), 100)
+        read_in_splits(whole, 100)
+    assert [found.block for found in read_in_splits(member(whole, level=0), 20)] == [whole]
 
 
 def test_odd_pages_come_back_exactly_at_any_split_size(spark, tmp_path):
