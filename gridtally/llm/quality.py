@@ -208,11 +208,16 @@ def _fit(profiles: DataFrame, rules: QualityRules) -> list[LanguageReference]:
     )
     histograms = F.create_map(F.lit("characters"), "characters", F.lit("words"), "common")
     entries = texts.select("lang", F.explode(histograms).alias("kind", "bins"))
-    parts = F.round(F.col("share") * _RESOLUTION).cast("long")
     pooled = (
         entries.select("lang", "kind", F.inline("bins"))
+        .groupBy("lang", "kind", "bin", F.round(F.col("share") * _RESOLUTION).alias("parts"))
+        .count()
         .groupBy("lang", "kind", "bin")
-        .agg(F.count("*").alias("texts"), F.median(parts).alias("median"), F.sum(parts).alias("sum"))
+        .agg(
+            F.sum("count").alias("texts"),
+            F.percentile("parts", 0.5, F.col("count")).alias("median"),
+            F.sum(F.col("parts").cast("long") * F.col("count")).alias("sum"),
+        )
         .groupBy("lang")
         .agg(
             F.max("texts").alias("texts"),
