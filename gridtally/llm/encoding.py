@@ -1,7 +1,10 @@
 """Shared parts of the operators that turn texts into token ids."""
 
 import os
+import string
+from array import array
 from collections.abc import Callable, Iterable
+from functools import lru_cache, partial
 from itertools import islice
 
 import numpy as np
@@ -22,6 +25,52 @@ def load_tokenizer(definition: bytes) -> Tokenizer:
     return tokenizer
 
 
+def packed_ids(tokenizer: Tokenizer, text: str) -> bytes:
+    """The ids of a text as 32-bit integers, without added special tokens."""
+    (encoding,) = tokenizer.encode_batch_fast([text], add_special_tokens=False)
+    return array("i", encoding.ids).tobytes()
+
+
+class WordEncoder:
+    """Encodes single words for a tokenizer that drops white space.
+
+    Two thirds of the library's time go into normalising and splitting. For a word of ordinary
+    letters and closing punctuation that only respells each letter, in a way which is learnt from
+    the tokenizer itself. Such a word goes straight to its model, and any other the whole way.
+    """
+
+    # The Latin, Greek and Cyrillic blocks, whose letters never combine with each other.
+    _ORDINARY = range(0x530)
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer, self._tokenize = tokenizer, tokenizer.model.tokenize
+        self._whole = whole = partial(packed_ids, tokenizer)
+        if whole(" \n") or not tokenizer.pre_tokenizer:
+            raise ValueError("This tokenizer encodes white space, so it cannot work word by word")
+        self._closing = lru_cache(1024)(whole)
+        self._marks = "".join(m for m in string.punctuation if whole(f"a{m}") == whole(f"a {m}"))
+        self._spellings = {point: to for point in self._ORDINARY if (to := self._spell(chr(point)))}
+        self._letters = frozenset(map(chr, self._spellings))
+        added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+        if any(self._letters.issuperset(token.rstrip(self._marks)) for token in added):
+            self._letters = frozenset()
+
+    def __call__(self, word: str) -> bytes:
+        letters = word.rstrip(self._marks)
+        if not letters or not self._letters.issuperset(letters):
+            return self._whole(word)
+        ids = [token.id for token in self._tokenize(letters.translate(self._spellings))]
+        return array("i", ids).tobytes() + self._closing(word[len(letters) :])
+
+    def _spell(self, letter: str) -> str | None:
+        """What the model sees of a letter, if that is the same at both ends of an unsplit word."""
+        probe, normalizer = f"{letter}a{letter}", self._tokenizer.normalizer
+        normal = normalizer.normalize_str(probe) if normalizer else probe
+        seen = [part for part, _ in self._tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
+        spelling = seen[0][: len(seen[0]) // 2]
+        return spelling if letter.isalpha() and seen == [f"{spelling}a{spelling}"] else None
+
+
 class WordMemo:
     """Encodes texts word by word, and remembers the words, most of which come again.
 

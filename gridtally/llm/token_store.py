@@ -6,7 +6,8 @@ its tokens, and the ids and lengths of its documents.
 """
 
 from collections.abc import Callable, Iterator, Sequence
-from itertools import batched, pairwise
+from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +15,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gridtally.llm.encoding import WordMemo, load_tokenizer
+from gridtally.llm.encoding import WordEncoder, WordMemo, load_tokenizer, packed_ids
 from gridtally.llm.frames import whole_text
 from gridtally.llm.tasks import (
     PerWorker,
@@ -33,8 +34,6 @@ from gridtally.sources.files import Location
 ID_TYPE = np.dtype("<u4")
 
 _LOOKUPS_AT_ONCE = 1 << 15
-_WORDS_AT_ONCE = 256
-_DIVIDER = " ^ "
 
 # A document's id and its token ids.
 _Encoded = tuple[int | None, np.ndarray]
@@ -219,35 +218,16 @@ class _Encoder:
 
     def __init__(self, definition: bytes, by_word: bool):
         self._tokenizer = load_tokenizer(definition)
-        self._memo = WordMemo(self._encode_words) if by_word else None
-        if by_word and len(self._encode_whole(" \n")):
-            raise ValueError("This tokenizer encodes white space, so it cannot work word by word")
+        self._memo = WordMemo(partial(map, WordEncoder(self._tokenizer))) if by_word else None
 
     def encode_rows(self, batches: Iterator[pa.RecordBatch]) -> Iterator[_Encoded]:
         for batch in batches:
             for part in text_slices(batch["text"], WordMemo.SLICE_BYTES):
                 doc_ids, texts = batch[part].to_pydict().values()
-                if self._memo:
-                    encoded = self._memo.encode([text.replace("\n", " ") for text in texts])
-                    yield from zip(doc_ids, encoded.to_numpy(zero_copy_only=False))
-                else:
-                    yield from zip(doc_ids, map(self._encode_whole, texts))
-
-    def _encode_whole(self, text: str) -> np.ndarray:
-        (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
-        return np.array(encoding.ids, np.int32)
-
-    def _encode_words(self, words: list[str]) -> Iterator[bytes]:
-        """Encode words as one text with a divider after each, which halves the library's work.
-
-        If the dividers' ids do not come out once per word, the words are encoded singly.
-        """
-        divider = self._encode_whole(_DIVIDER)
-        for some in batched(words, _WORDS_AT_ONCE):
-            ids = self._encode_whole(_DIVIDER.join([*some, ""]))
-            ends = (np.flatnonzero(np.isin(ids, divider)) * ids.itemsize).tolist()
-            if len(divider) == 1 and len(ends) == len(some):
-                packed, gap = ids.tobytes(), ids.itemsize
-                yield from [packed[before + gap : end] for before, end in pairwise([-gap, *ends])]
-            else:
-                yield from [self._encode_whole(word).tobytes() for word in some]
+                yield from zip(doc_ids, self._encode(texts))
+
+    def _encode(self, texts: list[str]) -> Sequence[np.ndarray]:
+        if not self._memo:
+            return [np.frombuffer(packed_ids(self._tokenizer, text), np.int32) for text in texts]
+        encoded = self._memo.encode([text.replace("\n", " ") for text in texts])
+        return encoded.to_numpy(zero_copy_only=False)

@@ -5,8 +5,11 @@ from itertools import accumulate
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from gridtally.llm.encoding import WordEncoder, packed_ids
 from gridtally.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER, store_tokens
 from gridtally.llm.tasks import tokenizer_file
 from gridtally.llm.token_store import TokenStore, write_token_store
@@ -40,6 +43,23 @@ def test_access_rank_and_select_equal_those_of_the_array(length, largest):
         assert matrix.locate(token_id, np.arange(len(places))).tolist() == places.tolist()
 
 
+def test_any_word_gets_the_ids_of_the_whole_tokenizer():
+    tokenizer = Tokenizer.from_file(tokenizer_file(WORD_TOKENIZER))
+    encode = WordEncoder(tokenizer)
+    letters = st.characters(max_codepoint=0x600, categories=["L"])
+
+    @settings(max_examples=500, deadline=None)
+    @given(st.text(letters | st.sampled_from("ΣİeT's\u0301")), st.text("'.,<|>!7", max_size=3))
+    def agrees(word, ending):
+        assert encode(word + ending) == packed_ids(tokenizer, word + ending)
+
+    agrees()
+    for word in ("x<|endoftext|>", *(f"é{chr(point) * 2}," for point in range(0x600))):
+        assert encode(word) == packed_ids(tokenizer, word)
+    tokenizer.add_tokens(["tally"])
+    assert WordEncoder(tokenizer)("gridtally") == packed_ids(tokenizer, "gridtally")
+
+
 @pytest.mark.parametrize("vocabulary, by_word", [(WORD_TOKENIZER, True), (BYTE_TOKENIZER, False)])
 def test_odd_documents_are_stored_in_order(spark, output_dir, configure, vocabulary, by_word):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
