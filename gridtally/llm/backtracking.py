@@ -33,13 +33,16 @@ class BacktrackingEncoder:
     def split(self, text: str) -> list[str]:
         """The pieces of `text`. A character that is no piece and merges into none stands alone."""
         last = len(text) - 1
-        # Of the matches at one place the longest comes first, and so is entered last.
-        longest = dict(reversed(list(self._automaton.iter(text[::-1]))))
+        # The pieces that start at each place. The automaton reports the longest match first.
+        starting: list[tuple[str, ...] | None] = [None] * len(text)
+        for from_end, prefixes in self._automaton.iter(text[::-1]):
+            if not starting[last - from_end]:
+                starting[last - from_end] = prefixes
         failed = bytearray(len(text) // 8 + 1)
         compatible = self._compatible
         chosen, untried, at, options = [""], [], 0, None
         while at <= last:
-            options = options or iter(longest.get(last - at) or text[at])
+            options = options or iter(starting[at] or text[at])
             for piece in options:
                 end = at + len(piece)
                 if not failed[end >> 3] >> (end & 7) & 1 and compatible(chosen[-1], piece):
