@@ -2,13 +2,14 @@ import io
 import pickle
 
 import pytest
-from pyspark import cloudpickle
+from pyspark import Broadcast, cloudpickle
 
 
 class _WithoutTheLibrary(pickle.Unpickler):
     def find_class(self, module: str, name: str):
         assert not module.startswith("gridtally"), f"a task would import {module}.{name}"
-        return super().find_class(module, name)
+        # A broadcast variable can be restored only inside a task; its number will do here.
+        return int if module == Broadcast.__module__ else super().find_class(module, name)
 
 
 @pytest.fixture(autouse=True)

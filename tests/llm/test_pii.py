@@ -141,7 +141,7 @@ def test_redaction_and_odd_texts(spark):
     assert documents(spark, []).select(personal_spans("text")).collect() == []
 
 
-def test_the_sample_keeps_its_pattern_spans_and_gains_only_credentials(spark, medium_dir):
+def test_the_sample_keeps_its_pattern_spans_and_gains_only_what_has_evidence(spark, medium_dir):
     report = personal_data(spark, medium_dir)
     found = by_id(report)
     for doc_id, text in sample_texts(medium_dir).items():
@@ -152,5 +152,10 @@ def test_the_sample_keeps_its_pattern_spans_and_gains_only_credentials(spark, me
         assert found[doc_id][1:6] == (*counts, digest)
         keys = re.finditer(r'(?<=password=)\w+|(?<=token = ")\w+|AKIA\w+', text)
         secrets = {f"secret:{key.start()}:{key.end()}" for key in keys}
-        assert set(filter(None, found[doc_id].spans.split(","))) == {*listed, *secrets}
+        spans = [span for span in found[doc_id].spans.split(",") if span]
+        assert {span for span in spans if not span.startswith("name")} == {*listed, *secrets}
+        # Some mailboxes are made of their document's words, which then count as the owner's name.
+        mailboxes = {mailbox[:5] for mailbox in re.findall(r"(\w+)\.\d+@", text)}
+        for _, start, end in (span.split(":") for span in spans if span.startswith("name")):
+            assert mailboxes & {word[:5] for word in text[int(start) : int(end)].lower().split()}
     assert plan_of(report).count("convert_texts(") == 1 and "Exchange" not in plan_of(report)
