@@ -19,6 +19,7 @@ from gridtally.llm.frames import whole_text
 from gridtally.llm.tasks import claim_folder, create_file, open_file
 from gridtally.llm.warc_members import BLANK_LINE, Archive, Member, parse_headers
 from gridtally.operators.skew import with_group_total
+from gridtally.session import checkpoint
 
 PAGE_ID_FIELD = "Page-ID"
 
@@ -123,11 +124,11 @@ def write_warc(
     ).withColumn("digest", F.sha2("payload", 256))
 
     # Who revisits whom is settled on ids and digests, so payloads never gather by their digest.
-    large = captures.where(F.col("page_id").isNotNull() & (F.length("payload") >= min_revisit_bytes))
-    named = large.select("page_id", "digest", F.col("page_id").alias("original")).distinct()
-    revisits = with_group_total(named, ["digest"], F.min, "original", spread_by="page_id").where(
-        F.col("original") != F.col("page_id")
-    )
+    is_large = F.length("payload") >= min_revisit_bytes
+    large = captures.where(is_large & F.isnotnull("page_id")).select("page_id", "digest")
+    named = checkpoint(large.distinct()).withColumn("original", F.col("page_id"))
+    firsts = with_group_total(named, ["digest"], F.min, "original", spread_by="page_id")
+    revisits = firsts.where(F.col("original") != F.col("page_id"))
     records = captures.join(revisits, ["page_id", "digest"], "left").select(_record(date))
 
     def write_file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -177,4 +178,5 @@ def _head(first_line: str, fields: dict[str, Column]) -> Column:
 def _record_id(page_id: str) -> Column:
     """A name-based UUID, so that a revisit can name its response without seeing it."""
     name = F.md5(F.concat_ws(" ", F.col(page_id).cast("string"), "digest"))
-    return F.regexp_replace(name, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-8$3-8$4-$5>")
+    groups = "(.{8})(.{4}).(.{3}).(.{3})(.{12})"
+    return F.regexp_replace(name, groups, "<urn:uuid:$1-$2-8$3-8$4-$5>")
