@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from gridtally.llm.frames import whole_text
 from gridtally.llm.prefix_join import TilePair
-from gridtally.llm.shingles import rare_first_sets
+from gridtally.llm.shingles import deal, rare_first_sets
 from gridtally.operators.components import smallest_reachable
 from gridtally.operators.skew import with_group_total
 from gridtally.session import checkpoint
@@ -48,7 +48,7 @@ class JaccardJoin:
         id_column: str = "doc_id",
         text_column: str = "text",
         block_chars: int = 4_000_000,
-        tile_texts: int = 256,
+        tile_texts: int = 128,
         tile_shingles: int = 250_000,
     ):
         if not 0 < threshold <= 1 or width < 1:
@@ -69,7 +69,7 @@ class JaccardJoin:
             )
         )
         total_chars = self._texts.agg(F.sum("length")).first()[0] or 0
-        n_blocks = total_chars // block_chars + 4 * docs.sparkSession.sparkContext.defaultParallelism
+        n_blocks = total_chars // block_chars + docs.sparkSession.sparkContext.defaultParallelism * 4
         blocks = self._blocks(rows, n_blocks)
         self._sets = checkpoint(rare_first_sets(blocks, n_blocks, width, self._threshold))
 
@@ -119,10 +119,10 @@ class JaccardJoin:
 
     def _blocks(self, rows: DataFrame, n_blocks: int) -> DataFrame:
         """The representatives' texts. They are picked inside their blocks to save a shuffle."""
+        marked = rows.unionByName(self._texts.drop("length"), allowMissingColumns=True)
+        block = F.pmod(F.xxhash64("doc_id"), F.lit(n_blocks)).cast("int")
         return (
-            rows.unionByName(self._texts.drop("length"), allowMissingColumns=True)
-            .withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(n_blocks)))
-            .repartition("block")
+            deal(marked.withColumn("block", block), "block", n_blocks)
             .groupBy("block", "doc_id", "digest")
             .agg(F.max("copies").alias("copies"), F.max("text").alias("text"))
             .where(F.col("copies").isNotNull())

@@ -24,8 +24,14 @@ _STEPS_PER_DOUBLING = 3
 _SETS = "doc_id long, copies long, size long, family long, keys array<long>"
 
 
-def rare_first_sets(blocks: DataFrame, n_buckets: int, width: int, threshold: Fraction) -> DataFrame:
-    """A row per text of `blocks` (block, doc_id, copies, text), which is partitioned by block.
+def deal(rows: DataFrame, number: str, count: int) -> DataFrame:
+    """Partition by an int column of `count` values. Unlike a hash, this loads all tasks evenly."""
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartitionById(min(tasks, count), number)
+
+
+def rare_first_sets(blocks: DataFrame, n_blocks: int, width: int, threshold: Fraction) -> DataFrame:
+    """A row per text of `blocks` (block, doc_id, copies, text), which is dealt by block.
 
     `size` counts its distinct shingles. Those that no other text has come first in the order and
     can match nothing, so `keys` lists only the rest. It is empty if they are too few to reach
@@ -33,17 +39,15 @@ def rare_first_sets(blocks: DataFrame, n_buckets: int, width: int, threshold: Fr
     """
 
     def count(texts: pa.Table) -> pa.Table:
-        return _count_block(texts, n_buckets, width)
+        return _count_block(texts, n_blocks, width)
 
     def order(texts: pa.Table, answers: pa.Table) -> pa.Table:
         return _order_block(texts, answers, width, threshold)
 
-    answers = (
-        blocks.groupBy("block")
-        .applyInArrow(count, "block long, bucket long, tags binary, counts binary")
-        .groupBy("bucket")
-        .applyInArrow(_rate_bucket, "block long, bucket long, rarity binary")
-    )
+    place = "block int, bucket int"
+    asked = blocks.groupBy("block").applyInArrow(count, f"{place}, tags binary, counts binary")
+    buckets = deal(asked, "bucket", n_blocks).groupBy("bucket")
+    answers = deal(buckets.applyInArrow(_rate_bucket, f"{place}, rarity binary"), "block", n_blocks)
     return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(order, _SETS)
 
 
@@ -99,7 +103,7 @@ def _count_block(texts: pa.Table, n_buckets: int, width: int) -> pa.Table:
     return pa.table(
         {
             "block": pa.repeat(texts["block"][0], len(buckets)),
-            "bucket": buckets.astype(np.int64),
+            "bucket": buckets.astype(np.int32),
             "tags": _pack(distinct.astype(np.uint32), offsets_of(sizes)),
             "counts": _pack(np.bincount(numbers).astype(np.uint32), offsets_of(sizes)),
         }
