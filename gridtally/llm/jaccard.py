@@ -62,14 +62,16 @@ class JaccardJoin:
             self._id.alias("doc_id"), _digest(self._text).alias("digest"), self._text.alias("text")
         ).where(F.col("doc_id").isNotNull())
         content = F.min(F.struct("digest", F.octet_length("text").alias("length"))).alias("content")
-        self._members = checkpoint(rows.groupBy("doc_id").agg(content).select("doc_id", "content.*"))
+        members = rows.groupBy("doc_id").agg(content).select("doc_id", "content.*")
+        self._members = checkpoint(members)
         self._texts = checkpoint(
             self._members.groupBy("digest", "length").agg(
                 F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")
             )
         )
         total_chars = self._texts.agg(F.sum("length")).first()[0] or 0
-        n_blocks = total_chars // block_chars + docs.sparkSession.sparkContext.defaultParallelism * 4
+        cores = docs.sparkSession.sparkContext.defaultParallelism
+        n_blocks = total_chars // block_chars + 4 * cores
         blocks = self._blocks(rows, n_blocks)
         self._sets = checkpoint(rare_first_sets(blocks, n_blocks, width, self._threshold))
 
@@ -101,9 +103,8 @@ class JaccardJoin:
     def survivors(self) -> DataFrame:
         """The input rows that stay when each component keeps one row, that of its smallest id."""
         kept = self.groups().where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-        rows = self._docs.select(
-            self._id.alias("doc_id"), _digest(self._text).alias("digest"), F.struct("*").alias("row")
-        )
+        names = (self._id.alias("doc_id"), _digest(self._text).alias("digest"))
+        rows = self._docs.select(*names, F.struct("*").alias("row"))
         place = F.row_number().over(Window.partitionBy("doc_id").orderBy("digest"))
         named = rows.join(kept, "doc_id", "left_semi").withColumn("place", place).where("place = 1")
         return named.select("row.*").union(self._docs.where(self._id.isNull()))
@@ -162,13 +163,17 @@ class JaccardJoin:
         )
         can_link = F.expr(
             """one.key = two.key AND one.smallest <= two.reach AND two.smallest <= one.reach
-            AND (one.tile < two.tile OR one.tile = two.tile AND size(one.texts) > 1)"""
+            AND (one.tile != two.tile OR size(one.texts) > 1)"""
         )
+        # The smaller text of a pair reaches at least its own size. That leaves out the many texts
+        # that share a long passage but have too much of their own to link with each other.
+        indexed = listings.where(F.col("smallest") <= F.col("reach"))
         texts = F.array_distinct(F.flatten(F.collect_set(F.array_union("one.texts", "two.texts"))))
+        tiles = ("one.tile", "two.tile")
         return (
-            listings.alias("one")
+            indexed.alias("one")
             .join(listings.alias("two"), can_link)
-            .groupBy(F.col("one.tile").alias("low"), F.col("two.tile").alias("high"))
+            .groupBy(F.least(*tiles).alias("low"), F.greatest(*tiles).alias("high"))
             .agg(texts.alias("texts"))
             .select("low", "high", F.explode("texts").alias("doc_id"))
         )

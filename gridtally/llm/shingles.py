@@ -85,7 +85,8 @@ def _block_sets(texts: pa.ChunkedArray, width: int) -> tuple[np.ndarray, np.ndar
 def _pack(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """Cut an array of numbers into binary cells."""
     bounds = pa.py_buffer((offsets * values.itemsize).astype(np.int32))
-    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, bounds, pa.py_buffer(values)])
+    buffers = [None, bounds, pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 
 def _unpack(cells: pa.ChunkedArray, kind: type) -> np.ndarray:
@@ -115,7 +116,8 @@ def _rate_bucket(asked: pa.Table) -> pa.Table:
     frequency = np.bincount(numbers, _unpack(asked["counts"], np.uint32))
     rarity = np.ceil(np.log2(frequency) * _STEPS_PER_DOUBLING).astype(np.uint8)
     offsets = offsets_of(pc.binary_length(asked["tags"]).to_numpy() // 4)
-    return asked.select(["block", "bucket"]).append_column("rarity", _pack(rarity[numbers], offsets))
+    answers = _pack(rarity[numbers], offsets)
+    return asked.select(["block", "bucket"]).append_column("rarity", answers)
 
 
 def _order_block(texts: pa.Table, answers: pa.Table, width: int, threshold: Fraction) -> pa.Table:
