@@ -15,6 +15,8 @@ from gridtally.llm.reply_trees import best_branches
 TURN_START = "<|im_start|>"
 TURN_END = "<|im_end|>"
 
+_PAGE_CHARS = 512
+
 
 def escape(text: Column) -> Column:
     """Put one more backslash wherever only backslashes, or nothing, lie between `<` and `|`."""
@@ -70,11 +72,14 @@ def parse_turns(formatted: Column | str) -> Column:
 def masked_texts(formatted: Column, loss_spans: Column) -> Column:
     """What lies under each span of the loss mask, unescaped."""
 
-    def cut(text: Column) -> Column:
+    def cut(pages: Column) -> Column:
         def under(span: Column) -> Column:
             start, end = span["start"].cast("int"), span["end"].cast("int")
-            return unescape(text.substr(start + 1, end - start))
+            numbers = F.sequence(*[F.floor(at / _PAGE_CHARS).cast("int") for at in (start, end)])
+            near = F.array_join(F.transform(numbers, lambda number: F.get(pages, number)), "")
+            return unescape(near.substr(start % _PAGE_CHARS + 1, end - start))
 
         return F.transform(loss_spans, under)
 
-    return let(formatted, cut)
+    # Finding a code point means counting from the start, so long texts are cut into pages first.
+    return let(F.regexp_extract_all(formatted, F.lit(f"(?s).{{1,{_PAGE_CHARS}}}"), 0), cut)
