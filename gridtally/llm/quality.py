@@ -6,9 +6,11 @@ Jensen-Shannon distance to the nearest of them. Only Spark SQL functions are use
 are read once.
 """
 
+import string
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,10 +26,16 @@ MAX_LANGUAGES = 1000
 
 _SPACE = r"\x20\x09-\x0D"
 _SYMBOLS = "#*$%&|<>"
+_CLOSING = ".,"
 _REPEAT_WINDOW = 5
 # Capitals, letters of scripts without case, digits and the punctuation of prose. The histogram
 # also has lower-case letters, white space and all the rest.
-_RARE_CLASSES = (r"\p{Lu}\p{Lt}", r"\p{Lo}\p{Lm}\p{M}", r"\p{N}", r""".,;:?'"()\p{Pd}\p{Pi}\p{Pf}""")
+_RARE_CLASSES = (
+    r"\p{Lu}\p{Lt}",
+    r"\p{Lo}\p{Lm}\p{M}",
+    r"\p{N}",
+    r""".,;:?'"()\p{Pd}\p{Pi}\p{Pf}""",
+)
 # Shares are pooled as whole numbers, so that references do not depend on the order of rows.
 _RESOLUTION = 10_000
 
@@ -113,12 +121,12 @@ def _profiles(docs: DataFrame, rules: QualityRules) -> DataFrame:
     parts = texts.select(
         "*",
         F.length("text").alias("n_chars"),
-        F.array_remove(F.split("text", f"[{_SPACE}]+"), "").alias("words"),
+        _words(F.col("text")).alias("words"),
         F.filter(F.split("text", "\n"), lambda line: line.rlike(f"[^{_SPACE}]")).alias("lines"),
-        # What is left of prose without these is short, and cheap to search again.
-        F.regexp_replace("text", rf"[\p{{Ll}}{_SPACE}]+", "").alias("rare"),
+        _rare_characters(F.col("text")).alias("rare"),
     )
-    measured = parts.withColumn("word_chars", F.length(F.concat_ws("", "words")).cast("long")).select(
+    word_chars = F.length(F.concat_ws("", "words")).cast("long")
+    measured = parts.withColumn("word_chars", word_chars).select(
         "row_key",
         "lang",
         F.size("words").cast("long").alias("n_words"),
@@ -127,12 +135,28 @@ def _profiles(docs: DataFrame, rules: QualityRules) -> DataFrame:
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         let(F.col("words"), _repeated_words).cast("long").alias("n_repeat_words"),
         _character_histogram("n_chars", "word_chars", "rare").alias("characters"),
-        _word_histogram(F.col("text"), rules.common_words).alias("common"),
+        _word_histogram("words", rules.common_words).alias("common"),
     )
     too_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     return measured.withColumn("base_failed", (F.col("n_words") < rules.min_words) | too_repetitive)
 
 
+def _words(text: Column) -> Column:
+    """Splitting at one fixed character takes half the time of splitting at a pattern."""
+    for space in "\t\n\v\f\r":
+        text = F.replace(text, F.lit(space), F.lit(" "))
+    return F.array_remove(F.split(text, " "), "")
+
+
+def _rare_characters(text: Column) -> Column:
+    """What is left without lower-case letters and white space, and so is cheap to search again.
+
+    Java matches listed characters by one table lookup, unlike ranges and classes, so they go first.
+    """
+    shorter = F.regexp_replace(text, f"[{string.ascii_lowercase} ]+", "")
+    return F.regexp_replace(shorter, rf"[\p{{Ll}}{_SPACE}]+", "")
+
+
 def _count_characters(text: Column, character_class: str) -> Column:
     return F.length(F.regexp_replace(text, f"[^{character_class}]+", ""))
 
@@ -142,14 +166,17 @@ def _total(numbers: Column, zero: int | float = 0) -> Column:
 
 
 def _repeated_words(words: Column) -> Column:
-    """How many words lie in a window that occurs more than once."""
+    """How many words lie in a window that occurs more than once, going by 64-bit hashes.
+
+    The last few windows are cut short, each to another length, and so equal no other.
+    """
 
-    def window_at(start: Column) -> Column:
-        return F.concat_ws(" ", *[F.get(words, start + step) for step in range(_REPEAT_WINDOW)])
+    def window_at(word: Column, at: Column) -> Column:
+        return F.xxhash64(word, *[F.get(words, at + step) for step in range(1, _REPEAT_WINDOW)])
 
     def repeated_starts(ordered: Column) -> Column:
         def equals_neighbour(entry: Column, index: Column) -> Column:
-            return entry["text"].isin(F.get(ordered, index - 1)["text"], F.get(ordered, index + 1)["text"])
+            return entry["hash"].isin([F.get(ordered, index + step)["hash"] for step in (-1, 1)])
 
         return F.sort_array(F.filter(ordered, equals_neighbour)["start"])
 
@@ -160,12 +187,12 @@ def _repeated_words(words: Column) -> Column:
         return _total(F.transform(starts, until_next))
 
     def count(windows: Column) -> Column:
-        placed = F.transform(windows, lambda text, at: F.struct(text.alias("text"), at.alias("start")))
+        starts = F.sequence(F.lit(1), F.size(windows))
+        placed = F.arrays_zip(windows.alias("hash"), starts.alias("start"))
         has_repeats = F.size(F.array_distinct(windows)) < F.size(windows)
         return F.when(has_repeats, let(let(F.sort_array(placed), repeated_starts), covered))
 
-    windows = F.transform(F.sequence(F.lit(0), F.size(words) - _REPEAT_WINDOW), window_at)
-    return F.coalesce(F.when(F.size(words) > _REPEAT_WINDOW, let(windows, count)), F.lit(0))
+    return F.coalesce(let(F.transform(words, window_at), count), F.lit(0))
 
 
 def _bin(number: Column, count: Column, total: Column) -> Column:
@@ -179,25 +206,34 @@ def _character_histogram(n_chars: str, word_chars: str, rare: str) -> Column:
         counts = F.concat(F.array(lower_case, space, F.length(rare) - _total(listed)), listed)
         return F.transform(counts, lambda count, number: _bin(number, count, F.col(n_chars)))
 
-    return let(F.array(*[_count_characters(F.col(rare), each) for each in _RARE_CLASSES]), histogram)
+    rare_counts = [_count_characters(F.col(rare), each) for each in _RARE_CLASSES]
+    return let(F.array(*rare_counts), histogram)
 
 
-def _word_histogram(text: Column, common_words: Sequence[str]) -> Column:
+def _word_histogram(words: str, common_words: Sequence[str]) -> Column:
     """Bin 0 holds all other words. Common words that the text lacks have no entry."""
-    listed = F.lit(list(common_words)).cast("array<string>")
+    listed, total = F.lit(list(common_words)).cast("array<string>"), F.size(words)
 
-    def histogram(words: Column) -> Column:
-        def bins(common: Column) -> Column:
-            def bin_of(word: Column) -> Column:
-                count = F.size(common) - F.size(F.array_remove(common, word))
-                return _bin(F.array_position(listed, word), count, F.size(words))
+    def histogram(common: Column) -> Column:
+        def bins(ends: Column) -> Column:
+            def bin_of(end: Column, index: Column) -> Column:
+                count = end - F.coalesce(F.get(ends, index - 1), F.lit(-1))
+                return _bin(F.array_position(listed, common[end]), count, total)
 
-            others = _bin(F.lit(0), F.size(words) - F.size(common), F.size(words))
-            return F.concat(F.array(others), F.transform(F.array_distinct(common), bin_of))
+            return F.transform(ends, bin_of)
 
-        return let(F.filter(words, lambda word: word.isin(*common_words)), bins)
+        def if_last_of_its_kind(word: Column, index: Column) -> Column:
+            return F.when(~word.eqNullSafe(F.get(common, index + 1)), index)
 
-    return let(F.array_remove(F.split(F.lower(text), r"\P{L}+"), ""), histogram)
+        ends = F.filter(F.transform(common, if_last_of_its_kind), lambda end: end.isNotNull())
+        return F.concat(F.array(_bin(F.lit(0), total - F.size(common), total)), let(ends, bins))
+
+    # Looking up every usual way to write them spares normalising all the other words.
+    ways = product(common_words, (str.lower, str.title), ("", *_CLOSING))
+    written = [case(word) + mark for word, case, mark in ways]
+    found = F.filter(words, lambda word: word.isin(written))
+    plain = F.transform(found, lambda word: F.lower(F.btrim(word, F.lit(_CLOSING))))
+    return let(F.sort_array(plain), histogram)
 
 
 def _fit(profiles: DataFrame, rules: QualityRules) -> list[LanguageReference]:
@@ -264,13 +300,14 @@ def _nearest(references: Sequence[LanguageReference]) -> Column:
     def compare(reference: LanguageReference) -> Column:
         characters = jensen_shannon(F.col("characters"), F.lit(list(reference.characters)))
         words = jensen_shannon(F.col("common"), F.lit(list(reference.words)))
+        lang = F.lit(reference.lang)
         return let(
             F.array(characters, words),
-            lambda both: F.struct(F.hypot(both[0], both[1]), F.lit(reference.lang), both[0], both[1]),
-        ).cast(shape)
+            lambda both: F.struct(F.hypot(both[0], both[1]), lang, both[0], both[1]),
+        )
 
-    shape = "struct<apart double, nearest_lang string, character_distance double, word_distance double>"
-    return F.array_min(F.array(*map(compare, references)).cast(f"array<{shape}>"))
+    fields = "apart double, nearest_lang string, character_distance double, word_distance double"
+    return F.array_min(F.array(*map(compare, references)).cast(f"array<struct<{fields}>>"))
 
 
 def _verdicts(
