@@ -79,13 +79,13 @@ def inspect_csv_files(spark: SparkSession, path: str) -> list[tuple[list[str], b
             F.monotonically_increasing_id().alias("place"),
             (F.col("_metadata.file_block_start") == 0).alias("in_first_split"),
             (line.contains('"') & (quotes % 2 == 1)).alias("is_unfinished"),
-            line,
+            F.xxhash64(line).alias("line"),
         )
     )
     kinds = (
         lines.groupBy("file_path")
         .agg(
-            F.min_by(line, F.when(F.col("in_first_split"), F.col("place"))).alias("header"),
+            F.min_by("line", F.when(F.col("in_first_split"), F.col("place"))).alias("header"),
             F.bool_or("is_unfinished").alias("multi_line"),
         )
         .groupBy("header", "multi_line")

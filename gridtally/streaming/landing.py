@@ -21,10 +21,10 @@ def read_landing(spark: SparkSession, folder: str, layout: Layout) -> DataFrame:
 def for_each_batch(
     stream: DataFrame, output_dir: str, job: str, apply: Callable[[DataFrame, int], None]
 ) -> DataStreamWriter:
-    """A writer that passes each batch's new or changed rows, and its number, to `apply`.
+    """A writer that passes each batch's rows, and its number, to `apply`.
 
     The batch is first written to the shared folder. `apply` can then read it several times
-    without touching the stream's state again, and its plans get real sizes and adaptive
+    without computing it again, and its plans get real sizes and adaptive
     execution, both of which a streaming query's own session lacks.
     """
     spark = stream.sparkSession
@@ -35,7 +35,7 @@ def for_each_batch(
             batch.write.parquet(path)
             apply(spark.read.schema(batch.schema.toDDL()).parquet(path), batch_id)
 
-    writer = stream.writeStream.outputMode("update").foreachBatch(apply_written)
+    writer = stream.writeStream.foreachBatch(apply_written)
     return writer.option("checkpointLocation", f"{output_dir}/_checkpoints/{job}")
 
 
