@@ -3,16 +3,18 @@
 import os
 import string
 from array import array
-from collections.abc import Callable, Iterable
-from functools import lru_cache, partial
-from itertools import islice
+from collections.abc import Callable
+from functools import partial, reduce
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import CharDelimiterSplit
 
 from gridtally.llm.tasks import offsets_of
+from gridtally.llm.words import mix
 
 
 def load_tokenizer(definition: bytes) -> Tokenizer:
@@ -31,36 +33,67 @@ def packed_ids(tokenizer: Tokenizer, text: str) -> bytes:
     return array("i", encoding.ids).tobytes()
 
 
+def as_strings(words: pa.Array) -> list[str]:
+    """What `to_pylist` gives, without its detour through an Arrow scalar for every word."""
+    return words.to_numpy(zero_copy_only=False).tolist()
+
+
+def unpack(packed: list[bytes]) -> pa.ListArray:
+    """Runs of packed 32-bit integers as an array of lists."""
+    offsets = offsets_of(np.fromiter(map(len, packed), np.int64)) // 4
+    return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(packed), np.int32))
+
+
 class WordEncoder:
-    """Encodes single words for a tokenizer that drops white space.
+    """Encodes separate words for a tokenizer that drops white space.
 
     Two thirds of the library's time go into normalising and splitting. For a word of ordinary
     letters and closing punctuation that only respells each letter, in a way which is learnt from
-    the tokenizer itself. Such a word goes straight to its model, and any other the whole way.
+    the tokenizer itself. If its model marks the ends of words, such words go straight to the
+    model, many in one call. Any other word goes the whole way.
     """
 
     # The Latin, Greek and Cyrillic blocks, whose letters never combine with each other.
     _ORDINARY = range(0x530)
+    _WORDS_AT_ONCE = 512
 
     def __init__(self, tokenizer: Tokenizer):
-        self._tokenizer, self._tokenize = tokenizer, tokenizer.model.tokenize
+        self._tokenizer = tokenizer
         self._whole = whole = partial(packed_ids, tokenizer)
         if whole(" \n") or not tokenizer.pre_tokenizer:
             raise ValueError("This tokenizer encodes white space, so it cannot work word by word")
-        self._closing = lru_cache(1024)(whole)
+        self._bare = Tokenizer(tokenizer.model)
+        self._bare.pre_tokenizer = CharDelimiterSplit(" ")
+        vocabulary = tokenizer.get_vocab()
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        if suffix := getattr(tokenizer.model, "end_of_word_suffix", None):
+            self._ends_word[[n for token, n in vocabulary.items() if token.endswith(suffix)]] = True
+
         self._marks = "".join(m for m in string.punctuation if whole(f"a{m}") == whole(f"a {m}"))
         self._spellings = {point: to for point in self._ORDINARY if (to := self._spell(chr(point)))}
-        self._letters = frozenset(map(chr, self._spellings))
+        self._letters = "".join(map(chr, self._spellings))
         added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-        if any(self._letters.issuperset(token.rstrip(self._marks)) for token in added):
-            self._letters = frozenset()
-
-    def __call__(self, word: str) -> bytes:
-        letters = word.rstrip(self._marks)
-        if not letters or not self._letters.issuperset(letters):
-            return self._whole(word)
-        ids = [token.id for token in self._tokenize(letters.translate(self._spellings))]
-        return array("i", ids).tobytes() + self._closing(word[len(letters) :])
+        if not all(token.rstrip(self._marks).strip(self._letters) for token in added):
+            self._letters = ""
+
+    def __call__(self, words: pa.Array) -> pa.ListArray:
+        letters, closing = pc.utf8_rtrim(words, self._marks), pc.utf8_ltrim(words, self._letters)
+        size, head, tail = (pc.binary_length(part).to_numpy() for part in (words, letters, closing))
+        is_ordinary = (head > 0) & (head + tail == size)
+        heads = self._encode_letters(as_strings(letters.filter(is_ordinary)))
+        rests = pc.if_else(is_ordinary, closing, words).dictionary_encode()
+        tails = unpack([*map(self._whole, rests.dictionary.to_pylist()), b""])
+
+        # Each word is two parts: its ordinary letters or nothing, and then the rest of it.
+        first = len(tails) - 1 + np.cumsum(is_ordinary) * is_ordinary
+        parts = pa.concat_arrays([tails, heads]).take(np.stack([first, rests.indices], 1).ravel())
+        return pa.ListArray.from_arrays(parts.offsets[::2], parts.values)
+
+    def _encode_letters(self, words: list[str]) -> pa.ListArray:
+        lines = (" ".join(some) for some in batched(words, self._WORDS_AT_ONCE))
+        packed = [packed_ids(self._bare, line.translate(self._spellings)) for line in lines]
+        ids = np.frombuffer(b"".join(packed), np.int32)
+        return pa.ListArray.from_arrays(np.flatnonzero(np.append(True, self._ends_word[ids])), ids)
 
     def _spell(self, letter: str) -> str | None:
         """What the model sees of a letter, if that is the same at both ends of an unsplit word."""
@@ -68,27 +101,31 @@ class WordEncoder:
         normal = normalizer.normalize_str(probe) if normalizer else probe
         seen = [part for part, _ in self._tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
         spelling = seen[0][: len(seen[0]) // 2]
-        return spelling if letter.isalpha() and seen == [f"{spelling}a{spelling}"] else None
+        if not letter.isalpha() or seen != [f"{spelling}a{spelling}"]:
+            return None
+        ends = self._ends_word[np.frombuffer(packed_ids(self._bare, seen[0]), np.int32)]
+        return spelling if np.flatnonzero(ends).tolist() == [len(ends) - 1] else None
 
 
 class WordMemo:
     """Encodes texts word by word, and remembers the words, most of which come again.
 
-    Memory is bounded by `capacity` words of at most `LONGEST` characters. When it is full the
-    later half goes, since frequent words tend to be met early.
+    Words and encodings lie in Arrow arrays, in the order in which they were met. A sorted index of
+    hashes proposes a row for a word, and comparing the words themselves decides. Between calls
+    the arrays hold at most `capacity` bytes. When they are full the later half goes, since
+    frequent words tend to be met early.
     """
 
-    LONGEST = 32
     # A slice's distinct words are looked up once, so larger slices need fewer lookups.
     SLICE_BYTES = 2 << 20
 
-    def __init__(
-        self, encode_words: Callable[[list[str]], Iterable[bytes]], capacity: int = 1_000_000
-    ):
-        """`encode_words` gives the encoding of each word as packed 32-bit integers."""
+    def __init__(self, encode_words: Callable[[pa.Array], pa.ListArray], capacity: int = 48 << 20):
+        """`encode_words` gives the encoding of each word as a list of 32-bit integers."""
         self._encode_words = encode_words
         self._capacity = capacity
-        self._known: dict[str, bytes] = {}
+        # Row 0 equals no word and has the largest hash, so that every search ends at a row.
+        self._words, self._encodings = pa.nulls(1, pa.string()), unpack([b""])
+        self._hashes, self._rows = ~np.zeros(1, np.uint64), np.zeros(1, np.int32)
 
     def encode(self, texts: list[str | None]) -> pa.ListArray:
         """The ids of each text's words, which single blanks separate. None has no words."""
@@ -99,22 +136,37 @@ class WordMemo:
     def encode_each(self, words: pa.Array) -> pa.ListArray:
         """The integers of each word."""
         coded = words.dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        return _unpack(self._look_up(distinct)).take(coded.indices)
-
-    def _look_up(self, words: list[str]) -> list[bytes]:
-        packed = list(map(self._known.get, words))
-        new = {word: place for place, word in enumerate(words) if packed[place] is None}
-        for (word, place), ids in zip(new.items(), self._encode_words(list(new)), strict=True):
-            packed[place] = ids
-            if len(word) <= self.LONGEST:
-                self._known[word] = ids
-        if len(self._known) > self._capacity:
-            self._known = dict(islice(self._known.items(), self._capacity // 2))
-        return packed
-
-
-def _unpack(packed: list[bytes]) -> pa.ListArray:
-    """Runs of packed 32-bit integers as an array of lists."""
-    offsets = offsets_of(np.fromiter(map(len, packed), np.int64)) // 4
-    return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(packed), np.int32))
+        return self._look_up(coded.dictionary).take(coded.indices)
+
+    def _look_up(self, words: pa.Array) -> pa.ListArray:
+        hashes = _hash_beginnings(words)
+        order = np.argsort(hashes)
+        places = np.searchsorted(self._hashes, hashes[order])
+        rows = np.empty(len(words), np.int32)
+        rows[order] = self._rows[places]
+        is_new = np.asarray(pc.not_equal(self._words.take(rows), words).fill_null(True))
+        if is_new.any():
+            new, added = words.filter(is_new), is_new[order]
+            rows[is_new] = len(self._words) + np.arange(len(new))
+            self._encodings = pa.concat_arrays([self._encodings, self._encode_words(new)])
+            self._words = pa.concat_arrays([self._words, new])
+            self._hashes = np.insert(self._hashes, places[added], hashes[order[added]])
+            self._rows = np.insert(self._rows, places[added], rows[order[added]])
+        found = self._encodings.take(rows)
+        self._forget_surplus()
+        return found
+
+    def _forget_surplus(self) -> None:
+        while len(self._words) > 1 and self._words.nbytes + self._encodings.nbytes > self._capacity:
+            half = np.arange(len(self._words) // 2)
+            self._words, self._encodings = self._words.take(half), self._encodings.take(half)
+            kept = self._rows < len(half)
+            self._hashes, self._rows = self._hashes[kept], self._rows[kept]
+
+
+def _hash_beginnings(words: pa.Array, width: int = 32) -> np.ndarray:
+    """A 64-bit hash of each word's first `width` bytes."""
+    beginnings = pc.binary_slice(words.view(pa.binary()), 0, width).view(pa.string())
+    padded = pc.ascii_rpad(beginnings, width, "\0").buffers()[2]
+    numbers = np.frombuffer(padded, np.uint64, len(words) * width // 8).reshape(-1, width // 8)
+    return reduce(lambda hashes, more: mix(hashes + more), numbers.T, np.uint64(0))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 from gridtally.llm.backtracking import BacktrackingEncoder
-from gridtally.llm.encoding import WordMemo
+from gridtally.llm.encoding import WordMemo, as_strings, unpack
 from gridtally.llm.tasks import PerWorker, map_texts, offsets_of, read_model, slices
 
 # Stands for a blank inside a piece.
@@ -112,11 +112,14 @@ class PieceCodec:
         self._is_control = np.array(kinds) == "CONTROL"
         self._starts_word = [piece in scores and piece[0] == MARK for piece, _, _ in pieces]
         self._encoder = BacktrackingEncoder(scores)
-        self._memo = WordMemo(lambda words: [self._encode_word(MARK + word) for word in words])
+        self._memo = WordMemo(self._encode_words)
 
     def encode(self, texts: list[str]) -> pa.ListArray:
         return self._memo.encode([_separate_words(text) if text else None for text in texts])
 
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        return unpack([self._encode_word(MARK + word) for word in as_strings(words)])
+
     def _encode_word(self, word: str) -> bytes:
         """A character that has no id of its own falls back on those of its bytes."""
         id_of = self._packed_ids.get

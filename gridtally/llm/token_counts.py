@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridtally.llm.encoding import WordMemo, load_tokenizer
+from gridtally.llm.encoding import WordMemo, as_strings, load_tokenizer, unpack
 from gridtally.llm.frames import whole_text
 from gridtally.llm.tasks import PerWorker, expand, offsets_of, read_model, text_slices
 
@@ -102,7 +102,7 @@ class SpanEncoder:
     def __init__(self, definition: bytes, by_word: bool):
         self._tokenizer = load_tokenizer(definition)
         self._tokenizer.encode_special_tokens = True
-        self._memo = WordMemo(self._encode_words, capacity=700_000) if by_word else None
+        self._memo = WordMemo(self._encode_words) if by_word else None
 
     def spans(self, texts: list[str]) -> np.ndarray:
         """Each token's start and end, with the texts laid end to end on one axis."""
@@ -122,8 +122,9 @@ class SpanEncoder:
         np.minimum(spans[:, 0], spans[:, 1] - 1, out=spans[:, 0])
         return spans
 
-    def _encode_words(self, words: list[str]) -> list[bytes]:
+    def _encode_words(self, new: pa.Array) -> pa.ListArray:
         """Words from the inside of a text can be strung together; first and last ones go alone."""
+        words = as_strings(new)
         inner = [word for word in words if word[0] == " " and not word[-1].isspace()]
         outer = [(word,) for word in set(words).difference(inner)]
         encoded = {}
@@ -133,7 +134,7 @@ class SpanEncoder:
             relative = spans - np.repeat(starts[:-1], np.diff(firsts))[:, None]
             packed = relative.astype(np.int32).tobytes()
             encoded.update(zip(some, [packed[a:b] for a, b in pairwise((firsts * 8).tolist())]))
-        return [encoded[word] for word in words]
+        return unpack([encoded[word] for word in words])
 
 
 def _cut_after_words(texts: list[str], origins: np.ndarray) -> tuple[pa.Array, np.ndarray]:

@@ -6,7 +6,6 @@ its tokens, and the ids and lengths of its documents.
 """
 
 from collections.abc import Callable, Iterator, Sequence
-from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -218,7 +217,7 @@ class _Encoder:
 
     def __init__(self, definition: bytes, by_word: bool):
         self._tokenizer = load_tokenizer(definition)
-        self._memo = WordMemo(partial(map, WordEncoder(self._tokenizer))) if by_word else None
+        self._memo = WordMemo(WordEncoder(self._tokenizer)) if by_word else None
 
     def encode_rows(self, batches: Iterator[pa.RecordBatch]) -> Iterator[_Encoded]:
         for batch in batches:

@@ -10,7 +10,7 @@ from sentencepiece import SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 from gridtally.llm.backtracking import BacktrackingEncoder
-from gridtally.llm.encoding import WordMemo
+from gridtally.llm.encoding import WordMemo, unpack
 from gridtally.llm.pieces import PieceCodec, decode_pieces, describe_model, encode_pieces
 from gridtally.llm.queries import PIECE_MODEL, piece_digests
 from gridtally.llm.tasks import tokenizer_file
@@ -68,9 +68,17 @@ def test_any_ids_decode_as_in_the_library(library, codec, ids):
     assert codec.decode(pa.array([ids], pa.list_(pa.int32()))).to_pylist() == [library.decode(ids)]
 
 
+def code_point_memo(asked: list[str], capacity: int) -> WordMemo:
+    def encode_words(new: pa.Array) -> pa.ListArray:
+        asked.extend(new.to_pylist())
+        return unpack([word.encode("utf-32-le") for word in new.to_pylist()])
+
+    return WordMemo(encode_words, capacity)
+
+
 def test_a_full_memo_forgets_words_without_changing_the_result():
     asked = []
-    memo = WordMemo(lambda new: asked.extend(new) or [word.encode("utf-32-le") for word in new], 4)
+    memo = code_point_memo(asked, capacity=100)
     words = ["a", "b", "c", "d", "e", "x" * 99]
     for _ in range(2):
         ids = memo.encode([None, " ".join(words)]).to_pylist()
@@ -78,6 +86,18 @@ def test_a_full_memo_forgets_words_without_changing_the_result():
     assert asked == words + words[2:]
 
 
+@settings(deadline=None)
+@given(
+    st.lists(st.lists(st.sampled_from([" ", "a", "\0", "é" * 16, "x" * 31, "😀"])).map("".join)),
+    st.sampled_from([0, 300, 1 << 20]),
+)
+def test_a_memo_tells_apart_words_that_hash_alike(texts, capacity):
+    memo = code_point_memo([], capacity)
+    assert memo.encode([]).to_pylist() == []
+    for text in texts * 2:
+        assert memo.encode([text]).to_pylist() == [list(map(ord, text.replace(" ", "")))]
+
+
 def test_odd_texts_and_ids(spark, library):
     path = tokenizer_file(PIECE_MODEL)
     encoded = documents(spark, ODD_TEXTS * 2).withColumn("ids", encode_pieces("text", path))

@@ -4,12 +4,13 @@ import zlib
 from itertools import accumulate
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, models, pre_tokenizers
 
-from gridtally.llm.encoding import WordEncoder, packed_ids
+from gridtally.llm.encoding import WordEncoder
 from gridtally.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER, store_tokens
 from gridtally.llm.tasks import tokenizer_file
 from gridtally.llm.token_store import TokenStore, write_token_store
@@ -43,21 +44,34 @@ def test_access_rank_and_select_equal_those_of_the_array(length, largest):
         assert matrix.locate(token_id, np.arange(len(places))).tolist() == places.tolist()
 
 
+def assert_encodes_alike(encode: WordEncoder, tokenizer: Tokenizer, words: list[str]) -> None:
+    expected = [tokenizer.encode(word, add_special_tokens=False).ids for word in words]
+    assert encode(pa.array(words, pa.string())).to_pylist() == expected
+
+
 def test_any_word_gets_the_ids_of_the_whole_tokenizer():
     tokenizer = Tokenizer.from_file(tokenizer_file(WORD_TOKENIZER))
     encode = WordEncoder(tokenizer)
     letters = st.characters(max_codepoint=0x600, categories=["L"])
+    stems = st.text(letters | st.sampled_from("ΣİeT's\u0301"))
 
     @settings(max_examples=500, deadline=None)
-    @given(st.text(letters | st.sampled_from("ΣİeT's\u0301")), st.text("'.,<|>!7", max_size=3))
-    def agrees(word, ending):
-        assert encode(word + ending) == packed_ids(tokenizer, word + ending)
+    @given(st.lists(st.tuples(stems, st.text("'.,<|>!7", max_size=3)).map("".join)))
+    def agrees(words):
+        assert_encodes_alike(encode, tokenizer, words)
 
     agrees()
-    for word in ("x<|endoftext|>", *(f"é{chr(point) * 2}," for point in range(0x600))):
-        assert encode(word) == packed_ids(tokenizer, word)
+    words = ["x<|endoftext|>", *(f"é{chr(point) * 2}," for point in range(0x600))]
+    assert_encodes_alike(encode, tokenizer, words)
     tokenizer.add_tokens(["tally"])
-    assert WordEncoder(tokenizer)("gridtally") == packed_ids(tokenizer, "gridtally")
+    assert_encodes_alike(WordEncoder(tokenizer), tokenizer, ["gridtally", "", "grid,"])
+
+
+def test_a_model_that_marks_no_word_ends_still_works_by_word():
+    vocabulary = {"?": 0, "a": 1, "##b": 2, ",": 3}
+    tokenizer = Tokenizer(models.WordPiece(vocabulary, unk_token="?"))
+    tokenizer.pre_tokenizer = pre_tokenizers.Whitespace()
+    assert_encodes_alike(WordEncoder(tokenizer), tokenizer, ["ab,", "", "b", "abb", "a,a"])
 
 
 @pytest.mark.parametrize("vocabulary, by_word", [(WORD_TOKENIZER, True), (BYTE_TOKENIZER, False)])
