@@ -6,9 +6,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Ways in which a hot key is split; adaptive execution splits further whatever is still too large.
-# A catalog has thousands of readings per row, so its copies stay small beside the readings.
 SALTS = 32
 
+# A key is hot if it holds more than this share of the rows, so there are at most a thousand.
+HOT_SHARE = 0.001
+
 # Lines of a file that are ordered together in one task.
 BLOCK_LINES = 4096
 
@@ -30,15 +32,26 @@ def join_lookup(
 ) -> DataFrame:
     """Join many rows to a much smaller table; `how` is `inner` or `left`.
 
-    The lookup is broadcast only while it is small enough. Beyond that it is copied once per
-    salt, and the rows of a key are dealt over the copies by `spread_by` and by the partition
-    they come from, which also spreads identical rows. Spark then chooses the kind of join.
+    The lookup is broadcast only while it is small enough. Beyond that, one pass over the rows'
+    keys finds the hot ones. Only their lookup rows are copied once per salt, and their rows are
+    dealt over the copies by `spread_by` and by the partition they come from, which also spreads
+    identical rows. Spark then chooses the kind of join.
     """
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(on), how)
-    copies = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    salted = rows.withColumn("salt", salt(spread_by, F.spark_partition_id()))
-    return salted.join(copies, [*on, "salt"], how).drop("salt")
+    # Equal numbers of different types have different hashes, so both sides use the rows' types.
+    key = F.xxhash64(*[F.col(name).try_cast(rows.schema[name].dataType) for name in on])
+    is_hot = _is_frequent(rows, key)
+    salts = F.sequence(F.lit(0), F.when(is_hot, SALTS - 1).otherwise(0))
+    dealt = F.when(is_hot, salt(spread_by, F.spark_partition_id())).otherwise(0)
+    copies = lookup.withColumn("salt", F.explode(salts))
+    return rows.withColumn("salt", dealt).join(copies, [*on, "salt"], how).drop("salt")
+
+
+def _is_frequent(rows: DataFrame, key: Column) -> Column:
+    """True for every `key` above `HOT_SHARE`, and for at most `1 / HOT_SHARE` keys in all."""
+    (frequent,) = rows.select(key.alias("key")).freqItems(["key"], HOT_SHARE).first()
+    return key.isin(frequent)
 
 
 def with_group_total(
@@ -76,9 +89,13 @@ def line_block(line: str) -> Column:
 
 
 def with_position(
-    rows: DataFrame, keys: Sequence[str], line: str, minima: Mapping[str, str] | None = None
+    rows: DataFrame,
+    keys: Sequence[str],
+    line: str,
+    minima: Mapping[str, str] | None = None,
+    then_by: Sequence[Column | str] = (),
 ) -> DataFrame:
-    """Number each group's rows from 1 in the order of the unique integer column `line`.
+    """Number each group's rows from 1 by the integer column `line`, and its ties by `then_by`.
 
     Rows are ordered block by block, and the blocks' sizes give the offsets, so only one row per
     block is ever gathered for a group. `minima` maps new names to columns whose group minimum
@@ -97,7 +114,7 @@ def with_position(
             *[F.min(name).over(group).alias(name) for name in minima],
         )
     )
-    in_block = F.row_number().over(Window.partitionBy(*block).orderBy(line))
+    in_block = F.row_number().over(Window.partitionBy(*block).orderBy(line, *then_by))
     return (
         blocked.join(offsets, block)
         .withColumn("position", F.col("offset") + in_block)

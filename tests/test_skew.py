@@ -11,6 +11,7 @@ from gridtally.operators.readings import fold_days, unfold_days
 from gridtally.operators.runs import line_runs
 from gridtally.operators.skew import (
     BLOCK_LINES,
+    HOT_SHARE,
     join_lookup,
     with_group_total,
     with_place,
@@ -35,6 +36,21 @@ def test_a_lookup_too_large_to_broadcast_spreads_a_hot_key(spark, configure):
         assert largest_share(joined) < 0.25
 
 
+def test_only_hot_keys_are_split_whatever_the_lookups_key_type(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    keys = "int(CASE WHEN id % 3 = 0 THEN 7 WHEN id % 10 > 0 THEN id % 10007 END) AS key"
+    rows = spark.range(90_000).selectExpr(keys, "id AS n")
+    lookup = spark.range(10_000).selectExpr("if(id = 0, 1e12, id)::long AS key", "id AS label")
+    joined = join_lookup(rows, lookup, ["key"], spread_by="n", how="left")
+    assert_same_rows(joined, rows.join(lookup, "key", "left"))
+
+    placed = joined.select("key", F.spark_partition_id().alias("task")).distinct()
+    split = {key for key, tasks in placed.groupBy("key").count().collect() if tasks > 1}
+    assert {7, None} <= split
+    assert len(split) <= 1 / HOT_SHARE
+    assert join_lookup(rows.where("n < 0"), lookup, ["key"], spread_by="n").isEmpty()
+
+
 def test_a_series_that_floods_the_feed_folds_to_a_row_per_day(spark):
     readings = spark.range(50_000).selectExpr(
         "if(id % 5 = 0, 'calm', 'flood') AS id",
@@ -56,6 +72,13 @@ def test_positions_of_one_huge_file_are_found_by_many_tasks(spark, configure):
     assert largest_share(numbered.where("position > 0")) < 0.25
 
 
+def test_positions_of_equal_lines_follow_the_tie_breakers(spark):
+    rows = spark.range(9000).selectExpr("0 AS file", "id div 3 * 5 AS line", "-id AS arrival")
+    plain = F.row_number().over(Window.partitionBy("file").orderBy("line", "arrival")).cast("long")
+    numbered = with_position(rows, ["file"], "line", then_by=["arrival"])
+    assert_same_rows(numbered, rows.withColumn("position", plain))
+
+
 def test_group_totals(spark):
     rows = spark.range(3000).selectExpr("least(id % 9, 3) AS key", "id AS n", "id AS total")
     plain = rows.withColumn("total", F.sum("n").over(Window.partitionBy("key")))
