@@ -32,16 +32,20 @@ def format_reply_trees(
     per_tree: int | None = 1,
     trained_roles: Sequence[str] = ("assistant",),
     train_on_end: bool = False,
+    part_turns: int = 1024,
 ) -> DataFrame:
     """A conversation for each of a tree's best paths, as `best_branches` chooses them.
 
     `formatted` is its text. `loss_spans` is the mask: the (start, end) in code points of each text
     of `trained_roles`, which with `train_on_end` takes in the closing marker. A null role or text
     is empty. Roles are percent-encoded, which leaves ordinary ones as they are.
+
+    No row gathers more than `part_turns` turns. A longer conversation goes on in further rows,
+    each with its own mask, and is their texts in the order of `part`, from 1 to `n_parts`.
     """
     head = F.concat(F.lit(TURN_START), F.url_encode(whole_text("role")), F.lit("\n"))
-    conversation = ["tree_id", "branch"]
-    so_far = Window.partitionBy(conversation).orderBy("position")
+    part = ["tree_id", "branch", "part"]
+    so_far = Window.partitionBy(part).orderBy("position")
     unmasked_tail = 1 if train_on_end else len(TURN_END) + 1
     span = F.struct(
         (F.col("end") - F.length("turn") + F.length(head)).alias("start"),
@@ -51,9 +55,11 @@ def format_reply_trees(
     spans = F.sort_array(F.collect_list(F.when(F.col("role").isin(*trained_roles), span)))
     return (
         best_branches(messages, per_tree)
+        .withColumn("part", F.ceil(F.col("position") / part_turns))
+        .withColumn("n_parts", F.ceil(F.col("n_turns") / part_turns))
         .withColumn("turn", F.concat(head, escape(whole_text("text")), F.lit(f"{TURN_END}\n")))
         .withColumn("end", F.sum(F.length("turn")).over(so_far))
-        .groupBy(*conversation, "leaf_id", "score")
+        .groupBy(*part, "n_parts", "leaf_id", "score")
         .agg(F.array_join(turns["turn"], "").alias("formatted"), spans.alias("loss_spans"))
     )
 

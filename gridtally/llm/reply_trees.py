@@ -10,26 +10,30 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridtally.llm.frames import stage, whole_text
+from gridtally.operators.skew import with_position
 
 _MESSAGE = ["tree_id", "message_id"]
+_PATH = ["tree_id", "branch", "leaf_id", "score", "n_turns"]
+_LAST_TURN = 2**63 - 1
 
 
 def thread_turns(turns: DataFrame) -> DataFrame:
     """Read `turns` (conv_id, turn, role, text) as trees in which each row answers the one before.
 
     Rows are ordered by turn, those without one last, and ties by role and text. Every row is a
-    message, even a repeated one. Other columns are ignored.
+    message, even a repeated one, unless it has no conv_id. Other columns are ignored. A very long
+    conversation is numbered by many tasks, a block of turns each.
     """
     rows = turns.select(
         F.col("conv_id").alias("tree_id"),
-        "turn",
+        F.coalesce(F.col("turn").cast("long"), F.lit(_LAST_TURN)).alias("turn"),
         whole_text("role").alias("role"),
         whole_text("text").alias("text"),
     )
-    in_order = Window.partitionBy("tree_id").orderBy(F.asc_nulls_last("turn"), "role", "text")
-    return rows.withColumn("message_id", F.row_number().over(in_order)).select(
-        *_MESSAGE,
-        F.nullif(F.col("message_id") - 1, F.lit(0)).alias("parent_id"),
+    return with_position(rows, ["tree_id"], "turn", then_by=["role", "text"]).select(
+        "tree_id",
+        F.col("position").alias("message_id"),
+        F.nullif(F.col("position") - 1, F.lit(0)).alias("parent_id"),
         "role",
         "text",
         F.lit(0.0).alias("score"),
@@ -40,8 +44,8 @@ def best_branches(messages: DataFrame, per_tree: int | None = 1) -> DataFrame:
     """The messages of each tree's best paths, a row per `branch` and `position`, both from 1.
 
     `messages` has tree_id, message_id, parent_id, role, text and score; other columns are ignored.
-    A path's `score` is the mean of its messages', with null and NaN as 0. Ties go to the longer
-    path, then to the smaller `leaf_id`. `per_tree=None` keeps every path.
+    A path's `score` is the mean over its `n_turns` messages, with null and NaN as 0. Ties go to
+    the longer path, then to the smaller `leaf_id`. `per_tree=None` keeps every path.
 
     A message whose parent is null or absent from its tree is a root. Of rows that repeat an id
     the one with the highest score counts, then the largest parent, role and text. Rows without a
@@ -64,6 +68,7 @@ def best_branches(messages: DataFrame, per_tree: int | None = 1) -> DataFrame:
             *_MESSAGE,
             F.col("message_id").alias("leaf_id"),
             (F.col("total") / F.col("length")).alias("score"),
+            F.col("length").alias("n_turns"),
             F.col("length").alias("position"),
         )
         .withColumn("branch", F.row_number().over(ranking))
@@ -74,7 +79,7 @@ def best_branches(messages: DataFrame, per_tree: int | None = 1) -> DataFrame:
     return (
         reduce(_add_ancestors, reversed(jumps), steps)
         .join(contents, _MESSAGE)
-        .select("tree_id", "branch", "leaf_id", "score", "position", "message_id", "role", "text")
+        .select(*_PATH, "position", "message_id", "role", "text")
     )
 
 
@@ -119,6 +124,6 @@ def _add_ancestors(steps: DataFrame, jumps: DataFrame) -> DataFrame:
     ancestor = F.struct(F.col("ancestor").alias("message_id"), position)
     return (
         steps.join(jumps, _MESSAGE, "left")
-        .select("tree_id", "branch", "leaf_id", "score", F.inline(F.array(own, ancestor)))
+        .select(*_PATH, F.inline(F.array(own, ancestor)))
         .where(F.col("message_id").isNotNull())
     )

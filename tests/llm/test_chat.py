@@ -92,6 +92,22 @@ def test_any_text_and_role_comes_back_and_forges_no_turn(spark):
         assert row.formatted.count(TURN_START) == row.formatted.count(TURN_END) == len(turns)
 
 
+def test_a_long_conversation_goes_on_in_bounded_parts(spark):
+    turns = [("assistant" if n % 2 else "user", f"é{n}") for n in range(14)]
+    rows = [(1, 1500 * n - 4000, *turn) for n, turn in enumerate(turns)]
+    rows += [(2, 0, "user", "hi"), (None, 0, "user", "no conversation")]
+    messages = thread_turns(spark.createDataFrame(rows[::-1], TURNS))
+    *long, short = sorted(format_reply_trees(messages, part_turns=5).collect())
+
+    assert (short.tree_id, short.part, short.n_parts) == (2, 1, 1)
+    sizes = [(row.part, row.n_parts, row.formatted.count(TURN_START)) for row in long]
+    assert sizes == [(1, 3, 5), (2, 3, 5), (3, 3, 4)]
+    whole = "".join(f"{TURN_START}{role}\n{text}{TURN_END}\n" for role, text in turns)
+    assert "".join(row.formatted for row in long) == whole
+    masked = [row.formatted[start:end] for row in long for start, end in row.loss_spans]
+    assert masked == [text for role, text in turns if role == "assistant"]
+
+
 def test_every_row_of_a_flat_conversation_is_a_turn(spark):
     rows = [(1, None, "user", "last"), (1, 7, "user", "b"), *[(1, 7, "user", "a")] * 2]
     found = rows_of(
