@@ -60,10 +60,9 @@ def best_branches(messages: DataFrame, per_tree: int | None = 1) -> DataFrame:
 
     nodes = stage(distinct(), "reply-nodes")
     paths, jumps = _climb(nodes)
-    answered = nodes.select("tree_id", F.col("parent_id").alias("message_id")).distinct()
     ranking = Window.partitionBy("tree_id").orderBy(F.desc("score"), F.desc("position"), "leaf_id")
     steps = (
-        paths.join(answered, _MESSAGE, "left_anti")
+        paths.where(F.col("answered").isNull())
         .select(
             *_MESSAGE,
             F.col("message_id").alias("leaf_id"),
@@ -86,13 +85,20 @@ def best_branches(messages: DataFrame, per_tree: int | None = 1) -> DataFrame:
 def _climb(nodes: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
     """The `length` and `total` score of each message's path from its root, and the jump tables.
 
-    Table k pairs a message with its `ancestor` 2**k steps up, if it has one.
+    `answered` is null for a leaf. Table k pairs a message with its `ancestor` 2**k steps up, if it
+    has one.
     """
     parents = nodes.select(
         "tree_id", F.col("message_id").alias("parent_id"), F.col("message_id").alias("ancestor")
     )
-    level = nodes.join(parents, ["tree_id", "parent_id"], "left").select(
-        *_MESSAGE, "ancestor", F.lit(1).cast("long").alias("length"), F.col("score").alias("total")
+    answered = nodes.select(
+        "tree_id", F.col("parent_id").alias("message_id"), F.lit(True).alias("answered")
+    )
+    own = (F.lit(1).cast("long").alias("length"), F.col("score").alias("total"))
+    level = (
+        nodes.join(answered.distinct(), _MESSAGE, "left")
+        .join(parents, ["tree_id", "parent_id"], "left")
+        .select(*_MESSAGE, "answered", "ancestor", *own)
     )
     arrived, jumps, n_climbing = [], [], None
     while True:
@@ -111,6 +117,7 @@ def _climb(nodes: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
         )
         level = climbing.join(above, ["tree_id", "ancestor"]).select(
             *_MESSAGE,
+            "answered",
             "above.ancestor",
             (F.col("length") + F.col("above.length")).alias("length"),
             (F.col("total") + F.col("above.total")).alias("total"),
