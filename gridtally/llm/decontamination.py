@@ -36,8 +36,9 @@ _Choice = Callable[[int, np.ndarray, np.ndarray], np.ndarray]
 class MatchRules:
     """When a stretch of a document counts as a benchmark item.
 
-    Windows have `window` tokens, at least `min_literals` of them outside slots; a shorter item is
-    one window. Windows line up if at most `max_gap` tokens were added or dropped between them.
+    Windows have `window` tokens; a shorter item is one window. A window matches word for word, or
+    with other values if it lies in a matching stretch that has `min_literals` words outside slots.
+    Windows line up if at most `max_gap` tokens were added or dropped between them.
     Together they must cover `min_tokens` of the item's tokens or the share `min_coverage` of them.
     At least `min_consistency` of the slots must be refilled consistently: the same value always by
     the same value, and different names by different names.
@@ -59,9 +60,9 @@ def find_benchmark_items(
     `coverage` is the share of the item that its best occurrence covers, `consistency` the share
     of consistent slots there, and `changed_slots` the number that hold another value.
 
-    Null and empty texts match nothing, nor does an item with fewer than `min_literals` words
-    outside slots. Rows that share an id, null included, are searched separately and reported
-    together. Other columns are ignored.
+    Null and empty texts match nothing, nor does an item of fewer than `min_literals` words. One
+    with fewer than that outside slots matches only with its own values. Rows that share an id, null
+    included, are searched separately and reported together. Other columns are ignored.
     """
     items = stage(_item_windows(benchmark, rules), "benchmark-windows")
     own = [name for name in items.columns if name != "window"]
@@ -112,7 +113,7 @@ def drop_contaminated(
     return docs.join(found, docs["doc_id"].eqNullSafe(found["doc_id"]), "left_anti")
 
 
-def _windows(texts: DataFrame, widths: list[int], min_literals: int, choose: _Choice) -> DataFrame:
+def _windows(texts: DataFrame, widths: list[int], rules: MatchRules, choose: _Choice) -> DataFrame:
     """The chosen windows of `texts` (id, text). `source` tells texts apart that share an id."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,7 +122,8 @@ def _windows(texts: DataFrame, widths: list[int], min_literals: int, choose: _Ch
                 templates = Templates(batch["text"][part].to_pylist())
                 lengths = np.diff(templates.offsets)
                 for width in widths:
-                    starts, hashes = templates.windows(width, min_literals)
+                    widen = width == rules.window
+                    starts, hashes = templates.windows(width, rules.min_literals, widen)
                     chosen = choose(width, hashes, lengths[templates.owner[starts]])
                     starts, owners = starts[chosen], templates.owner[starts[chosen]]
                     tokens = (starts[:, None] + np.arange(width)).ravel()
@@ -151,8 +153,8 @@ def _item_windows(benchmark: DataFrame, rules: MatchRules) -> DataFrame:
     full = rules.window
     return _windows(
         texts.distinct(),
-        list(range(max(rules.min_literals, 1), full + 1)),
-        rules.min_literals,
+        list(range(1, full + 1)),
+        rules,
         lambda width, _, lengths: np.minimum(lengths, full) == width,
     )
 
@@ -176,7 +178,7 @@ def _document_windows(docs: DataFrame, items: DataFrame, rules: MatchRules) -> D
         return np.flatnonzero(np.bitwise_and.reduce(probes) & 1)
 
     texts = docs.select(F.col("doc_id").alias("id"), whole_text("text").alias("text"))
-    return _windows(texts, widths, rules.min_literals, may_match)
+    return _windows(texts, widths, rules, may_match)
 
 
 def _occurrences(hits: DataFrame, rules: MatchRules) -> DataFrame:

@@ -4,7 +4,17 @@ import numpy as np
 
 from gridtally.llm.languages import COMMON_WORDS
 from gridtally.llm.tasks import offsets_of
-from gridtally.llm.words import DIGIT, LOWER, UPPER, Lexicon, Words, hash_runs, hash_windows, mix
+from gridtally.llm.words import (
+    DIGIT,
+    LOWER,
+    UPPER,
+    Lexicon,
+    Words,
+    hash_runs,
+    hash_spans,
+    hash_windows,
+    mix,
+)
 
 LITERAL, NUMBER, NAME, UNIT = range(4)
 
@@ -56,12 +66,46 @@ class Templates:
         self.values = hash_runs(words.hashes, starts)
         self.owner = words.owner[starts]
         self.offsets = np.searchsorted(starts, words.offsets)
+        self._first_words = np.append(starts, len(words))
+
+    def windows(self, width: int, min_literals: int, widen: bool) -> tuple[np.ndarray, np.ndarray]:
+        """The first token and the hash of each window, once for every hash that it has.
 
-    def windows(self, width: int, min_literals: int) -> tuple[np.ndarray, np.ndarray]:
-        """The first token and the hash of each window that has enough words besides its slots."""
+        A window with `min_literals` words besides its slots is hashed as a template. Any other
+        would fit too many texts that way. It is hashed with its values, if it has that many words
+        in all, and with `widen` also as a part of the longer templates around it.
+        """
         is_literal = self.kinds == LITERAL
-        hashes = hash_windows(np.where(is_literal, self.values, mix(self.kinds)), width)
+        tokens = np.where(is_literal, self.values, mix(self.kinds))
+        hashes = hash_windows(tokens, width)
         literals = offsets_of(is_literal)
         telling = literals[width:] - literals[: len(hashes)] >= min_literals
-        starts = np.flatnonzero(telling & (self.owner[: len(hashes)] == self.owner[width - 1 :]))
-        return starts, hashes[starts]
+        in_one_text = self.owner[: len(hashes)] == self.owner[width - 1 :]
+        plain, dense = np.flatnonzero(in_one_text & telling), np.flatnonzero(in_one_text & ~telling)
+        found = [(plain, hashes[plain])]
+        if len(dense):
+            n_words = self._first_words[dense + width] - self._first_words[dense]
+            exact = dense[n_words >= min_literals]
+            found.append((exact, hash_windows(self.values, width)[exact]))
+            if widen:
+                found.append(self._widened(tokens, dense, width, min_literals))
+        return tuple(map(np.concatenate, zip(*found)))
+
+    def _widened(
+        self, tokens: np.ndarray, starts: np.ndarray, width: int, min_literals: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Hash each window with every shortest stretch around it that has enough literals.
+
+        The literals it lacks may lie on either side, since a copy can begin and end anywhere.
+        """
+        places = np.flatnonzero(self.kinds == LITERAL)
+        first, beyond = np.searchsorted(places, (starts, starts + width))
+        lowest = first[:, None] - np.arange(min_literals + 1)
+        highest = lowest + min_literals - 1
+        fits = (lowest >= 0) & (highest >= beyond[:, None] - 1) & (highest < len(places))
+        starts = np.repeat(starts, fits.sum(axis=1))
+        left = np.minimum(starts, places[lowest[fits]])
+        right = np.maximum(starts + width, places[highest[fits]] + 1)
+        hashes = hash_spans(tokens, left, right) ^ mix(starts - left)
+        in_one_text = self.owner[left] == self.owner[right - 1]
+        return starts[in_one_text], hashes[in_one_text]

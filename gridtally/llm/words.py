@@ -44,6 +44,14 @@ def hash_windows(hashes: np.ndarray, width: int) -> np.ndarray:
     return mix(combined)
 
 
+def hash_spans(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each span of hashes, in linear time however much the spans overlap."""
+    powers = np.cumprod(np.full(len(hashes), _STEP))
+    inverses = np.cumprod(np.full(len(hashes), pow(int(_STEP), -1, 1 << 64), np.uint64))
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(hashes * powers)))
+    return mix((sums[ends] - sums[starts]) * inverses[starts])
+
+
 def fold_alphanumeric(character: str) -> str:
     """Words are runs of letters, digits, accents and underscores, compared without case."""
     in_word = character == "_" or unicodedata.category(character)[0] in "LMN"

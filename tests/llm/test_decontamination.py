@@ -16,6 +16,7 @@ QUESTION = (
 )
 ORIGINAL = QUESTION.format("Anna", "Ben", "Anna", "Ben", "3 km", "5 kg")
 SHORT = "What is the capital of Peru?"
+ONLY_SLOTS = "1 km 2 kg Al 3 km 4 kg Bo 5 km 6 kg Cy 7 km"
 
 CONTAMINATED = {
     "verbatim": ORIGINAL,
@@ -29,6 +30,7 @@ CONTAMINATED = {
     "twice, differently": f"{QUESTION.format(*'Al Bo Al Bo 1m 2g'.split())} {prose(20, 4)} "
     + QUESTION.format("Bo", "Cy", "Bo", "Cy", "7 m", "8 g"),
     "a short item": SHORT.replace("Peru", "New Zealand"),
+    "only slots, verbatim": ONLY_SLOTS,
 }
 CLEAN = {
     "names swapped half-way": QUESTION.format("Kim", "Lee", "Lee", "Kim", "4 km", "6 kg"),
@@ -36,15 +38,13 @@ CLEAN = {
     "numbers where names were": QUESTION.format(1, 2, 1, 2, "Rome", "Oslo"),
     "a short excerpt": "of apples back home while Ben rests. How far did",
     "the same words in another order": " ".join(sorted(ORIGINAL.split())),
-    "only slots": "1 km 2 kg Al 3 km 4 kg Bo 5 km 6 kg Cy 7 km",
+    "only slots, other values": "9 km 8 kg Al 7 km 6 kg Ed 5 km 4 kg Jo 3 km",
 }
 
 
 @pytest.fixture
 def benchmark(spark):
-    items = [
-        (1, ORIGINAL), (1, ORIGINAL), (2, SHORT), (3, None), (4, ""), (None, CLEAN["only slots"])
-    ]
+    items = [(1, ORIGINAL), (1, ORIGINAL), (2, SHORT), (3, None), (4, ""), (None, ONLY_SLOTS)]
     return spark.createDataFrame(items, "item_id long, text string")
 
 
@@ -63,6 +63,34 @@ def test_items_are_found_however_full_the_filter_is(spark, benchmark, monkeypatc
     assert {tuple(row.item_ids) for row in found.values()} == {()}
 
 
+def test_items_dense_in_slots_are_covered_whole(spark):
+    refilled = {
+        "Anna ran 5 km on Monday, 7 km on Tuesday and 9 km on Friday. How far did she run?": (
+            "Mia ran 2 m on Sunday, 4 m on Monday and 6 m on Tuesday. How far did she run?"
+        ),
+        "Tom has 3 kg, Ann has 5 kg and Bob has 7 kg. What is the total?": (
+            "Ed has 1 g, Jo has 20 g and Cy has 4.5 g. What is the total?"
+        ),
+        "add up Tom 1 kg, Ann 2 kg, Bob 3 kg, Eve 4 kg, Ida 5 kg by hand": (
+            "add up Ed 9 m, Jo 8 m, Cy 7 m, Bo 6 m, Li 5 m by hand"
+        ),
+    }
+    few_literals = {
+        "Tom 3 kg, Ann 5 kg, Bob 7 kg": "Ed 1 kg, Jo 2 kg, Cy 4 kg",
+        "sort 5 3 8 1 9 2 7": "sort 4 6",
+    }
+    items = refilled | few_literals
+    rows = list(enumerate([*items, "5 kg"]))
+    benchmark = spark.createDataFrame(rows, "item_id long, text string")
+    texts = [f"{prose(50, 1)} {copy} so {prose(50, 2)}" for copy in (*items, *items.values())]
+    found = by_id(flag_contaminated(documents(spark, texts), benchmark))
+    assert [found[key][2:] for key in sorted(found)] == [
+        *[([item], 1.0, False) for item in range(len(items))],
+        *[([item], 1.0, True) for item in range(len(refilled))],
+        *[([], 0.0, False)] * len(few_literals),
+    ]
+
+
 def test_dropping_keeps_all_columns_and_repeated_clean_rows(spark, benchmark):
     docs = documents(
         spark, [ORIGINAL, ORIGINAL, SHORT, "fine", "fine", None], [1, 1, None, 2, 2, 3]
