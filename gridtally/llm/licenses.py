@@ -33,7 +33,7 @@ _WORD = r"\p{L}+|\p{N}+"
 # Between paragraphs, also those of a comment block; between lines; between sentences.
 _BREAKS = (r"\n[^\p{L}\p{N}\n]*+\n", r"\n", r"(?<=[.!?])\s++(?!\d)")
 
-_TEMPLATES = "array<struct<license string, bigrams array<string>>>"
+_TEMPLATES = "array<struct<license string, bigrams array<string>, needed int, reach int>>"
 
 
 def scan_licenses(
@@ -46,10 +46,12 @@ def scan_licenses(
     """A row per row of `docs`: its best `license`, that match's `dice`, and all `licenses` found.
 
     `templates` are (licence, text). A document's passages are its whole text, its paragraphs, its
-    lines and its sentences, so a notice is found in a long text and a full licence in a file of
-    its own. Each passage counts for the template it resembles most, if the coefficient reaches
-    `threshold`. The document's best match is the one that shares most bigrams. Ties go to the
-    first licence by name.
+    lines and its sentences. Each counts for the template it resembles most, if the coefficient
+    reaches `threshold`. Each template is also compared with the runs of words that are up to
+    `2 / threshold - 1` times as long as itself, so a notice is found inside a sentence and a
+    licence of many paragraphs inside a long text. Of runs that mostly overlap, the one that clears
+    the threshold by most bigrams counts. The document's best match is the one that shares most
+    bigrams. Ties go to the first licence by name.
 
     Without a match, as for a null or empty text, `license` and `dice` are null and `licenses` is
     empty. Rows are scanned independently, whether or not their ids are null or repeated. Other
@@ -57,17 +59,21 @@ def scan_licenses(
     """
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1")
-    limit = Fraction(threshold).limit_denominator(1000)
-    prepared = _prepare(docs.sparkSession, templates)
+    limit = max(Fraction(threshold).limit_denominator(1000), Fraction(1, 1000))
+    prepared = _prepare(docs.sparkSession, templates, limit)
     anchors = _anchors(prepared, limit)
     constants = F.from_json(F.lit(json.dumps(prepared)), _TEMPLATES)
+    listed = sorted({bigram for template in prepared for bigram in template["bigrams"]})
 
     def matches(text: Column) -> Column:
-        def per_passage(known: Column) -> Column:
-            return F.transform(_passages(text), lambda passage: _best_match(passage, known, limit))
+        def compare(known: Column) -> Column:
+            return F.concat(
+                F.transform(_passages(text), lambda passage: _best_match(passage, known, limit)),
+                let(_word_pairs(text), lambda pairs: _run_matches(pairs, known, listed, limit)),
+            )
 
         could_match = F.exists(_raw_words(F.lower(text)), lambda word: word.isin(anchors))
-        found = F.filter(let(constants, per_passage), lambda match: match.isNotNull())
+        found = F.filter(let(constants, compare), lambda match: match.isNotNull())
         return F.when(could_match, found).otherwise(F.array())
 
     # Behind a generator, a later filter cannot copy the scan into its condition.
@@ -89,6 +95,10 @@ def scan_licenses(
 
 def word_bigrams(text: Column) -> Column:
     """The distinct pairs of neighbouring words, after what may vary in a notice is evened out."""
+    return F.array_distinct(_word_pairs(text))
+
+
+def _word_pairs(text: Column) -> Column:
     spellings = F.create_map(*[F.lit(word) for pair in _SPELLINGS.items() for word in pair])
     raw = _raw_words(F.regexp_replace(F.lower(text), _VARYING, " "))
     words = F.transform(
@@ -99,7 +109,7 @@ def word_bigrams(text: Column) -> Column:
     def pairs(words: Column) -> Column:
         blank = F.lit(" ")
         joined = F.transform(words, lambda word, at: F.concat(word, blank, F.get(words, at + 1)))
-        return F.array_distinct(F.filter(joined, lambda pair: pair.isNotNull()))
+        return F.filter(joined, lambda pair: pair.isNotNull())
 
     return let(words, pairs)
 
@@ -112,6 +122,11 @@ def _passages(text: Column) -> Column:
     return F.array_distinct(F.concat(F.array(text), *[F.split(text, at) for at in _BREAKS]))
 
 
+def _part(array: Column, start: Column, end: Column) -> Column:
+    """A non-empty range of an array. Inside a lambda, `slice` would copy the whole array first."""
+    return F.transform(F.sequence(start, end - 1), lambda at: array[at])
+
+
 def _best_match(passage: Column, templates: Column, limit: Fraction) -> Column:
     """The (license, dice, shared) of the passage's closest template, or null."""
 
@@ -138,11 +153,132 @@ def _best_match(passage: Column, templates: Column, limit: Fraction) -> Column:
     return let(word_bigrams(passage), best)
 
 
-def _prepare(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> list[dict]:
-    """The templates' bigrams, made by the very expression that is applied to the documents."""
+def _run_matches(pairs: Column, templates: Column, listed: list[str], limit: Fraction) -> Column:
+    """The (license, dice, shared) of the runs of `pairs`. `listed` are all templates' bigrams."""
+
+    def search(places: Column) -> Column:
+        def runs_of(template: Column) -> Column:
+            own = F.filter(places, lambda at: F.array_contains(template["bigrams"], pairs[at]))
+            starts = let(own, lambda hits: _run_starts(pairs, hits, template))
+            return F.transform(starts, lambda start: _best_run(pairs, start, template, limit))
+
+        possible = F.filter(templates, lambda template: template["needed"] <= F.size(places))
+        return F.filter(F.flatten(F.transform(possible, runs_of)), lambda run: run["deficit"] <= 0)
+
+    marked = F.transform(pairs, lambda pair, at: F.when(pair.isin(listed), at))
+    runs = let(F.filter(marked, lambda at: at.isNotNull()), search)
+    return let(F.sort_array(runs), _without_overlaps)["match"]
+
+
+def _run_starts(pairs: Column, hits: Column, template: Column) -> Column:
+    """The `hits`, places of the template's bigrams, at which a best run can begin.
+
+    Enough hits must follow within reach. A run that begins right after a hit does no worse by
+    taking it in, unless it is at its full length already.
+    """
+
+    def may_begin(at: Column, index: Column) -> Column:
+        last = at + template["reach"] - 1
+        follows_hit = F.get(hits, index - 1).eqNullSafe(at - 1)
+        may_be_full = F.array_contains(template["bigrams"], F.get(pairs, last))
+        return (F.get(hits, index + template["needed"] - 1) <= last) & (~follows_hit | may_be_full)
+
+    return F.filter(hits, may_begin)
+
+
+def _best_run(pairs: Column, start: Column, template: Column, limit: Fraction) -> Column:
+    """The (start, end, deficit, match) of the run from `start` that is least short of the limit.
+
+    A run smaller than the template counts one more bigram, for the word at which the text departs
+    from it. A notice of another version would otherwise match by stopping before the number.
+    """
+    window = _part(pairs, start, F.least(start + template["reach"], F.size(pairs)))
+    own = F.size(template["bigrams"])
+
+    def scored(size: Column, shared: Column) -> Column:
+        sizes = (size + (size < own).cast("int") + own).cast("long")
+        deficit = sizes * limit.numerator - shared.cast("long") * 2 * limit.denominator
+        return F.struct(deficit.alias("deficit"), sizes.alias("sizes"), shared.alias("shared"))
+
+    def state(size: Column, shared: Column, best: Column) -> Column:
+        return F.struct(size.alias("size"), shared.alias("shared"), best.alias("best"))
+
+    def search(common: Column) -> Column:
+        # Both the distinct and the common bigrams are in the order of their first occurrence.
+        def extend(run: Column, bigram: Column) -> Column:
+            size, shared, best = run["size"] + 1, run["shared"], run["best"]
+            with_hit = state(size, shared + 1, F.least(best, scored(size, shared + 1)))
+            is_hit = bigram == F.get(common, shared)
+            return F.when(is_hit, with_hit).otherwise(state(size, shared, best))
+
+        def finish(run: Column) -> Column:
+            deficit, sizes, shared = (run["best"][name] for name in ("deficit", "sizes", "shared"))
+            end = start + F.array_position(window, F.get(common, shared - 1))
+            name, dice = template["license"], 2 * shared / sizes
+            match = F.struct(name.alias("license"), dice.alias("dice"), shared.alias("shared"))
+            fields = {"start": start, "end": end, "deficit": deficit, "match": match}
+            return F.struct(*[value.alias(field) for field, value in fields.items()])
+
+        empty = state(F.lit(0), F.lit(0), scored(F.lit(0), F.lit(0)))
+        return F.aggregate(F.array_distinct(window), empty, extend, finish)
+
+    return let(F.array_intersect(window, template["bigrams"]), search)
+
+
+def _without_overlaps(runs: Column) -> Column:
+    """Of `runs`, which are sorted by start, those that no better one that is kept mostly overlaps.
+
+    Related licences share most of their wording, and only the closest is meant. Each chain of
+    overlapping runs is settled apart, so that many notices in one text do not take quadratic time.
+    """
+
+    def ranked(run: Column) -> Column:
+        match = run["match"]
+        return F.struct(run["deficit"], -match["dice"], match["license"], run.alias("run"))
+
+    def admit(kept: Column, run: Column) -> Column:
+        def overlaps(other: Column) -> Column:
+            both = F.least(run["end"], other["end"]) - F.greatest(run["start"], other["start"])
+            return 2 * both > F.least(run["end"] - run["start"], other["end"] - other["start"])
+
+        return F.when(F.exists(kept, overlaps), kept).otherwise(F.array_append(kept, run))
+
+    def chain_starts(ends: Column) -> Column:
+        def if_first(run: Column, index: Column) -> Column:
+            return F.when((index == 0) | (run["start"] >= F.get(ends, index - 1)), index)
+
+        return F.filter(F.transform(runs, if_first), lambda index: index.isNotNull())
+
+    def settle(firsts: Column) -> Column:
+        def winners(first: Column, index: Column) -> Column:
+            chain = _part(runs, first, F.coalesce(F.get(firsts, index + 1), F.size(runs)))
+            best_first = F.sort_array(F.transform(chain, ranked))["run"]
+            return let(best_first, lambda each: F.aggregate(each, F.array(each[0]), admit))
+
+        return F.flatten(F.transform(firsts, winners))
+
+    return let(let(F.sort_array(runs["end"]), chain_starts), settle)
+
+
+def _prepare(
+    spark: SparkSession, templates: Sequence[tuple[str, str]], limit: Fraction
+) -> list[dict]:
+    """The templates' bigrams, made by the very expression that is applied to the documents.
+
+    A match shares at least `needed` of them, and a run is at most `reach` pairs of words long.
+    """
     texts = F.lit([text for _, text in templates]).cast("array<string>")
-    sets = spark.range(1).select(F.transform(texts, word_bigrams)).first()[0]
-    return [{"license": name, "bigrams": own} for (name, _), own in zip(templates, sets) if own]
+    lists = spark.range(1).select(F.transform(texts, _word_pairs)).first()[0]
+    return [
+        {
+            "license": name,
+            "bigrams": list(dict.fromkeys(pairs)),
+            "needed": math.ceil(len(set(pairs)) * limit / (2 - limit)),
+            "reach": math.floor(len(pairs) * (2 - limit) / limit),
+        }
+        for (name, _), pairs in zip(templates, lists)
+        if pairs
+    ]
 
 
 def _anchors(templates: list[dict], limit: Fraction) -> list[str]:
@@ -154,6 +290,6 @@ def _anchors(templates: list[dict], limit: Fraction) -> list[str]:
     anchors = set()
     for template in templates:
         words = [max(bigram.split(" "), key=len) for bigram in template["bigrams"]]
-        may_lack = len(words) - math.ceil(len(words) * limit / (2 - limit))
+        may_lack = len(words) - template["needed"]
         anchors.update(sorted(words, key=len, reverse=True)[: may_lack + 1])
     return sorted(anchors | {variant for variant, word in _SPELLINGS.items() if word in anchors})

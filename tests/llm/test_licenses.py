@@ -1,6 +1,9 @@
-"""Licence scans, by hand and against comparing every passage with every template."""
+"""Licence scans, by hand and against comparing every passage and run with every template."""
 
 import random
+import re
+from fractions import Fraction
+from itertools import combinations
 
 import pytest
 
@@ -43,11 +46,45 @@ def test_notices_are_found_through_their_variations(spark):
     assert {row[1:3] for row in found.values() if not row.licenses} == {(None, None)}
 
 
+def test_licences_are_found_across_paragraphs_and_inside_sentences(spark):
+    full = dict(TEMPLATES)
+    two, three = (re.sub(r"\n(?=\d\.)", "\n\n", full[f"BSD-{n}-Clause"]) for n in (2, 3))
+    notice = "This project is licensed under the {} - see the LICENSE file for details."
+    verbatim = {
+        three: ["BSD-3-Clause"],
+        f"{two}\n\nAsk for specific prior written permission.": ["BSD-2-Clause"],
+        f"{two}\n\n{three}\n\n{full['MIT']}": ["BSD-2-Clause", "BSD-3-Clause", "MIT"],
+        notice.format("MIT License"): ["MIT"],
+        notice.format("CC BY-NC 4.0") * 2000: ["CC-BY-NC-4.0"],
+    }
+    # The added clause is made up.
+    cases = verbatim | {
+        three.replace("\n\n2.", f"\n\n{prose(60, 5)}\n\n2."): ["BSD-3-Clause"],
+        notice.format("Mozilla Public License, version 1.1"): [],
+    }
+    texts = [f"{prose(300, 1)}\n\n{case}\n\n{prose(1800, 2)}" for case in cases]
+    found = by_id(scan_licenses(documents(spark, texts)))
+    assert [found[key].licenses for key in sorted(found)] == list(cases.values())
+    assert {found[key].dice for key in range(len(verbatim))} == {1.0}
+
+
 @pytest.mark.parametrize("threshold", [0.5, 0.8])
 def test_pruning_loses_no_match(spark, threshold):
     def bigrams(words: list[str]) -> set:
         return set(zip(words, words[1:]))
 
+    def best_run(words: list[str]) -> list[tuple]:
+        limit, runs = Fraction(str(threshold)), []
+        for start, last in combinations(range(len(words)), 2):
+            run = bigrams(words[start : last + 1])
+            for name, of in templates.items():
+                wanted = bigrams(of)
+                shared, sizes = len(run & wanted), len(run) + (len(run) < len(wanted)) + len(wanted)
+                dice = 2 * shared / sizes
+                if dice >= threshold and last - start <= (len(of) - 1) * (2 / limit - 1):
+                    runs.append((limit * sizes - 2 * shared, -dice, name, -shared))
+        return [(shared, dice, name) for _, dice, name, shared in sorted(runs)[:1]]
+
     chance, vocabulary = random.Random(3), ["k" * length for length in range(1, 150)]
     templates = {f"T{size:02}": chance.choices(vocabulary, k=size) for size in range(2, 30, 3)}
     templates["T99"] = templates["T05"]
@@ -62,7 +99,10 @@ def test_pruning_loses_no_match(spark, threshold):
         }
         best = max(scores, key=scores.get)
         passages.append(" ".join(words))
-        match = (best, scores[best]) if scores[best] >= threshold else (None, None)
+        matches = best_run(words)
+        if scores[best] >= threshold:
+            matches.append((-len(own & bigrams(templates[best])), -scores[best], best))
+        match = (min(matches)[2], -min(matches)[1]) if matches else (None, None)
         expected.append((number, *match))
     given = [(name, " ".join(words)) for name, words in templates.items()]
     found = scan_licenses(documents(spark, passages), given, threshold)
