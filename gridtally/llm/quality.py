@@ -10,7 +10,6 @@ import string
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,7 +25,6 @@ MAX_LANGUAGES = 1000
 
 _SPACE = r"\x20\x09-\x0D"
 _SYMBOLS = "#*$%&|<>"
-_CLOSING = ".,"
 _REPEAT_WINDOW = 5
 # Capitals, letters of scripts without case, digits and the punctuation of prose. The histogram
 # also has lower-case letters, white space and all the rest.
@@ -122,6 +120,7 @@ def _profiles(docs: DataFrame, rules: QualityRules) -> DataFrame:
         "*",
         F.length("text").alias("n_chars"),
         _words(F.col("text")).alias("words"),
+        _letter_runs(F.col("text")).alias("letter_runs"),
         F.filter(F.split("text", "\n"), lambda line: line.rlike(f"[^{_SPACE}]")).alias("lines"),
         _rare_characters(F.col("text")).alias("rare"),
     )
@@ -135,7 +134,7 @@ def _profiles(docs: DataFrame, rules: QualityRules) -> DataFrame:
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         let(F.col("words"), _repeated_words).cast("long").alias("n_repeat_words"),
         _character_histogram("n_chars", "word_chars", "rare").alias("characters"),
-        _word_histogram("words", rules.common_words).alias("common"),
+        _word_histogram("letter_runs", rules.common_words).alias("common"),
     )
     too_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     return measured.withColumn("base_failed", (F.col("n_words") < rules.min_words) | too_repetitive)
@@ -148,6 +147,11 @@ def _words(text: Column) -> Column:
     return F.array_remove(F.split(text, " "), "")
 
 
+def _letter_runs(text: Column) -> Column:
+    """The words as they are looked up: in lower case, and parted by whatever is not a letter."""
+    return F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}+"), 0)
+
+
 def _rare_characters(text: Column) -> Column:
     """What is left without lower-case letters and white space, and so is cheap to search again.
 
@@ -228,12 +232,8 @@ def _word_histogram(words: str, common_words: Sequence[str]) -> Column:
         ends = F.filter(F.transform(common, if_last_of_its_kind), lambda end: end.isNotNull())
         return F.concat(F.array(_bin(F.lit(0), total - F.size(common), total)), let(ends, bins))
 
-    # Looking up every usual way to write them spares normalising all the other words.
-    ways = product(common_words, (str.lower, str.title), ("", *_CLOSING))
-    written = [case(word) + mark for word, case, mark in ways]
-    found = F.filter(words, lambda word: word.isin(written))
-    plain = F.transform(found, lambda word: F.lower(F.btrim(word, F.lit(_CLOSING))))
-    return let(F.sort_array(plain), histogram)
+    found = F.filter(words, lambda word: word.isin(*common_words))
+    return let(F.sort_array(found), histogram)
 
 
 def _fit(profiles: DataFrame, rules: QualityRules) -> list[LanguageReference]:

@@ -86,6 +86,15 @@ def test_each_histogram_and_each_guard_decides_a_case(spark, references):
     assert not any(row.base_failed for row in found.values())
 
 
+def test_common_words_count_in_any_case_and_beside_any_punctuation(spark, references):
+    words = prose(200, 50).split()
+    forms = ["{}", '"{}"', "({})", "{}?!", "{};", "{}:", "«{}»", "¿{}..."]
+    texts = [" ".join(map(form.format, words)) for form in forms]
+    texts += [" ".join(words).upper(), "—".join(words), "/".join(words)]
+    found = by_id(score_quality(documents(spark, texts), references=references))
+    assert {row.word_distance for row in found.values()} == {found[0].word_distance}
+
+
 def test_filtering_keeps_columns_and_judges_rows_that_share_an_id_apart(spark, references):
     good = prose(100, 60)
     docs = documents(spark, [good, good, good.upper(), good, None], [1, 1, 1, None, None])
