@@ -7,7 +7,9 @@ mention reaches every other, and a name that recurs closes a loop.
 
 Most words are fixed as ordinary, which cuts the chain there. A word is left to the model if it
 follows a cue, is the mailbox of an address or looks like a key; if it resembles such a word; or
-if it is a capitalised neighbour of one of these, or resembles that.
+if it is a capitalised neighbour of one of these, or resembles that. Where training texts annotate
+a word without such evidence, every word of its sort is left to that model too, such as every
+capitalised word that is not listed.
 """
 
 from collections.abc import Sequence
@@ -44,15 +46,17 @@ _LEXICON = Lexicon(
 
 _LOWER, _TITLE, _CAPITALS, _NUMBER, _LONG_NUMBER, _MIXED, _LOWER_KEY, _KEY = range(_N_SHAPES := 8)
 _TIGHT, _BLANK, _AT, _ASSIGN, _NEWLINE, _STOP, _COMMA = range(_N_GAPS := 7)
-_OUTSIDE, _MAILBOX, _IN_PATTERN = range(3)
+_OUTSIDE, _MAILBOX, _IN_PATTERN = range(_N_PLACES := 3)
 _JOINED, _PARTED, _EQUAL, _SIMILAR = range(_N_EDGE_KINDS := 4)
 
 _CUE_REACH = 3
 _KEY_LENGTH = 16
 _STEM_LENGTH = 5
+# The first feature of a word without evidence is its sort: its shape, and whether it is listed.
+_SORTS = _N_PLACES * _N_SHAPES + np.arange(2 * _N_SHAPES)
 # The number of values of each feature that `WordGraph._features` gives.
 _FEATURE_SIZES = (
-    3 * _N_SHAPES,
+    _N_PLACES * _N_SHAPES + len(_SORTS),
     _N_SHAPES * _N_GAPS,
     _N_CLASSES * _N_GAPS,
     _N_CLASSES * _N_SHAPES,
@@ -63,9 +67,12 @@ _FEATURE_SIZES = (
 
 
 class WordGraph:
-    """The open words of several texts and the edges among them; no edge leaves its text."""
+    """The open words of several texts and the edges among them; no edge leaves its text.
 
-    def __init__(self, texts: list[str], patterns: Sequence[list[Span]]):
+    Words of the given `sorts` are open even without evidence.
+    """
+
+    def __init__(self, texts: list[str], patterns: Sequence[list[Span]], sorts: Sequence[int] = ()):
         self._words = words = Words(texts)
         self._n_texts = len(texts)
         self._classes = _LEXICON.classify(words.hashes)
@@ -78,18 +85,29 @@ class WordGraph:
                     mailbox = words.touching(owner, start, texts[owner].index("@", start))
                     self._places[mailbox] = _MAILBOX
         seeds = self._seeds()
-        self._nodes = self._open_words(seeds)
+        self._nodes = self._evident = self._open_words(seeds)
+        if len(sorts):
+            outside = np.flatnonzero(self._places == _OUTSIDE)
+            self._nodes = np.union1d(self._evident, outside[np.isin(self._sorts(outside), sorts)])
         edges = zip(self._chain_edges(), self._skip_edges(np.isin(self._nodes, seeds)))
         self.graph = Graph(self._features(), *map(np.concatenate, edges))
 
     def labels_of(self, annotations: Sequence[list[Span]]) -> np.ndarray:
         """The nodes' labels by annotated spans. Kinds that the model does not have are ignored."""
+        return self._word_labels(annotations)[self._nodes]
+
+    def missing_sorts(self, annotations: Sequence[list[Span]]) -> np.ndarray:
+        """The sorts of the annotated words that are neither nodes nor part of a pattern match."""
+        annotated = np.flatnonzero(self._word_labels(annotations) * (self._places == _OUTSIDE))
+        return np.unique(self._sorts(np.setdiff1d(annotated, self._nodes)))
+
+    def _word_labels(self, annotations: Sequence[list[Span]]) -> np.ndarray:
         labels = np.zeros(len(self._words), np.intp)
         for owner, spans in enumerate(annotations):
             for kind, start, end in spans:
                 if kind in LABELS:
                     labels[self._words.touching(owner, start, end)] = LABELS.index(kind)
-        return labels[self._nodes]
+        return labels
 
     def spans_of(self, labels: np.ndarray) -> list[list[Span]]:
         """Each text's labelled words outside the patterns, with joined neighbours as one span."""
@@ -118,6 +136,9 @@ class WordGraph:
         }
         return np.select(list(rules.values()), list(rules), _LOWER)
 
+    def _sorts(self, words: np.ndarray) -> np.ndarray:
+        return _SORTS[(self._classes[words] > 0) * _N_SHAPES + self._shapes(words)]
+
     def _gaps(self, words: np.ndarray) -> np.ndarray:
         """What stands before each word. A text begins as a line does."""
         has = self._traits[words - 1]
@@ -197,8 +218,9 @@ class WordGraph:
             for back in range(1, _CUE_REACH + 1)
         )
         after_capitalised = (self._shapes(nodes - 1) == _TITLE) & (gap <= _BLANK)
+        is_evident = np.isin(nodes, self._evident)
         features = (
-            self._places[nodes] * _N_SHAPES + shape,
+            np.where(is_evident, self._places[nodes] * _N_SHAPES + shape, self._sorts(nodes)),
             shape * _N_GAPS + gap,
             one_back * _N_GAPS + gap,
             one_back * _N_SHAPES + shape,
@@ -211,16 +233,18 @@ class WordGraph:
 
 def train_tagger(examples: Sequence[tuple[str, list[Span]]]) -> RandomField:
     """Fit the field to texts with annotated spans. What they do not show stays ordinary."""
-    texts = [text for text, _ in examples]
-    words = WordGraph(texts, [pattern_spans(text) for text in texts])
+    texts, annotations = [text for text, _ in examples], [spans for _, spans in examples]
+    patterns = [pattern_spans(text) for text in texts]
+    words = WordGraph(texts, patterns, WordGraph(texts, patterns).missing_sorts(annotations))
     node_weights = np.zeros((sum(_FEATURE_SIZES), len(LABELS)))
     agreeing = np.stack([np.eye(len(LABELS)) * (kind != _PARTED) for kind in range(_N_EDGE_KINDS)])
-    labels = words.labels_of([spans for _, spans in examples])
+    labels = words.labels_of(annotations)
     return train_field(words.graph, labels, RandomField(node_weights, agreeing))
 
 
 def tag(field: RandomField, texts: list[str], patterns: Sequence[list[Span]]) -> list[list[Span]]:
     """The spans that the model adds to each text's pattern matches."""
-    words = WordGraph(texts, patterns)
+    # The weights of a sort stay zero unless its words were open in training.
+    words = WordGraph(texts, patterns, _SORTS[field.node_weights[_SORTS].any(axis=1)])
     beliefs, _ = field.beliefs(words.graph)
     return words.spans_of(beliefs.argmax(axis=1))

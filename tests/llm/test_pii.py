@@ -14,7 +14,7 @@ from gridtally.llm.pii_examples import made_up_examples
 from gridtally.llm.pii_patterns import PATTERN_KINDS, pattern_spans
 from gridtally.llm.queries import personal_data
 from gridtally.llm.random_field import Graph, RandomField
-from gridtally.llm.skip_chain import tag
+from gridtally.llm.skip_chain import tag, train_tagger
 from tests.comparison import plan_of
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose, sample_texts
 
@@ -127,6 +127,21 @@ def test_a_tagger_is_fitted_on_a_bounded_sample_of_labelled_rows(spark):
     assert tagged("ask Mrs. Lindqvist now", fit_tagger(labelled.limit(0))) == []
 
 
+@pytest.mark.parametrize(
+    "kind, seen, unseen",
+    [("name", "Varga", "Lindqvist"), ("name", "Will", "Al"), ("username", "jo_doe77", "kim_4")],
+)
+def test_a_tagger_learns_from_annotations_that_have_no_cue(kind, seen, unseen):
+    examples = []
+    for seed in range(40):
+        before = f"{prose(30, seed)} "
+        span = (kind, len(before), len(before) + len(seen))
+        examples.append((f"{before}{seen} spoke. {prose(30, seed + 40)}", [span]))
+    text = f"Yesterday we met {unseen} there. The printers work. Nobody minds."
+    assert tagged(text, train_tagger(examples)) == [(kind, unseen)]
+    assert tagged(text) == []
+
+
 def test_redaction_and_odd_texts(spark):
     private = "😀 1.2.3.4@example.org, +1 (555) 010-0199 or 4111-1111-1111-1111; ask Mr. Varga"
     docs = documents(spark, [private, private, *ODD_TEXTS], [None, None, *range(len(ODD_TEXTS))])
