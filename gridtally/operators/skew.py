@@ -20,11 +20,19 @@ def salt(*spread_by: Column | str) -> Column:
     return F.pmod(F.xxhash64(*spread_by), F.lit(SALTS)).cast("int")
 
 
+def broadcast_limit(rows: DataFrame) -> int:
+    """The session's `spark.sql.autoBroadcastJoinThreshold`; negative if it wants no broadcasts."""
+    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's size estimate, which for a plain scan is the size of its files."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size estimate is within `spark.sql.autoBroadcastJoinThreshold`."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) <= limit
+    return estimated_bytes(rows) <= broadcast_limit(rows)
 
 
 def join_lookup(

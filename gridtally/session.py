@@ -2,14 +2,24 @@
 
 import sys
 import tempfile
+import threading
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+
+# Enough for every domain and month of a reporting window. Spark sorts whatever goes beyond it.
+_OPEN_FILES = 80
+
+# A session is listed once for each running write that has borrowed the setting.
+_borrowers: list[SparkSession] = []
+_borrowers_lock = threading.Lock()
 
 # Runtime settings that suit these jobs. No result depends on any of them.
 TUNING = {
@@ -51,6 +61,26 @@ def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
     return unset
 
 
+@contextmanager
+def unsorted_writes(spark: SparkSession) -> Iterator[None]:
+    """Let a task keep a file open per partition, instead of sorting and spilling all its rows.
+
+    A session that has its own opinion keeps it. Any other is as before once its last write ends.
+    """
+    with _borrowers_lock:
+        borrows = spark in _borrowers or set_defaults(spark, {OPEN_FILES_SETTING: str(_OPEN_FILES)})
+        if borrows:
+            _borrowers.append(spark)
+    try:
+        yield
+    finally:
+        with _borrowers_lock:
+            if borrows:
+                _borrowers.remove(spark)
+                if spark not in _borrowers:
+                    spark.conf.unset(OPEN_FILES_SETTING)
+
+
 def shared_root(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named in `spark.checkpoint.dir`.
 

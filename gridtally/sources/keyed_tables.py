@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from gridtally.operators.sieve import sift
+from gridtally.session import unsorted_writes
 from gridtally.sources.files import Location
 from gridtally.sources.tables import BUCKET, Partitioning, default_buckets
 
@@ -72,7 +74,7 @@ class KeyedTable:
     def read_matching(self, keys: DataFrame) -> DataFrame:
         """The rows that equal a row of `keys` in those key columns that `keys` has."""
         names = [name for name in self.key if name in keys.columns]
-        return _match(self.read_around(keys), keys.select(names).distinct(), "left_semi")
+        return _match(self.read_around(keys), keys.select(names), "left_semi")
 
     def upsert(
         self, rows: DataFrame, removed: DataFrame | None = None, note: str | None = None
@@ -125,7 +127,8 @@ class KeyedTable:
         segment = f"{_SEGMENT}=v{self._version['number'] + 1:09d}-{uuid.uuid4().hex[:12]}"
         target = self.location / segment
         arranged = self._partitioning.arrange(rows)
-        arranged.write.parquet(target.path, partitionBy=self._partitioning.columns)
+        with unsorted_writes(rows.sparkSession):
+            arranged.write.parquet(target.path, partitionBy=self._partitioning.columns)
         return {partition: [segment] for partition in target.names(self._partition_pattern())}
 
     def _publish(self, version: dict, segments: dict[str, list[str]]) -> None:
@@ -149,7 +152,7 @@ class KeyedTable:
         return ranked.where(F.col(_SEGMENT) == 1).drop(_SEGMENT)
 
     def _resolve(self, segments: dict[str, list[str]]) -> DataFrame:
-        """Only the changes are ranked, so small ones leave the first segments unshuffled."""
+        """Only the changes are ranked, and rows that they leave alone are not shuffled."""
         rows = self._scan(_folders(segments, slice(1))).drop(_SEGMENT)
         if any(len(own) > 1 for own in segments.values()):
             changes = self._latest_changes(segments)
@@ -180,6 +183,9 @@ def _folders(segments: dict[str, list[str]], which: slice = slice(None)) -> list
 
 def _match(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     """A semi or anti join on all columns of `keys`, in which null equals null."""
+    candidates, others = sift(rows, keys)
     wanted = keys.toDF(*[f"wanted_{name}" for name in keys.columns])
     equal = [F.expr(f"`{name}` <=> `wanted_{name}`") for name in keys.columns]
-    return rows.join(wanted, equal, how)
+    if how == "left_semi":
+        return candidates.join(wanted.distinct(), equal, how)
+    return candidates.join(wanted, equal, how).unionByName(others)

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from gridtally.session import unsorted_writes
 from gridtally.sources.files import Location
 
 BUCKET = "bucket"
@@ -39,9 +40,12 @@ class Partitioning:
     def arrange(self, rows: DataFrame) -> DataFrame:
         """Gather the many partitions of a bucketed table into few files each.
 
-        Unlike a repartition, a rebalance splits a large partition over several tasks.
+        Unlike a repartition, a rebalance splits a large partition over several tasks. With one
+        bucket there are so few partitions that each task writes its rows from where they are.
         """
-        return self._bucketed(rows).hint("rebalance", *self.columns) if self.bucket_by else rows
+        rows = self._bucketed(rows)
+        has_many = self.bucket_by and self.buckets > 1
+        return rows.hint("rebalance", *self.columns) if has_many else rows
 
     def around(self, keys: DataFrame) -> Column:
         """Whether a stored row is in a partition that `keys` fall into, as far as they tell.
@@ -119,7 +123,8 @@ class Table:
             raise FileExistsError(f"{self.location.path} holds files that are not this table's")
         self._notes.make_folder()
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", mode)
-        writer.parquet(self.location.path, partitionBy=self._partitioning.columns or None)
+        with unsorted_writes(rows.sparkSession):
+            writer.parquet(self.location.path, partitionBy=self._partitioning.columns or None)
         if not self.exists():
             description = {"schema": rows.schema.jsonValue(), "buckets": self._partitioning.buckets}
             self._description.write_line(json.dumps(description))
