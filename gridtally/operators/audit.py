@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from gridtally.functions.cells import is_missing, read_number, read_time
 from gridtally.functions.local_time import TimeRange
-from gridtally.operators.readings import fold_days, parse_cells
+from gridtally.operators.readings import fold_days, hourly_counts, parse_cells
 from gridtally.operators.reshape import union_all
 from gridtally.operators.revisions import index_hours
 from gridtally.sources.layouts import Domain
@@ -42,11 +42,10 @@ def tally_days(observations: DataFrame, domain: Domain, window: TimeRange) -> Da
         _flaw("time", "time_text", TIME), _outside(window), _flaw("value", "value_text", "value")
     )
     cells = parse_cells(observations, domain).withColumn("flaw", flaw)
-    counts = ", ".join(f"count(if(hour = {hour}, 1, null))" for hour in range(24))
     return fold_days(
         cells.withColumn(TIME, F.when(F.isnull("flaw"), F.col(TIME))),
         ["id", "flaw"],
-        F.expr(f"array({counts})").alias("counts"),
+        hourly_counts().alias("counts"),
         F.expr("bit_or(shiftleft(1, hour))").alias("present"),
         F.count("*").alias("n_rows"),
     )

@@ -58,6 +58,12 @@ def largest_per_instant(readings: DataFrame, series: Sequence[str] = ("domain",
     return unfold_days(fold_days(readings, series))
 
 
+def counted_per_instant(readings: DataFrame, series: Sequence[str] = ("domain", "id")) -> DataFrame:
+    """`largest_per_instant` with the number of `readings` behind each value."""
+    days = fold_days(readings, series, hourly_counts().alias("readings"))
+    return unfold_days(days, "readings")
+
+
 def with_day(rows: DataFrame) -> DataFrame:
     """Add the instant's `hour` of the UTC day, and the `day_start` that many hours before it."""
     hours = rows.withColumn("hour", (epoch_hour() % 24).cast("int"))
@@ -75,11 +81,21 @@ def fold_days(readings: DataFrame, series: Sequence[str], *more: Column) -> Data
     return days.agg(F.expr(f"array({largest})").alias("values"), *more)
 
 
-def unfold_days(days: DataFrame) -> DataFrame:
-    """The rows of `fold_days` as a row per instant with a value again."""
-    kept = days.drop("day_start", "values").columns
+def hourly_counts() -> Column:
+    """An aggregate for `fold_days`: the number of rows in each of the day's 24 hours."""
+    counts = ", ".join(f"count(if(hour = {hour}, 1, null))" for hour in range(24))
+    return F.expr(f"array({counts})")
+
+
+def unfold_days(days: DataFrame, *hourly: str) -> DataFrame:
+    """The rows of `fold_days` as a row per instant with a value again.
+
+    `hourly` names further arrays that have an element per hour.
+    """
+    kept = days.drop("day_start", "values", *hourly).columns
+    own = [F.get(name, "hour").alias(name) for name in hourly]
     return (
         days.select("*", F.posexplode("values").alias("hour", "value"))
         .where(F.col("value").isNotNull())
-        .select(*kept, add_hours("day_start", F.col("hour")).alias(TIME), "value")
+        .select(*kept, add_hours("day_start", F.col("hour")).alias(TIME), "value", *own)
     )

@@ -8,10 +8,15 @@ from pyspark.sql import functions as F
 
 from gridtally.functions.local_time import Instant, month_end, reporting_window
 from gridtally.operators import corrections, deliveries
-from gridtally.operators.readings import is_reading, largest_per_instant, rejection_reason
+from gridtally.operators.readings import (
+    counted_per_instant,
+    is_reading,
+    largest_per_instant,
+    rejection_reason,
+)
 from gridtally.operators.reshape import union_all
 from gridtally.plans.views import Views
-from gridtally.session import checkpoint, new_folder, run_together, shared_root
+from gridtally.session import checkpoint, new_folder, run_together, shared_root, unsorted_writes
 from gridtally.sources.files import Location
 from gridtally.sources.keyed_tables import KeyedTable
 from gridtally.sources.layouts import DOMAINS, INBOX, Domain
@@ -60,13 +65,10 @@ def _load_cells(cells: DataFrame, store: Table, rejected: Table) -> None:
     texts = {name: F.when(~is_reading(), F.col(name)) for name in ("time_text", "value_text")}
     sorted_out = cells.withColumns({**texts, "reason": rejection_reason()})
     with Location(spark, shared_root(spark)).workspace("cells") as scratch:
-        sorted_out.write.parquet((scratch / "rows").path, partitionBy="reason")
+        with unsorted_writes(spark):
+            sorted_out.write.parquet((scratch / "rows").path, partitionBy="reason")
         parsed = spark.read.schema(sorted_out.schema).parquet((scratch / "rows").path)
-        values = (
-            parsed.where(F.isnull("reason"))
-            .groupBy(*SERIES_HOUR)
-            .agg(F.max("value").alias("value"), F.count("*").alias("readings"))
-        )
+        values = counted_per_instant(parsed.where(F.isnull("reason")))
         run_together(
             lambda: store.replace(values.withColumn(MONTH, month_end())),
             lambda: rejected.replace(parsed.where(F.isnotnull("reason")).drop(TIME, "value")),

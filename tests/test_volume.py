@@ -88,3 +88,7 @@ def test_overlapping_writes_leave_the_session_as_it_was(spark, configure):
 
 def test_corrections_do_not_shuffle_the_store(shuffled_per_reading):
     assert shuffled_per_reading("upsert_series_corrections") < 0.25
+
+
+def test_a_load_counts_its_readings_by_the_day(shuffled_per_reading):
+    assert shuffled_per_reading("load_series_store") < 0.25
