@@ -99,3 +99,26 @@ def unfold_days(days: DataFrame, *hourly: str) -> DataFrame:
         .where(F.col("value").isNotNull())
         .select(*kept, add_hours("day_start", F.col("hour")).alias(TIME), "value", *own)
     )
+
+
+def crowded_instants(readings: DataFrame) -> DataFrame:
+    """Every `id` and instant that has several readings, and a few that have only one.
+
+    A series' day is reduced to a count and two bit masks of its hours. Those tell which hours
+    came twice; of a day in which any hour came more often, all are listed.
+    """
+    days = with_day(readings).groupBy("id", "day_start")
+    masks = days.agg(
+        F.count("*").alias("readings"),
+        F.expr("bit_or(shiftleft(1, hour))").alias("present"),
+        F.expr("bit_xor(shiftleft(1, hour))").alias("odd"),
+    )
+    present, even = F.col("present"), F.col("present").bitwiseXOR(F.col("odd"))
+    at_most_twice = F.col("readings") == F.bit_count(present) + F.bit_count(even)
+    return (
+        masks.withColumn("crowded", F.when(at_most_twice, even).otherwise(present))
+        .where(F.col("crowded") != 0)
+        .withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(23))))
+        .where(F.getbit("crowded", "hour") == 1)
+        .select("id", add_hours("day_start", F.col("hour")).alias(TIME))
+    )

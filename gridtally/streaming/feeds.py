@@ -6,8 +6,9 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from gridtally.functions.local_time import hours_between, month_end
 from gridtally.operators import deliveries
-from gridtally.operators.readings import is_reading, parse_cells, to_readings
+from gridtally.operators.readings import crowded_instants, is_reading, parse_cells, to_readings
 from gridtally.operators.reshape import sums
+from gridtally.operators.sieve import sift
 from gridtally.operators.skew import join_lookup
 from gridtally.session import checkpoint, run_together
 from gridtally.sources.layouts import DOMAINS, VOLUMES
@@ -66,7 +67,8 @@ class LiveFeed:
 
     A forecast may be repeated any time before its delivery, so no watermark on arrival bounds
     its repeats. The feed is its own memory instead: a batch is checked only against the delivery
-    months it contains, and lateness keeps it out of the old ones.
+    months it contains, and lateness keeps it out of the old ones. A reading that is alone in its
+    series and instant is published without being shuffled.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str, late_after_hours: int = 168):
@@ -83,9 +85,15 @@ class LiveFeed:
         key = ["id", TIME, "value"]
         is_late = hours_between(TIME, "loaded_at") > self._late_after_hours
         timely = readings.where(~is_late).select(*key, month_end().alias(MONTH))
-        new = timely.distinct()
+        published = timely.where(F.lit(False))
         if self.feed.exists():
-            new = _unseen(new, self.feed.read_around(timely), [*key, MONTH], batch_id)
+            published = self.feed.read_around(timely).where(F.col(BATCH) < batch_id).drop(BATCH)
+        both = timely.withColumn("is_new", F.lit(True)).unionByName(
+            published.withColumn("is_new", F.lit(False))
+        )
+        crowded, alone = sift(both, crowded_instants(both))
+        distinct = crowded.groupBy(*key, MONTH).agg(F.bool_and("is_new").alias("is_new"))
+        new = alone.unionByName(distinct).where("is_new").drop("is_new")
         run_together(
             lambda: _append(self.feed, new, batch_id),
             lambda: _append(self.late, readings.where(is_late), batch_id),

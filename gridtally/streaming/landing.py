@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from gridtally.session import set_defaults, shared_root
+from gridtally.session import set_defaults, shared_root, unsorted_writes
 from gridtally.sources.files import Location
 from gridtally.sources.layouts import Layout
 
@@ -77,7 +77,8 @@ class Replay:
         self._waiting, self._landed = root / "waiting", root / "landed"
         if not self._landed.exists():
             batched = rows.withColumn("batch", batch).write.partitionBy("batch")
-            batched.parquet(self._waiting.path, mode="overwrite")
+            with unsorted_writes(rows.sparkSession):
+                batched.parquet(self._waiting.path, mode="overwrite")
             if not self._waiting.names("batch=*"):
                 # An empty table still makes one batch, in which the job creates its outputs.
                 rows.write.parquet((self._waiting / "batch=0").path)

@@ -92,3 +92,7 @@ def test_corrections_do_not_shuffle_the_store(shuffled_per_reading):
 
 def test_a_load_counts_its_readings_by_the_day(shuffled_per_reading):
     assert shuffled_per_reading("load_series_store") < 0.25
+
+
+def test_the_live_feed_shuffles_only_readings_that_share_an_hour(shuffled_per_reading):
+    assert shuffled_per_reading("stream_dedup_readings") < 0.25
