@@ -14,7 +14,7 @@ from gridtally.operators.reshape import compute_once, sums
 from gridtally.plans.settlement.book import Book
 from gridtally.plans.views import CUT_OFF, Views
 from gridtally.session import checkpoint, new_folder, run_together, shared_root
-from gridtally.sources.csv_tables import csv_path, write_csv
+from gridtally.sources.csv_tables import compression_of, csv_path, write_csv
 from gridtally.sources.files import Location
 from gridtally.sources.layouts import INBOX, SERIES_LAYOUTS, VOLUMES, Layout
 from gridtally.sources.tables import Progress, Table
@@ -27,11 +27,15 @@ def hourly_table(spark: SparkSession, output_dir: str) -> Table:
 
 
 def write_csv_tables(spark: SparkSession, data_dir: str, output_dir: str) -> None:
-    """Copy the six input tables, cell for cell, into CSV folders in their sources' dialects."""
+    """Copy the six input tables, cell for cell, into CSV folders in their sources' dialects.
+
+    The observations' files are gzipped.
+    """
     views = Views(spark, data_dir)
 
     def copy(layout: Layout) -> None:
-        write_csv(views.table(layout), csv_path(output_dir, layout), layout)
+        path = csv_path(output_dir, layout)
+        write_csv(views.table(layout), path, layout, compression=compression_of(layout))
 
     run_together(*[partial(copy, layout) for layout in SERIES_LAYOUTS])
 

@@ -10,14 +10,15 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from gridtally.functions.cells import read_number, write_number
 from gridtally.operators.reshape import union_all
-from gridtally.sources.layouts import Domain, Layout
+from gridtally.sources.layouts import DOMAINS, Domain, Layout
 from gridtally.vocabulary import TIME, TIME_ZONE
 
 # Local time with its offset, which tells the two autumn hours apart.
 DELIVERY_FORMAT = "yyyy-MM-dd HH:mm:ssXXX"
 EXACT_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSSXXX"
 
-# A file whose cells may span lines is read by one task, so files are kept to a moderate size.
+# A file that is compressed, or whose cells may span lines, is read by one task. So files are kept
+# to a moderate size.
 ROWS_PER_FILE = 2_000_000
 
 
@@ -26,6 +27,11 @@ def csv_path(folder: str, layout: Layout) -> str:
     return f"{folder}/{layout.name}.csv"
 
 
+def compression_of(layout: Layout) -> str:
+    """How to compress a copy of a table. Observations repeat an id and a date on every line."""
+    return "gzip" if any(layout is domain.observations for domain in DOMAINS) else "none"
+
+
 def _dialect(layout: Layout) -> dict[str, str | bool]:
     return {
         "sep": layout.separator,
@@ -105,6 +111,7 @@ def write_csv(
     mode: str = "overwrite",
     time_format: str = EXACT_FORMAT,
     partition_by: Sequence[str] = (),
+    compression: str = "none",
 ) -> None:
     """Write cells unchanged, with one header per file; `mode` is `overwrite` or `append`."""
     rows.write.mode(mode).partitionBy(list(partition_by)).options(
@@ -113,7 +120,8 @@ def write_csv(
         timeZone=TIME_ZONE,
         timestampFormat=time_format,
         maxRecordsPerFile=ROWS_PER_FILE,
-    ).csv(path)
+        compression=compression,
+    ).option("zlib.compress.level", "BEST_SPEED").csv(path)
 
 
 def write_series_csv(

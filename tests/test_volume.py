@@ -96,3 +96,12 @@ def test_a_load_counts_its_readings_by_the_day(shuffled_per_reading):
 
 def test_the_live_feed_shuffles_only_readings_that_share_an_hour(shuffled_per_reading):
     assert shuffled_per_reading("stream_dedup_readings") < 0.25
+
+
+def written_per_reading(folder: str) -> float:
+    return sum(path.stat().st_size for path in Path(folder).rglob("part-*")) / READINGS
+
+
+def test_csv_copies_of_observations_are_compressed(shuffled_per_reading, output_dir):
+    shuffled_per_reading("settle_from_csv")
+    assert 0 < written_per_reading(output_dir) < 20
