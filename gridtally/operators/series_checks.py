@@ -12,10 +12,11 @@ from gridtally.functions.local_time import (
     month_end,
     on_full_hour,
 )
-from gridtally.operators.readings import rejection_reason
+from gridtally.operators.readings import crowded_instants, rejection_reason
 from gridtally.operators.reshape import pivot_max, sum_or_zero
 from gridtally.operators.revisions import value_column, with_current
 from gridtally.operators.settlement import can_settle, fill_calendar, has_price
+from gridtally.operators.sieve import sift
 from gridtally.operators.skew import join_lookup
 from gridtally.vocabulary import (
     CURRENT,
@@ -105,9 +106,13 @@ def stale_current(labelled: DataFrame) -> DataFrame:
 
 
 def conflicts(readings: DataFrame) -> DataFrame:
-    """Series hours with different values, and whether the largest is also the latest."""
+    """Series hours with different values, and whether the largest is also the latest.
+
+    A first pass finds the hours with several readings, so that the others are never shuffled.
+    """
     key = ["id", TIME]
-    values = readings.groupBy(*key, "value").agg(
+    crowded, _ = sift(readings, crowded_instants(readings))
+    values = crowded.groupBy(*key, "value").agg(
         F.count("*").alias("readings"), F.max("loaded_at").alias("loaded_at")
     )
     return (

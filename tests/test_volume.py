@@ -105,3 +105,7 @@ def written_per_reading(folder: str) -> float:
 def test_csv_copies_of_observations_are_compressed(shuffled_per_reading, output_dir):
     shuffled_per_reading("settle_from_csv")
     assert 0 < written_per_reading(output_dir) < 20
+
+
+def test_conflicts_are_sought_only_among_readings_that_share_an_hour(shuffled_per_reading):
+    assert shuffled_per_reading("duplicate_conflicts") < 0.25
