@@ -101,6 +101,26 @@ def unfold_days(days: DataFrame, *hourly: str) -> DataFrame:
     )
 
 
+def unfold_in_order(days: DataFrame) -> DataFrame:
+    """`unfold_days` of series with an `id`, with each task's rows ordered by id and instant.
+
+    Only days are shuffled and sorted, and the calendar bounds those of a series. A day's rows for
+    instants off the full hour are brought together first, so that they can be interleaved.
+    """
+    date = F.floor(epoch_hour("day_start") / 24).alias("date")
+    instant = add_hours("day_start", F.col("hour"))
+    return (
+        days.repartition("id")
+        .groupBy("id", date)
+        .agg(F.sort_array(F.collect_list(F.struct("day_start", "values"))).alias("parts"))
+        .sortWithinPartitions("id", "date")
+        .withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(23))))
+        .select("id", "hour", F.inline("parts"))
+        .select("id", instant.alias(TIME), F.get("values", "hour").alias("value"))
+        .where(F.col("value").isNotNull())
+    )
+
+
 def crowded_instants(readings: DataFrame) -> DataFrame:
     """Every `id` and instant that has several readings, and a few that have only one.
 

@@ -9,19 +9,23 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridtally.functions.local_time import Instant, to_instant
+from gridtally.functions.local_time import Instant, add_hours, to_instant
 from gridtally.operators import deliveries
-from gridtally.operators.readings import largest_per_instant
+from gridtally.operators.readings import fold_days, unfold_in_order
 from gridtally.operators.reshape import union_all
+from gridtally.operators.skew import estimated_bytes
 from gridtally.plans.views import Views
 from gridtally.session import checkpoint, new_folder, run_together
-from gridtally.sources.csv_tables import read_series_csv, write_series_csv
+from gridtally.sources.csv_tables import read_series_csv, write_ordered_series_csv
 from gridtally.sources.inbox import read_inbox_folder
 from gridtally.sources.inputs import read_table
 from gridtally.sources.layouts import DOMAINS, INBOX, Domain
 from gridtally.sources.tables import Table
 from gridtally.vocabulary import TIME
 
+# Stored observations up to this size are exported as plain text, which is some 20 times as large.
+PLAIN_EXPORT_BYTES = 4 << 20
+
 
 def _inbox(spark: SparkSession, data_dir: str, folder: str | None) -> DataFrame:
     return read_inbox_folder(spark, folder) if folder else read_table(spark, data_dir, INBOX)
@@ -67,20 +71,32 @@ def export_series_csv(
     data_dir: str,
     output_dir: str | None = None,
     append_from: Instant = "2023-01-01 00:00",
+    compression: str | None = None,
 ) -> DataFrame:
     """Export one value per series and instant to a folder per domain, and read the files back.
 
     Instants before `append_from` replace the folder's content, and the rest is appended.
+    `compression` is `none` or `gzip`; by default only an export beyond `PLAIN_EXPORT_BYTES` of
+    input is gzipped.
     """
     output_dir = output_dir or new_folder(spark, "export")
     views = Views(spark, data_dir)
-    is_history = F.col(TIME) < to_instant(append_from)
+    if compression is None:
+        size = sum(estimated_bytes(views.table(domain.observations)) for domain in DOMAINS)
+        compression = "gzip" if size > PLAIN_EXPORT_BYTES else "none"
+    cut = to_instant(append_from)
+    # The days that reach into each part, and its instants among them.
+    parts = {
+        "overwrite": (F.col("day_start") < cut, F.col(TIME) < cut),
+        "append": (add_hours("day_start", 24) > cut, F.col(TIME) >= cut),
+    }
 
     def export(domain: Domain) -> DataFrame:
         path = f"{output_dir}/{domain.name}_series"
-        values = checkpoint(largest_per_instant(views.readings(domain), ["id"]))
-        write_series_csv(values.where(is_history), path, domain, "overwrite")
-        write_series_csv(values.where(~is_history), path, domain, "append")
+        days = checkpoint(fold_days(views.readings(domain), ["id"]))
+        for mode, (reaches, belongs) in parts.items():
+            values = unfold_in_order(days.where(reaches)).where(belongs)
+            write_ordered_series_csv(values, path, domain, mode, compression)
         return read_series_csv(spark, path, domain)
 
     exported = run_together(*[partial(export, domain) for domain in DOMAINS])

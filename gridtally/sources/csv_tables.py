@@ -125,21 +125,34 @@ def write_csv(
 
 
 def write_series_csv(
-    readings: DataFrame, path: str, domain: Domain, mode: str = "overwrite", repeats: bool = True
+    readings: DataFrame,
+    path: str,
+    domain: Domain,
+    mode: str = "overwrite",
+    repeats: bool = True,
+    compression: str = "none",
 ) -> None:
     """Write typed readings in the domain's dialect, ordered by id and instant.
 
     The sort is by range, so a long series is spread over consecutive files. Without `repeats` the
     calendar bounds a series, and sorting each in one task saves the pass that samples ranges.
     """
-    layout = domain.observations
     gathered = readings.repartitionByRange("id", TIME) if repeats else readings.repartition("id")
-    cells = gathered.sortWithinPartitions("id", TIME).select(
+    ordered = gathered.sortWithinPartitions("id", TIME)
+    write_ordered_series_csv(ordered, path, domain, mode, compression)
+
+
+def write_ordered_series_csv(
+    readings: DataFrame, path: str, domain: Domain, mode: str, compression: str = "none"
+) -> None:
+    """`write_series_csv` for readings that each task already has in order."""
+    layout = domain.observations
+    cells = readings.select(
         "id",
         F.col(TIME).alias(domain.time_column),
         write_number("value", layout.decimal_mark).alias("value"),
     )
-    write_csv(cells, path, layout, mode, DELIVERY_FORMAT)
+    write_csv(cells, path, layout, mode, DELIVERY_FORMAT, compression=compression)
 
 
 def read_series_csv(spark: SparkSession, path: str, domain: Domain) -> DataFrame:

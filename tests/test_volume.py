@@ -1,5 +1,6 @@
 """How much the jobs shuffle and write for each reading. The readings are made up for the tests."""
 
+import gzip
 import random
 from collections.abc import Callable
 from inspect import signature
@@ -9,6 +10,7 @@ import pytest
 
 from gridtally.cli import named_queries
 from gridtally.operators.sieve import sift
+from gridtally.plans.deliveries import queries as deliveries
 from gridtally.session import OPEN_FILES_SETTING, unsorted_writes
 from gridtally.sources.layouts import VOLUMES
 from gridtally.vocabulary import LONG_LEG
@@ -109,3 +111,27 @@ def test_csv_copies_of_observations_are_compressed(shuffled_per_reading, output_
 
 def test_conflicts_are_sought_only_among_readings_that_share_an_hour(shuffled_per_reading):
     assert shuffled_per_reading("duplicate_conflicts") < 0.25
+
+
+def test_a_large_export_is_sorted_by_day_and_compressed(spark, busy_dir, output_dir, monkeypatch):
+    monkeypatch.setattr(deliveries, "PLAIN_EXPORT_BYTES", 1000)
+    exported, size = with_shuffled_rows(
+        spark, lambda: deliveries.export_series_csv(spark, busy_dir, output_dir)
+    )
+    expected = run_sql(busy_dir, "SELECT * FROM exported_values")
+    assert_same_rows(exported.drop("value_text"), expected)
+    assert size / READINGS < 0.25 and written_per_reading(output_dir) < 20
+
+
+def test_an_export_interleaves_instants_off_the_full_hour(spark, tmp_path, output_dir):
+    inputs, clocks = Inputs(), ["00:45", "01:00", "01:15", "01:30", "02:00", "02:15", "03:00"]
+    for clock in reversed(clocks):
+        inputs.hour(f"2023-01-02 {clock}", long=1)
+    data_dir = inputs.write(tmp_path)
+    deliveries.export_series_csv(spark, data_dir, output_dir, "2023-01-02 02:10", "gzip")
+    files = [
+        [line.split()[1][:5] for line in gzip.decompress(part.read_bytes()).splitlines()[1:]]
+        for part in Path(output_dir, "portfolio_series").glob("part-*")
+    ]
+    expected = [clock.encode() for clock in clocks]
+    assert sorted(filter(None, files)) == [expected[:5], expected[5:]]
