@@ -77,11 +77,12 @@ def write_market_tables(
     folder: str,
     measures: Sequence[Measure] = (SYSTEM_MEASURE,),
     files: Mapping[str, str] = REVISION_FILES,
+    compression: str = "none",
 ) -> None:
     """Write the market catalog and observations as the CSV tables that settlement reads.
 
     The first revision replaces earlier output and the others are appended to it, so a run that
-    stopped anywhere is repaired by running it again.
+    stopped anywhere is repaired by running it again. `compression` is that of the observations.
     """
     first, *later = files.values()
     parts = {"overwrite": [first], "append": [*later, CURRENT]}
@@ -97,7 +98,9 @@ def write_market_tables(
         path = csv_path(folder, MARKET.observations)
         for mode, types in parts.items():
             observations = revisions.to_observations(reconciled, measures, types)
-            write_series_csv(observations, path, MARKET, mode, repeats=False)
+            write_series_csv(
+                observations, path, MARKET, mode, repeats=False, compression=compression
+            )
 
     run_together(write_catalog, write_observations)
 

@@ -32,18 +32,20 @@ def run_settlement(
     presets: Sequence[str] = PRESETS,
     strict: bool = False,
     files: Mapping[str, str] = REVISION_FILES,
+    compression: str = "none",
 ) -> DataFrame:
     """Do the whole run as of now, and return the settled hours and results of each month.
 
     `data_dir` may be one supplier's own CSV files. The run writes the market tables under
     `market`, and the tables `pnl_monthly`, `hourly_panels` (by default of the last thirty days),
     `input_outcomes` and `unsettled_hours`. If a day or time is unreadable, a `strict` run writes
-    only `input_outcomes` and raises `InputError`.
+    only `input_outcomes` and raises `InputError`. `compression`, `none` or `gzip`, is that of the
+    market observations.
     """
     views = Views(spark, data_dir, as_of)
     market_dir = f"{output_dir}/market"
     # A strict run must know its counts before it replaces anything, so it ingests elsewhere first.
-    run = _Run(views, new_folder(spark, "market") if strict else market_dir, files)
+    run = _Run(views, new_folder(spark, "market") if strict else market_dir, files, compression)
 
     def store(name: str, rows: DataFrame, *partition_by: str) -> DataFrame:
         return Table(spark, output_dir, name, partition_by).replace(rows).read()
@@ -99,8 +101,8 @@ def audit_settlement_run(
 class _Run:
     """The inputs of a run, each parsed once and kept as a row per series and day."""
 
-    def __init__(self, views: Views, market_dir: str, files: Mapping[str, str]):
-        self._views, self._files = views, files
+    def __init__(self, views: Views, market_dir: str, files: Mapping[str, str], compression: str):
+        self._views, self._files, self._compression = views, files, compression
         self._series = {domain.name: views.series(domain) for domain in (PRICES, VOLUMES)}
         _, self._prices, self._volumes = run_together(
             partial(self.ingest, market_dir),
@@ -115,7 +117,8 @@ class _Run:
         self._zone_days = checkpoint(settlement.fold_zone_days(zones))
 
     def ingest(self, market_dir: str) -> None:
-        write_market_tables(self._views.table(EXTRACTS), market_dir, files=self._files)
+        extracts = self._views.table(EXTRACTS)
+        write_market_tables(extracts, market_dir, files=self._files, compression=self._compression)
 
     def settled(self, during: TimeRange) -> DataFrame:
         """The hourly settlement of the days that reach into a range."""
