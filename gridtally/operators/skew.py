@@ -43,13 +43,14 @@ def join_lookup(
     The lookup is broadcast only while it is small enough. Beyond that, one pass over the rows'
     keys finds the hot ones. Only their lookup rows are copied once per salt, and their rows are
     dealt over the copies by `spread_by` and by the partition they come from, which also spreads
-    identical rows. Spark then chooses the kind of join.
+    identical rows. Spark then chooses the kind of join. A stream cannot be looked at in advance,
+    so all its keys count as hot.
     """
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(on), how)
     # Equal numbers of different types have different hashes, so both sides use the rows' types.
     key = F.xxhash64(*[F.col(name).try_cast(rows.schema[name].dataType) for name in on])
-    is_hot = _is_frequent(rows, key)
+    is_hot = F.lit(True) if rows.isStreaming else _is_frequent(rows, key)
     salts = F.sequence(F.lit(0), F.when(is_hot, SALTS - 1).otherwise(0))
     dealt = F.when(is_hot, salt(spread_by, F.spark_partition_id())).otherwise(0)
     copies = lookup.withColumn("salt", F.explode(salts))

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from gridtally.functions.literals import look_up
 from gridtally.functions.local_time import TimeRange, add_hours, month_end
 from gridtally.operators import deliveries, settlement
-from gridtally.operators.catalog import labelled_readings
+from gridtally.operators.catalog import labelled_readings, labelled_values
 from gridtally.operators.corrections import PRECEDENCE
 from gridtally.operators.reshape import maxima
 from gridtally.operators.runs import number_chains
@@ -53,14 +53,15 @@ class HourlySettlement:
         self.hours = _monthly_table(views.spark, output_dir, "live_settlement", PORTFOLIO_HOUR)
 
     def writer(self, observations: DataFrame) -> DataStreamWriter:
-        series = self._views.series(VOLUMES)
-        readings = labelled_readings(observations, VOLUMES, series, VOLUME_LABELS)
-        values = readings.select(*VOLUME_LABELS, TIME, "value")
-        return for_each_batch(values, self._output_dir, "hourly_settlement", self.apply)
+        cells = observations.select(*VOLUMES.observations.header)
+        return for_each_batch(cells, self._output_dir, "hourly_settlement", self.apply)
 
-    def apply(self, readings: DataFrame, batch_id: int) -> None:
+    def apply(self, observations: DataFrame, batch_id: int) -> None:
+        """Labels are added here and not in the stream, so a large catalog is joined to days."""
+        series = self._views.series(VOLUMES)
+        readings = labelled_values(observations, VOLUMES, series, VOLUME_LABELS)
         changed = self._volumes.merge(
-            settlement.pivot_volumes(readings).withColumn(MONTH, month_end()),
+            checkpoint(settlement.pivot_volumes(readings).withColumn(MONTH, month_end())),
             lambda hours: hours.groupBy(*PORTFOLIO_HOUR, MONTH).agg(*maxima(VOLUME_ROLES)),
         )
         self.catch_up(changed)

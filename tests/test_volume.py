@@ -135,3 +135,7 @@ def test_an_export_interleaves_instants_off_the_full_hour(spark, tmp_path, outpu
     ]
     expected = [clock.encode() for clock in clocks]
     assert sorted(filter(None, files)) == [expected[:5], expected[5:]]
+
+
+def test_live_settlement_joins_a_large_catalog_to_days(shuffled_per_reading):
+    assert shuffled_per_reading("stream_settle_hourly") < 5
