@@ -8,7 +8,8 @@ from gridtally.operators import settlement
 from gridtally.operators.corrections import PRECEDENCE, latest_corrections
 from gridtally.operators.reshape import pivot_max, union_all
 from gridtally.operators.settlement import VOLUME_LABELS
-from gridtally.operators.skew import join_lookup
+from gridtally.operators.sieve import sift
+from gridtally.operators.skew import broadcast_limit, join_lookup
 from gridtally.plans.views import Views
 from gridtally.session import checkpoint, run_together
 from gridtally.sources.files import Location
@@ -32,6 +33,9 @@ _SERIES = ("domain", "id")
 _LABELS = (*VOLUME_LABELS, "slot")
 _CELL = (*_LABELS, TIME, MONTH)
 
+# Up to this many portfolio months are broadcast, which saves a shuffle of all their hours.
+_BROADCAST_MONTHS = 500_000
+
 
 class Book:
     """The inputs of a settlement, the corrections to them, and the monthly results.
@@ -104,8 +108,11 @@ class Book:
 
     def resettle(self, portfolio_months: DataFrame) -> DataFrame:
         """The hourly settlement of those portfolio months, with all recorded corrections."""
-        rows = union_all(each.read_around(portfolio_months) for each in self._tables())
+        inputs, *corrections = (each.read_around(portfolio_months) for each in self._tables())
+        rows = union_all([inputs, *map(checkpoint, corrections)])
         volumes, zones = _pivots(rows.where(self._window.contains()))
+        if broadcast_limit(rows) >= 0 and portfolio_months.count() <= _BROADCAST_MONTHS:
+            portfolio_months = F.broadcast(portfolio_months)
         wanted = volumes.join(portfolio_months, list(PORTFOLIO_MONTH), "left_semi")
         return settlement.settle(wanted, zones)
 
@@ -152,9 +159,12 @@ class Book:
 def _pivots(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The volume and zone hours that result from stored inputs and any corrections among `rows`.
 
-    The rows are already free of repeats, so one shuffle by zone and hour serves both groupings
-    here and the join of settlement after them.
+    A portfolio hour without a correction or a second slot has a single row, which is taken as it
+    is. For the others, one shuffle by zone and hour serves both groupings.
     """
+    is_extra = F.col("slot") > 1
+    if "role" in rows.columns:
+        is_extra |= F.isnotnull("role")
 
     def in_force(role: str) -> Column:
         if "role" not in rows.columns:
@@ -171,7 +181,10 @@ def _pivots(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         )
 
     of_zone = F.isnull("portfolio_id")
+    own = rows.where(~of_zone)
+    crowded, alone = sift(own, own.where(is_extra).select(*PORTFOLIO_HOUR))
+    merged = pivot(crowded, (*PORTFOLIO_HOUR, MONTH), VOLUME_ROLES)
     return (
-        pivot(rows.where(~of_zone), (*PORTFOLIO_HOUR, MONTH), VOLUME_ROLES),
+        merged.unionByName(alone.select(merged.columns)),
         pivot(rows.where(of_zone), ZONE_HOUR, ZONE_ROLES),
     )

@@ -139,3 +139,7 @@ def test_an_export_interleaves_instants_off_the_full_hour(spark, tmp_path, outpu
 
 def test_live_settlement_joins_a_large_catalog_to_days(shuffled_per_reading):
     assert shuffled_per_reading("stream_settle_hourly") < 5
+
+
+def test_live_months_shuffle_an_hour_once_per_settlement(shuffled_per_reading):
+    assert shuffled_per_reading("stream_pnl_monthly") < 2
