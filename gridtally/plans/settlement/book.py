@@ -60,6 +60,7 @@ class Book:
         self._corrections = KeyedTable(spark, folder, "book_corrections", _CELL, [ZONE], [MONTH])
         self.monthly = KeyedTable(spark, folder, "book_monthly", PORTFOLIO_MONTH, PORTFOLIO)
         self.hourly = None
+        self._first_hours = None
         if keep_hours:
             self.hourly = KeyedTable(
                 spark, folder, "book_hourly", PORTFOLIO_HOUR, PORTFOLIO, [MONTH]
@@ -74,7 +75,7 @@ class Book:
         if not self._inputs.exists():
             self._store_inputs()
         if self.hourly and not self.hourly.exists():
-            self.hourly.upsert(self.uncorrected())
+            self._first_hours = self.hourly.upsert(self.uncorrected())
         if not self.monthly.exists():
             settled = self.hourly.read() if self.hourly else self.uncorrected()
             self.monthly.upsert(settlement.monthly_pnl(settled))
@@ -85,13 +86,18 @@ class Book:
         """Move the window's end on to `as_of`, never back, and settle the hours that adds."""
         added = TimeRange(self._window.end, self._views.refreshed().window.end.isoformat())
         if added.seconds() > 0:
-            self._window = TimeRange(self._window.start, added.end)
+            self._window, self._first_hours = TimeRange(self._window.start, added.end), None
             rows = union_all(each.read() for each in self._tables())
             due = rows.where(added.touches_month() & added.contains())
             self.post(checkpoint(self.resettle(self._affected_by(due))))
 
     def uncorrected(self) -> DataFrame:
-        """The hourly settlement of the inputs alone, whatever has been recorded or posted."""
+        """The hourly settlement of the inputs alone, whatever has been recorded or posted.
+
+        If this opening has just written it for the same window, it is read back from there.
+        """
+        if self._first_hours is not None:
+            return self._first_hours
         return settlement.settle(*_pivots(self._inputs.read().where(self._window.contains())))
 
     def record(self, corrections: DataFrame) -> DataFrame:
@@ -116,11 +122,15 @@ class Book:
         wanted = volumes.join(portfolio_months, list(PORTFOLIO_MONTH), "left_semi")
         return settlement.settle(wanted, zones)
 
-    def post(self, resettled: DataFrame) -> None:
-        """Replace the stored results of the portfolio months that were settled again."""
+    def post(self, resettled: DataFrame) -> DataFrame:
+        """Replace the stored results of the portfolio months that were settled again.
+
+        Returns their hours. A book that keeps hours computes them once, and reads them back.
+        """
         if self.hourly:
-            self.hourly.upsert(resettled)
+            resettled = self.hourly.upsert(resettled)
         self._post_months(resettled)
+        return resettled
 
     def _post_months(self, resettled: DataFrame) -> None:
         months = checkpoint(settlement.monthly_sums(resettled))

@@ -141,8 +141,7 @@ def resettle_corrections(
     book = Book(views, output_dir, keep_hours=True).open()
 
     corrections = deliveries.usable(deliveries.series_lines(views.table(INBOX)))
-    resettled = checkpoint(book.resettle(book.record(corrections)))
-    book.post(resettled)
+    resettled = book.post(book.resettle(book.record(corrections)))
     return restatement.movement(book.uncorrected(), resettled)
 
 

@@ -143,3 +143,7 @@ def test_live_settlement_joins_a_large_catalog_to_days(shuffled_per_reading):
 
 def test_live_months_shuffle_an_hour_once_per_settlement(shuffled_per_reading):
     assert shuffled_per_reading("stream_pnl_monthly") < 2
+
+
+def test_resettlement_does_not_shuffle_hours_to_store_them(shuffled_per_reading):
+    assert shuffled_per_reading("resettle_corrections") < 3
