@@ -72,17 +72,23 @@ def side_by_side(
 ) -> DataFrame:
     """One row per zone, measure and hour that any file reaches, with a column per revision.
 
-    This is the full outer join of the revisions, done in one shuffle however many there are.
+    This is the full outer join of the revisions, done in one shuffle however many there are. The
+    measures of an hour share one group, and get their own rows only afterwards.
     """
-    columns = [measure.source_id for measure in measures]
-    values = timed_measures(extracts, measures, files).unpivot(
-        [ZONE, "revision", TIME], columns, "source_id", "value"
-    )
-    return values.groupBy(*MEASURE_HOUR).agg(
-        *[
-            F.max(F.when(F.col("revision") == label, F.col("value"))).alias(value_column(label))
+
+    def revisions_of(source_id: str) -> Column:
+        values = [
+            F.max(F.when(F.col("revision") == label, F.col(source_id))).alias(value_column(label))
             for label in files.values()
         ]
+        return F.struct(F.lit(source_id).alias("source_id"), *values)
+
+    return (
+        timed_measures(extracts, measures, files)
+        .groupBy(ZONE, TIME)
+        .agg(F.array(*[revisions_of(measure.source_id) for measure in measures]).alias("measures"))
+        .select(ZONE, TIME, F.inline("measures"))
+        .select(*MEASURE_HOUR, *map(value_column, files.values()))
     )
 
 

@@ -2,6 +2,7 @@
 
 import gzip
 import random
+import re
 from collections.abc import Callable
 from inspect import signature
 from pathlib import Path
@@ -15,7 +16,7 @@ from gridtally.session import OPEN_FILES_SETTING, unsorted_writes
 from gridtally.sources.layouts import VOLUMES
 from gridtally.vocabulary import LONG_LEG
 from tests.builders import HOUR, Inputs, at
-from tests.comparison import assert_same_rows, run_sql
+from tests.comparison import assert_same_rows, plan_of, run_sql
 
 PORTFOLIOS, HOURS = 20, 960
 READINGS = 2 * PORTFOLIOS * HOURS
@@ -147,3 +148,9 @@ def test_live_months_shuffle_an_hour_once_per_settlement(shuffled_per_reading):
 
 def test_resettlement_does_not_shuffle_hours_to_store_them(shuffled_per_reading):
     assert shuffled_per_reading("resettle_corrections") < 3
+
+
+def test_the_measures_of_an_hour_share_one_group(spark, awkward_dir):
+    plan = plan_of(named_queries()["current_all_measures"](spark, awkward_dir))
+    groupings = re.findall(r"Aggregate\(keys?=\[(.*?)\]", plan)
+    assert groupings and not any("source_id" in keys for keys in groupings)
