@@ -32,8 +32,16 @@ def meter_values(volumes: DataFrame) -> DataFrame:
 
 
 def flatlines(meters: DataFrame, min_hours: int = 4) -> DataFrame:
-    """Stuck meters: the same non-zero volume for at least `min_hours` hours in a row."""
-    running = meters.where(on_full_hour() & (F.col("value") != 0))
+    """Stuck meters: the same non-zero volume for at least `min_hours` hours in a row.
+
+    A volume that differs from both its neighbours is a run of one. Those are left out before the
+    runs are grouped, where each would be a group of its own.
+    """
+    value, in_time = F.col("value"), Window.partitionBy(*PORTFOLIO_SEGMENT).orderBy(TIME)
+    running = meters.where(on_full_hour() & (value != 0))
+    if min_hours > 1:
+        repeats = (F.lag(value).over(in_time) == value) | (F.lead(value).over(in_time) == value)
+        running = running.withColumn("repeats", repeats).where("repeats")
     return (
         time_runs(running, [*PORTFOLIO_SEGMENT, "value"], 1)
         .where(F.col("hours") >= min_hours)

@@ -6,16 +6,18 @@ import re
 from collections.abc import Callable
 from inspect import signature
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
 from gridtally.cli import named_queries
+from gridtally.operators import meters
 from gridtally.operators.sieve import sift
 from gridtally.plans.deliveries import queries as deliveries
 from gridtally.session import OPEN_FILES_SETTING, unsorted_writes
 from gridtally.sources.layouts import VOLUMES
 from gridtally.vocabulary import LONG_LEG
-from tests.builders import HOUR, Inputs, at
+from tests.builders import HOUR, Inputs, at, rows_of
 from tests.comparison import assert_same_rows, plan_of, run_sql
 
 PORTFOLIOS, HOURS = 20, 960
@@ -154,3 +156,13 @@ def test_the_measures_of_an_hour_share_one_group(spark, awkward_dir):
     plan = plan_of(named_queries()["current_all_measures"](spark, awkward_dir))
     groupings = re.findall(r"Aggregate\(keys?=\[(.*?)\]", plan)
     assert groupings and not any("source_id" in keys for keys in groupings)
+
+
+def test_only_repeated_volumes_are_grouped_into_runs(spark, tmp_path):
+    inputs, start = Inputs(), at("2023-01-02")
+    for step, value in enumerate([1, 2, 3, 3, 3, 3, 4, 5, 5, 0, 5, 5, 6]):
+        inputs.hour(start + step * HOUR, metering_b2b=value)
+    with patch.object(meters, "time_runs", wraps=meters.time_runs) as runs:
+        found = named_queries()["meter_flatlines"](spark, inputs.write(tmp_path))
+    assert rows_of(found, "first_hour", "hours", "value") == [(start + 2 * HOUR, 4, 3)]
+    assert runs.call_args.args[0].count() == 8
