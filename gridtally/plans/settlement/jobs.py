@@ -13,7 +13,7 @@ from gridtally.operators import deliveries, meters, restatement, settlement
 from gridtally.operators.reshape import compute_once, sums
 from gridtally.plans.settlement.book import Book
 from gridtally.plans.views import CUT_OFF, Views
-from gridtally.session import checkpoint, new_folder, run_together, shared_root
+from gridtally.session import checkpoint, new_folder, run_together, shared_root, unsorted_writes
 from gridtally.sources.csv_tables import compression_of, csv_path, write_csv
 from gridtally.sources.files import Location
 from gridtally.sources.layouts import INBOX, SERIES_LAYOUTS, VOLUMES, Layout
@@ -86,7 +86,8 @@ def backfill(views: Views, output_dir: str, max_months: int | None = None) -> li
         span = TimeRange(str(months[0].replace(day=1)), str(months[-1] + timedelta(days=1)))
         hours = compute_once(views.settled_hours(span), {MONTH: month_end()})
         with Location(views.spark, shared_root(views.spark)).workspace("backfill") as staging:
-            hours.write.parquet((staging / "hours").path, partitionBy=MONTH)
+            with unsorted_writes(views.spark):
+                hours.write.parquet((staging / "hours").path, partitionBy=MONTH)
             staged = views.spark.read.schema(hours.schema).parquet((staging / "hours").path)
             for month in months:
                 table.replace_partitions(staged.where(F.col(MONTH) == month))

@@ -66,6 +66,8 @@ def unsorted_writes(spark: SparkSession) -> Iterator[None]:
     """Let a task keep a file open per partition, instead of sorting and spilling all its rows.
 
     A session that has its own opinion keeps it. Any other is as before once its last write ends.
+    Spark reads the setting both to plan and to run a write, so every partitioned write of unsorted
+    rows that may overlap with this one must be in such a block too.
     """
     with _borrowers_lock:
         borrows = spark in _borrowers or set_defaults(spark, {OPEN_FILES_SETTING: str(_OPEN_FILES)})
