@@ -166,3 +166,7 @@ def test_only_repeated_volumes_are_grouped_into_runs(spark, tmp_path):
         found = named_queries()["meter_flatlines"](spark, inputs.write(tmp_path))
     assert rows_of(found, "first_hour", "hours", "value") == [(start + 2 * HOUR, 4, 3)]
     assert runs.call_args.args[0].count() == 8
+
+
+def test_expiry_moves_readings_without_shuffling_them(shuffled_per_reading):
+    assert shuffled_per_reading("expire_reporting_window") < 0.05
