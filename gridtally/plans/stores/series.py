@@ -90,10 +90,13 @@ def expire(live: KeyedTable, archive: KeyedTable, as_of: Instant | None = None)
     """Move the readings from before the reporting window to the archive.
 
     They are archived by key before they leave the live store, so a stop in between loses
-    nothing and the next run doubles nothing. The months that stay are neither read nor written.
+    nothing and the next run doubles nothing. It copies them again only if the live store or the
+    window has changed since. The months that stay are neither read nor written.
     """
     first_day = reporting_window(as_of).start.date()
-    archive.upsert(live.read().where(F.col(MONTH) < first_day))
+    move = f"{live.fingerprint} before {first_day}"
+    if archive.note != move:
+        archive.upsert(live.read().where(F.col(MONTH) < first_day), note=move)
     live.retire(lambda partition: partition[MONTH] < first_day.isoformat())
 
 

@@ -7,6 +7,7 @@ at any point leaves the last version whole, and a DataFrame keeps showing the ve
 from. Of two writers that start from the same version, the second fails.
 """
 
+import hashlib
 import json
 import uuid
 from collections.abc import Callable, Iterable, Sequence
@@ -27,6 +28,7 @@ MAX_CHANGES = 16
 _SEGMENT, _REMOVED = "segment", "removed"
 # A partition's first segment is rewritten only once the changes to it are this large beside it.
 _REWRITE_SHARE = 0.25
+_CODEC_SETTING = "spark.sql.parquet.compression.codec"
 
 
 class KeyedTable:
@@ -62,6 +64,11 @@ class KeyedTable:
         """What was last published along with a change, such as how far a job had come."""
         return self._version.get("note")
 
+    @property
+    def fingerprint(self) -> str:
+        """A text that two versions share only if they consist of the very same files."""
+        return hashlib.sha256(json.dumps(self._version["segments"]).encode()).hexdigest()
+
     def read(self) -> DataFrame:
         """The whole table. Filters on partition columns reach the scan."""
         return self._resolve(self._version["segments"]).drop(BUCKET)
@@ -126,9 +133,9 @@ class KeyedTable:
         """Write a segment whose name sorts after all earlier ones, and list it by partition."""
         segment = f"{_SEGMENT}=v{self._version['number'] + 1:09d}-{uuid.uuid4().hex[:12]}"
         target = self.location / segment
-        arranged = self._partitioning.arrange(rows)
+        writer = self._partitioning.arrange(rows).write.options(**_encoding(rows.sparkSession))
         with unsorted_writes(rows.sparkSession):
-            arranged.write.parquet(target.path, partitionBy=self._partitioning.columns)
+            writer.parquet(target.path, partitionBy=self._partitioning.columns)
         return {partition: [segment] for partition in target.names(self._partition_pattern())}
 
     def _publish(self, version: dict, segments: dict[str, list[str]]) -> None:
@@ -177,6 +184,15 @@ class KeyedTable:
             self._publish(self._version, segments)
 
 
+def _encoding(spark: SparkSession) -> dict[str, str]:
+    """Parquet options under which keys cost little. A session that names a codec keeps it.
+
+    Version 1 spells out serial numbers in every row, and ids too once they outgrow a file's
+    dictionary. Version 2 stores only how each differs from the one before.
+    """
+    return {"parquet.writer.version": "v2", "compression": spark.conf.get(_CODEC_SETTING, "zstd")}
+
+
 def _folders(segments: dict[str, list[str]], which: slice = slice(None)) -> list[str]:
     return [f"{each}/{partition}" for partition, own in segments.items() for each in own[which]]
 

@@ -14,11 +14,14 @@ from gridtally.cli import named_queries
 from gridtally.operators import meters
 from gridtally.operators.sieve import sift
 from gridtally.plans.deliveries import queries as deliveries
+from gridtally.plans.stores.series import expire, numbered_readings, reading_table
 from gridtally.session import OPEN_FILES_SETTING, unsorted_writes
+from gridtally.sources.keyed_tables import KeyedTable
 from gridtally.sources.layouts import VOLUMES
 from gridtally.vocabulary import LONG_LEG
 from tests.builders import HOUR, Inputs, at, rows_of
 from tests.comparison import assert_same_rows, plan_of, run_sql
+from tests.interruptions import stopped_before
 
 PORTFOLIOS, HOURS = 20, 960
 READINGS = 2 * PORTFOLIOS * HOURS
@@ -170,3 +173,58 @@ def test_only_repeated_volumes_are_grouped_into_runs(spark, tmp_path):
 
 def test_expiry_moves_readings_without_shuffling_them(shuffled_per_reading):
     assert shuffled_per_reading("expire_reporting_window") < 0.05
+
+
+def day_of_readings(spark, series: int):
+    """The numbered readings of 10 December 2022, for series with ids that are digests."""
+    readings = spark.range(24 * series, numPartitions=1).selectExpr(
+        "'portfolio' AS domain",
+        "md5(string(id div 24)) AS id",
+        "timestampadd(HOUR, id % 24, timestamp'2022-12-10 00:00:00+01:00') AS delivery_start",
+        "double(pmod(hash(id), 50)) AS value",
+    )
+    return numbered_readings(readings)
+
+
+@pytest.mark.parametrize("series", [4_000, 40_000])
+def test_a_stored_reading_stays_small_among_many_series(spark, configure, output_dir, series):
+    configure({"spark.gridtally.buckets": "1"})
+    readings = day_of_readings(spark, series)
+    stored = reading_table(spark, output_dir, "live").upsert(readings)
+    digest = ["count(*)", "bit_xor(xxhash64(*))"]
+    assert stored.selectExpr(digest).first() == readings.selectExpr(digest).first()
+    written = sum(path.stat().st_size for path in Path(output_dir).rglob("part-*"))
+    assert written / (24 * series) < 2.5
+
+
+def test_a_keyed_table_keeps_the_codec_that_the_session_names(spark, configure, output_dir):
+    configure({"spark.sql.parquet.compression.codec": "gzip"})
+    reading_table(spark, output_dir, "live").upsert(day_of_readings(spark, 1))
+    assert {path.suffixes[-2] for path in Path(output_dir).rglob("part-*")} == {".gz"}
+
+
+def test_a_resumed_expiry_neither_copies_nor_shuffles_readings(shuffled_per_reading, output_dir):
+    with stopped_before(KeyedTable, "retire"):
+        shuffled_per_reading("expire_reporting_window")
+    written = written_per_reading(output_dir)
+    assert shuffled_per_reading("expire_reporting_window") < 0.05
+    assert written_per_reading(output_dir) == written
+
+
+def test_a_resumed_expiry_archives_what_has_arrived_since_the_stop(spark, output_dir):
+    live, archive = (reading_table(spark, output_dir, name) for name in ("live", "archive"))
+    live.upsert(day_of_readings(spark, 1))
+    with stopped_before(KeyedTable, "retire"):
+        expire(live, archive, "2024-04-15")
+    live.upsert(day_of_readings(spark, 1))
+    expire(live, archive, "2024-04-15")
+    assert (live.read().count(), archive.read().count()) == (0, 48)
+
+
+def test_a_resumed_expiry_archives_what_has_expired_since_the_stop(spark, output_dir):
+    live, archive = (reading_table(spark, output_dir, name) for name in ("live", "archive"))
+    live.upsert(day_of_readings(spark, 1))
+    with stopped_before(KeyedTable, "retire"):
+        expire(live, archive, "2023-12-31")
+    expire(live, archive, "2024-01-01")
+    assert (live.read().count(), archive.read().count()) == (0, 24)
